@@ -38,9 +38,3 @@ def nulls_last(*names: str) -> Column:
 def fields_of(struct: str, *names: str) -> list[Column]:
     """The named fields of a struct column, as columns of their own."""
     return [F.col(f"{struct}.{name}").alias(name) for name in names]
-
-
-def interpolate(start: Operand, end: Operand, share: Operand) -> Column:
-    """The value at ``share`` of the way from ``start`` to ``end``."""
-    start = as_column(start)
-    return start + (as_column(end) - start) * as_column(share)

@@ -36,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared scratch space, cutting their lineage."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: slower to write, but later filters skip what they do not need."""
+    path = f"{scratch_folder(rows.sparkSession, purpose).path}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
