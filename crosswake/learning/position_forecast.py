@@ -16,6 +16,7 @@ from crosswake.functions.motion import KM_PER_S_PER_KNOT, course_known
 from crosswake.functions.times import DAY_S, buckets_covering, epoch_s, plus_seconds, seconds_between, time_bucket
 from crosswake.learning.holdout import is_held_out
 from crosswake.operators.cleaning import POSITION, is_reachable
+from crosswake.operators.joins import lookup_table
 from crosswake.sources.scratch import materialize
 
 HORIZON_S = (300, 360)
@@ -106,7 +107,7 @@ def apply_corrections(cases: DataFrame, corrections: list[DataFrame]) -> DataFra
     }
     corrected = cases.withColumns(dict.fromkeys(blended, F.lit(0.0)))
     for resolution, table in zip(_MAPS, corrections, strict=True):
-        looked_up = corrected.withColumn("spot", _spot(*resolution)).join(table, "spot", "left")
+        looked_up = corrected.withColumn("spot", _spot(*resolution)).join(lookup_table(table), "spot", "left")
         corrected = looked_up.withColumns(blended).drop(*table.columns)
 
     bow = Vector.towards("course")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosswake.functions.geo import grid_cells
 from crosswake.functions.motion import course_known
 from crosswake.operators.cleaning import POSITION
+from crosswake.operators.joins import lookup_table
 from crosswake.operators.passages import PASSAGE
 from crosswake.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def unusual_movement(passage_rows: DataFrame) -> DataFrame:
     mean_surprise = F.try_divide(F.sum(surprise * n_rows), F.sum(F.when(surprise.isNotNull(), n_rows)))
     peak = F.max(F.struct(F.coalesce(surprise, F.lit(0.0)).alias("surprise"), "first"))
     return (
-        motions.join(_surprises(motions.dropna(subset="sector")), _MOTION, "left")
+        motions.join(lookup_table(_surprises(motions.dropna(subset="sector"))), _MOTION, "left")
         .groupBy(*PASSAGE)
         .agg(
             F.sum(n_rows).alias("n_points"),

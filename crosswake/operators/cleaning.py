@@ -17,7 +17,6 @@ POSITION = ("reported_at", "latitude", "longitude")
 
 # The values of a track row, in the order that ranks a vessel's reports.
 TRACK_VALUES = (*POSITION, "sog", "cog", "vessel_name")
-TRACK_COLUMNS = ("mmsi", "time_bucket", *TRACK_VALUES)
 
 
 def fixes(reports: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

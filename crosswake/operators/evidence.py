@@ -12,7 +12,7 @@ from crosswake.functions.columns import fields_of, nulls_last
 from crosswake.functions.geo import Vector, haversine_km, offset_km
 from crosswake.functions.motion import MAX_HEADING_DEG, course_difference, course_known
 from crosswake.functions.times import epoch_s, exact_seconds_between
-from crosswake.operators.cleaning import fixes, is_reachable
+from crosswake.operators.cleaning import POSITION, fixes, is_reachable
 from crosswake.operators.events import EVENT_KEY, TRAJECTORY_S
 from crosswake.operators.interpolation import MAX_GAP_S, positions_together
 from crosswake.operators.joins import as_of, narrow_to_anchors, reports_around
@@ -95,9 +95,9 @@ def _hull_tracks(events: DataFrame, reports: DataFrame, config: SearchConfig) ->
     return (
         reports_around(vessels, near, "collision_time", reach_s)
         .filter(haversine_km("lat", "lon", "latitude", "longitude") <= farthest_km)
-        .withColumn("previous", F.lag(F.struct("reported_at", "latitude", "longitude")).over(in_order))
+        .withColumn("previous", F.lag(F.struct(*POSITION)).over(in_order))
         .filter(is_reachable(config.max_km_per_s))
-        .select(*EVENT_KEY, "mmsi", "reported_at", "latitude", "longitude", "bearing")
+        .select(F.struct(*EVENT_KEY).alias("event"), "mmsi", *POSITION, "bearing")
     )
 
 
@@ -146,8 +146,10 @@ def hull_contacts(events: DataFrame, reports: DataFrame, notices: DataFrame, con
     """
     sizes = materialize(_hull_sizes(events, notices))
     moment = epoch_s("collision_time")
-    periods = sizes.withColumns({"from_s": moment - HULL_PERIOD_S, "to_s": moment + HULL_PERIOD_S})
-    poses = positions_together(periods, materialize(_hull_tracks(events, reports, config)), EVENT_KEY, ["bearing"])
+    periods = sizes.withColumns(
+        {"event": F.struct(*EVENT_KEY), "from_s": moment - HULL_PERIOD_S, "to_s": moment + HULL_PERIOD_S}
+    )
+    poses = positions_together(periods, materialize(_hull_tracks(events, reports, config)), ["event"], ["bearing"])
     closest = F.min(F.struct("gap_m", "second", "dist_km"))
     measured = (
         with_hull_gap(poses)

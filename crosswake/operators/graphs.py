@@ -67,7 +67,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     proven, not guessed: if one more step moves no rank by more than ``tolerance * (1 - damping)``, no rank is
     off by more than ``tolerance`` times its true value.
     """
-    totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total")))
+    totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("degree")))
+    # Adaptive execution can split a hub's edges over several tasks only when joining to materialized ranks.
+    steps_per_check = _STEPS_PER_CHECK if totals.filter(F.col("degree") > EDGES_PER_TASK).isEmpty() else 1
     flows = edges.join(totals, "node").select("node", "neighbour", (F.col("weight") / F.col("total")).alias("share"))
     # An empty flow from each node to itself brings its own last two ranks along, which saves a join per step.
     flows = materialize(flows.unionByName(totals.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("share"))))
@@ -82,7 +84,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ranks = totals.select("node", F.lit(1.0).alias("estimate"), F.lit(1.0).alias("last"))
     weights = _chebyshev_weights(damping)
     while True:
-        for weight in islice(weights, _STEPS_PER_CHECK):
+        for weight in islice(weights, steps_per_check):
             stepped = flows.join(ranks, "node").groupBy(node).agg(*gathered)
             ranks = stepped.withColumn("estimate", before_last + advance * weight)
         ranks = materialize(ranks)

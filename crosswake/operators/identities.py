@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.columns import fields_of, nulls_last
-from crosswake.functions.geo import Vector, km_from, offset_km
-from crosswake.functions.motion import course_known, velocity_km_per_s
+from crosswake.functions.geo import km_from
 from crosswake.functions.text import tidy_name
-from crosswake.functions.times import HOUR_S, epoch_s, utc_day
+from crosswake.functions.times import HOUR_S, utc_day
 from crosswake.operators.cleaning import POSITION, is_reachable
-from crosswake.operators.filters import is_located
-from crosswake.operators.graphs import numbered, with_component
-from crosswake.operators.pairing import as_side
-from crosswake.operators.proximity import Reach, join_nearby
 from crosswake.operators.sequences import split_runs, with_next
 from crosswake.sources.scratch import materialize
 
@@ -24,19 +18,6 @@ MIN_JUMPS = 10
 MIN_JUMP_KM = 1.0
 FIXES_PER_JUMP = 5
 
-# Reports are linked over short gaps first; only the loose ends are tried over the longer ones.
-LINK_GAPS_S = (60, 1800)
-
-# Allowance for position noise when two reports are linked.
-_NOISE_KM = 0.05
-
-# The cost of a link is how far dead reckoning misses, plus these for waiting and for a change of name.
-_COST_KM_PER_S = 0.005
-_NAME_CHANGE_KM = 1.0
-
-# Dead reckoning may miss by this much, 4 knots, before a link needs an equal name to back it.
-_DRIFT_KM_PER_S = 0.002
-
 
 def name_history(notices: DataFrame) -> DataFrame:
     """One row per period in which a vessel bore one tidied name; the last period is open-ended."""
@@ -73,62 +54,3 @@ def shared_days(fixes: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
         .agg(F.count("*").alias("n_fixes"), F.count("jump_km").alias("n_jumps"), F.median("jump_km").alias("median_jump_km"))
         .filter((F.col("n_jumps") >= MIN_JUMPS) & (F.col("n_jumps") * FIXES_PER_JUMP >= F.col("n_fixes")))
     )
-
-
-def _link(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: SearchConfig) -> DataFrame:
-    """Link reports (``node1``) to later ones (``node2``) where each is the other's cheapest plausible partner."""
-    elapsed_s = F.col("clock2") - F.col("clock1")
-    reachable = (elapsed_s > 0) & (F.col("dist_km") <= elapsed_s * config.max_km_per_s + _NOISE_KM)
-    reach = Reach(max_gap_s * config.max_km_per_s + _NOISE_KM, max_gap_s, cube_radii=2.0)
-
-    reckoned = Vector.of("leaving").plus(Vector.of("arriving")).times(elapsed_s / 2)
-    miss_km = F.coalesce(offset_km("lat1", "lon1", "lat2", "lon2").minus(reckoned).length(), "dist_km")
-    same_name = F.col("name1") == F.col("name2")
-    cost = F.col("miss_km") + elapsed_s * _COST_KM_PER_S + F.when(~same_name, _NAME_CHANGE_KM).otherwise(0.0)
-    drift_s = F.when(~same_name, 0).otherwise(elapsed_s)
-    candidates = materialize(
-        join_nearby(ends, starts, reach, reachable, scope=["mmsi"])
-        .withColumns({"leaving": F.coalesce("velocity1", "velocity2"), "arriving": F.coalesce("velocity2", "velocity1")})
-        .withColumn("miss_km", miss_km)
-        .filter(same_name | (F.col("miss_km") <= drift_s * _DRIFT_KM_PER_S + _NOISE_KM))
-        .select("node1", "node2", cost.alias("cost"))
-    )
-
-    def cheapest(own: str, other: str) -> DataFrame:
-        return candidates.groupBy(own).agg(F.min(F.struct("cost", other))[other].alias(other))
-
-    return materialize(cheapest("node1", "node2").join(cheapest("node2", "node1"), ["node1", "node2"]))
-
-
-def split_identifiers(reports: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
-    """Tell apart the vessels behind shared identifiers: adds a ``track_id`` to each distinct located report.
-
-    Each report is linked to the one that continues it best, judged by dead reckoning and name, among those
-    of its identifier that a vessel could have reached. Chains of links are tracks. A silence longer than the
-    last of ``LINK_GAPS_S`` starts a new track, and a position jump is left as a track of its own.
-    """
-    key = ("mmsi", *POSITION)
-    values = reports.drop(*key).columns
-    distinct = (
-        reports.filter(is_located())
-        .groupBy(*key)
-        .agg(F.min(nulls_last(*values)).alias("least"))
-        .select(*key, *fields_of("least", *values))
-    )
-    nodes = numbered(distinct, *key)
-    has_velocity = course_known("cog") & F.col("sog").between(0, config.rules.max_knots)
-    points = nodes.select(
-        *("mmsi", "node", "latitude", "longitude"),
-        epoch_s("reported_at").alias("clock"),
-        F.when(has_velocity, velocity_km_per_s("sog", "cog").as_struct()).alias("velocity"),
-        F.nullif(tidy_name("vessel_name"), F.lit("")).alias("name"),
-    )
-    ends, starts = as_side(points, 1, ["mmsi"]), as_side(points, 2, ["mmsi"])
-    links = _link(ends, starts, LINK_GAPS_S[0], config)
-    for max_gap_s in LINK_GAPS_S[1:]:
-        loose = ends.join(links, "node1", "left_anti"), starts.join(links, "node2", "left_anti")
-        links = links.unionByName(_link(loose[0], materialize(loose[1]), max_gap_s, config))
-
-    # Node numbers depend on partitioning; a hash of the track's first report does not.
-    track_ids = nodes.select(F.col("node").alias("component"), F.xxhash64(*key).alias("track_id"))
-    return with_component(nodes, links).join(track_ids, "component").select("mmsi", "track_id", *POSITION, *values)

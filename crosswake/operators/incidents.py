@@ -46,7 +46,7 @@ def witnesses(
     is_bystander = fails(F.col("mmsi2").isin(F.col("own_mmsi"), F.col("other_mmsi")))
     nearest = F.min(F.struct("dist_km", "time2"))
     return (
-        join_nearby(scenes, passers, Reach(range_km, reach_s, cube_radii=1.0), is_bystander)
+        join_nearby(scenes, passers, Reach(range_km, reach_s), is_bystander)
         .groupBy("incident_id", F.col("mmsi2").alias("mmsi"))
         .agg(F.count("*").alias("n_fixes"), nearest["dist_km"].alias("min_dist_km"), nearest["time2"].alias("nearest_at"))
     )

@@ -81,7 +81,7 @@ def positions_together(
     met = periods.withColumn("slice", slices("from_s", "to_s"))
     for side in (1, 2):
         of_side = segments.withColumnsRenamed({"mmsi": f"mmsi{side}", "segment": f"segment{side}"})
-        met = met.join(of_side, list(dict.fromkeys([*scope, f"mmsi{side}", "slice"])))
+        met = met.join(of_side, [*scope, f"mmsi{side}", "slice"])
 
     slice_start = F.col("slice") * _SLICE_S
     first = F.greatest("from_s", "segment1.from_s", "segment2.from_s", slice_start)

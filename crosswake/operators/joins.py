@@ -1,4 +1,4 @@
-"""Joins on time, written as equi-joins on key and time slice so that a hot key spreads over many tasks."""
+"""Joins that hold up under hot keys: checked broadcasts, and time joins on key and time slice."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.functions.times import HOUR_S, buckets_covering, plus_seconds, seconds_between, time_bucket
+from crosswake.sources.scratch import materialize
 
 # Rows of a few numbers each: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000
@@ -16,6 +17,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to the rows it came from, among which a key may be hot.
+
+    A small one is broadcast. A large one, being materialized, gets a shuffle of its own, without which
+    adaptive execution could not split the hot key's partition.
+    """
+    return broadcast_if_small(materialize(rows))
+
+
 def slices_around(moment: str, reach_s: int) -> Column:
     """A row for each time slice, ``reach_s`` long, that lies within ``reach_s`` of a moment."""
     period = plus_seconds(moment, -reach_s), plus_seconds(moment, reach_s)

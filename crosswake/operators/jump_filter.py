@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.kernels import keep_reachable
 from crosswake.functions.times import MICROS_PER_S, time_bucket
-from crosswake.operators.joins import broadcast_if_small
+from crosswake.operators.joins import lookup_table
 from crosswake.sources.scratch import materialize, scratch_table
 
 CHUNK_ROWS = 250_000
@@ -68,17 +68,19 @@ def _settle(points: DataFrame, chunks: DataFrame, first_exits: DataFrame, config
     true_anchor = F.max("exit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_outdated = ~F.col("anchor").eqNullSafe(F.col("true_anchor"))
     is_due = is_outdated
+    next_anchor = F.when(F.col("is_due"), F.col("true_anchor")).otherwise(F.col("anchor"))
 
     accepted = materialize(_walk(points.join(chunks, _CHUNK), config))
     while True:
-        chunks = materialize(
+        checked = (
             chunks.join(_exits(accepted), _CHUNK, "left")
             .unionByName(first_exits, allowMissingColumns=True)
             .withColumn("true_anchor", true_anchor)
             .filter(F.col("chunk") > 0)
             .withColumn("is_due", is_due)
-            .select(*_CHUNK, "is_due", F.when(F.col("is_due"), F.col("true_anchor")).otherwise(F.col("anchor")).alias("anchor"))
         )
+        # A written table has a known size, whereas a checkpoint would compound the estimates of all passes.
+        chunks = scratch_table(checked.select(*_CHUNK, "is_due", next_anchor.alias("anchor")), "anchors")
         due = chunks.filter("is_due")
         first, last = due.agg(F.min("chunk"), F.max("chunk")).first()
         if first is None:
@@ -100,7 +102,7 @@ def without_jumps(reports: DataFrame, config: SearchConfig = DEFAULTS, chunk_row
         .withColumns({"micros": F.unix_micros("reported_at"), "slice": time_bucket("reported_at", _SLICE_S)})
         .drop("reported_at")
     )
-    later = broadcast_if_small(materialize(_later_slices(points, chunk_rows)))
+    later = lookup_table(_later_slices(points, chunk_rows))
     first_chunks = points.join(later, ["mmsi", "slice"], "left_anti")
     accepted = _walk(first_chunks.withColumns({"chunk": F.lit(0).cast("bigint"), "anchor": no_anchor}), config)
 

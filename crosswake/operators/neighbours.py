@@ -24,11 +24,6 @@ MAX_COMPANY = 24
 _MIN_RING_KM = 0.005
 
 
-def _wide_reach(km: float) -> Reach:
-    """At ranges of miles, comparisons cost more than copies, so cubes are kept tight."""
-    return Reach(km, cube_radii=2.0)
-
-
 def course_warnings(tracks: DataFrame, config: SearchConfig = DEFAULTS, range_km: float = LOOKOUT_KM) -> DataFrame:
     """Each time bucket in which two vessels within range, pilot boats and tugs included, head for a collision."""
     steered = tracks.filter(course_known("cog")).select(
@@ -36,7 +31,7 @@ def course_warnings(tracks: DataFrame, config: SearchConfig = DEFAULTS, range_km
     )
     offset, velocity = offset_km("lat1", "lon1", "lat2", "lon2"), Vector.of("velocity2").minus(Vector.of("velocity1"))
     return (
-        pair_up(steered, _wide_reach(range_km))
+        pair_up(steered, Reach(range_km))
         .withColumn("t_cpa_s", seconds_to_cpa(offset, velocity))
         .withColumn("cpa_dist_km", distance_after(offset, velocity, "t_cpa_s"))
         .filter(F.col("t_cpa_s").between(0, config.cpa_horizon_s) & (F.col("cpa_dist_km") <= config.collision_km))
@@ -55,7 +50,7 @@ def nearest_vessels(
     points = tracks.select("mmsi", "time_bucket", "latitude", "longitude")
     seeking, others = as_side(points, 1), as_side(points, 2)
     rings = [range_km]
-    while rings[0] > _MIN_RING_KM and mean_company(others, _wide_reach(rings[0])) > max_company:
+    while rings[0] > _MIN_RING_KM and mean_company(others, Reach(rings[0])) > max_company:
         rings.insert(0, rings[0] / 4)
     if len(rings) > 1:
         # Of vessels at the very same position, only the lowest identifiers can be anyone's nearest.
@@ -66,7 +61,7 @@ def nearest_vessels(
     place = F.row_number().over(Window.partitionBy(*seeker).orderBy("dist_km", "mmsi2"))
     results = []
     for ring_km in rings:
-        found = join_nearby(seeking, others, _wide_reach(ring_km), F.col("mmsi1") != F.col("mmsi2"))
+        found = join_nearby(seeking, others, Reach(ring_km), F.col("mmsi1") != F.col("mmsi2"))
         found = found.select(*seeker, place.alias("place"), "mmsi2", "dist_km").filter(F.col("place") <= count)
         if ring_km < range_km:
             found = materialize(found)

@@ -3,6 +3,10 @@
 Positions are placed in cubes of a three-dimensional grid around the earth's centre, which has no seam at the
 date line or the poles. One side is filed under its own cube. The other side probes every cube that its
 radius can touch, so each pair within reach meets in exactly one cube, and the exact distance decides.
+
+A quick census of the filed side fits the grid to the traffic. Sparse traffic gets roomy cubes, which need few
+copies of each probe. Dense traffic gets tight ones, which waste few comparisons. Cubes that are crowded even
+so are salted. The census only steers how the work is spread; the pairs found are always the same.
 """
 
 from __future__ import annotations
@@ -15,15 +19,21 @@ from pyspark.sql import functions as F
 
 from crosswake.functions.columns import Operand, as_column
 from crosswake.functions.geo import KM_PER_DEGREE, earth_axes_km, haversine_km
-from crosswake.operators.joins import broadcast_if_small
-from crosswake.sources.scratch import materialize
+from crosswake.operators.joins import broadcast_if_small, lookup_table
 
-# A cube that holds more rows than this at one time is split into shards of about this size.
+# A cube that holds more rows than this in one slot is split into shards of about this size.
 SHARD_ROWS = 512
 
-# The share of rows looked at to find crowded cubes. It steers how work is spread, never the result.
+# The share of rows that the census looks at.
 _CENSUS_SHARE = 1 / 32
 
+# The sizes of a cube and a slot to choose from, in multiples of the reach, and the one for streams.
+_SCALES = (16, 8, 4, 2)
+_STREAM_SCALE = 16
+
+# Shuffling and sorting one copy of a row takes about as long as this many comparisons.
+_COPY_COST = 100
+
 # Three cube indexes fit one 64-bit key as long as cubes are no smaller than this.
 _CUBES_PER_AXIS = 2**21
 _MIN_CUBE_KM = 0.01
@@ -34,24 +44,10 @@ _MARGIN = 1.0001
 
 @dataclass(frozen=True)
 class Reach:
-    """How near two rows must be: in kilometres, and in ticks of their whole-number clock columns.
-
-    ``cube_radii`` is the side of a cube in radii. Larger cubes shuffle fewer copies of each probing row but
-    compare it with more rows that are out of reach.
-    """
+    """How near two rows must be: in kilometres, and in ticks of their whole-number clock columns."""
 
     km: float
     ticks: int = 0
-    cube_radii: float = 4.0
-
-    @property
-    def cube_km(self) -> float:
-        """The side of a cube."""
-        return max(self.km * self.cube_radii, _MIN_CUBE_KM)
-
-    def slot(self, clock: Operand) -> Column:
-        """The time slot of a clock value."""
-        return F.floor(as_column(clock) / max(4 * self.ticks, 1))
 
 
 def _cube_key(x: Column, y: Column, z: Column) -> Column:
@@ -59,7 +55,9 @@ def _cube_key(x: Column, y: Column, z: Column) -> Column:
 
 
 def _own_cube(latitude: str, longitude: str, cube_km: float) -> Column:
-    return _cube_key(*(F.floor(axis / cube_km) for axis in earth_axes_km(latitude, longitude)))
+    key = _cube_key(*(F.floor(axis / cube_km) for axis in earth_axes_km(latitude, longitude)))
+    # A key that cannot be null spares the join a null filter that would repeat the trigonometry.
+    return F.coalesce(key, F.lit(0))
 
 
 def _with_cubes_in_reach(
@@ -77,36 +75,87 @@ def _with_cubes_in_reach(
     for name in axes:
         # The outer form keeps Spark from repeating the trigonometry in a filter for empty arrays.
         copies = copies.withColumn(name, F.explode_outer(name))
-    return copies.select(*rows.columns, _cube_key(*map(F.col, axes)).alias("cube"))
+    return copies.withColumn("cube", _cube_key(*map(F.col, axes))).drop(*axes)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Cubes and slots that are ``scale`` times as large as the reach."""
+
+    reach: Reach
+    scale: int
+    scope: Sequence[str] = ()
 
+    @property
+    def keys(self) -> list[str]:
+        return ["cube", "slot", *self.scope]
 
-def _filed(second: DataFrame, reach: Reach) -> DataFrame:
-    return second.withColumns({"cube": _own_cube("lat2", "lon2", reach.cube_km), "slot": reach.slot("clock2")})
+    @property
+    def cube_km(self) -> float:
+        return max(self.reach.km * self.scale, _MIN_CUBE_KM)
 
+    def slot(self, clock: Column) -> Column:
+        return F.floor(clock / max(self.reach.ticks * self.scale, 1))
 
-def _census(filed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return filed.sample(_CENSUS_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("seen"))
+    def probes(self, first: DataFrame) -> DataFrame:
+        clock, ticks = F.col("clock1"), self.reach.ticks
+        slots = F.explode(F.sequence(self.slot(clock - ticks), self.slot(clock + ticks)))
+        return _with_cubes_in_reach(first, "lat1", "lon1", self.reach.km, self.cube_km).withColumn("slot", slots)
 
+    def filed(self, second: DataFrame) -> DataFrame:
+        return second.withColumns({"cube": _own_cube("lat2", "lon2", self.cube_km), "slot": self.slot(F.col("clock2"))})
 
-def mean_company(second: DataFrame, reach: Reach) -> float:
-    """Estimate with how many other rows a row shares its cube and slot: the cost per row of ``join_nearby``."""
-    seen = F.col("seen")
-    company = F.try_divide(F.sum(seen * (seen - 1)), F.sum(seen)) / _CENSUS_SHARE
-    return _census(_filed(second, reach), ["cube", "slot"]).agg(company).first()[0] or 0.0
+    def census(self, second: DataFrame) -> DataFrame:
+        """The estimated ``n_rows`` of each cube and slot that the census comes across."""
+        counted = self.filed(second.sample(_CENSUS_SHARE, seed=0))
+        return counted.groupBy(*self.keys).agg((F.count("*") / _CENSUS_SHARE).alias("n_rows"))
+
+    def crowding(self, second: DataFrame) -> tuple[float, float]:
+        """With how many others a row shares its cube and slot on average, and the rows of the fullest."""
+        n_rows = F.col("n_rows")
+        company = F.try_divide(F.sum(n_rows * (n_rows - 1 / _CENSUS_SHARE)), F.sum(n_rows))
+        mean_company, fullest = self.census(second).agg(company, F.max(n_rows)).first()
+        return mean_company or 0.0, fullest or 0.0
+
+    def fitted(self, company: float) -> _Grid:
+        """The grid with the least expected work per probe, given the ``company`` measured on this one."""
+        n_clocks = 1 if self.reach.ticks else 0
+
+        def work(scale: int) -> float:
+            copies = (1 + 2 / scale) ** (3 + n_clocks)
+            return copies * (_COPY_COST + company * (scale / self.scale) ** (2 + n_clocks))
 
+        return _Grid(self.reach, min(_SCALES, key=work), self.scope)
 
-def _join_in_shards(probes: DataFrame, filed: DataFrame, keys: list[str], shard_rows: int) -> DataFrame:
-    """Join on ``keys``, salting crowded ones: their filed rows are dealt to shards, and probes visit all."""
-    shards = F.ceil(F.col("seen") / (_CENSUS_SHARE * shard_rows))
-    crowds = _census(filed, keys).select(*keys, shards.alias("shards")).filter(F.col("shards") > 1)
-    if crowds.isEmpty():
-        return probes.join(filed, keys)
 
-    crowds = broadcast_if_small(materialize(crowds))
+def mean_company(second: DataFrame, reach: Reach) -> float:
+    """Roughly how many other rows a row has within reach, on average."""
+    return _Grid(reach, min(_SCALES)).crowding(second)[0]
+
+
+def _salted_join(probes: DataFrame, filed: DataFrame, crowds: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on ``keys``. The filed rows of each of the ``crowds`` are dealt to its shards, and probes visit all."""
     shards = F.coalesce("shards", F.lit(1))
     dealt = filed.join(crowds, keys, "left").withColumn("shard", F.pmod(F.xxhash64(*filed.columns), shards))
     visits = probes.join(crowds, keys, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return visits.drop("shards").join(dealt.drop("shards"), [*keys, "shard"]).drop("shard")
+    # Were a small side broadcast instead, a crowd would stay in whichever task happened to read it.
+    return visits.drop("shards").join(dealt.drop("shards").hint("merge"), [*keys, "shard"]).drop("shard")
+
+
+def _meet(first: DataFrame, second: DataFrame, reach: Reach, scope: Sequence[str], shard_rows: int) -> DataFrame:
+    """Each row of ``first`` with the rows of ``second`` in the cubes and slots that it can reach."""
+    if second.isStreaming:
+        grid, fullest = _Grid(reach, _STREAM_SCALE, scope), 0.0
+    else:
+        roomy = _Grid(reach, max(_SCALES), scope)
+        company, fullest = roomy.crowding(second)
+        grid = roomy.fitted(company)
+    if fullest <= shard_rows:
+        return grid.probes(first).join(grid.filed(second), grid.keys)
+
+    sized = grid.census(second).select(*grid.keys, F.ceil(F.col("n_rows") / shard_rows).alias("shards"))
+    crowds = lookup_table(sized.filter(F.col("shards") > 1))
+    return _salted_join(grid.probes(first), grid.filed(second), crowds, grid.keys)
 
 
 def join_nearby(
@@ -121,20 +170,14 @@ def join_nearby(
     """All pairs of rows within ``reach`` that meet ``condition`` and agree in ``scope``, with their ``dist_km``.
 
     ``first`` needs the columns ``lat1``, ``lon1`` and ``clock1``, and ``second`` the same ending in 2. The
-    rows of ``first`` are copied a few times, so it should be the smaller side. A batch ``second`` is read
-    once more to find crowded cubes, so materialize it if it is costly. Streams are joined as they come.
+    rows of ``first`` are copied a few times, so it should be the smaller side. A batch ``second`` is also
+    read for the census, so materialize it if it is costly. Streams are joined on a fixed grid.
     """
-    keys = ["cube", "slot", *scope]
-    clock = F.col("clock1")
-    slots = F.sequence(reach.slot(clock - reach.ticks), reach.slot(clock + reach.ticks))
-    probes = _with_cubes_in_reach(first, "lat1", "lon1", reach.km, reach.cube_km).withColumn("slot", F.explode(slots))
-    filed = _filed(second, reach)
-    met = probes.join(filed, keys) if second.isStreaming else _join_in_shards(probes, filed, keys, shard_rows)
-
-    in_time = F.abs(clock - F.col("clock2")) <= reach.ticks
+    in_time = F.abs(F.col("clock1") - F.col("clock2")) <= reach.ticks
     in_latitude = F.abs(F.col("lat1") - F.col("lat2")) <= reach.km * _MARGIN / KM_PER_DEGREE
     return (
-        met.drop("cube", "slot")
+        _meet(first, second, reach, scope, shard_rows)
+        .drop("cube", "slot")
         .withColumn("dist_km", haversine_km("lat1", "lon1", "lat2", "lon2"))
         .filter(in_time & in_latitude & condition & (F.col("dist_km") <= reach.km))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.geo import grid_cells
+from crosswake.operators.joins import lookup_table
 from crosswake.operators.passages import PASSAGE
 from crosswake.sources.scratch import materialize
 
@@ -29,37 +30,40 @@ _BANDS = (range(16), range(8), range(8, 16), range(4), range(4, 8), range(8, 12)
 _EPSILON = 1e-9
 
 
+def _offers(members: DataFrame) -> DataFrame:
+    """Per ``bucket``, the first and last of its passages in a random order of vessels; these differ if any do."""
+    order = F.struct(F.xxhash64("passage.mmsi", "bucket"), "passage")
+    ends = F.array_distinct(F.array(F.min(order)["passage"], F.max(order)["passage"]))
+    return members.groupBy("bucket").agg(ends.alias("offers"))
+
+
 def _bucket_candidates(routes: DataFrame) -> DataFrame:
-    """Pair each passage with the first and last member of its buckets, which differ in vessel if any two do."""
+    """Each passage with the offers of its MinHash buckets."""
     buckets = F.array(*(F.xxhash64(*(f"hash{number}" for number in band)) for band in _BANDS))
     members = routes.select("passage", F.explode(buckets).alias("bucket"))
-    order = F.struct(F.xxhash64("passage.mmsi", "bucket"), "passage")
-    offers = members.groupBy("bucket").agg(F.array(F.min(order)["passage"], F.max(order)["passage"]).alias("offers"))
-    return members.join(offers, "bucket").select("passage", F.explode("offers").alias("other"))
+    return members.join(lookup_table(_offers(members)), "bucket").select("passage", F.explode("offers").alias("other"))
 
 
-def _exact_candidates(cells: DataFrame, goals: DataFrame) -> DataFrame:
-    """All pairs whose similarity can reach the first passage's ``goal``, by prefix filtering.
+def _exact_candidates(routes: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each passage with all distinct routes whose similarity can reach its ``goal``, by prefix filtering.
 
-    With cells ordered by rarity, two routes can only share what both have left from their first common cell.
+    With cells ordered by rarity, two routes can only share what both have ``left`` from their first common cell.
     """
-    rarity = cells.groupBy("cell").agg(F.count("*").alias("n_passages"))
-    route = Window.partitionBy("passage")
-    index = (
+    cells = routes.select("passage", F.size("cells").alias("size"), F.explode("cells").alias("cell"))
+    rarity = lookup_table(cells.groupBy("cell").agg(F.count("*").alias("n_passages")))
+    left = F.row_number().over(Window.partitionBy("passage").orderBy(F.desc("n_passages"), "cell"))
+    prefixes = materialize(
         cells.join(rarity, "cell")
-        .select(
-            "cell",
-            "passage",
-            F.count("*").over(route).alias("size"),
-            F.row_number().over(route.orderBy(F.desc("n_passages"), "cell")).alias("left"),
-        )
+        .select("passage", "size", left.alias("left"), "cell")
         .filter(F.col("left") >= F.col("size") * MIN_SIMILARITY)
     )
-    index = materialize(index)
+    distinct = _offers(routes.withColumnRenamed("cells", "bucket")).select(F.explode("offers").alias("passage"))
+    index = prefixes.join(distinct, "passage", "left_semi").toDF("other", "other_size", "other_left", "cell")
+
     goal = F.col("goal") - _EPSILON
-    probes = index.join(goals, "passage").filter(F.col("left") >= F.col("size") * goal)
+    probes = prefixes.join(goals, "passage").filter(F.col("left") >= F.col("size") * goal)
     can_reach = F.least("left", "other_left") * (goal + 1) >= (F.col("size") + F.col("other_size")) * goal
-    return probes.join(index.toDF("cell", "other", "other_size", "other_left"), "cell").filter(can_reach)
+    return probes.join(index, "cell").filter(can_reach)
 
 
 def _best_of(candidates: DataFrame, routes: DataFrame) -> DataFrame:
@@ -82,25 +86,24 @@ def similar_passages(passage_rows: DataFrame, config: SearchConfig = DEFAULTS, t
     """Give each passage of ``MIN_CELLS`` or more a partner within ``tolerance`` of the most similar there is.
 
     A passage has a row exactly if another vessel's passage reaches ``MIN_SIMILARITY``. A tolerance of 0
-    gives the very best partner, at more cost.
+    gives the very best partner, at more cost. A route's cells are bounded by those of the search area.
     """
     routes = materialize(
         passage_rows.select(F.struct(*PASSAGE).alias("passage"), F.xxhash64(*grid_cells(config.cell_deg)).alias("cell"))
         .distinct()
         .groupBy("passage")
         .agg(
-            F.collect_list("cell").alias("cells"),
+            F.sort_array(F.collect_list("cell")).alias("cells"),
             *(F.min(F.xxhash64("cell", F.lit(number))).alias(f"hash{number}") for number in range(_N_HASHES)),
         )
         .filter(F.size("cells") >= MIN_CELLS)
     )
-    cells = routes.select("passage", F.explode("cells").alias("cell"))
     likely = materialize(_best_of(_bucket_candidates(routes), routes))
 
     goal = F.when(F.col("best.similarity") >= MIN_SIMILARITY, F.col("best.similarity") + tolerance).otherwise(MIN_SIMILARITY)
     goals = routes.join(likely, "passage", "left").select("passage", goal.alias("goal")).filter(F.col("goal") < 1)
     return (
-        likely.unionByName(_best_of(_exact_candidates(cells, goals), routes))
+        likely.unionByName(_best_of(_exact_candidates(routes, goals), routes))
         .groupBy("passage")
         .agg(F.max("best").alias("best"))
         .filter(F.col("best.similarity") >= MIN_SIMILARITY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswake.operators import identities, interpolation, passages, similarity
+from crosswake.operators import identities, interpolation, passages, similarity, unmixing
 from crosswake.operators.cleaning import TRACK_VALUES, clean, fixes
 from crosswake.operators.filters import moving_in_area
 from crosswake.operators.jump_filter import without_jumps
@@ -59,6 +59,10 @@ def shared_identifier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of every identifier that was ever shared, each with the ``track_id`` of the vessel behind it."""
-    shared = shared_identifier_days(spark, data_dir).select("mmsi").distinct()
     reports = read_reports(spark, data_dir).select("mmsi", *TRACK_VALUES)
-    return identities.split_identifiers(reports.join(shared, "mmsi", "left_semi"))
+    return unmixing.split_identifiers(reports.join(unmixing.shared_identifiers(reports), "mmsi", "left_semi"))
+
+
+def shared_identifier_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meetings of the vessels behind shared identifiers, many of which the plain search cleans away."""
+    return unmixing.shared_identifier_episodes(read_reports(spark, data_dir))

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session and changes no setting."""
+"""A Spark session for the command line. The library itself works with any session."""
 
 from __future__ import annotations
 

@@ -39,6 +39,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._fs.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._entry(name))) as stream:
@@ -57,10 +61,9 @@ class Folder:
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         """Move an entry into a folder of the same file system. Nothing is ever replaced."""
-        destination = target._entry(new_name)
-        if self._fs.exists(destination):
+        if target.has(new_name):
             raise FileExistsError(f"{target.path}/{new_name}")
-        if not self._fs.rename(self._entry(name), destination):
+        if not self._fs.rename(self._entry(name), target._entry(new_name)):
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 
     def _entry(self, name: str):

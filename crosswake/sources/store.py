@@ -3,13 +3,14 @@
 A load writes new folders ``<table>/<write>/report_day=<date>/`` and ends by publishing one small JSON record
 in ``_loads/`` that lists the folders now current. A load that stops midway has published nothing and is simply
 run again. No file is ever changed or removed; ``superseded_folders`` tells housekeeping what may go.
-A store takes one writer at a time.
+A store takes one writer at a time; of two overlapping loads, the later one fails.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -110,8 +111,7 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The tables as the last finished load left them."""
-        records = self._record_names()
-        return Snapshot(self.root, json.loads(self._records.read_text(records[-1])) if records else {})
+        return Snapshot(self.root, self._record(self._n_records())["contents"])
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table, or only those of the given days."""
@@ -119,16 +119,21 @@ class TableStore:
 
     def load_once(self, load_id: str, work: Callable[[Load], object]) -> bool:
         """Run ``work`` and publish what it wrote, unless a load of that name has finished. Tells whether it ran."""
-        records, suffix = self._record_names(), f"{quote(load_id, safe='')}.json"
-        if any(record.partition("-")[2] == suffix for record in records):
+        # Every attempt leaves the number of the record it aims for, so a finished load is found without a search.
+        attempts = self._records.child(f"attempts-{quote(load_id, safe='')}")
+        if any(self._record(int(number))["load_id"] == load_id for number in attempts.names()):
             return False
-        load = Load(self.root, self.snapshot().contents)
+        last = self._n_records()
+        load = Load(self.root, self._record(last)["contents"])
         work(load)
-        if self._record_names() != records:
-            raise RuntimeError(f"another writer changed {self.root.path} during load {load_id}")
-        self._records.publish_text(f"{len(records):010d}-{suffix}", json.dumps(load.contents))
+        attempts.write_text(str(last + 1), "")
+        self._records.publish_text(f"{last + 1}.json", json.dumps({"load_id": load_id, "contents": load.contents}))
         return True
 
+    def compact(self, table: Table, days: Collection[str] | None = None) -> None:
+        """Rewrite a table, or its given days, so that many small appends become few files."""
+        self.load_once(f"compact-{uuid.uuid4().hex}", lambda load: load.replace(table, load.read(table, days), days))
+
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders of a table that were replaced or never published; they can go once no job is using them."""
         home = self.root.child(table.name)
@@ -137,5 +142,14 @@ class TableStore:
             folders = [write.child(name) for write in folders for name in write.names() if name.startswith(_DAY_FOLDER)]
         return sorted({folder.path for folder in folders} - set(self.snapshot().folders(table)))
 
-    def _record_names(self) -> list[str]:
-        return [name for name in self._records.names() if name.endswith(".json")]
+    def _record(self, number: int) -> dict:
+        if not self._records.has(f"{number}.json"):
+            return {"load_id": None, "contents": {}}
+        return json.loads(self._records.read_text(f"{number}.json"))
+
+    def _n_records(self) -> int:
+        """Records count up from 1 without gaps. A live job leaves too many to list, so the last is bisected."""
+        beyond = 1
+        while self._records.has(f"{beyond}.json"):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._records.has(f"{number}.json"))

@@ -34,7 +34,7 @@ OPEN_MEETINGS = Table("open_meetings", PING_PAIR_SCHEMA)
 def _settled_seconds(reports: DataFrame, config: SearchConfig) -> DataFrame:
     """Summaries of the searched reports, and of heartbeats, released in whole buckets and in time order."""
     wanted = on_time(reports).filter(is_searched(config) | F.isnull("mmsi"))
-    return summarise_seconds(wanted, [F.window("reported_at", f"{config.bucket_s} seconds")]).drop("window")
+    return summarise_seconds(wanted, [F.window("event_time", f"{config.bucket_s} seconds")]).drop("window")
 
 
 def _clean_batch(load: Load, batch: DataFrame, config: SearchConfig) -> tuple[DataFrame, int] | None:

@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswake.functions.times import DAY_S, exact_seconds_between
+from crosswake.functions.times import DAY_S, exact_seconds_between, plus_seconds
 from crosswake.sources.folders import Folder
 from crosswake.sources.tables import SCHEMAS
 
 # A report is on time if the shore logged it at most this long after it was made.
 ON_TIME_S = 600
 
+# A watermark starts at 1970 and drops all that is not later, such as the reports of a station whose clock was
+# reset. Event time therefore runs 2,000 years ahead: the same dates and times of day, for any valid year.
+_EVENT_TIME_LEAD_S = 730_485 * DAY_S
+
 
 def is_on_time() -> Column:
     """Whether a report was received no earlier than it was made, and at most ``ON_TIME_S`` later."""
@@ -23,11 +27,21 @@ def is_on_time() -> Column:
 def on_time(reports: DataFrame) -> DataFrame:
     """The on-time reports of a stream in ``received_at`` order, with a watermark that drops none of them.
 
-    Each batch's progress shows their number under ``on_time``. That observation also keeps later filters
+    The watermark is on the added column ``event_time``; ``window_start`` gives a window's true time.
+    Each batch's progress counts the reports under ``on_time``. That observation also keeps later filters
     from being pushed ahead of the watermark, so every on-time row, heartbeats included, moves the clock.
     """
-    marked = reports.filter(is_on_time()).withWatermark("reported_at", f"{ON_TIME_S + 1} seconds")
-    return marked.observe("on_time", F.count("*").alias("n_reports"))
+    return (
+        reports.filter(is_on_time())
+        .withColumn("event_time", plus_seconds("reported_at", _EVENT_TIME_LEAD_S))
+        .withWatermark("event_time", f"{ON_TIME_S + 1} seconds")
+        .observe("on_time", F.count("*").alias("n_reports"))
+    )
+
+
+def window_start() -> Column:
+    """When a ``window`` over ``event_time`` starts, in the time of the reports."""
+    return plus_seconds("window.start", -_EVENT_TIME_LEAD_S)
 
 
 class Feed:

@@ -40,10 +40,10 @@ def drop_repeats(reports: DataFrame, output_dir: str) -> Writers:
     messages = (
         on_time(reports)
         .filter(F.isnotnull("mmsi"))
-        .select("mmsi", "reported_at", *_MEASURES)
+        .select("mmsi", "reported_at", *_MEASURES, "event_time")
         .withColumns(spelled)
-        .dropDuplicates(["mmsi", "reported_at", *spelled])
-        .drop(*spelled)
+        .dropDuplicates(["mmsi", "event_time", *spelled])
+        .drop("event_time", *spelled)
     )
     return [append_to(messages, output_dir, MESSAGES), set_late_aside(reports, output_dir)]
 

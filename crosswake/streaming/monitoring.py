@@ -13,7 +13,7 @@ from crosswake.operators.proximity import Reach, join_circles
 from crosswake.operators.sequences import with_next
 from crosswake.sources.scratch import materialize
 from crosswake.sources.store import Load, Table
-from crosswake.streaming.feed import on_time
+from crosswake.streaming.feed import on_time, window_start
 from crosswake.streaming.sinks import Writers, append_to, load_each_batch
 
 # Reports this near in time can raise a proximity alert.
@@ -46,18 +46,18 @@ def alert_proximity(reports: DataFrame, output_dir: str, config: SearchConfig =
     pings = (
         on_time(reports)
         .filter(is_located() & is_moving(config.rules) & F.col("type_of_mobile").isin(*config.rules.mobile_types))
-        .select("mmsi", "reported_at", "latitude", "longitude")
+        .select("mmsi", "event_time", "reported_at", "latitude", "longitude")
         .distinct()
         .withColumn("time_bucket", epoch_s("reported_at"))
     )
     tolerance = F.expr(f"INTERVAL {ALERT_TOLERANCE_S} SECONDS")
-    in_time = F.col("time2").between(F.col("time1") - tolerance, F.col("time1") + tolerance)
+    in_time = F.col("event_time2").between(F.col("event_time1") - tolerance, F.col("event_time1") + tolerance)
     alerts = (
         pair_up(pings, Reach(config.pair_radius_km, ALERT_TOLERANCE_S), in_time)
-        .select(*PAIR, "time1", "dist_km")
-        .groupBy(*PAIR, F.window("time1", "1 minute"))
+        .select(*PAIR, "event_time1", "time1", "dist_km")
+        .groupBy(*PAIR, F.window("event_time1", "1 minute"))
         .agg(F.min("time1").alias("first_at"), F.min("dist_km").alias("min_dist_km"))
-        .select(*PAIR, F.col("window.start").alias("minute_start"), "first_at", "min_dist_km")
+        .select(*PAIR, window_start().alias("minute_start"), "first_at", "min_dist_km")
     )
     return [append_to(alerts, output_dir, PROXIMITY_ALERTS)]
 
@@ -70,7 +70,7 @@ def monitor_areas(reports: DataFrame, output_dir: str, areas: DataFrame, config:
     moving = on_time(reports).filter(is_located() & is_moving(config.rules))
     traffic = (
         join_circles(moving, areas, "area_id")
-        .groupBy("area_id", "mmsi", F.window("reported_at", "60 minutes", "15 minutes"))
+        .groupBy("area_id", "mmsi", F.window("event_time", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("n_reports"), F.sum("sog").alias("sog_sum"))
         .groupBy("area_id", "window")
         .agg(
@@ -78,7 +78,7 @@ def monitor_areas(reports: DataFrame, output_dir: str, areas: DataFrame, config:
             F.count("*").alias("n_vessels"),
             (F.sum("sog_sum") / F.sum("n_reports")).alias("mean_sog"),
         )
-        .select("area_id", F.col("window.start").alias("window_start"), "n_reports", "n_vessels", "mean_sog")
+        .select("area_id", window_start().alias("window_start"), "n_reports", "n_vessels", "mean_sog")
     )
     return [append_to(traffic, output_dir, AREA_TRAFFIC)]
 
@@ -89,7 +89,7 @@ def _settled_minutes(reports: DataFrame, config: SearchConfig) -> DataFrame:
     return (
         on_time(reports)
         .filter(F.isnotnull("mmsi"))
-        .groupBy("mmsi", F.window("reported_at", "1 minute"))
+        .groupBy("mmsi", F.window("event_time", "1 minute"))
         .agg(
             F.timestamp_seconds(F.min(second)).alias("first_heard_at"),
             F.timestamp_seconds(F.max(second)).alias("last_heard_at"),

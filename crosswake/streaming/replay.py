@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswake.functions.times import epoch_s
@@ -22,8 +23,20 @@ Job = Callable[[DataFrame, str], Writers]
 ROWS_PER_CORE = 250_000
 
 
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams cannot coalesce their shuffles and commit state for every partition, so more would only slow them."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _deliver(staged: Folder, watched: Folder, writers: Writers) -> None:
-    with running(writers) as queries:
+    with _one_partition_per_core(staged.spark), running(writers) as queries:
         for name in delivery_names(staged):
             staged.move(name, watched, name)
             for query in queries:
