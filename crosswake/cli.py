@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.jobs import archive, event_updates, merge, quarantine, register, track_updates
+from crosswake.jobs import archive, event_updates, merge, quarantine, register, sketches, track_updates
 from crosswake.jobs.collision_search import REPORT_FILE, search_files
 from crosswake.plans.catalog import catalog
 from crosswake.session import build_session
@@ -23,32 +23,10 @@ from crosswake.streaming import collisions, ingest, monitoring
 from crosswake.streaming.feed import Feed
 from crosswake.streaming.sinks import catch_up, running
 
-_log = logging.getLogger(__name__)
+_LOAD_JOBS = ("tracks", "events", "register", "sketches", "merge", "validate")
+_LIVE_JOBS = ("files", "messages", "positions", "tracks", "collisions", "proximity", "silence", "traffic")
 
-_LOAD_JOBS = {
-    "tracks": lambda spark, store, args: track_updates.update_tracks(
-        store, args.load_id, spark.read.parquet(*args.paths), args.settings
-    ),
-    "events": lambda spark, store, args: event_updates.update_events(
-        store, args.load_id, spark.read.parquet(*args.paths), args.settings
-    ),
-    "register": lambda spark, store, args: register.update_register(store, args.load_id, spark.read.parquet(*args.paths)),
-    "merge": lambda spark, store, args: merge.merge_reports(store, args.load_id, read_position_files(spark, args.paths).reports),
-    "validate": lambda spark, store, args: quarantine.validate_lines(store, args.load_id, read_numbered_lines(spark, args.paths)),
-}
-
-_LIVE_JOBS = {
-    "files": lambda stream, args: ingest.ingest_files(stream, args.output, args.settings),
-    "messages": lambda stream, args: ingest.drop_repeats(stream, args.output),
-    "positions": lambda stream, args: ingest.track_latest_positions(stream, args.output),
-    "tracks": lambda stream, args: collisions.clean_tracks(stream, args.output, args.settings),
-    "collisions": lambda stream, args: collisions.detect_collisions(stream, args.output, args.settings),
-    "proximity": lambda stream, args: monitoring.alert_proximity(stream, args.output, args.settings),
-    "silence": lambda stream, args: monitoring.alert_silence(stream, args.output, args.settings),
-    "traffic": lambda stream, args: monitoring.monitor_areas(
-        stream, args.output, stream.sparkSession.read.parquet(args.areas), args.settings
-    ),
-}
+_log = logging.getLogger(__name__)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -75,13 +53,47 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    _LOAD_JOBS[args.job](spark, TableStore(spark, args.store), args)
+    store = TableStore(spark, args.store)
+    match args.job:
+        case "tracks":
+            track_updates.update_tracks(store, args.load_id, spark.read.parquet(*args.paths), args.settings)
+        case "events":
+            event_updates.update_events(store, args.load_id, spark.read.parquet(*args.paths), args.settings)
+        case "register":
+            register.update_register(store, args.load_id, spark.read.parquet(*args.paths))
+        case "sketches":
+            sketches.add_sketches(store, args.load_id, spark.read.parquet(*args.paths))
+        case "merge":
+            merge.merge_reports(store, args.load_id, read_position_files(spark, args.paths).reports)
+        case "validate":
+            quarantine.validate_lines(store, args.load_id, read_numbered_lines(spark, args.paths))
     return 0
 
 
+def _live_writers(spark: SparkSession, args: argparse.Namespace) -> Writers:
+    if args.job == "files":
+        return ingest.ingest_files(stream_lines(spark, args.folder), args.output, args.settings)
+    reports = Feed(spark, args.folder).stream()
+    match args.job:
+        case "messages":
+            return ingest.drop_repeats(reports, args.output)
+        case "positions":
+            return ingest.track_latest_positions(reports, args.output)
+        case "tracks":
+            return collisions.clean_tracks(reports, args.output, args.settings)
+        case "collisions":
+            return collisions.detect_collisions(reports, args.output, args.settings)
+        case "proximity":
+            return monitoring.alert_proximity(reports, args.output, args.settings)
+        case "silence":
+            return monitoring.alert_silence(reports, args.output, args.settings)
+        case "traffic":
+            return monitoring.monitor_areas(reports, args.output, spark.read.parquet(args.areas), args.settings)
+    raise ValueError(f"unknown live job {args.job}")
+
+
 def _live(spark: SparkSession, args: argparse.Namespace) -> int:
-    stream = stream_lines(spark, args.folder) if args.job == "files" else Feed(spark, args.folder).stream()
-    writers = _LIVE_JOBS[args.job](stream, args)
+    writers = _live_writers(spark, args)
     if args.catch_up:
         catch_up(writers)
     else:

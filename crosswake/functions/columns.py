@@ -22,9 +22,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def holds(condition: Column) -> Column:
+    """True where the condition is true, and false, never null, elsewhere."""
+    return condition.eqNullSafe(True)
+
+
 def fails(condition: Column) -> Column:
     """True where the condition is false or null."""
-    return ~condition.eqNullSafe(True)
+    return ~holds(condition)
 
 
 def nulls_last(*names: str) -> Column:
@@ -38,3 +43,9 @@ def nulls_last(*names: str) -> Column:
 def fields_of(struct: str, *names: str) -> list[Column]:
     """The named fields of a struct column, as columns of their own."""
     return [F.col(f"{struct}.{name}").alias(name) for name in names]
+
+
+def dated(value: Operand, time: str) -> Column:
+    """A struct of a time and a ``value``, or null without one. Its ``max`` is the latest, the greatest on ties."""
+    value = as_column(value)
+    return F.when(value.isNotNull(), F.struct(time, value.alias("value")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosswake.functions.columns import Operand, as_column
+from crosswake.functions.columns import Operand, as_column, holds
 from crosswake.functions.geo import NAUTICAL_MILE_KM, Vector
 from crosswake.functions.times import HOUR_S
 
@@ -22,7 +22,7 @@ SAME_VELOCITY = 1e-10
 
 def course_known(cog: Operand) -> Column:
     """Whether the course was measured; never null."""
-    return as_column(cog).between(0.0, MAX_COURSE_DEG).eqNullSafe(True)
+    return holds(as_column(cog).between(0.0, MAX_COURSE_DEG))
 
 
 def course_or_north(cog: Operand) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosswake.functions.columns import dated
 from crosswake.sources.store import Load, Table, TableStore
 
 _FIELD_TYPES = {
@@ -26,7 +27,7 @@ def update_register(store: TableStore, load_id: str, notices: DataFrame) -> None
     """Upsert a load of notices: each field takes its latest non-null value, the greatest on ties."""
     offered = notices.dropna(subset=["mmsi", "sent_at"]).select(
         "mmsi",
-        *(F.when(F.isnotnull(name), F.struct("sent_at", F.col(name).alias("value"))).alias(name) for name in _FIELD_TYPES),
+        *(dated(name, "sent_at").alias(name) for name in _FIELD_TYPES),
         F.col("sent_at").alias("first_sent_at"),
         F.col("sent_at").alias("last_sent_at"),
     )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.geo import Vector
+from crosswake.functions.columns import fails
+from crosswake.functions.geo import Vector, km_from, on_earth
 from crosswake.functions.motion import course_known
 from crosswake.functions.times import HOUR_S, epoch_s
 from crosswake.learning.holdout import is_held_out
@@ -29,6 +30,9 @@ _WATCH_S = 360
 _CLOCK_ERRORS_S = [0, -HOUR_S, HOUR_S]
 _CLOCK_ERROR_KM = 1.0
 
+# Reports further than this from the filed place are jumps, or from other vessels with the same identifier.
+_SCENE_KM = 10.0
+
 # Distances are told apart only within these bounds.
 _NEAR_KM, _FAR_KM = 0.01, 1.0
 
@@ -65,14 +69,16 @@ def incident_features(incidents: DataFrame, reports: DataFrame, config: SearchCo
             "occurred_at",
             F.col("own_mmsi").alias("mmsi1"),
             F.nullif("other_mmsi", "own_mmsi").alias("mmsi2"),
+            F.when(on_earth(), F.struct("latitude", "longitude")).alias("scene"),
             F.explode(F.lit(_CLOCK_ERRORS_S)).alias("error_s"),
         )
         .withColumn("moment", F.timestamp_seconds(epoch_s("occurred_at") + F.col("error_s")))
     )
-    vessels = each_vessel(guesses).dropna(subset="mmsi").select("incident_id", "moment", "error_s", "mmsi")
+    vessels = each_vessel(guesses).dropna(subset="mmsi").select("incident_id", "moment", "error_s", "scene", "mmsi")
     measured = reports.filter(F.col("sog").between(0, config.rules.max_knots))
     near = fixes(narrow_to_anchors(measured, vessels, "moment", _SEEK_S + _WATCH_S), ["sog", "cog"])
-    tracks = materialize(reports_around(vessels, near, "moment", _SEEK_S + _WATCH_S))
+    at_scene = fails(km_from("scene") > _SCENE_KM)
+    tracks = materialize(reports_around(vessels, near, "moment", _SEEK_S + _WATCH_S).filter(at_scene).drop("scene"))
 
     since_s = F.coalesce(epoch_s("reported_at") - F.col("closest.closest_s"), "offset_s")
     before, after = since_s.between(-_WATCH_S, -20), since_s.between(30, _WATCH_S)
@@ -116,7 +122,8 @@ def collision_probabilities(incidents: DataFrame, reports: DataFrame, config: Se
         {"held_out": is_held_out("incident_id"), "is_collision": is_collision}
     )
     rows = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows))
-    training = rows.filter(~F.col("held_out")).withColumn("label", F.col("is_collision").cast("double")).dropna(subset="label")
+    labelled = rows.dropna(subset="is_collision").withColumn("label", F.col("is_collision").cast("double"))
+    training = labelled.filter(~F.col("held_out"))
 
     n_labelled, n_collisions = training.agg(F.count("*"), F.count_if("is_collision")).first()
     if 0 < n_collisions < n_labelled:

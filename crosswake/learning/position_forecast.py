@@ -42,7 +42,8 @@ def forecast_cases(tracks: DataFrame, config: SearchConfig = DEFAULTS) -> DataFr
 
     Vessels are handled day by day; rows near midnight also appear in the neighbouring day, as context only.
     """
-    context = buckets_covering(plus_seconds("reported_at", -HORIZON_S[1]), plus_seconds("reported_at", _LOOK_BACK_S), DAY_S)
+    needed_from, needed_until = plus_seconds("reported_at", -HORIZON_S[1]), plus_seconds("reported_at", _LOOK_BACK_S)
+    context = buckets_covering(needed_from, needed_until, DAY_S)
     in_day = Window.partitionBy("mmsi", "day").orderBy("second")
     earliest = F.first(F.struct(*POSITION))
     made_good = offset_km("previous.latitude", "previous.longitude", "latitude", "longitude")
@@ -58,7 +59,7 @@ def forecast_cases(tracks: DataFrame, config: SearchConfig = DEFAULTS) -> DataFr
         )
         .filter((F.col("day") == time_bucket("reported_at", DAY_S)) & F.isnotnull("target"))
         .select(
-            *("mmsi", *POSITION, "target"),
+            "mmsi", *POSITION, "target",
             horizon_s.alias("horizon_s"),
             F.when(needs_course, F.degrees(F.atan2(*made_good))).otherwise(F.col("cog")).alias("course"),
             (F.col("sog") * KM_PER_S_PER_KNOT * horizon_s).alias("reckoned_km"),
@@ -112,7 +113,8 @@ def apply_corrections(cases: DataFrame, corrections: list[DataFrame]) -> DataFra
 
     bow = Vector.towards("course")
     forward = bow.times(F.col("reckoned_km") + F.col("ahead") * _scale_km())
-    latitude, longitude = moved("latitude", "longitude", forward.plus(bow.to_starboard().times(F.col("abeam") * _scale_km())))
+    sideways = bow.to_starboard().times(F.col("abeam") * _scale_km())
+    latitude, longitude = moved("latitude", "longitude", forward.plus(sideways))
     return corrected.select(*cases.columns, latitude.alias("forecast_latitude"), longitude.alias("forecast_longitude"))
 
 
@@ -120,8 +122,8 @@ def forecast_positions(tracks: DataFrame, config: SearchConfig = DEFAULTS) -> Da
     """Learn from the vessels that are not held out, and give every case's forecast beside its true position."""
     cases = materialize(forecast_cases(tracks, config).withColumn("held_out", is_held_out("mmsi")))
     return apply_corrections(cases, learn_corrections(cases.filter(~F.col("held_out")))).select(
-        *("mmsi", "reported_at", "held_out", "horizon_s"),
+        "mmsi", "reported_at", "held_out", "horizon_s",
         F.col("target.latitude").alias("true_latitude"),
         F.col("target.longitude").alias("true_longitude"),
-        *("forecast_latitude", "forecast_longitude"),
+        "forecast_latitude", "forecast_longitude",
     )

@@ -33,7 +33,8 @@ def traffic_patterns(
     if points.isEmpty():
         members = points.withColumn("pattern_id", F.lit(0))
     else:
-        members = KMeans(k=n_patterns, maxIter=40, tol=0.05, seed=0, predictionCol="pattern_id").fit(points).transform(points)
+        k_means = KMeans(k=n_patterns, maxIter=40, tol=0.05, seed=0, predictionCol="pattern_id")
+        members = k_means.fit(points).transform(points)
     centres = members.groupBy("pattern_id").agg(
         F.count("*").alias("pattern_size"), *(F.avg(axis).alias(f"centre_{axis}") for axis in axes)
     )

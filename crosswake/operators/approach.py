@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
+from crosswake.functions.columns import holds
 from crosswake.functions.geo import Vector, offset_km
 from crosswake.functions.motion import (
     course_difference,
@@ -42,7 +43,7 @@ def with_predicted_approach(pairs: DataFrame, config: SearchConfig = DEFAULTS) -
     )
     offset, velocity = Vector.of("offset"), Vector.of("velocity")
     t_cpa = seconds_to_cpa(offset, velocity)
-    is_ahead = F.col("t_cpa_s").between(0, config.cpa_horizon_s).eqNullSafe(True)
+    is_ahead = holds(F.col("t_cpa_s").between(0, config.cpa_horizon_s))
     return (
         relative.withColumns(
             {
@@ -66,7 +67,7 @@ def with_approach_signals(pairs: DataFrame, keys: Sequence[str] = PAIR) -> DataF
     """
     in_time_order = Window.partitionBy(*keys).orderBy("time1")
     distance, before, after = F.col("dist_km"), F.col("km_before"), F.col("km_after")
-    closes_in, draws_apart = (distance < before).eqNullSafe(True), (distance < after).eqNullSafe(True)
+    closes_in, draws_apart = holds(distance < before), holds(distance < after)
     closing_speed = F.try_divide(before - distance, seconds_between("time_before", "time1"))
     return pairs.withColumns(
         {

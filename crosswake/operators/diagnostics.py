@@ -19,8 +19,8 @@ STAGES = ("raw", "filtered", "clean", "ping_pairs", "vessel_pairs", "qualified")
 SWEEP_RADII_M = (100, 150, 200, 300, 500)
 
 _LISTING_COLUMNS = (
-    *(*PAIR, "name1", "name2", "n_points", "num_minima", "has_approach", "has_departure", "time_span_s"),
-    *("min_dist", "v_depth_km", "dist_stddev", "cog_diff_frac", "cpa_valid_frac", "max_closing_spd", "best_cpa_km"),
+    *PAIR, "name1", "name2", "n_points", "num_minima", "has_approach", "has_departure", "time_span_s",
+    "min_dist", "v_depth_km", "dist_stddev", "cog_diff_frac", "cpa_valid_frac", "max_closing_spd", "best_cpa_km",
 )
 # Decimals shown in the listing of all pairs.
 _LISTING_DECIMALS = {"dist_stddev": 6, "max_closing_spd": 6, "cog_diff_frac": 3, "cpa_valid_frac": 3}

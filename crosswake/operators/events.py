@@ -12,8 +12,8 @@ from crosswake.operators.pairing import PAIR, each_vessel
 
 EVENT_KEY = (*PAIR, "collision_time")
 EVENT_COLUMNS = (
-    *(*PAIR, "name1", "name2", "collision_time", "lat", "lon", "distance_km"),
-    *("confidence_hits", "num_minima", "time_span_s"),
+    *PAIR, "name1", "name2", "collision_time", "lat", "lon", "distance_km",
+    "confidence_hits", "num_minima", "time_span_s",
 )
 
 # How far before and after an event its vessels are followed.

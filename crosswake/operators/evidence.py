@@ -1,30 +1,17 @@
-"""More on each collision event: how its vessels manoeuvred, what they had declared, and whether hulls touched."""
+"""More on each collision event: how its vessels manoeuvred, and what they had declared."""
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.columns import fields_of, nulls_last
-from crosswake.functions.geo import Vector, haversine_km, offset_km
-from crosswake.functions.motion import MAX_HEADING_DEG, course_difference, course_known
-from crosswake.functions.times import epoch_s, exact_seconds_between
-from crosswake.operators.cleaning import POSITION, fixes, is_reachable
+from crosswake.functions.motion import course_difference, course_known
+from crosswake.functions.times import exact_seconds_between
 from crosswake.operators.events import EVENT_KEY, TRAJECTORY_S
-from crosswake.operators.interpolation import MAX_GAP_S, positions_together
 from crosswake.operators.joins import as_of, narrow_to_anchors, reports_around
 from crosswake.operators.pairing import each_vessel
-from crosswake.sources.scratch import materialize
-
-# The size taken for a vessel that had declared none: a small coaster.
-ASSUMED_LENGTH_M = 50
-ASSUMED_WIDTH_M = 10
-
-# Hulls are followed for this long either side of an event.
-HULL_PERIOD_S = 120
 
 
 def manoeuvres(
@@ -36,8 +23,9 @@ def manoeuvres(
     """
     key = [*EVENT_KEY, "mmsi"]
     vessels = each_vessel(events).select(*key)
+    with_speed = reports.filter(F.col("sog").between(0, config.rules.max_knots))
     motions = (
-        narrow_to_anchors(reports.filter(F.col("sog").between(0, config.rules.max_knots)), vessels, "collision_time", reach_s)
+        narrow_to_anchors(with_speed, vessels, "collision_time", reach_s)
         .groupBy("mmsi", "reported_at")
         .agg(F.min(nulls_last("sog", "cog")).alias("least"))
         .select("mmsi", "reported_at", *fields_of("least", "sog", "cog"))
@@ -66,100 +54,3 @@ def declared_details(events: DataFrame, notices: DataFrame) -> DataFrame:
     vessels = each_vessel(events).select("mmsi1", "mmsi2", "mmsi", "collision_time")
     latest = as_of(vessels, notices, "collision_time", "sent_at", notice=F.struct("sent_at", "received_at", *details))
     return latest.select(*vessels.columns, *fields_of("notice", "sent_at", *details))
-
-
-def _hull_sizes(events: DataFrame, notices: DataFrame) -> DataFrame:
-    """Per event, each vessel's last declared length and width, and whether all four were declared."""
-    assumed = {"length": ASSUMED_LENGTH_M, "width": ASSUMED_WIDTH_M}
-    plausible = {name: F.when(F.col(f"{name}_m") > 0, F.col(f"{name}_m")) for name in assumed}
-    declared = as_of(each_vessel(events).select(*EVENT_KEY, "mmsi"), notices, "collision_time", "sent_at", **plausible)
-    sizes = [
-        F.max(F.when(F.col("mmsi") == F.col(f"mmsi{side}"), F.coalesce(name, F.lit(metres)))).alias(f"{name}{side}_m")
-        for side in (1, 2)
-        for name, metres in assumed.items()
-    ]
-    is_declared = F.isnotnull("length") & F.isnotnull("width")
-    return declared.groupBy(*EVENT_KEY).agg(*sizes, F.bool_and(is_declared).alias("sizes_declared"))
-
-
-def _hull_tracks(events: DataFrame, reports: DataFrame, config: SearchConfig) -> DataFrame:
-    """Per event, both vessels' unthinned fixes with the ``bearing`` of the bow, without jumps."""
-    reach_s = HULL_PERIOD_S + MAX_GAP_S
-    vessels = each_vessel(events).select(*EVENT_KEY, "mmsi", "lat", "lon")
-    bearing = F.when(F.col("heading").between(0, MAX_HEADING_DEG), F.col("heading")).when(course_known("cog"), F.col("cog"))
-    oriented = reports.withColumn("bearing", bearing).dropna(subset="bearing")
-    near = fixes(narrow_to_anchors(oriented, vessels, "collision_time", reach_s), ["bearing"])
-
-    farthest_km = config.pair_radius_km + (F.abs("offset_s") + 2 * config.bucket_s) * config.max_km_per_s
-    in_order = Window.partitionBy(*EVENT_KEY, "mmsi").orderBy("reported_at")
-    return (
-        reports_around(vessels, near, "collision_time", reach_s)
-        .filter(haversine_km("lat", "lon", "latitude", "longitude") <= farthest_km)
-        .withColumn("previous", F.lag(F.struct(*POSITION)).over(in_order))
-        .filter(is_reachable(config.max_km_per_s))
-        .select(F.struct(*EVENT_KEY).alias("event"), "mmsi", *POSITION, "bearing")
-    )
-
-
-def _clearance(own: int, other: int) -> tuple[Column, Column]:
-    """Seen from one hull: whether a side of it has the other wholly beyond, and the gap to the other's nearest corner.
-
-    The columns ``centre``, ``bow`` and ``beam`` of side ``other`` are vectors in the frame of side ``own``.
-    """
-    centre, bow, beam = (Vector.of(f"{name}{other}") for name in ("centre", "bow", "beam"))
-    half_size = F.col(f"width{own}_m") / 2, F.col(f"length{own}_m") / 2
-    beyond = [F.abs(c) - F.abs(b) - F.abs(w) > half for c, b, w, half in zip(centre, bow, beam, half_size, strict=True)]
-    corners = [end.plus(side) for end, side in product((centre.plus(bow), centre.minus(bow)), (beam, beam.times(-1)))]
-    zero = F.lit(0.0)
-    gaps = [
-        Vector(*(F.greatest(F.abs(axis) - half, zero) for axis, half in zip(corner, half_size, strict=True))).length()
-        for corner in corners
-    ]
-    return beyond[0] | beyond[1], F.least(*gaps)
-
-
-def with_hull_gap(poses: DataFrame) -> DataFrame:
-    """Add ``gap_m``, the least distance between two rectangular hulls centred on their positions; 0 if they overlap.
-
-    Each side needs ``latitude``, ``longitude``, ``bearing``, ``length<side>_m`` and ``width<side>_m``.
-    """
-    one_to_two = offset_km("latitude1", "longitude1", "latitude2", "longitude2").times(1000)
-    frames = {}
-    for own, other, offset in ((1, 2, one_to_two), (2, 1, one_to_two.times(-1))):
-        ahead = Vector.towards(f"bearing{own}")
-        other_ahead = Vector.towards(F.col(f"bearing{other}") - F.col(f"bearing{own}"))
-        frames[f"centre{other}"] = Vector(offset.dot(ahead.to_starboard()), offset.dot(ahead)).as_struct()
-        frames[f"bow{other}"] = other_ahead.times(F.col(f"length{other}_m") / 2).as_struct()
-        frames[f"beam{other}"] = other_ahead.to_starboard().times(F.col(f"width{other}_m") / 2).as_struct()
-    (clear_of_1, gap_from_1), (clear_of_2, gap_from_2) = _clearance(1, 2), _clearance(2, 1)
-    gap = F.when(clear_of_1 | clear_of_2, F.least(gap_from_1, gap_from_2)).otherwise(0.0)
-    return poses.withColumns(frames).select(*poses.columns, gap.alias("gap_m"))
-
-
-def hull_contacts(events: DataFrame, reports: DataFrame, notices: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
-    """Rebuild both hulls second by second through each event, and give the ``verdict``.
-
-    That is 'contact' if the outlines overlap, 'near_miss' if they stay apart, and 'unknown' if the vessels'
-    positions are never known together. Also gives the least ``hull_gap_m`` and its time, the seconds in
-    contact, and the sizes used. Reports do not say where on board the antenna is, so it is taken to be
-    amidships. ``events`` is read several times, so materialize it.
-    """
-    sizes = materialize(_hull_sizes(events, notices))
-    moment = epoch_s("collision_time")
-    periods = sizes.withColumns(
-        {"event": F.struct(*EVENT_KEY), "from_s": moment - HULL_PERIOD_S, "to_s": moment + HULL_PERIOD_S}
-    )
-    poses = positions_together(periods, materialize(_hull_tracks(events, reports, config)), ["event"], ["bearing"])
-    closest = F.min(F.struct("gap_m", "second", "dist_km"))
-    measured = (
-        with_hull_gap(poses)
-        .groupBy(*EVENT_KEY)
-        .agg(
-            F.when(closest["gap_m"] == 0, "contact").otherwise("near_miss").alias("verdict"),
-            closest["gap_m"].alias("hull_gap_m"),
-            F.timestamp_seconds(closest["second"]).alias("closest_at"),
-            (closest["dist_km"] * 1000).alias("centre_dist_m"),
-            F.count_if(F.col("gap_m") == 0).alias("contact_s"),
-        )
-    )
-    return sizes.join(measured, list(EVENT_KEY), "left").fillna({"verdict": "unknown", "contact_s": 0})

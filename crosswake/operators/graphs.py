@@ -59,6 +59,21 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
         yield weight
 
 
+def _rank_step(ranks: DataFrame, flows: DataFrame, damping: float, weight: float) -> DataFrame:
+    """``rank`` is one plain step on from the ``last`` estimate; the next ``estimate`` overshoots it by ``weight``."""
+    is_own, before_last = F.col("node") == F.col("neighbour"), F.col("before_last")
+    return (
+        flows.join(ranks, "node")
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(
+            (F.sum(F.col("estimate") * F.col("share")) * damping + (1 - damping)).alias("rank"),
+            F.max(F.when(is_own, F.col("estimate"))).alias("last"),
+            F.max(F.when(is_own, F.col("last"))).alias("before_last"),
+        )
+        .withColumn("estimate", before_last + (F.col("rank") - before_last) * weight)
+    )
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` with its total ``weight`` and its ``rank``, which averages 1, within a relative tolerance.
 
@@ -72,21 +87,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     steps_per_check = _STEPS_PER_CHECK if totals.filter(F.col("degree") > EDGES_PER_TASK).isEmpty() else 1
     flows = edges.join(totals, "node").select("node", "neighbour", (F.col("weight") / F.col("total")).alias("share"))
     # An empty flow from each node to itself brings its own last two ranks along, which saves a join per step.
-    flows = materialize(flows.unionByName(totals.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("share"))))
-
-    is_own = F.col("node") == F.col("neighbour")
-    gathered = [
-        (F.sum(F.col("estimate") * F.col("share")) * damping + (1 - damping)).alias("rank"),
-        F.max(F.when(is_own, F.col("estimate"))).alias("last"),
-        F.max(F.when(is_own, F.col("last"))).alias("before_last"),
-    ]
-    node, before_last, advance = F.col("neighbour").alias("node"), F.col("before_last"), F.col("rank") - F.col("before_last")
+    loops = totals.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("share"))
+    flows = materialize(flows.unionByName(loops))
+
     ranks = totals.select("node", F.lit(1.0).alias("estimate"), F.lit(1.0).alias("last"))
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, steps_per_check):
-            stepped = flows.join(ranks, "node").groupBy(node).agg(*gathered)
-            ranks = stepped.withColumn("estimate", before_last + advance * weight)
+            ranks = _rank_step(ranks, flows, damping, weight)
         ranks = materialize(ranks)
         largest_move = ranks.agg(F.max(F.abs(F.col("rank") - F.col("last")))).first()[0] or 0.0
         if largest_move <= tolerance * (1 - damping):

@@ -51,6 +51,10 @@ def shared_days(fixes: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
         .withColumn("previous", F.lag(F.struct(*POSITION)).over(in_day))
         .withColumn("jump_km", F.when((leg_km > MIN_JUMP_KM) & ~is_reachable(config.max_km_per_s), leg_km))
         .groupBy("mmsi", "report_day")
-        .agg(F.count("*").alias("n_fixes"), F.count("jump_km").alias("n_jumps"), F.median("jump_km").alias("median_jump_km"))
+        .agg(
+            F.count("*").alias("n_fixes"),
+            F.count("jump_km").alias("n_jumps"),
+            F.median("jump_km").alias("median_jump_km"),
+        )
         .filter((F.col("n_jumps") >= MIN_JUMPS) & (F.col("n_jumps") * FIXES_PER_JUMP >= F.col("n_fixes")))
     )

@@ -27,7 +27,7 @@ def incident_trajectories(incidents: DataFrame, reports: DataFrame, reach_s: int
     vessels = named_vessels(incidents)
     near = fixes(narrow_to_anchors(reports, vessels, "occurred_at", reach_s))
     return reports_around(vessels, near, "occurred_at", reach_s).select(
-        *("incident_id", "mmsi", "reported_at", "latitude", "longitude", "offset_s"),
+        "incident_id", "mmsi", "reported_at", "latitude", "longitude", "offset_s",
         phase(F.col("offset_s") <= 0).alias("phase"),
     )
 
@@ -37,7 +37,7 @@ def witnesses(
 ) -> DataFrame:
     """Per incident, every vessel it does not name that had a fix near its place and time."""
     scenes = incidents.filter(F.isnotnull("occurred_at") & on_earth()).select(
-        *("incident_id", "own_mmsi", "other_mmsi"),
+        "incident_id", "own_mmsi", "other_mmsi",
         F.col("latitude").alias("lat1"),
         F.col("longitude").alias("lon1"),
         epoch_s("occurred_at").alias("clock1"),
@@ -48,7 +48,11 @@ def witnesses(
     return (
         join_nearby(scenes, passers, Reach(range_km, reach_s), is_bystander)
         .groupBy("incident_id", F.col("mmsi2").alias("mmsi"))
-        .agg(F.count("*").alias("n_fixes"), nearest["dist_km"].alias("min_dist_km"), nearest["time2"].alias("nearest_at"))
+        .agg(
+            F.count("*").alias("n_fixes"),
+            nearest["dist_km"].alias("min_dist_km"),
+            nearest["time2"].alias("nearest_at"),
+        )
     )
 
 
@@ -76,5 +80,6 @@ def reconcile(incidents: DataFrame, events: DataFrame, tolerance_s: int = 600) -
     filed = incidents.join(nearest, "incident_id", "left").select(
         "incident_id", "outcome", verdict.alias("verdict"), *fields_of("event", *event)
     )
-    unfiled = events.join(matches, [*PAIR, "collision_time"], "left_anti").select(*event, F.lit("unfiled").alias("verdict"))
+    unmatched = events.join(matches, [*PAIR, "collision_time"], "left_anti")
+    unfiled = unmatched.select(*event, F.lit("unfiled").alias("verdict"))
     return filed.unionByName(unfiled, allowMissingColumns=True)

@@ -37,7 +37,10 @@ def _value_at(segment: Column, name: str, second: Column) -> Column:
     """A value at a second of a segment, linear in time. Angles turn the short way round."""
     start, end = segment["start"][name], segment["end"][name]
     share = (second - segment["from_s"] + 1) / (segment["to_s"] - segment["from_s"] + 1)
-    between = signed_angle(start + signed_angle(end - start) * share) if name in _ANGLES else start + (end - start) * share
+    if name in _ANGLES:
+        between = signed_angle(start + signed_angle(end - start) * share)
+    else:
+        between = start + (end - start) * share
     return F.when(second == segment["to_s"], end).otherwise(between)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosswake.functions.columns import dated
 from crosswake.functions.times import HOUR_S, buckets_covering, plus_seconds, seconds_between, time_bucket
 from crosswake.sources.scratch import materialize
 
@@ -59,11 +60,10 @@ def as_of(anchors: DataFrame, facts: DataFrame, moment: str, fact_time: str, **v
     Each of ``values`` is an expression on ``facts`` and gives a column of that name: its latest non-null
     value at or before the moment, the greatest on ties, or null.
     """
-    dated = {name: F.when(value.isNotNull(), F.struct(fact_time, value.alias("value"))) for name, value in values.items()}
     known = (
         facts.dropna(subset=["mmsi", fact_time])
         .groupBy("mmsi", F.col(fact_time).alias("at"))
-        .agg(*(F.max(value).alias(name) for name, value in dated.items()))
+        .agg(*(F.max(dated(value, fact_time)).alias(name) for name, value in values.items()))
     )
     asked = anchors.select("mmsi", F.col(moment).alias("at"), F.struct(*anchors.columns).alias("anchor"))
     timeline = known.unionByName(asked, allowMissingColumns=True).withColumn("slice", time_bucket("at", HOUR_S))

@@ -49,7 +49,7 @@ def _walk(anchored: DataFrame, config: SearchConfig) -> DataFrame:
         anchored.repartition(*_CHUNK)
         .sortWithinPartitions(*_CHUNK, "micros", "latitude", "longitude")
         .select(
-            *(*_CHUNK, "micros", "latitude", "longitude", "copies"),
+            *_CHUNK, "micros", "latitude", "longitude", "copies",
             F.floor(F.col("micros") / MICROS_PER_S).alias("second"),
             *(F.col(f"anchor.{name}").alias(f"anchor_{name}") for name in _ANCHOR_FIELDS),
         )
@@ -113,4 +113,5 @@ def without_jumps(reports: DataFrame, config: SearchConfig = DEFAULTS, chunk_row
         first_exits = materialize(_exits(accepted.join(later, "mmsi", "left_semi")))
         accepted = accepted.unionByName(_settle(scratch_table(by_chunk, "chunks"), chunks, first_exits, config))
 
-    return accepted.select("mmsi", F.timestamp_micros("micros").alias("reported_at"), "latitude", "longitude", "n_skipped")
+    reported_at = F.timestamp_micros("micros").alias("reported_at")
+    return accepted.select("mmsi", reported_at, "latitude", "longitude", "n_skipped")

@@ -12,6 +12,7 @@ from crosswake.functions.geo import NAUTICAL_MILE_KM, Vector, offset_km
 from crosswake.functions.motion import course_known, distance_after, seconds_to_cpa, velocity_km_per_s
 from crosswake.functions.times import time_bucket, utc_day
 from crosswake.operators.cleaning import POSITION
+from crosswake.operators.fences import fenced
 from crosswake.operators.filters import is_located, is_moving
 from crosswake.operators.pairing import PAIR, as_side, pair_up
 from crosswake.operators.proximity import Reach, join_nearby, mean_company
@@ -29,13 +30,19 @@ def course_warnings(tracks: DataFrame, config: SearchConfig = DEFAULTS, range_km
     steered = tracks.filter(course_known("cog")).select(
         "mmsi", "time_bucket", "latitude", "longitude", velocity_km_per_s("sog", "cog").as_struct().alias("velocity")
     )
-    offset, velocity = offset_km("lat1", "lon1", "lat2", "lon2"), Vector.of("velocity2").minus(Vector.of("velocity1"))
+    relative = {
+        "offset": offset_km("lat1", "lon1", "lat2", "lon2").as_struct(),
+        "velocity": Vector.of("velocity2").minus(Vector.of("velocity1")).as_struct(),
+    }
+    offset, velocity = map(Vector.of, relative)
     return (
         pair_up(steered, Reach(range_km))
+        .withColumns(relative)
         .withColumn("t_cpa_s", seconds_to_cpa(offset, velocity))
         .withColumn("cpa_dist_km", distance_after(offset, velocity, "t_cpa_s"))
-        .filter(F.col("t_cpa_s").between(0, config.cpa_horizon_s) & (F.col("cpa_dist_km") <= config.collision_km))
         .select(*PAIR, F.col("clock1").alias("time_bucket"), "dist_km", "t_cpa_s", "cpa_dist_km")
+        .transform(fenced)
+        .filter(F.col("t_cpa_s").between(0, config.cpa_horizon_s) & (F.col("cpa_dist_km") <= config.collision_km))
     )
 
 

@@ -22,8 +22,8 @@ from crosswake.operators.proximity import Reach, join_nearby
 PAIR = ("mmsi1", "mmsi2")
 PING_PAIR_COLUMNS = (
     *PAIR,
-    *("time1", "time2", "lat1", "lon1", "lat2", "lon2"),
-    *("sog1", "sog2", "cog1", "cog2", "name1", "name2", "dist_km"),
+    "time1", "time2", "lat1", "lon1", "lat2", "lon2",
+    "sog1", "sog2", "cog1", "cog2", "name1", "name2", "dist_km",
 )
 
 _SHORT_NAMES = {
@@ -66,7 +66,7 @@ def motion_vectors(reports: DataFrame, config: SearchConfig = DEFAULTS) -> DataF
     course = course_or_north("cog")
     velocity = velocity_km_per_s("sog", course)
     return reports.filter(can_be_paired(config.rules)).select(
-        *("mmsi", "reported_at", "latitude", "longitude"),
+        "mmsi", "reported_at", "latitude", "longitude",
         course_known("cog").alias("cog_known"),
         course.alias("course"),
         velocity.east.alias("vx"),

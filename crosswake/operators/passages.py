@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchArea, SearchConfig
+from crosswake.functions.columns import holds
 from crosswake.functions.geo import KM_PER_DEGREE, haversine_km, km_from, signed_angle
 from crosswake.functions.kernels import douglas_peucker, kalman_filter
 from crosswake.functions.motion import KM_PER_S_PER_KNOT
@@ -28,9 +29,10 @@ def legs(fixes: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
     km_per_s = F.col("leg_km") / F.col("elapsed_s")
     return (
         with_previous(fixes, ["mmsi"], ["latitude", "longitude"])
-        .withColumns({"elapsed_s": seconds_between("previous.reported_at", "reported_at"), "leg_km": km_from("previous")})
+        .withColumn("elapsed_s", seconds_between("previous.reported_at", "reported_at"))
+        .withColumn("leg_km", km_from("previous"))
         .withColumns(
-            {"implied_knots": km_per_s / KM_PER_S_PER_KNOT, "is_jump": (km_per_s > config.max_km_per_s).eqNullSafe(True)}
+            {"implied_knots": km_per_s / KM_PER_S_PER_KNOT, "is_jump": holds(km_per_s > config.max_km_per_s)}
         )
         .drop("previous")
     )
@@ -76,7 +78,7 @@ def simplify(passage_rows: DataFrame, area: SearchArea = DEFAULTS.area, toleranc
     """Drop the rows of each passage that interpolation in time recovers within the tolerance (Douglas-Peucker)."""
     longitude = F.col("longitude")
     rows = passage_rows.select(
-        *(*PASSAGE, "reported_at", "latitude"),
+        *PASSAGE, "reported_at", "latitude",
         longitude.alias("reported_longitude"),
         # Counted on from the area's centre, longitudes do not leap at the date line.
         (longitude - F.rint((longitude - area.longitude) / 360) * 360).alias("longitude"),
@@ -97,7 +99,7 @@ def smooth(
     metres_per_lon = _METRES_PER_DEGREE * math.cos(math.radians(area.latitude))
     opens = F.col("reported_at") == F.col("started_at")
     rows = passage_rows.select(
-        *(*PASSAGE, "reported_at"),
+        *PASSAGE, "reported_at",
         F.when(opens, 0).otherwise(seconds_between("previous.reported_at", "reported_at")).alias("elapsed_s"),
         (signed_angle(F.col("longitude") - area.longitude) * metres_per_lon).alias("x"),
         ((F.col("latitude") - area.latitude) * _METRES_PER_DEGREE).alias("y"),

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.functions.columns import Operand, as_column
+from crosswake.functions.columns import Operand, as_column, holds
 from crosswake.functions.geo import KM_PER_DEGREE, earth_axes_km, haversine_km
 from crosswake.operators.joins import broadcast_if_small, lookup_table
 
@@ -29,7 +29,7 @@ _CENSUS_SHARE = 1 / 32
 
 # The sizes of a cube and a slot to choose from, in multiples of the reach, and the one for streams.
 _SCALES = (16, 8, 4, 2)
-_STREAM_SCALE = 16
+_STREAM_SCALE = 8
 
 # Shuffling and sorting one copy of a row takes about as long as this many comparisons.
 _COPY_COST = 100
@@ -179,7 +179,8 @@ def join_nearby(
         _meet(first, second, reach, scope, shard_rows)
         .drop("cube", "slot")
         .withColumn("dist_km", haversine_km("lat1", "lon1", "lat2", "lon2"))
-        .filter(in_time & in_latitude & condition & (F.col("dist_km") <= reach.km))
+        # A join of streams would try to read bare comparisons as bounds on event time, and warn in every batch.
+        .filter(holds(in_time & in_latitude) & condition & holds(F.col("dist_km") <= reach.km))
     )
 
 

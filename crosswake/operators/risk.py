@@ -39,13 +39,15 @@ def danger_zones(episodes: DataFrame, config: SearchConfig = DEFAULTS) -> DataFr
 
     A zone is named by its least cell.
     """
-    cells = materialize(episodes.groupBy(*grid_cells(config.cell_deg, "lat", "lon")).agg(F.count("*").alias("n_episodes")))
+    by_cell = episodes.groupBy(*grid_cells(config.cell_deg, "lat", "lon"))
+    cells = materialize(by_cell.agg(F.count("*").alias("n_episodes")))
     n_cells, n_episodes = cells.agg(F.count("*"), F.sum("n_episodes")).first()
     hot = cells.filter(F.col("n_episodes") * n_cells >= (n_episodes or 0)).withColumn(
         "node", F.col("lat_cell").cast("bigint") * _ROW_STRIDE + F.col("lon_cell")
     )
     onward = F.array(*(F.col("node") + step for step in (1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1)))
-    touching = hot.select(F.col("node").alias("from_node"), F.explode(onward).alias("node")).join(hot, "node", "left_semi")
+    adjacent = hot.select(F.col("node").alias("from_node"), F.explode(onward).alias("node"))
+    touching = adjacent.join(hot, "node", "left_semi")
 
     members = with_component(hot, touching)
     least = F.min(F.struct(*_CELL))

@@ -5,7 +5,7 @@ Here each series is cut into time slices that are processed side by side. Only t
 slice then meet in a second, small window that stitches the slices together, so the results are exactly those
 of the unsliced window.
 
-All functions expect at most one row per key and time.
+All functions expect at most one row per key and time, and no null in either.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def split_runs(
         .withColumn("earlier_start", latest_start.over(across.rowsBetween(Window.unboundedPreceding, -1)))
         .select(*slice_keys, "before_slice", F.coalesce(start_at_border, "earlier_start").alias("open_start"))
     )
-    return marked.join(borders, slice_keys, "left").select(
+    return marked.join(borders, slice_keys).select(
         *rows.columns,
         F.coalesce("previous", "before_slice").alias("previous"),
         F.coalesce("run_start", "open_start").alias("run_start"),

@@ -100,12 +100,14 @@ def similar_passages(passage_rows: DataFrame, config: SearchConfig = DEFAULTS, t
     )
     likely = materialize(_best_of(_bucket_candidates(routes), routes))
 
-    goal = F.when(F.col("best.similarity") >= MIN_SIMILARITY, F.col("best.similarity") + tolerance).otherwise(MIN_SIMILARITY)
+    so_far = F.col("best.similarity")
+    goal = F.when(so_far >= MIN_SIMILARITY, so_far + tolerance).otherwise(MIN_SIMILARITY)
     goals = routes.join(likely, "passage", "left").select("passage", goal.alias("goal")).filter(F.col("goal") < 1)
     return (
         likely.unionByName(_best_of(_exact_candidates(routes, goals), routes))
         .groupBy("passage")
         .agg(F.max("best").alias("best"))
         .filter(F.col("best.similarity") >= MIN_SIMILARITY)
-        .select("passage.*", *(F.col(f"best.other.{name}").alias(f"other_{name}") for name in PASSAGE), "best.similarity")
+        .select("passage.*", "best.other.*", "best.similarity")
+        .toDF(*PASSAGE, "other_mmsi", "other_started_at", "similarity")
     )

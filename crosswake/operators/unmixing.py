@@ -61,7 +61,8 @@ def _link(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: SearchConf
     drift_s = F.when(~same_name, 0).otherwise(elapsed_s)
     candidates = materialize(
         join_nearby(ends, starts, reach, reachable, scope=["mmsi"])
-        .withColumns({"leaving": F.coalesce("velocity1", "velocity2"), "arriving": F.coalesce("velocity2", "velocity1")})
+        .withColumn("leaving", F.coalesce("velocity1", "velocity2"))
+        .withColumn("arriving", F.coalesce("velocity2", "velocity1"))
         .withColumn("miss_km", miss_km)
         .filter(same_name | (F.col("miss_km") <= drift_s * _DRIFT_KM_PER_S + _NOISE_KM))
         .select("node1", "node2", cost.alias("cost"))
@@ -78,7 +79,7 @@ def _with_segment(reports: DataFrame, config: SearchConfig) -> DataFrame:
     nodes = numbered(reports.withColumn("name", F.nullif(tidy_name("vessel_name"), F.lit(""))), *_REPORT)
     has_velocity = course_known("cog") & F.col("sog").between(0, config.rules.max_knots)
     points = nodes.select(
-        *("mmsi", "node", "name", "latitude", "longitude"),
+        "mmsi", "node", "name", "latitude", "longitude",
         epoch_s("reported_at").alias("clock"),
         F.when(has_velocity, velocity_km_per_s("sog", "cog").as_struct()).alias("velocity"),
     )
@@ -105,8 +106,9 @@ def split_identifiers(reports: DataFrame, config: SearchConfig = DEFAULTS) -> Da
     )
     rows = materialize(_with_segment(distinct, config))
 
+    # Identifier and name together are tested like an identifier: do they, too, jump about?
     named = rows.dropna(subset="name").withColumn("mmsi", F.xxhash64("mmsi", "name"))
-    shared_names = shared_identifiers(named, config).select(F.col("mmsi").alias("name_id"), F.lit(True).alias("is_shared"))
+    shared_names = shared_identifiers(named, config).toDF("name_id").withColumn("is_shared", F.lit(True))
     commonest_name = F.max(F.when(F.isnotnull("name"), F.struct("count", "name")))["name"]
     segments = (
         rows.groupBy("component", "mmsi", "name")
@@ -130,14 +132,16 @@ def shared_identifier_episodes(reports: DataFrame, config: SearchConfig = DEFAUL
     """
     shared, moving = shared_identifiers(reports, config), moving_in_area(reports, config).select("mmsi", *TRACK_VALUES)
     separated = materialize(split_identifiers(moving.join(shared, "mmsi", "left_semi"), config))
-    vessels = separated.select(F.col("track_id").alias("mmsi"), *TRACK_VALUES).unionByName(moving.join(shared, "mmsi", "left_anti"))
+    unshared = moving.join(shared, "mmsi", "left_anti")
+    vessels = separated.select(F.col("track_id").alias("mmsi"), *TRACK_VALUES).unionByName(unshared)
     pairs = ping_pairs(materialize(clean(vessels, config)), config, across_cells=True)
     episodes = summarise_episodes(with_episode(pairs))
 
     owners = lookup_table(separated.select("track_id", F.struct("mmsi", "track_id").alias("owner")).distinct())
     sides = []
     for side in (1, 2):
-        sides += [F.coalesce(f"owner{side}.mmsi", f"mmsi{side}").alias(f"mmsi{side}"), F.col(f"owner{side}.track_id").alias(f"track_id{side}")]
+        sides.append(F.coalesce(f"owner{side}.mmsi", f"mmsi{side}").alias(f"mmsi{side}"))
+        sides.append(F.col(f"owner{side}.track_id").alias(f"track_id{side}"))
     return (
         episodes.join(owners.toDF("mmsi1", "owner1"), "mmsi1", "left")
         .join(owners.toDF("mmsi2", "owner2"), "mmsi2", "left")

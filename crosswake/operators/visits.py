@@ -50,7 +50,11 @@ def port_calls(
     return (
         split_runs(materialize(in_port), ["mmsi"], stays, ["port_id"])
         .groupBy("mmsi", F.col("run_start").alias("arrived_at"))
-        .agg(F.max("reported_at").alias("departed_at"), F.min("port_id").alias("port_id"), F.count("*").alias("n_fixes"))
+        .agg(
+            F.max("reported_at").alias("departed_at"),
+            F.min("port_id").alias("port_id"),
+            F.count("*").alias("n_fixes"),
+        )
         .filter(seconds_between("arrived_at", "departed_at") >= min_call_s)
     )
 

@@ -27,7 +27,8 @@ def load_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collision_search_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The likeliest collision in the delivered files; its report, tracks, map and listings are written too."""
-    return search_files(spark, _restored_files(spark, data_dir), output_dir or scratch_folder(spark, "report").path).event
+    output_dir = output_dir or scratch_folder(spark, "report").path
+    return search_files(spark, _restored_files(spark, data_dir), output_dir).event
 
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

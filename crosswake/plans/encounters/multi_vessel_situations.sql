@@ -5,7 +5,8 @@ WITH RECURSIVE sides AS (
     SELECT a.id, b.id AS other
     FROM sides a
     JOIN sides b USING (mmsi)
-    WHERE epoch_us(a.started_at) - epoch_us(b.ended_at) <= 120e6 AND epoch_us(b.started_at) - epoch_us(a.ended_at) <= 120e6
+    WHERE epoch_us(a.started_at) - epoch_us(b.ended_at) <= 120e6
+        AND epoch_us(b.started_at) - epoch_us(a.ended_at) <= 120e6
 ), reached AS (
     SELECT id, other FROM links
     UNION

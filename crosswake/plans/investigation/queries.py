@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswake.operators import evidence, incidents
+from crosswake.operators import evidence, hulls, incidents
 from crosswake.plans.inputs import read_reports, search_archive
 from crosswake.sources.scratch import materialize
 from crosswake.sources.tables import read_table
@@ -27,12 +27,13 @@ def event_vessel_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def hull_contact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the hulls touched in each event, or by how much they missed."""
     notices = read_table(spark, data_dir, "vessel_notices")
-    return evidence.hull_contacts(_events(spark, data_dir), read_reports(spark, data_dir), notices)
+    return hulls.hull_contacts(_events(spark, data_dir), read_reports(spark, data_dir), notices)
 
 
 def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named vessels' tracks, ten minutes either way, for every filed incident."""
-    return incidents.incident_trajectories(read_table(spark, data_dir, "incident_reports"), read_reports(spark, data_dir))
+    filed = read_table(spark, data_dir, "incident_reports")
+    return incidents.incident_trajectories(filed, read_reports(spark, data_dir))
 
 
 def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH meetings AS (
     FROM encounter_episodes
     GROUP BY ALL
 ), traffic AS (
-    SELECT cell(latitude) AS lat_cell, cell(longitude) AS lon_cell, count(*) AS n_pings, count(DISTINCT mmsi) AS n_vessels
+    SELECT cell(latitude) AS lat_cell, cell(longitude) AS lon_cell,
+        count(*) AS n_pings, count(DISTINCT mmsi) AS n_vessels
     FROM clean_tracks
     GROUP BY ALL
 )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswake.functions.times import utc_day
+from crosswake.jobs.sketches import VESSEL_SKETCHES, add_sketches
 from crosswake.operators import density, risk, visits
 from crosswake.operators.cleaning import fixes
-from crosswake.plans.inputs import read_reports, search_archive
-from crosswake.sources.scratch import scratch_table
+from crosswake.plans.inputs import read_reports, scratch_store, search_archive
 from crosswake.sources.tables import read_table
 
 
@@ -51,8 +52,10 @@ def traffic_density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cell_vessel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct vessels in each sea square, per day and overall, from stored daily sketches."""
-    sketches = scratch_table(density.daily_vessel_sketches(read_reports(spark, data_dir)), "sketches")
-    daily = density.vessel_counts(sketches, F.col("report_day").cast("string"))
+    store = scratch_store(spark)
+    add_sketches(store, "archive", read_reports(spark, data_dir))
+    sketches = store.read(VESSEL_SKETCHES)
+    daily = density.vessel_counts(sketches, utc_day("day_start").cast("string"))
     return daily.unionByName(density.vessel_counts(sketches, F.lit("all")))
 
 

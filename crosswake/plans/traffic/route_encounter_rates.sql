@@ -5,7 +5,9 @@ WITH onward AS (
     WINDOW vessel AS (PARTITION BY mmsi ORDER BY arrived_at)
 ), trips AS (
     SELECT *, seconds(reached_at) - seconds(departed_at) AS trip_s, (
-        SELECT count(*) FROM episode_sides e WHERE e.mmsi = o.mmsi AND closest_at > departed_at AND closest_at < reached_at
+        SELECT count(*)
+        FROM episode_sides e
+        WHERE e.mmsi = o.mmsi AND closest_at > departed_at AND closest_at < reached_at
     ) AS met
     FROM onward o
     WHERE from_port_id <> to_port_id AND trip_s <= 86400

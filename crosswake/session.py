@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Materialized stages leave the scratch space once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load or batch compiles more than the default 100 classes, so each would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

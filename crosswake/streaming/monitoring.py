@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
+from crosswake.functions.columns import holds
 from crosswake.functions.times import epoch_s, seconds_between
 from crosswake.operators.filters import is_located, is_moving
-from crosswake.operators.pairing import PAIR, pair_up
-from crosswake.operators.proximity import Reach, join_circles
+from crosswake.operators.pairing import PAIR, as_side
+from crosswake.operators.proximity import Reach, join_circles, join_nearby
 from crosswake.operators.sequences import with_next
 from crosswake.sources.scratch import materialize
 from crosswake.sources.store import Load, Table
@@ -43,17 +44,20 @@ def alert_proximity(reports: DataFrame, output_dir: str, config: SearchConfig =
 
     This is a join of the stream with itself; the bound on the time difference lets Spark forget old reports.
     """
+    is_merchant = F.col("type_of_mobile").isin(*config.rules.mobile_types)
     pings = (
         on_time(reports)
-        .filter(is_located() & is_moving(config.rules) & F.col("type_of_mobile").isin(*config.rules.mobile_types))
-        .select("mmsi", "event_time", "reported_at", "latitude", "longitude")
-        .distinct()
-        .withColumn("time_bucket", epoch_s("reported_at"))
+        .filter(is_located() & is_moving(config.rules) & is_merchant)
+        .select("mmsi", "event_time", epoch_s("event_time").alias("clock"), "reported_at", "latitude", "longitude")
     )
+    # The sides must differ. Were they equal, Spark would reuse the first one's shuffle for the second, whose
+    # memory of repeats would then see no watermark and grow for ever.
+    first, second = as_side(pings.distinct(), 1), as_side(pings.drop("reported_at").distinct(), 2)
     tolerance = F.expr(f"INTERVAL {ALERT_TOLERANCE_S} SECONDS")
     in_time = F.col("event_time2").between(F.col("event_time1") - tolerance, F.col("event_time1") + tolerance)
+    reach = Reach(config.pair_radius_km, ALERT_TOLERANCE_S)
     alerts = (
-        pair_up(pings, Reach(config.pair_radius_km, ALERT_TOLERANCE_S), in_time)
+        join_nearby(first, second, reach, holds(F.col("mmsi1") < F.col("mmsi2")) & in_time)
         .select(*PAIR, "event_time1", "time1", "dist_km")
         .groupBy(*PAIR, F.window("event_time1", "1 minute"))
         .agg(F.min("time1").alias("first_at"), F.min("dist_km").alias("min_dist_km"))

@@ -30,7 +30,8 @@ def _junction_traffic(chance: random.Random) -> list[dict]:
     for junction, origin in enumerate(_JUNCTIONS):
         for number in range(8):
             for meeting_s in (0, *chance.sample([1500, DAY, 3 * DAY], number % 2)):
-                times = [meeting_s + s + chance.choice([0, 0, 0.25, 0.999]) for s in range(-700, 700, chance.randint(7, 45))]
+                steps = range(-700, 700, chance.randint(7, 45))
+                times = [meeting_s + step + chance.choice([0, 0, 0.25, 0.999]) for step in steps]
                 rows += voyage(
                     _FIRST_MMSI + 10 * junction + number,
                     times,

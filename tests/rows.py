@@ -23,8 +23,8 @@ A, B, C, D = 200000001, 200000002, 200000003, 200000004
 
 HEADER = "# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Heading,Name,Destination"
 _FILE_COLUMNS = (
-    *("type_of_mobile", "mmsi", "latitude", "longitude", "navigational_status"),
-    *("sog", "cog", "heading", "vessel_name", "destination"),
+    "type_of_mobile", "mmsi", "latitude", "longitude", "navigational_status",
+    "sog", "cog", "heading", "vessel_name", "destination",
 )
 
 
@@ -46,7 +46,8 @@ def place(east_km: float = 0.0, north_km: float = 0.0, origin: tuple[float, floa
 
 def haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """The great-circle distance in kilometres."""
-    eastward = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    shrinkage = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2))
+    eastward = shrinkage * math.sin(math.radians(lon2 - lon1) / 2) ** 2
     return 2 * 6371.0 * math.asin(min(math.sqrt(math.sin(math.radians(lat2 - lat1) / 2) ** 2 + eastward), 1))
 
 

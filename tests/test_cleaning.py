@@ -31,7 +31,7 @@ def test_the_last_report_of_a_second_is_the_one_compared_with(spark):
 
 
 def test_comparison_spans_midnight_and_empty_days(spark):
-    rows = [report(A, -5 * DAY, 50), report(A, -1), report(A, 1, 20), report(A, 2, 20), report(A, 3, 20), report(A, 31, 20)]
+    rows = [report(A, -5 * DAY, 50), report(A, -1), *(report(A, seconds, 20) for seconds in (1, 2, 3, 31))]
     assert kept_seconds(spark, rows) == [-5 * DAY, -1, 2, 31]
 
 
@@ -55,7 +55,11 @@ def test_a_fix_is_the_least_position_of_its_second(spark):
 def jumpy_reports(seed):
     chance = random.Random(seed)
     rows = [
-        report(chance.choice([A, A, A, B]), chance.randint(-4000, 4000) + chance.choice([0, 0.5]), chance.choice([0, 0, 0.1, 9, 30]))
+        report(
+            chance.choice([A, A, A, B]),
+            chance.randint(-4000, 4000) + chance.choice([0, 0.5]),
+            east_km=chance.choice([0, 0, 0.1, 9, 30]),
+        )
         for _ in range(900)
     ]
     return rows + rows[:100] + rows[:1] * 300

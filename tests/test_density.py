@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from crosswake.functions.times import utc_day
 from crosswake.operators import density
 from crosswake.plans.traffic import queries
 from tests.expected import as_frame
@@ -32,7 +33,7 @@ def one_busy_square(spark):
 
 def test_sketches_merge_over_any_days_and_ignore_repeats(spark):
     def estimate(reports, last_day):
-        sketches = density.daily_vessel_sketches(reports).filter(F.col("report_day") <= F.lit(last_day).cast("date"))
+        sketches = density.daily_vessel_sketches(reports).filter(utc_day("day_start") <= F.lit(last_day).cast("date"))
         return density.vessel_counts(sketches, F.lit("period")).first().approx_vessels
 
     reports = one_busy_square(spark)

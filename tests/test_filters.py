@@ -47,20 +47,30 @@ def test_each_rejection_is_blamed_on_its_rule(cases):
 
 
 def test_pilots_and_tugs_are_not_paired(spark):
-    kept, dropped = ["TUGELA", "TUG_1", "tug2", ""], ["TUG A", "A-tug", "ÅTUG", "Svitzer B", "DANPILOT", "Loods 3", None]
+    kept = ["TUGELA", "TUG_1", "tug2", ""]
+    dropped = ["TUG A", "A-tug", "ÅTUG", "Svitzer B", "DANPILOT", "Loods 3", None]
     reports = table(spark, [report(A, 0, vessel_name=name) for name in kept + dropped])
     assert [row.vessel_name for row in reports.filter(filters.can_be_paired()).collect()] == kept
 
 
 @pytest.mark.parametrize(
     "area",
-    [SearchArea(), SearchArea(-21.5, 179.9, 93), SearchArea(0, -179.5, 93), SearchArea(88.5, 6, 150), SearchArea(-89.7, 0, 93)],
+    [
+        SearchArea(),
+        SearchArea(-21.5, 179.9, 93),
+        SearchArea(0, -179.5, 93),
+        SearchArea(88.5, 6, 150),
+        SearchArea(-89.7, 0, 93),
+    ],
 )
 def test_bounding_box_never_cuts_into_the_circle(spark, area):
     chance = random.Random(2)
     spread = min(2 / math.cos(math.radians(area.latitude)), 180)
     points = [
-        (area.latitude + chance.uniform(-1.5, 1.5), math.remainder(area.longitude + chance.uniform(-spread, spread), 360))
+        (
+            area.latitude + chance.uniform(-1.5, 1.5),
+            math.remainder(area.longitude + chance.uniform(-spread, spread), 360),
+        )
         for _ in range(4000)
     ]
     inside = [p for p in points if abs(p[0]) <= 90 and haversine(area.latitude, area.longitude, *p) <= area.radius_km]

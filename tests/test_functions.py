@@ -34,7 +34,8 @@ def test_haversine_is_symmetric_and_finite_between_antipodes(spark):
 
 def test_moved_undoes_offset_across_the_date_line(spark):
     arrived = F.array(*geo.moved("a", "b", geo.offset_km(*"abcd")))
-    assert evaluate(spark, TWO_POINTS, [(-21.5, 179.99, -21.51, -179.98)], arrived)[0] == pytest.approx([-21.51, -179.98])
+    [position] = evaluate(spark, TWO_POINTS, [(-21.5, 179.99, -21.51, -179.98)], arrived)
+    assert position == pytest.approx([-21.51, -179.98])
 
 
 def test_cells_round_down_below_zero(spark):
@@ -46,7 +47,8 @@ def test_web_mercator_and_tiles_at_the_edges_of_the_map(spark):
     corner = evaluate(spark, "a double, b double", [(85.0511287798, 180.0)], F.array(*geo.web_mercator_m("a", "b")))
     assert corner[0] == pytest.approx([20037508.34, 20037508.34])
     points = [(0.0, 180.0), (1e-6, -180.0), (-85.05, 0.0)]
-    assert evaluate(spark, "a double, b double", points, F.array(*geo.map_tile("a", "b", 6))) == [[63, 32], [0, 31], [32, 63]]
+    tiles = evaluate(spark, "a double, b double", points, F.array(*geo.map_tile("a", "b", 6)))
+    assert tiles == [[63, 32], [0, 31], [32, 63]]
 
 
 def test_unknown_courses(spark):
@@ -76,8 +78,9 @@ def test_all_time_formats_are_read_as_utc(spark):
 def test_unreadable_times_and_numbers_are_null(spark):
     # Deliberately corrupted values, made up for this test.
     bad_times = [
-        *("30/02/2024 11:05:09", "2024-03-10 24:00:00", "2024-03-10 00:00:60", "2024-3-10 02:30:00", "2024-03-10"),
-        *("2024-03-10T02:30:00.25", "2024-03-10 02:30:00.250", " 2024-03-10 02:30:00", "2024-03-10T02:30:00Z", "", None),
+        "30/02/2024 11:05:09", "2024-03-10 24:00:00", "2024-03-10 00:00:60", "2024-3-10 02:30:00", "2024-03-10",
+        "2024-03-10T02:30:00.25", "2024-03-10 02:30:00.250", " 2024-03-10 02:30:00", "2024-03-10T02:30:00Z",
+        "", None,
     ]
     assert set(evaluate(spark, "t string", zip(bad_times), text.parse_time("t"))) == {None}
     numbers = ["-1.5", "+.5e1", "7.", "12d", "0x1p3", "55,1", "1.2.3", "--", "12 kn"]

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from crosswake.operators.evidence import hull_contacts, with_hull_gap
+from crosswake.operators.hulls import hull_contacts, with_hull_gap
 from crosswake.plans.investigation.queries import hull_contact_check
 from tests.rows import DAY, HOME, A, B, C, D, at, place, report, rows_of, table, voyage
 
@@ -27,7 +27,8 @@ def test_gap_between_hulls_in_any_pose(spark):
     for _ in range(300):
         pose, hulls = {}, []
         for side in (1, 2):
-            north_m, east_m, bearing = chance.gauss(0, 60), chance.gauss(0, 60), chance.choice([0.0, chance.uniform(0, 360)])
+            north_m, east_m = chance.gauss(0, 60), chance.gauss(0, 60)
+            bearing = chance.choice([0.0, chance.uniform(0, 360)])
             length, width = chance.choice([(300, 50), (120, 18), (10, 3)])
             values = {**place(east_m / 1000, north_m / 1000), "bearing": bearing}
             pose |= {f"{name}{side}": value for name, value in values.items()}
@@ -37,7 +38,8 @@ def test_gap_between_hulls_in_any_pose(spark):
         poses.append(pose)
         expected.append(min(outline_distance(*hulls), outline_distance(*hulls[::-1])))
     assert 30 < expected.count(0) < 270
-    assert [row.gap_m for row in with_hull_gap(spark.createDataFrame(poses)).collect()] == pytest.approx(expected, abs=0.1)
+    gaps = [row.gap_m for row in with_hull_gap(spark.createDataFrame(poses)).collect()]
+    assert gaps == pytest.approx(expected, abs=0.1)
 
 
 def test_the_same_passing_is_a_contact_or_a_near_miss_by_the_sizes_declared(spark):
@@ -56,7 +58,8 @@ def test_the_same_passing_is_a_contact_or_a_near_miss_by_the_sizes_declared(spar
     )
     checked = hull_contacts(events, table(spark, rows), table(spark, notices, "vessel_notices"))
     narrow, wide, unseen = rows_of(checked, "mmsi1", "collision_time")
-    assert (narrow["verdict"], narrow["hull_gap_m"], narrow["contact_s"]) == ("near_miss", pytest.approx(20, abs=0.01), 0)
+    assert (narrow["verdict"], narrow["contact_s"]) == ("near_miss", 0)
+    assert narrow["hull_gap_m"] == pytest.approx(20, abs=0.01)
     assert (wide["verdict"], wide["closest_at"], wide["contact_s"]) == ("contact", at(DAY - 9), 19)
     assert (unseen["verdict"], unseen["hull_gap_m"], unseen["sizes_declared"]) == ("unknown", None, False)
 

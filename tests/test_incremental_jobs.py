@@ -32,7 +32,8 @@ def run_until_publishing(monkeypatch, job, *arguments):
 
 def test_loads_follow_the_time_of_receipt_with_nulls_last(spark):
     rows = [report(A, -seconds, received_at=at(seconds)) for seconds in range(30)] + [report(A, 0, received_at=None)]
-    received = [[seconds_of(row["received_at"]) for row in rows_of(load)] for load in loads(table(spark, rows)).values()]
+    in_order = loads(table(spark, rows)).values()
+    received = [[seconds_of(row["received_at"]) for row in rows_of(load)] for load in in_order]
     assert all(received) and sum(received, []) == [*range(30), None]
 
 
@@ -56,8 +57,8 @@ def test_events_are_created_changed_withdrawn_and_restored(spark, store):
     meeting, elsewhere = collision(A, B, 0), collision(C, D, 5 * DAY)
     second_meeting = [report(A, 2 * DAY), report(B, 2 * DAY)]
     steps = [
-        ([row for row in meeting if row["reported_at"] < at(0)] + elsewhere, 2),
-        ([row for row in meeting if row["reported_at"] >= at(0)], 2),
+        ([row for row in meeting if row["reported_at"] <= at(0)] + elsewhere, 2),
+        ([row for row in meeting if row["reported_at"] > at(0)], 2),
         (second_meeting, 1),
         ([report(B, 2 * DAY - 40, 20)], 2),
     ]

@@ -40,18 +40,23 @@ def test_collision_score_ignores_held_out_outcomes_and_copes_with_odd_filings(sp
         for row in collision(1, 2, moment):
             reports.append({**row, "sog": 0.2} if crashed and row["reported_at"] > at(moment) else row)
         filed_time = at(moment + (3600 if number == 10 else 60))
-        filings.append({"own_mmsi": 2, "other_mmsi": 1, "occurred_at": filed_time, "outcome": "collision" if crashed else "safe"})
+        outcome = "collision" if crashed else "safe"
+        filings.append({"own_mmsi": 2, "other_mmsi": 1, "occurred_at": filed_time, "outcome": outcome})
     filings += [{}, {"own_mmsi": 1, "other_mmsi": 1, "occurred_at": at(0)}, {"own_mmsi": 9, "occurred_at": at(0)}]
     reports = table(spark, [*reports, report(1, 5, sog=math.nan), report(2, 5, cog=math.nan)])
 
     def probabilities(outcome_of):
-        rows = [{**row, "incident_id": n, "outcome": outcome_of(n, row.get("outcome"))} for n, row in enumerate(filings)]
+        rows = [
+            {**row, "incident_id": number, "outcome": outcome_of(number, row.get("outcome"))}
+            for number, row in enumerate(filings)
+        ]
         scored = collision_probabilities(table(spark, rows, "incident_reports"), reports)
         return [row["p_collision"] for row in rows_of(scored, "incident_id")]
 
     honest = probabilities(lambda number, outcome: outcome)
     assert honest[0] > 0.8 and honest[10] > 0.8 and honest[5] < 0.2 and all(0 <= p <= 1 for p in honest)
-    assert probabilities(lambda number, outcome: outcome if number % 5 else "near_miss") == pytest.approx(honest, abs=1e-12)
+    relabelled = probabilities(lambda number, outcome: outcome if number % 5 else "near_miss")
+    assert relabelled == pytest.approx(honest, abs=1e-12)
     assert len(set(probabilities(lambda number, outcome: "safe"))) == 1
 
 
@@ -88,7 +93,7 @@ def test_forecast_has_the_right_targets_and_beats_dead_reckoning(spark, large_sa
     tracks = large_sample.frame("clean_tracks").sort_values("reported_at")
     tracks["second"] = tracks.reported_at.dt.floor("s").astype("int64") // 10**6
     targets = tracks[["mmsi", "latitude"]].assign(second=tracks.second - 300)
-    due = pd.merge_asof(tracks, targets, on="second", by="mmsi", direction="forward", tolerance=60, suffixes=("", "_due"))
+    due = pd.merge_asof(tracks, targets, "second", by="mmsi", direction="forward", tolerance=60, suffixes=("", "_due"))
 
     forecasts = as_frame(queries.learned_position_forecast(spark, large_sample.data_dir))
     cases = forecasts.merge(due.dropna(subset="latitude_due"), "outer", ["mmsi", "reported_at"], validate="1:1")

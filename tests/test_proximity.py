@@ -61,7 +61,8 @@ def test_a_crowd_is_salted_and_loses_no_pair(spark, capsys):
 
 def test_circles_hold_exactly_the_points_within_their_radius(spark):
     points = scattered(500, 40.0, 1) + polar(500)
-    circles = [(n, *centre, radius) for n, (centre, radius) in enumerate(product([*SEAMS, (90.0, 0.0)], (0.1, 20.0, 70.0)))]
+    shapes = product([*SEAMS, (90.0, 0.0)], (0.1, 20.0, 70.0))
+    circles = [(number, *centre, radius) for number, (centre, radius) in enumerate(shapes)]
     circle_table = spark.createDataFrame(circles, "id bigint, latitude double, longitude double, radius_km double")
     inside = join_circles(spark.createDataFrame(points, SCHEMA), circle_table, "id")
     expected = [(p[0], c[0]) for p, c in product(points, circles) if haversine(*p[2:], *c[1:3]) <= c[3]]

@@ -43,8 +43,9 @@ def test_predicted_approach(spark):
         pair_row(4, 0.2, cog2=360.0),
     ]
     predicted = rows_of(approach.with_predicted_approach(pair_table(spark, rows)), "time1")
-    assert [row["t_cpa_s"] for row in predicted] == pytest.approx([0.2 / closing, None, -0.1 / closing, 600.1, 0.2 / closing])
-    assert [row["cpa_dist_km"] for row in predicted] == pytest.approx([0, 0.1, 0.1, 600.1 * closing, 0.2 / math.sqrt(2)])
+    times, distances = ([row[name] for row in predicted] for name in ("t_cpa_s", "cpa_dist_km"))
+    assert times == pytest.approx([0.2 / closing, None, -0.1 / closing, 600.1, 0.2 / closing])
+    assert distances == pytest.approx([0, 0.1, 0.1, 600.1 * closing, 0.2 / math.sqrt(2)])
     assert [row["cpa_valid"] for row in predicted] == [True, False, False, False, True]
     assert [row["cog_differs"] for row in predicted] == [True, False, True, True, False]
 

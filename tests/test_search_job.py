@@ -85,5 +85,6 @@ def test_search_fails_if_no_report_is_left(spark, tmp_path):
 def test_queries_are_listed_and_can_be_written(spark, sample, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
-    assert main(["query", "filter_rejection_counts", "--data", sample.data_dir, "--output", str(tmp_path / "out")], spark) == 0
+    command = ["query", "filter_rejection_counts", "--data", sample.data_dir, "--output", str(tmp_path / "out")]
+    assert main(command, spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8

@@ -27,7 +27,8 @@ def test_neighbours_do_not_depend_on_the_slices(series, slice_s):
     expected = series.withColumns(
         {"before": F.lag("state").over(whole_series), "after": F.lead("reported_at").over(whole_series)}
     )
-    assert_same_rows(both.select(*series.columns, "previous.state", "next.reported_at").toDF(*expected.columns), expected)
+    actual = both.select(*series.columns, "previous.state", "next.reported_at").toDF(*expected.columns)
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("slice_s", [1, 200, DAY])
@@ -51,7 +52,8 @@ def test_runs_do_not_depend_on_the_slices(series, slice_s):
 def test_reports_around_includes_both_ends(spark):
     anchors = spark.createDataFrame([(A, at(599.5))], "mmsi bigint, moment timestamp")
     reports = table(spark, [report(A, s) for s in (-1.5, -1, 599, 1199.9, 1200)] + [report(B, 599)])
-    assert [row["offset_s"] for row in rows_of(reports_around(anchors, reports, "moment", 600), "offset_s")] == [-600, 0, 600]
+    around = rows_of(reports_around(anchors, reports, "moment", 600), "offset_s")
+    assert [row["offset_s"] for row in around] == [-600, 0, 600]
 
 
 def test_as_of_takes_each_latest_known_value(spark):

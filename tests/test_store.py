@@ -62,8 +62,9 @@ def test_of_overlapping_loads_the_later_fails_and_can_run_again(spark, store):
 
 def test_changes_rewrite_only_their_days_and_can_empty_one(spark, store):
     before = store.snapshot()
-    changes = [(2, at(DAY), "b", True), (2, at(2 * DAY), "m", False)]
-    store.load_once("move", lambda load: load.apply_changes(NOTES, spark.createDataFrame(changes, f"{NOTES.schema}, is_removed boolean")))
+    moved = [(2, at(DAY), "b", True), (2, at(2 * DAY), "m", False)]
+    changes = spark.createDataFrame(moved, f"{NOTES.schema}, is_removed boolean")
+    store.load_once("move", lambda load: load.apply_changes(NOTES, changes))
     assert (notes(store), notes(store, [SECOND_DAY]), notes(before)) == ("am", "", "ab")
     assert store.snapshot().folders(NOTES, [FIRST_DAY]) == before.folders(NOTES, [FIRST_DAY])
     assert store.superseded_folders(NOTES) == before.folders(NOTES, [SECOND_DAY])

@@ -47,7 +47,8 @@ def test_files_that_came_during_a_stop_are_picked_up_once(spark, station, tmp_pa
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for mmsi in (A, B):
-        (inbox / f"{mmsi}.csv").write_text("\n".join([HEADER, as_line(report(mmsi, 0)), as_line(report(C, 0, sog=0.0))]))
+        lines = [HEADER, as_line(report(mmsi, 0)), as_line(report(C, 0, sog=0.0))]
+        (inbox / f"{mmsi}.csv").write_text("\n".join(lines))
         main(["live", "files", str(inbox), "--output", station.output_dir, "--catch-up"], spark)
     assert [row["mmsi"] for row in rows_of(station.store.read(DELIVERED), "mmsi")] == [A, B]
 
