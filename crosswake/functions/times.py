@@ -43,6 +43,11 @@ def time_bucket(time: Operand, width_s: int) -> Column:
     return F.floor(epoch_s(time) / width_s)
 
 
+def bucket_start(time: Operand, width_s: int) -> Column:
+    """When the bucket that holds the time begins."""
+    return F.timestamp_seconds(time_bucket(time, width_s) * width_s)
+
+
 def buckets_covering(start: Operand, end: Operand, width_s: int) -> Column:
     """The array of all buckets that the period from ``start`` to ``end`` touches."""
     return F.sequence(time_bucket(start, width_s), time_bucket(end, width_s))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosswake.functions.geo import MERCATOR_MAX_LATITUDE, map_tile, on_earth
 from crosswake.functions.motion import MAX_SPEED_KNOTS
-from crosswake.functions.times import DAY_S, time_bucket
+from crosswake.functions.times import DAY_S, bucket_start
 from crosswake.operators.filters import is_located
 
 SQUARE = ("lat_square", "lon_square")
@@ -53,10 +53,9 @@ def density_tiles(fixes: DataFrame, zooms: Sequence[int] = (6, 10, 14)) -> DataF
 
 def daily_vessel_sketches(reports: DataFrame) -> DataFrame:
     """Per sea square and UTC day: the number of reports, and a mergeable theta sketch of their ``vessels``."""
-    day_start = F.timestamp_seconds(time_bucket("reported_at", DAY_S) * DAY_S)
     return (
         reports.filter(is_located())
-        .groupBy(*_squares(), day_start.alias("day_start"), "mmsi")
+        .groupBy(*_squares(), bucket_start("reported_at", DAY_S).alias("day_start"), "mmsi")
         .agg(F.count("*").alias("n_reports"))
         .groupBy(*SQUARE, "day_start")
         .agg(F.sum("n_reports").alias("n_reports"), F.theta_sketch_agg("mmsi", _SKETCH_BITS).alias("vessels"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswake.functions.columns import Operand, as_column, holds
+from crosswake.functions.columns import Operand, as_column
 from crosswake.functions.geo import KM_PER_DEGREE, earth_axes_km, haversine_km
 from crosswake.operators.joins import broadcast_if_small, lookup_table
 
@@ -27,9 +27,8 @@ SHARD_ROWS = 512
 # The share of rows that the census looks at.
 _CENSUS_SHARE = 1 / 32
 
-# The sizes of a cube and a slot to choose from, in multiples of the reach, and the one for streams.
+# The sizes of a cube and a slot to choose from, in multiples of the reach.
 _SCALES = (16, 8, 4, 2)
-_STREAM_SCALE = 8
 
 # Shuffling and sorting one copy of a row takes about as long as this many comparisons.
 _COPY_COST = 100
@@ -144,12 +143,9 @@ def _salted_join(probes: DataFrame, filed: DataFrame, crowds: DataFrame, keys: l
 
 def _meet(first: DataFrame, second: DataFrame, reach: Reach, scope: Sequence[str], shard_rows: int) -> DataFrame:
     """Each row of ``first`` with the rows of ``second`` in the cubes and slots that it can reach."""
-    if second.isStreaming:
-        grid, fullest = _Grid(reach, _STREAM_SCALE, scope), 0.0
-    else:
-        roomy = _Grid(reach, max(_SCALES), scope)
-        company, fullest = roomy.crowding(second)
-        grid = roomy.fitted(company)
+    roomy = _Grid(reach, max(_SCALES), scope)
+    company, fullest = roomy.crowding(second)
+    grid = roomy.fitted(company)
     if fullest <= shard_rows:
         return grid.probes(first).join(grid.filed(second), grid.keys)
 
@@ -171,7 +167,7 @@ def join_nearby(
 
     ``first`` needs the columns ``lat1``, ``lon1`` and ``clock1``, and ``second`` the same ending in 2. The
     rows of ``first`` are copied a few times, so it should be the smaller side. A batch ``second`` is also
-    read for the census, so materialize it if it is costly. Streams are joined on a fixed grid.
+    read for the census, so materialize it if it is costly.
     """
     in_time = F.abs(F.col("clock1") - F.col("clock2")) <= reach.ticks
     in_latitude = F.abs(F.col("lat1") - F.col("lat2")) <= reach.km * _MARGIN / KM_PER_DEGREE
@@ -179,8 +175,7 @@ def join_nearby(
         _meet(first, second, reach, scope, shard_rows)
         .drop("cube", "slot")
         .withColumn("dist_km", haversine_km("lat1", "lon1", "lat2", "lon2"))
-        # A join of streams would try to read bare comparisons as bounds on event time, and warn in every batch.
-        .filter(holds(in_time & in_latitude) & condition & holds(F.col("dist_km") <= reach.km))
+        .filter(in_time & in_latitude & condition & (F.col("dist_km") <= reach.km))
     )
 
 

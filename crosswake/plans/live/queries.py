@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswake.jobs.archive import DELIVERED, daily_inventory
 from crosswake.jobs.track_updates import TRACKS
 from crosswake.plans.inputs import read_reports, scratch_store
-from crosswake.sources.scratch import scratch_folder
 from crosswake.sources.store import TableStore
 from crosswake.sources.tables import read_table
 from crosswake.streaming import collisions, ingest, monitoring
@@ -17,10 +16,10 @@ from crosswake.streaming.replay import Job, replay_files, replay_reports
 from crosswake.streaming.sinks import read_appended
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Job) -> str:
-    output_dir = scratch_folder(spark, "live").path
-    replay_reports(read_reports(spark, data_dir), job, output_dir)
-    return output_dir
+def _replayed(spark: SparkSession, data_dir: str, job: Job) -> TableStore:
+    store = scratch_store(spark)
+    replay_reports(read_reports(spark, data_dir), job, store.root.path)
+    return store
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,35 +31,35 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each on-time message once, however many receivers heard it."""
-    return read_appended(spark, _replayed(spark, data_dir, ingest.drop_repeats), ingest.MESSAGES)
+    return _replayed(spark, data_dir, ingest.drop_repeats).read(ingest.MESSAGES)
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's last known position."""
-    return TableStore(spark, _replayed(spark, data_dir, ingest.track_latest_positions)).read(ingest.LATEST_POSITIONS)
+    return _replayed(spark, data_dir, ingest.track_latest_positions).read(ingest.LATEST_POSITIONS)
 
 
 def stream_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean tracks of the on-time reports."""
-    return TableStore(spark, _replayed(spark, data_dir, collisions.clean_tracks)).read(TRACKS)
+    return _replayed(spark, data_dir, collisions.clean_tracks).read(TRACKS)
 
 
 def stream_collision_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified meetings among the on-time reports."""
-    return TableStore(spark, _replayed(spark, data_dir, collisions.detect_collisions)).read(collisions.EPISODE_EVENTS)
+    return _replayed(spark, data_dir, collisions.detect_collisions).read(collisions.EPISODE_EVENTS)
 
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute in which two moving vessels were within 200 metres, anywhere on earth."""
-    return read_appended(spark, _replayed(spark, data_dir, monitoring.alert_proximity), monitoring.PROXIMITY_ALERTS)
+    return _replayed(spark, data_dir, monitoring.alert_proximity).read(monitoring.PROXIMITY_ALERTS)
 
 
 def stream_area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic in every search area over sliding hours."""
     job = partial(monitoring.monitor_areas, areas=read_table(spark, data_dir, "search_areas"))
-    return read_appended(spark, _replayed(spark, data_dir, job), monitoring.AREA_TRAFFIC)
+    return read_appended(spark, _replayed(spark, data_dir, job).root.path, monitoring.AREA_TRAFFIC)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a moving vessel fell silent for over ten minutes, and when it was heard again."""
-    return TableStore(spark, _replayed(spark, data_dir, monitoring.alert_silence)).read(monitoring.SILENCE_ALERTS)
+    return _replayed(spark, data_dir, monitoring.alert_silence).read(monitoring.SILENCE_ALERTS)

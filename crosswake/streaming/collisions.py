@@ -21,7 +21,7 @@ from crosswake.operators.pairing import match_tracks, nearest_partner
 from crosswake.sources.scratch import materialize
 from crosswake.sources.store import Load, Table
 from crosswake.streaming.feed import on_time
-from crosswake.streaming.sinks import Writers, load_each_batch, set_late_aside
+from crosswake.streaming.sinks import Writers, load_settled, set_late_aside
 
 EPISODE_EVENTS = Table("episode_events", f"started_at timestamp, {EVENT_SCHEMA}")
 
@@ -37,25 +37,23 @@ def _settled_seconds(reports: DataFrame, config: SearchConfig) -> DataFrame:
     return summarise_seconds(wanted, [F.window("event_time", f"{config.bucket_s} seconds")]).drop("window")
 
 
-def _clean_batch(load: Load, batch: DataFrame, config: SearchConfig) -> tuple[DataFrame, int] | None:
-    """The new track rows of a batch and the last bucket that it settles, unless it is empty."""
-    settled = materialize(batch)
-    first_s, last_s = settled.agg(F.min("second"), F.max("second")).first()
-    if first_s is None:
-        return None
-    seconds = settled.filter(F.isnotnull("mmsi")).unionByName(load.read(LAST_SECONDS))
+def _new_tracks(load: Load, settled: DataFrame, config: SearchConfig) -> DataFrame:
+    """Clean a batch of seconds, each vessel starting from its last second of earlier batches."""
+    arrived = settled.filter(F.isnotnull("mmsi")).withColumn("is_new", F.lit(True))
+    seconds = arrived.unionByName(load.read(LAST_SECONDS).withColumn("is_new", F.lit(False)))
     load.replace(LAST_SECONDS, latest_seconds(seconds, ["mmsi"]))
-    return clean_seconds(seconds, config).filter(epoch_s("reported_at") >= first_s), last_s // config.bucket_s
+    flagged = seconds.withColumn("first", F.col("first").withField("is_new", F.col("is_new")))
+    return clean_seconds(flagged, config).filter("is_new").drop("is_new")
 
 
 def clean_tracks(reports: DataFrame, output_dir: str, config: SearchConfig = DEFAULTS) -> Writers:
     """Append the clean tracks of the on-time reports to ``TRACKS``, and set late reports aside."""
 
-    def append(load: Load, batch: DataFrame) -> None:
-        if cleaned := _clean_batch(load, batch, config):
-            load.append(TRACKS, cleaned[0])
+    def append(load: Load, settled: DataFrame, _last_s: int) -> None:
+        load.append(TRACKS, _new_tracks(load, settled, config))
 
-    return [load_each_batch(_settled_seconds(reports, config), output_dir, append), set_late_aside(reports, output_dir)]
+    cleaning = load_settled(_settled_seconds(reports, config), output_dir, "last.reported_at", append)
+    return [cleaning, set_late_aside(reports, output_dir)]
 
 
 def _advance_meetings(load: Load, new_tracks: DataFrame, last_bucket: int, config: SearchConfig) -> None:
@@ -80,8 +78,7 @@ def _advance_meetings(load: Load, new_tracks: DataFrame, last_bucket: int, confi
 def detect_collisions(reports: DataFrame, output_dir: str, config: SearchConfig = DEFAULTS) -> Writers:
     """Append each qualified meeting of the on-time reports to ``EPISODE_EVENTS`` once it is over."""
 
-    def advance(load: Load, batch: DataFrame) -> None:
-        if cleaned := _clean_batch(load, batch, config):
-            _advance_meetings(load, *cleaned, config)
+    def advance(load: Load, settled: DataFrame, last_s: int) -> None:
+        _advance_meetings(load, _new_tracks(load, settled, config), last_s // config.bucket_s, config)
 
-    return [load_each_batch(_settled_seconds(reports, config), output_dir, advance)]
+    return [load_settled(_settled_seconds(reports, config), output_dir, "last.reported_at", advance)]

@@ -12,12 +12,12 @@ from crosswake.operators.filters import is_located, moving_in_area
 from crosswake.sources.position_files import load_lines
 from crosswake.sources.store import Load, Table
 from crosswake.streaming.feed import on_time
-from crosswake.streaming.sinks import Writers, append_to, load_each_batch, set_late_aside
+from crosswake.streaming.sinks import Writers, load_each_batch, set_late_aside
 
 _MEASURES = ("latitude", "longitude", "sog", "cog")
 _MESSAGE_SCHEMA = "mmsi bigint, reported_at timestamp, latitude double, longitude double, sog double, cog double"
 
-MESSAGES = Table("messages", _MESSAGE_SCHEMA)
+MESSAGES = Table("messages", _MESSAGE_SCHEMA, day_of="reported_at")
 LATEST_POSITIONS = Table("latest_positions", f"{_MESSAGE_SCHEMA}, first_seen_at timestamp, n_reports bigint")
 
 
@@ -33,19 +33,20 @@ def ingest_files(lines: DataFrame, output_dir: str, config: SearchConfig = DEFAU
 def drop_repeats(reports: DataFrame, output_dir: str) -> Writers:
     """Pass each on-time message to ``MESSAGES`` once, at its first copy, and set late rows aside.
 
-    A message is forgotten when the watermark shows that no on-time copy can follow.
+    The state holds the batches in which each message was heard, until the watermark shows that no on-time
+    copy can follow. Unlike ``dropDuplicates``, an aggregation folds a flood of copies before shuffling them.
     """
-    # Streaming state compares bytes, so both zeros, and all NaNs, get one spelling each in the key.
-    spelled = {f"{name}_key": F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in _MEASURES}
     messages = (
         on_time(reports)
         .filter(F.isnotnull("mmsi"))
-        .select("mmsi", "reported_at", *_MEASURES, "event_time")
-        .withColumns(spelled)
-        .dropDuplicates(["mmsi", "event_time", *spelled])
-        .drop("event_time", *spelled)
+        # In a stream, this is the time of the batch, which a restart reads back from the checkpoint.
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("event_time", "mmsi", "reported_at", *_MEASURES)
+        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+        .filter(F.col("first_batch") == F.col("last_batch"))
     )
-    return [append_to(messages, output_dir, MESSAGES), set_late_aside(reports, output_dir)]
+    writer = load_each_batch(messages, output_dir, lambda load, batch: load.append(MESSAGES, batch))
+    return [writer.outputMode("update"), set_late_aside(reports, output_dir)]
 
 
 def _upsert_positions(load: Load, batch: DataFrame) -> None:

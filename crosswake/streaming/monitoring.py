@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.columns import holds
-from crosswake.functions.times import epoch_s, seconds_between
+from crosswake.functions.times import MINUTE_S, bucket_start, epoch_s, exact_seconds_between, seconds_between
+from crosswake.operators.cleaning import POSITION
 from crosswake.operators.filters import is_located, is_moving
 from crosswake.operators.pairing import PAIR, as_side
 from crosswake.operators.proximity import Reach, join_circles, join_nearby
@@ -15,7 +17,7 @@ from crosswake.operators.sequences import with_next
 from crosswake.sources.scratch import materialize
 from crosswake.sources.store import Load, Table
 from crosswake.streaming.feed import on_time, window_start
-from crosswake.streaming.sinks import Writers, append_to, load_each_batch
+from crosswake.streaming.sinks import Writers, append_to, load_settled
 
 # Reports this near in time can raise a proximity alert.
 ALERT_TOLERANCE_S = 30
@@ -24,7 +26,13 @@ ALERT_TOLERANCE_S = 30
 SILENCE_S = 600
 
 PROXIMITY_ALERTS = Table(
-    "proximity_alerts", "mmsi1 bigint, mmsi2 bigint, minute_start timestamp, first_at timestamp, min_dist_km double"
+    "proximity_alerts",
+    "mmsi1 bigint, mmsi2 bigint, minute_start timestamp, first_at timestamp, min_dist_km double",
+    day_of="minute_start",
+)
+# The reports of the last minute or two, and whether they have had their turn as the first of a pair.
+RECENT_PINGS = Table(
+    "recent_pings", "mmsi bigint, reported_at timestamp, latitude double, longitude double, is_paired boolean"
 )
 AREA_TRAFFIC = Table(
     "area_traffic", "area_id bigint, window_start timestamp, n_reports bigint, n_vessels bigint, mean_sog double"
@@ -39,31 +47,41 @@ SILENCE_ALERTS = Table(
 LAST_HEARD = Table("last_heard", "mmsi bigint, last_heard_at timestamp, is_reported boolean")
 
 
+def _raise_proximity_alerts(load: Load, settled: DataFrame, last_s: int, config: SearchConfig) -> None:
+    """Pair the minutes that have all their partners by now, and keep the reports that later minutes need."""
+    open_from_s = (last_s - ALERT_TOLERANCE_S) // MINUTE_S * MINUTE_S
+    arrived = settled.filter(F.isnotnull("mmsi")).withColumn("is_paired", F.lit(False))
+    pings = arrived.unionByName(load.read(RECENT_PINGS)).withColumn("clock", epoch_s("reported_at"))
+    is_due = F.col("clock") < open_from_s
+
+    first, second = as_side(pings.filter(is_due & ~F.col("is_paired")), 1), as_side(pings, 2)
+    in_time = F.abs(exact_seconds_between("time1", "time2")) <= ALERT_TOLERANCE_S
+    reach = Reach(config.pair_radius_km, ALERT_TOLERANCE_S)
+    alerts = (
+        join_nearby(first, second, reach, (F.col("mmsi1") < F.col("mmsi2")) & in_time)
+        .groupBy(*PAIR, bucket_start("time1", MINUTE_S).alias("minute_start"))
+        .agg(F.min("time1").alias("first_at"), F.min("dist_km").alias("min_dist_km"))
+    )
+    load.append(PROXIMITY_ALERTS, alerts)
+    recent = pings.filter(F.col("clock") >= open_from_s - ALERT_TOLERANCE_S)
+    load.replace(RECENT_PINGS, recent.withColumn("is_paired", is_due))
+
+
 def alert_proximity(reports: DataFrame, output_dir: str, config: SearchConfig = DEFAULTS) -> Writers:
     """Append to ``PROXIMITY_ALERTS`` each minute in which two moving vessels are within the pair radius.
 
-    This is a join of the stream with itself; the bound on the time difference lets Spark forget old reports.
+    A watermarked aggregation folds repeats and releases reports in time order. Pairing them batch by batch,
+    rather than in a join of streams, lets the proximity join adapt to the traffic and split crowds.
     """
-    is_merchant = F.col("type_of_mobile").isin(*config.rules.mobile_types)
+    is_watched = is_located() & is_moving(config.rules) & F.col("type_of_mobile").isin(*config.rules.mobile_types)
     pings = (
         on_time(reports)
-        .filter(is_located() & is_moving(config.rules) & is_merchant)
-        .select("mmsi", "event_time", epoch_s("event_time").alias("clock"), "reported_at", "latitude", "longitude")
-    )
-    # The sides must differ. Were they equal, Spark would reuse the first one's shuffle for the second, whose
-    # memory of repeats would then see no watermark and grow for ever.
-    first, second = as_side(pings.distinct(), 1), as_side(pings.drop("reported_at").distinct(), 2)
-    tolerance = F.expr(f"INTERVAL {ALERT_TOLERANCE_S} SECONDS")
-    in_time = F.col("event_time2").between(F.col("event_time1") - tolerance, F.col("event_time1") + tolerance)
-    reach = Reach(config.pair_radius_km, ALERT_TOLERANCE_S)
-    alerts = (
-        join_nearby(first, second, reach, holds(F.col("mmsi1") < F.col("mmsi2")) & in_time)
-        .select(*PAIR, "event_time1", "time1", "dist_km")
-        .groupBy(*PAIR, F.window("event_time1", "1 minute"))
-        .agg(F.min("time1").alias("first_at"), F.min("dist_km").alias("min_dist_km"))
-        .select(*PAIR, window_start().alias("minute_start"), "first_at", "min_dist_km")
+        .filter(is_watched | F.isnull("mmsi"))
+        .groupBy("event_time", "mmsi", *POSITION)
+        .agg(F.count("*"))
+        .select("mmsi", *POSITION)
     )
-    return [append_to(alerts, output_dir, PROXIMITY_ALERTS)]
+    return [load_settled(pings, output_dir, "reported_at", partial(_raise_proximity_alerts, config=config))]
 
 
 def monitor_areas(reports: DataFrame, output_dir: str, areas: DataFrame, config: SearchConfig = DEFAULTS) -> Writers:
@@ -103,11 +121,7 @@ def _settled_minutes(reports: DataFrame, config: SearchConfig) -> DataFrame:
     )
 
 
-def _update_silences(load: Load, batch: DataFrame) -> None:
-    minutes = materialize(batch)
-    now_s = minutes.agg(epoch_s(F.max("last_heard_at"))).first()[0]
-    if now_s is None:
-        return
+def _update_silences(load: Load, minutes: DataFrame, now_s: int) -> None:
     waiting = load.read(LAST_HEARD).withColumns({"first_heard_at": F.col("last_heard_at"), "was_moving": F.lit(True)})
     timeline = minutes.withColumn("is_reported", F.lit(False)).unionByName(waiting)
 
@@ -129,4 +143,4 @@ def alert_silence(reports: DataFrame, output_dir: str, config: SearchConfig = DE
 
     Time is told by the reports of other vessels, not by heartbeats, so an outage of the feed raises no alerts.
     """
-    return [load_each_batch(_settled_minutes(reports, config), output_dir, _update_silences)]
+    return [load_settled(_settled_minutes(reports, config), output_dir, "last_heard_at", _update_silences)]

@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crosswake.functions.columns import fails
+from crosswake.functions.times import epoch_s
+from crosswake.sources.scratch import materialize
 from crosswake.sources.store import Load, Table, TableStore
 from crosswake.sources.tables import SCHEMAS
 from crosswake.streaming.feed import is_on_time
@@ -46,6 +49,23 @@ def load_each_batch(rows: DataFrame, output_dir: str, work: Callable[[Load, Data
     return rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{output_dir}/_checkpoints/store")
 
 
+def load_settled(
+    rows: DataFrame, output_dir: str, time: str, work: Callable[[Load, DataFrame, int], object]
+) -> DataStreamWriter:
+    """Like ``load_each_batch``, for a stream that a watermark releases in the order of its ``time`` column.
+
+    ``work`` gets each non-empty batch, materialized, and its last epoch second. No later batch holds an earlier one.
+    """
+
+    def load_batch(load: Load, batch: DataFrame) -> None:
+        settled = materialize(batch)
+        last_s = settled.agg(epoch_s(F.max(time))).first()[0]
+        if last_s is not None:
+            work(load, settled, last_s)
+
+    return load_each_batch(rows, output_dir, load_batch)
+
+
 @contextmanager
 def running(writers: Writers) -> Iterator[list[StreamingQuery]]:
     """Start the writers of a job, and stop them all when the block ends."""

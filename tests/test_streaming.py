@@ -61,7 +61,7 @@ def test_repeats_are_dropped_across_restarts_and_late_rows_set_aside(station):
         report(C, 0, received_at=at(600)),
         report(D, 0, received_at=at(600.001)),
     )
-    assert [row["mmsi"] for row in station.appended(ingest.MESSAGES, "mmsi")] == [A, B, C]
+    assert [row["mmsi"] for row in rows_of(station.store.read(ingest.MESSAGES), "mmsi")] == [A, B, C]
     assert [row["mmsi"] for row in station.appended(LATE_REPORTS)] == [D]
 
 
@@ -105,13 +105,16 @@ def test_a_meeting_stays_open_across_a_stop_and_is_reported_when_over(spark, sta
 
 
 def test_proximity_matches_across_a_stop_and_forgets_old_reports(spark, station):
-    station.deliver(monitoring.alert_proximity, report(A, 50))
-    station.feed.publish(table(spark, [report(B, 80, 0.1), report(C, 19.999, -0.15), heartbeat(2000)]))
+    early = report(C, 19.999, -0.15), report(D, 35, 0.19), report(A, 50), report(A, 70)
+    station.deliver(monitoring.alert_proximity, *early, heartbeat(95), heartbeat(697))
+    station.feed.publish(table(spark, [report(B, 100, 0.1, received_at=at(700)), heartbeat(2000), heartbeat(3000)]))
     with running(monitoring.alert_proximity(station.feed.stream(), station.output_dir)) as [query]:
         query.processAllAvailable()
-        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [0, 0, 0, 0]
-    alerts = [tuple(row.values()) for row in station.appended(monitoring.PROXIMITY_ALERTS)]
-    assert alerts == [(A, B, at(0), at(50), pytest.approx(0.1))]
+        only_last_heartbeat = [1]
+        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == only_last_heartbeat
+    assert station.store.read(monitoring.RECENT_PINGS).isEmpty()
+    alerts = [tuple(row.values()) for row in rows_of(station.store.read(monitoring.PROXIMITY_ALERTS), "minute_start")]
+    assert alerts == [(A, D, at(0), at(50), pytest.approx(0.19)), (A, B, at(60), at(70), pytest.approx(0.1))]
 
 
 def test_area_windows_are_written_as_they_close(spark, station):
