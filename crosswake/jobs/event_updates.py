@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.geo import grid_cells
-from crosswake.functions.times import time_bucket
+from crosswake.functions.times import DAY_S, buckets_covering, seconds_between, time_bucket
 from crosswake.jobs.track_updates import TRACKS, refresh_tracks
 from crosswake.operators.changes import difference
 from crosswake.operators.events import as_events
+from crosswake.operators.joins import lookup_table
 from crosswake.operators.pairing import PAIR, ping_pairs
 from crosswake.operators.scoring import qualifies, score
 from crosswake.sources.scratch import materialize
@@ -59,10 +60,24 @@ def _refresh_ping_pairs(load: Load, track_changes: DataFrame, config: SearchConf
 
 
 def _refresh_events(load: Load, pair_changes: DataFrame, config: SearchConfig) -> None:
-    """Score the changed vessel pairs again, from their stored pairs of reports of all days."""
-    history = load.read(PING_PAIRS).join(pair_changes, list(PAIR), "left_semi")
-    before = load.read(EVENTS).join(pair_changes, list(PAIR), "left_semi")
-    after = as_events(score(history, config).filter(qualifies(config)))
+    """Score the changed vessel pairs again.
+
+    A meeting on any other day, however long ago, can rule a pair out, so the times of all their stored pairs of
+    reports are looked up. Whole rows are read only for the days of the vessel pairs that are left.
+    """
+    pair = list(PAIR)
+    changed = lookup_table(pair_changes.select(pair).distinct())
+    brief = lookup_table(
+        load.read(PING_PAIRS)
+        .join(changed, pair, "left_semi")
+        .groupBy(pair)
+        .agg(F.min("time1").alias("first_at"), F.max("time1").alias("last_at"))
+        .filter(seconds_between("first_at", "last_at") <= config.gates.max_span_s)
+    )
+    spanned = brief.select(F.explode(buckets_covering("first_at", "last_at", DAY_S)).alias("day"))
+    history = load.read(PING_PAIRS, days_of(spanned, F.timestamp_seconds(F.col("day") * DAY_S)))
+    before = load.read(EVENTS).join(changed, pair, "left_semi")
+    after = as_events(score(history.join(brief, pair, "left_semi"), config).filter(qualifies(config)))
     load.apply_changes(EVENTS, materialize(difference(before, after)))
 
 

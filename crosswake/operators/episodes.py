@@ -88,7 +88,7 @@ def side_by_side(
     """Runs of time buckets in which two vessels, pilot boats and tugs included, sail close and parallel."""
     steered = tracks.filter(course_known("cog")).select("mmsi", "time_bucket", "latitude", "longitude", "sog", "cog")
     parallel = course_difference("cog1", "cog2") <= config.parallel_deg
-    together = pair_up(steered, Reach(config.pair_radius_km), parallel)
+    together = pair_up(steered, Reach(config.pair_radius_km)).filter(parallel)
     return (
         _with_meeting_start(together, "first_bucket", "clock1", F.col("clock1"), max_gap_buckets)
         .groupBy(*PAIR, "first_bucket")

@@ -74,7 +74,9 @@ def _rank_step(ranks: DataFrame, flows: DataFrame, damping: float, weight: float
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Each ``node`` with its total ``weight`` and its ``rank``, which averages 1, within a relative tolerance.
 
     ``edges`` has ``node``, ``neighbour`` and ``weight``, with every edge in both directions. That symmetry
@@ -84,7 +86,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("degree")))
     # Adaptive execution can split a hub's edges over several tasks only when joining to materialized ranks.
-    steps_per_check = _STEPS_PER_CHECK if totals.filter(F.col("degree") > EDGES_PER_TASK).isEmpty() else 1
+    steps_per_check = _STEPS_PER_CHECK if totals.filter(F.col("degree") > edges_per_task).isEmpty() else 1
     flows = edges.join(totals, "node").select("node", "neighbour", (F.col("weight") / F.col("total")).alias("share"))
     # An empty flow from each node to itself brings its own last two ranks along, which saves a join per step.
     loops = totals.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("share"))

@@ -49,7 +49,7 @@ def reports_around(anchors: DataFrame, reports: DataFrame, moment: str, reach_s:
 
 def narrow_to_anchors(reports: DataFrame, anchors: DataFrame, moment: str, reach_s: int) -> DataFrame:
     """Keep whole time slices of the reports that ``reports_around`` could use, ahead of costlier steps."""
-    wanted = anchors.select("mmsi", slices_around(moment, reach_s).alias("slice"))
+    wanted = broadcast_if_small(anchors.select("mmsi", slices_around(moment, reach_s).alias("slice")))
     sliced = reports.withColumn("slice", time_bucket("reported_at", reach_s))
     return sliced.join(wanted, ["mmsi", "slice"], "left_semi").drop("slice")
 

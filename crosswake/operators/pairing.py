@@ -7,12 +7,13 @@ the lower identifier.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.columns import all_of, fails
+from crosswake.functions.columns import fails, holds
 from crosswake.functions.geo import grid_cell, grid_cells
 from crosswake.functions.motion import course_known, course_or_north, velocity_km_per_s
 from crosswake.functions.times import time_bucket
@@ -55,10 +56,10 @@ def as_side(reports: DataFrame, side: int, scope: Sequence[str] = ()) -> DataFra
     return reports.toDF(*(c if c in scope else f"{_SHORT_NAMES.get(c, c)}{side}" for c in reports.columns))
 
 
-def pair_up(reports: DataFrame, reach: Reach, *conditions: Column, scope: Sequence[str] = ()) -> DataFrame:
+def pair_up(reports: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> DataFrame:
     """Every two reports of different vessels within reach, once. Their ``time_bucket`` is the clock."""
-    condition = all_of([F.col("mmsi1") < F.col("mmsi2"), *conditions])
-    return join_nearby(as_side(reports, 1, scope), as_side(reports, 2, scope), reach, condition, scope=scope)
+    in_order = F.col("mmsi1") < F.col("mmsi2")
+    return join_nearby(as_side(reports, 1, scope), as_side(reports, 2, scope), reach, in_order, scope=scope)
 
 
 def motion_vectors(reports: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
@@ -83,9 +84,11 @@ def match_tracks(
 
     Unless ``across_cells`` is set, both rows must also lie in one grid cell.
     """
-    same_cell = [grid_cell(f"{c}1", config.cell_deg) == grid_cell(f"{c}2", config.cell_deg) for c in ("lat", "lon")]
-    pings = tracks.filter(can_be_paired(config.rules))
-    matches = pair_up(pings, Reach(config.pair_radius_km, ticks=1), *([] if across_cells else same_cell), scope=scope)
+    matches = pair_up(tracks.filter(can_be_paired(config.rules)), Reach(config.pair_radius_km, ticks=1), scope)
+    if not across_cells:
+        cell = partial(grid_cell, cell_deg=config.cell_deg)
+        # As bare equalities these would become join keys, and slow the join's sort.
+        matches = matches.filter(holds((cell("lat1") == cell("lat2")) & (cell("lon1") == cell("lon2"))))
     return matches.select(*scope, *PING_PAIR_COLUMNS)
 
 

@@ -79,7 +79,10 @@ def _with_cubes_in_reach(
 
 @dataclass(frozen=True)
 class _Grid:
-    """Cubes and slots that are ``scale`` times as large as the reach."""
+    """Cubes and slots that are ``scale`` times as large as the reach.
+
+    A cube in a slot is a ``spot``. It is hashed to one number, which sorts faster than two that both repeat.
+    """
 
     reach: Reach
     scale: int
@@ -87,7 +90,7 @@ class _Grid:
 
     @property
     def keys(self) -> list[str]:
-        return ["cube", "slot", *self.scope]
+        return ["spot", *self.scope]
 
     @property
     def cube_km(self) -> float:
@@ -97,20 +100,26 @@ class _Grid:
         return F.floor(clock / max(self.reach.ticks * self.scale, 1))
 
     def probes(self, first: DataFrame) -> DataFrame:
+        """A copy of each row for every spot in its reach."""
         clock, ticks = F.col("clock1"), self.reach.ticks
-        slots = F.explode(F.sequence(self.slot(clock - ticks), self.slot(clock + ticks)))
-        return _with_cubes_in_reach(first, "lat1", "lon1", self.reach.km, self.cube_km).withColumn("slot", slots)
+        return (
+            _with_cubes_in_reach(first, "lat1", "lon1", self.reach.km, self.cube_km)
+            .withColumn("slot", F.explode(F.sequence(self.slot(clock - ticks), self.slot(clock + ticks))))
+            .select(*first.columns, F.xxhash64("cube", "slot").alias("spot"))
+        )
 
     def filed(self, second: DataFrame) -> DataFrame:
-        return second.withColumns({"cube": _own_cube("lat2", "lon2", self.cube_km), "slot": self.slot(F.col("clock2"))})
+        """Each row with its own spot."""
+        cube = _own_cube("lat2", "lon2", self.cube_km)
+        return second.withColumn("spot", F.xxhash64(cube, self.slot(F.col("clock2"))))
 
     def census(self, second: DataFrame) -> DataFrame:
-        """The estimated ``n_rows`` of each cube and slot that the census comes across."""
+        """The estimated ``n_rows`` of each spot that the census comes across."""
         counted = self.filed(second.sample(_CENSUS_SHARE, seed=0))
         return counted.groupBy(*self.keys).agg((F.count("*") / _CENSUS_SHARE).alias("n_rows"))
 
     def crowding(self, second: DataFrame) -> tuple[float, float]:
-        """With how many others a row shares its cube and slot on average, and the rows of the fullest."""
+        """With how many others a row shares its spot on average, and the rows of the fullest."""
         n_rows = F.col("n_rows")
         company = F.try_divide(F.sum(n_rows * (n_rows - 1 / _CENSUS_SHARE)), F.sum(n_rows))
         mean_company, fullest = self.census(second).agg(company, F.max(n_rows)).first()
@@ -142,7 +151,7 @@ def _salted_join(probes: DataFrame, filed: DataFrame, crowds: DataFrame, keys: l
 
 
 def _meet(first: DataFrame, second: DataFrame, reach: Reach, scope: Sequence[str], shard_rows: int) -> DataFrame:
-    """Each row of ``first`` with the rows of ``second`` in the cubes and slots that it can reach."""
+    """Each row of ``first`` with the rows of ``second`` in the spots that it can reach."""
     roomy = _Grid(reach, max(_SCALES), scope)
     company, fullest = roomy.crowding(second)
     grid = roomy.fitted(company)
@@ -166,14 +175,14 @@ def join_nearby(
     """All pairs of rows within ``reach`` that meet ``condition`` and agree in ``scope``, with their ``dist_km``.
 
     ``first`` needs the columns ``lat1``, ``lon1`` and ``clock1``, and ``second`` the same ending in 2. The
-    rows of ``first`` are copied a few times, so it should be the smaller side. A batch ``second`` is also
-    read for the census, so materialize it if it is costly.
+    rows of ``first`` are copied a few times, so it should be the smaller side. ``second`` is also read for
+    the census, so materialize it if it is costly.
     """
     in_time = F.abs(F.col("clock1") - F.col("clock2")) <= reach.ticks
     in_latitude = F.abs(F.col("lat1") - F.col("lat2")) <= reach.km * _MARGIN / KM_PER_DEGREE
     return (
         _meet(first, second, reach, scope, shard_rows)
-        .drop("cube", "slot")
+        .drop("spot")
         .withColumn("dist_km", haversine_km("lat1", "lon1", "lat2", "lon2"))
         .filter(in_time & in_latitude & condition & (F.col("dist_km") <= reach.km))
     )

@@ -1,10 +1,12 @@
 """Jump removal and thinning, against hand-worked cases and plain loops."""
 
+import math
 import random
 from itertools import groupby
 
 import pytest
 
+from crosswake import SearchConfig
 from crosswake.operators.cleaning import clean, fixes
 from crosswake.operators.jump_filter import without_jumps
 from crosswake.plans.tracks.queries import jump_free_tracks
@@ -12,8 +14,9 @@ from tests.expected import assert_same_rows
 from tests.rows import DAY, A, B, haversine, place, report, rows_of, seconds_of, table
 
 
-def kept_seconds(spark, rows):
-    return [seconds_of(row["reported_at"]) for row in rows_of(clean(table(spark, rows)), "mmsi", "reported_at")]
+def kept_seconds(spark, rows, **settings):
+    tracks = clean(table(spark, rows), SearchConfig(**settings))
+    return [seconds_of(row["reported_at"]) for row in rows_of(tracks, "mmsi", "reported_at")]
 
 
 def test_a_lone_jump_costs_the_next_report_too(spark):
@@ -40,6 +43,12 @@ def test_the_speed_limit_is_forty_knots(spark):
     assert kept_seconds(spark, rows) == [0, 100, 0]
 
 
+def test_jump_removal_and_thinning_can_each_be_had_alone(spark):
+    rows = [report(A, 0), report(A, 10), report(A, 30, 20)]
+    assert kept_seconds(spark, rows, bucket_s=1) == [0, 10]
+    assert kept_seconds(spark, rows, max_km_per_s=math.inf) == [0, 30]
+
+
 def test_further_columns_ride_along(spark):
     tracks = clean(table(spark, [report(A, 0, destination="X"), report(A, 5, destination="Y")]), extra=["destination"])
     assert [row.destination for row in tracks.collect()] == ["X"]

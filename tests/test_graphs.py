@@ -31,10 +31,12 @@ def solved_ranks(meetings):
     return [(n, w, pytest.approx(rank, rel=1e-3)) for n, w, rank in zip(nodes, weights.sum(axis=0), ranks, strict=True)]
 
 
-def test_page_rank_on_graphs_that_converge_slowly(spark):
+@pytest.mark.parametrize("edges_per_task", [10_000, 100])
+def test_page_rank_on_graphs_that_converge_slowly(spark, edges_per_task):
     meetings = {(0, leaf): leaf for leaf in range(1, 200)} | dict.fromkeys(pairwise(range(199, 230)), 1) | {(-1, -2): 3}
     edges = [(*ends, count) for (a, b), count in meetings.items() for ends in ((a, b), (b, a))]
-    ranks = page_rank(spark.createDataFrame(edges, "node bigint, neighbour bigint, weight bigint"))
+    edge_table = spark.createDataFrame(edges, "node bigint, neighbour bigint, weight bigint")
+    ranks = page_rank(edge_table, edges_per_task=edges_per_task)
     assert sorted(map(tuple, ranks.collect())) == solved_ranks(meetings)
 
 

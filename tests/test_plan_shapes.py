@@ -34,7 +34,7 @@ def test_cleaning_scans_once_with_pushed_filters_and_aggregates_before_shuffling
 
 def test_all_steps_on_vessel_pairs_share_one_shuffle(spark, sample, final_plan):
     plan = final_plan(CollisionSearch.of(read_reports(spark, sample.data_dir)).episode_events)
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["cube", "cube", "mmsi1"]
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["mmsi1", "spot", "spot"]
 
 
 @pytest.mark.parametrize("name", ["area_visits", "incident_witnesses", "route_encounter_rates", "event_map_tracks"])
