@@ -21,21 +21,21 @@ _STEPS_PER_CHECK = 6
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` of a table with two columns of whole numbers, its ``component``: the least node it reaches.
 
-    Each task contracts a bounded range of the edges. Nodes that several tasks saw then link those tasks'
+    Each task solves a bounded range of the edges. Nodes that several tasks saw then link those tasks'
     components in a smaller graph, which is solved the same way. The more neighbours are numbered alike, as
     by time or place, the less is left after the first step, however long the chains are.
     """
     edges = materialize(edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")))
     n_tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-    contracted = edges.repartitionByRange(n_tasks, "high", "low").mapInPandas(
+    local = edges.repartitionByRange(n_tasks, "high", "low").mapInPandas(
         least_connected, "node bigint, component bigint"
     )
-    contracted = materialize(contracted)
+    local = materialize(local)
     if n_tasks == 1:
-        return contracted
+        return local
 
-    parents = contracted.groupBy("node").agg(F.min("component").alias("parent"))
-    links = contracted.join(parents, "node").filter(F.col("component") != F.col("parent")).drop("node").distinct()
+    parents = local.groupBy("node").agg(F.min("component").alias("parent"))
+    links = local.join(parents, "node").filter(F.col("component") != F.col("parent")).drop("node").distinct()
     merged = connected_components(links, edges_per_task).withColumnRenamed("node", "parent")
     return parents.join(merged, "parent", "left").select("node", F.coalesce("component", "parent").alias("component"))
 

@@ -34,7 +34,7 @@ def _segments(tracks: DataFrame, keys: Sequence[str], values: Sequence[str], max
 
 
 def _value_at(segment: Column, name: str, second: Column) -> Column:
-    """A value at a second of a segment, linear in time. Angles turn the short way round."""
+    """A value at a second of a segment, linear in time. Angles turn the shorter way."""
     start, end = segment["start"][name], segment["end"][name]
     share = (second - segment["from_s"] + 1) / (segment["to_s"] - segment["from_s"] + 1)
     if name in _ANGLES:

@@ -1,9 +1,9 @@
 """Telling apart the vessels that transmit under one identifier.
 
-Each report is linked to the one that continues it best, judged by dead reckoning and name, among those of its
-identifier that a vessel could have reached. Chains of links are segments. Segments that bear one name are one
-track, unless that name is itself in two places at once. Linking is a proximity join, so an identifier that
-thousands of vessels share is spread over time and space like any other traffic.
+Each report is linked to the one that continues it best, judged by dead reckoning and name. Chains of links
+are segments. Segments that bear one name are one track, unless that name is itself in two places at once.
+Linking is a proximity join, so an identifier that thousands of vessels share is spread over time and space
+like any other traffic.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.columns import fields_of, nulls_last
-from crosswake.functions.geo import Vector, offset_km
+from crosswake.functions.geo import Vector, moved, offset_km
 from crosswake.functions.motion import course_known, velocity_km_per_s
 from crosswake.functions.text import tidy_name
 from crosswake.functions.times import epoch_s
@@ -30,6 +30,9 @@ from crosswake.sources.scratch import materialize
 # Reports are linked over short gaps first; only the loose ends are tried over the longer ones.
 LINK_GAPS_S = (60, 1800)
 
+# A long gap is searched in this many steps.
+_MAX_LOOKS = 10
+
 # Allowance for position noise when two reports are linked.
 _NOISE_KM = 0.05
 
@@ -48,23 +51,40 @@ def shared_identifiers(reports: DataFrame, config: SearchConfig = DEFAULTS) -> D
     return lookup_table(shared_days(fixes(reports), config).select("mmsi").distinct())
 
 
+def _continuations(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: SearchConfig) -> DataFrame:
+    """Each end with the later starts near the line that dead reckoning draws from it.
+
+    Looking step by step along that line covers far less sea than the whole circle a vessel could reach.
+    """
+    half_step_s = max(max_gap_s // _MAX_LOOKS, LINK_GAPS_S[0]) // 2
+    reach = Reach(half_step_s * config.max_km_per_s + max_gap_s * _DRIFT_KM_PER_S + _NOISE_KM, half_step_s)
+    latitude, longitude = moved("lat1", "lon1", Vector.of("velocity1").times("ahead_s"))
+    looks = ends.withColumn("ahead_s", F.explode(F.lit(list(range(half_step_s, max_gap_s, 2 * half_step_s)))))
+    looks = looks.withColumns(
+        {
+            "end": F.struct("lat1", "lon1", "clock1"),
+            "lat1": F.coalesce(latitude, "lat1"),
+            "lon1": F.coalesce(longitude, "lon1"),
+            "clock1": F.col("clock1") + F.col("ahead_s"),
+        }
+    )
+    return join_nearby(looks, starts, reach, F.col("clock2") > F.col("end.clock1"), scope=["mmsi"])
+
+
 def _link(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: SearchConfig) -> DataFrame:
     """Link reports (``node1``) to later ones (``node2``) where each is the other's cheapest plausible partner."""
-    elapsed_s = F.col("clock2") - F.col("clock1")
-    reachable = (elapsed_s > 0) & (F.col("dist_km") <= elapsed_s * config.max_km_per_s + _NOISE_KM)
-    reach = Reach(max_gap_s * config.max_km_per_s + _NOISE_KM, max_gap_s)
-
+    elapsed_s = F.col("clock2") - F.col("end.clock1")
+    sailed = offset_km("end.lat1", "end.lon1", "lat2", "lon2")
     reckoned = Vector.of("leaving").plus(Vector.of("arriving")).times(elapsed_s / 2)
-    miss_km = F.coalesce(offset_km("lat1", "lon1", "lat2", "lon2").minus(reckoned).length(), "dist_km")
     same_name = F.col("name1") == F.col("name2")
+    allowed_km = F.when(~same_name, 0.0).otherwise(elapsed_s * _DRIFT_KM_PER_S) + _NOISE_KM
     cost = F.col("miss_km") + elapsed_s * _COST_KM_PER_S + F.when(~same_name, _NAME_CHANGE_KM).otherwise(0.0)
-    drift_s = F.when(~same_name, 0).otherwise(elapsed_s)
     candidates = materialize(
-        join_nearby(ends, starts, reach, reachable, scope=["mmsi"])
+        _continuations(ends, starts, max_gap_s, config)
         .withColumn("leaving", F.coalesce("velocity1", "velocity2"))
         .withColumn("arriving", F.coalesce("velocity2", "velocity1"))
-        .withColumn("miss_km", miss_km)
-        .filter(same_name | (F.col("miss_km") <= drift_s * _DRIFT_KM_PER_S + _NOISE_KM))
+        .withColumn("miss_km", F.coalesce(sailed.minus(reckoned).length(), sailed.length()))
+        .filter(same_name | (F.col("miss_km") <= allowed_km))
         .select("node1", "node2", cost.alias("cost"))
     )
 

@@ -141,6 +141,6 @@ def _update_silences(load: Load, minutes: DataFrame, now_s: int) -> None:
 def alert_silence(reports: DataFrame, output_dir: str, config: SearchConfig = DEFAULTS) -> Writers:
     """Add an alert to ``SILENCE_ALERTS`` when a moving vessel falls silent, and complete it when it is heard again.
 
-    Time is told by the reports of other vessels, not by heartbeats, so an outage of the feed raises no alerts.
+    Time is told by the reports of other vessels, not by heartbeats, so none is raised while the whole feed is down.
     """
     return [load_settled(_settled_minutes(reports, config), output_dir, "last_heard_at", _update_silences)]

@@ -52,7 +52,7 @@ def replay_reports(reports: DataFrame, job: Job, output_dir: str, min_deliveries
     deliveries = with_delivery(reports, n_deliveries).unionByName(closing, allowMissingColumns=True)
 
     staged, feed = scratch_folder(spark, "staged"), Feed(spark, scratch_folder(spark, "feed").path)
-    deliveries.write.mode("append").partitionBy("delivery").parquet(staged.path)
+    deliveries.hint("rebalance", "delivery").write.mode("append").partitionBy("delivery").parquet(staged.path)
     _deliver(staged, feed.folder, job(feed.stream(), output_dir))
 
 

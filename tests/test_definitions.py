@@ -4,16 +4,22 @@ import pytest
 
 from crosswake.plans.catalog import catalog
 from crosswake.plans.definitions import build_order, definitions, standalone_sql
+from tests.background import start_queries
 from tests.expected import Expected, assert_same_rows
 
 DEFINED = [name for name in catalog() if name in definitions()]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, sample, name):
-    expected = sample.table(name)
+@pytest.fixture(scope="module")
+def results(request, spark, sample):
+    yield from start_queries(request, spark, sample.data_dir)
+
+
+@pytest.mark.parametrize("query", DEFINED)
+def test_query_matches_its_sql(results, sample, query):
+    expected = sample.table(query)
     assert expected.num_rows > 0
-    assert_same_rows(catalog()[name](spark, sample.data_dir), expected)
+    assert_same_rows(results[query].result(), expected)
 
 
 def test_every_definition_serves_a_query():

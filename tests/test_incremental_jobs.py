@@ -1,5 +1,7 @@
 """Stored tables after each load, after repeated loads and after stops."""
 
+import shutil
+
 import pytest
 
 from crosswake import CollisionSearch
@@ -85,6 +87,8 @@ def test_archive_takes_each_file_once_despite_stops(spark, store, tmp_path, monk
     inbox.mkdir()
     (inbox / "one [a].csv").write_text("\n".join([HEADER, as_line(report(A, 0)), as_line(report(A, 0))]))
     (inbox / "two.csv").write_text("not a header\n")
+    (inbox / "resent").mkdir()
+    shutil.copy(inbox / "one [a].csv", inbox / "resent")
     main(["archive", str(inbox), "--store", store.root.path], spark)
 
     (inbox / "two.csv").write_text("\n".join([HEADER, as_line(report(B, 5)), as_line(report(B, DAY))]))
