@@ -23,7 +23,7 @@ from crosswake.streaming import collisions, ingest, monitoring
 from crosswake.streaming.feed import Feed
 from crosswake.streaming.sinks import catch_up, running
 
-_LOAD_JOBS = ("tracks", "events", "register", "sketches", "merge", "validate")
+_LOAD_JOBS = ("tracks", "events", "register", "sketches", "seed", "merge", "validate")
 _LIVE_JOBS = ("files", "messages", "positions", "tracks", "collisions", "proximity", "silence", "traffic")
 
 _log = logging.getLogger(__name__)
@@ -63,6 +63,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
             register.update_register(store, args.load_id, spark.read.parquet(*args.paths))
         case "sketches":
             sketches.add_sketches(store, args.load_id, spark.read.parquet(*args.paths))
+        case "seed":
+            merge.seed_archive(store, spark.read.parquet(*args.paths))
         case "merge":
             merge.merge_reports(store, args.load_id, read_position_files(spark, args.paths).reports)
         case "validate":
@@ -118,7 +120,9 @@ def _parser() -> argparse.ArgumentParser:
     search = commands.add_parser("search", parents=[tunable], help="find the likeliest collision in CSV files")
     search.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     search.add_argument("--output", default="output", help="folder for the report, tracks, map and listings")
-    search.add_argument("--keep", action="append", default=[], metavar="COLUMN", help="further column for the tracks")
+    search.add_argument(
+        "--keep", action="append", default=[], metavar="COLUMN", help="further column for the tracks, such as ship_type"
+    )
     search.set_defaults(run=_search)
 
     commands.add_parser("list", help="list the ready-made queries")
@@ -157,8 +161,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "live" and args.job == "traffic" and not args.areas:
         parser.error("the traffic job needs --areas")
     if args.command == "list":
-        for name, query in catalog().items():
-            print(f"{name:<32}{inspect.getdoc(query)}")
+        print("\n".join(f"{name:<32}{inspect.getdoc(query)}" for name, query in catalog().items()))
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crosswake").setLevel(logging.INFO)

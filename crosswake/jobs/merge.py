@@ -31,7 +31,13 @@ def seed_archive(store: TableStore, reports: DataFrame) -> None:
         .agg(F.min(nulls_last(*_VALUES)).alias("least"))
         .select(*_KEY, *fields_of("least", *_VALUES), F.lit("unchanged").alias("merge_action"))
     )
-    store.load_once("seed", lambda load: load.append(MERGED, rows))
+
+    def seed(load: Load) -> None:
+        if load.folders(MERGED):
+            raise ValueError(f"{store.root.path} already holds merged reports")
+        load.append(MERGED, rows)
+
+    store.load_once("seed", seed)
 
 
 def _latest_offers(delivered: DataFrame) -> DataFrame:

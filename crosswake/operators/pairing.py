@@ -17,6 +17,7 @@ from crosswake.functions.columns import fails, holds
 from crosswake.functions.geo import grid_cell, grid_cells
 from crosswake.functions.motion import course_known, course_or_north, velocity_km_per_s
 from crosswake.functions.times import time_bucket
+from crosswake.operators.cleaning import TRACK_VALUES
 from crosswake.operators.filters import can_be_paired
 from crosswake.operators.proximity import Reach, join_nearby
 
@@ -84,7 +85,8 @@ def match_tracks(
 
     Unless ``across_cells`` is set, both rows must also lie in one grid cell.
     """
-    matches = pair_up(tracks.filter(can_be_paired(config.rules)), Reach(config.pair_radius_km, ticks=1), scope)
+    pings = tracks.filter(can_be_paired(config.rules)).select(*scope, "mmsi", "time_bucket", *TRACK_VALUES)
+    matches = pair_up(pings, Reach(config.pair_radius_km, ticks=1), scope)
     if not across_cells:
         cell = partial(grid_cell, cell_deg=config.cell_deg)
         # As bare equalities these would become join keys, and slow the join's sort.

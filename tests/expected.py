@@ -60,6 +60,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got.is_null().equals(wanted.is_null()), f"nulls of {name} differ"
         if pa.types.is_floating(got.type):
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-8, atol=1e-10, err_msg=name)
-        else:
+        elif not got.equals(wanted):
             differences = [pair for pair in zip(got.to_pylist(), wanted.to_pylist(), strict=True) if pair[0] != pair[1]]
-            assert not differences, f"{len(differences)} values of {name} differ, such as {differences[:3]}"
+            raise AssertionError(f"{len(differences)} values of {name} differ, such as {differences[:3]}")

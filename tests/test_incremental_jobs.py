@@ -114,3 +114,9 @@ def test_merge_survives_a_stop_and_merging_again_changes_nothing(spark, store, m
     folders = store.snapshot().folders(merge.MERGED)
     merge.merge_reports(store, "the same files again", delivered)
     assert store.snapshot().folders(merge.MERGED) == folders
+
+
+def test_a_table_that_has_been_merged_into_cannot_be_seeded(spark, store):
+    merge.merge_reports(store, "early", table(spark, [report(A, 0)]).withColumnRenamed("destination", "file_name"))
+    with pytest.raises(ValueError, match="already holds"):
+        merge.seed_archive(store, table(spark, [report(A, 0)]))
