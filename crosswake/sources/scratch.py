@@ -22,7 +22,8 @@ def scratch_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
         root = Folder(spark, f"file://{tempfile.gettempdir()}").temporary_child("crosswake").path
-    if context.getCheckpointDir() is None:
+    # A context takes up the setting only when it starts, which may have been before this session was configured.
+    if not (context.getCheckpointDir() or "").startswith(Folder(spark, root).path):
         context.setCheckpointDir(root)
     return root
 
