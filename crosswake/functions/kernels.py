@@ -131,12 +131,9 @@ def douglas_peucker(batches: Batches, tolerance_km: float) -> Iterator[pd.DataFr
         yield passages[is_kept]
 
 
-def least_connected(batches: Batches) -> Iterator[pd.DataFrame]:
-    """For each ``node`` of a partition's edges, the least node that those edges connect it with."""
-    edges = [batch.to_numpy() for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
+def least_reachable(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of an array of edges, and for each the least node that those edges connect it with."""
+    nodes, ends = np.unique(edges, return_inverse=True)
     ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
@@ -144,4 +141,11 @@ def least_connected(batches: Batches) -> Iterator[pd.DataFrame]:
             root = shortcut
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def least_connected(batches: Batches) -> Iterator[pd.DataFrame]:
+    """Each ``node`` of a partition's edges with its ``component`` among those edges."""
+    if edges := [batch.to_numpy() for batch in batches]:
+        nodes, components = least_reachable(np.concatenate(edges))
+        yield pd.DataFrame({"node": nodes, "component": components})

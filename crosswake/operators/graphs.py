@@ -27,10 +27,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     edges = materialize(edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")))
     n_tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-    local = edges.repartitionByRange(n_tasks, "high", "low").mapInPandas(
-        least_connected, "node bigint, component bigint"
-    )
-    local = materialize(local)
+    ranges = edges.repartitionByRange(n_tasks, "high", "low") if n_tasks > 1 else edges.coalesce(1)
+    local = materialize(ranges.mapInPandas(least_connected, "node bigint, component bigint"))
     if n_tasks == 1:
         return local
 
