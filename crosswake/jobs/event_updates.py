@@ -31,6 +31,8 @@ EVENT_SCHEMA = (
 )
 PING_PAIRS = Table("ping_pairs", PING_PAIR_SCHEMA, (*PAIR, "time1"), "time1")
 EVENTS = Table("collision_events", EVENT_SCHEMA, PAIR, "collision_time")
+# An index of ``PING_PAIRS``: when two vessels were first and last close on each day.
+PAIR_DAYS = Table("pair_days", "mmsi1 bigint, mmsi2 bigint, first_at timestamp, last_at timestamp", day_of="first_at")
 
 _SPOT = ["lat_cell", "lon_cell", "bucket"]
 
@@ -59,25 +61,37 @@ def _refresh_ping_pairs(load: Load, track_changes: DataFrame, config: SearchConf
     return changes
 
 
+def _brief_pairs(pair_days: DataFrame, config: SearchConfig) -> DataFrame:
+    """The vessel pairs whose meetings together are brief enough to qualify, with each ``day`` that they span."""
+    return (
+        pair_days.groupBy(*PAIR)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .filter(seconds_between("first_at", "last_at") <= config.gates.max_span_s)
+        .select(*PAIR, F.explode(buckets_covering("first_at", "last_at", DAY_S)).alias("day"))
+    )
+
+
 def _refresh_events(load: Load, pair_changes: DataFrame, config: SearchConfig) -> None:
     """Score the changed vessel pairs again.
 
-    A meeting on any other day, however long ago, can rule a pair out, so the times of all their stored pairs of
-    reports are looked up. Whole rows are read only for the days of the vessel pairs that are left.
+    A meeting on any other day, however long ago, can rule a pair out. ``PAIR_DAYS`` alone tells that, so pairs of
+    reports and events are read only for the days of the vessel pairs that are, or were, brief enough to qualify.
     """
-    pair = list(PAIR)
+    pair, changed_days = list(PAIR), days_of(pair_changes, "time1")
+    if not changed_days:
+        return
     changed = lookup_table(pair_changes.select(pair).distinct())
-    brief = lookup_table(
-        load.read(PING_PAIRS)
-        .join(changed, pair, "left_semi")
-        .groupBy(pair)
-        .agg(F.min("time1").alias("first_at"), F.max("time1").alias("last_at"))
-        .filter(seconds_between("first_at", "last_at") <= config.gates.max_span_s)
-    )
-    spanned = brief.select(F.explode(buckets_covering("first_at", "last_at", DAY_S)).alias("day"))
-    history = load.read(PING_PAIRS, days_of(spanned, F.timestamp_seconds(F.col("day") * DAY_S)))
-    before = load.read(EVENTS).join(changed, pair, "left_semi")
-    after = as_events(score(history.join(brief, pair, "left_semi"), config).filter(qualifies(config)))
+    was_brief = _brief_pairs(load.read(PAIR_DAYS).join(changed, pair, "left_semi"), config)
+    by_day = load.read(PING_PAIRS, changed_days).groupBy(*pair, time_bucket("time1", DAY_S))
+    load.replace(PAIR_DAYS, by_day.agg(F.min("time1").alias("first_at"), F.max("time1").alias("last_at")), changed_days)
+    is_brief = _brief_pairs(load.read(PAIR_DAYS).join(changed, pair, "left_semi"), config)
+
+    marked = was_brief.withColumn("is_brief", F.lit(False)).unionByName(is_brief.withColumn("is_brief", F.lit(True)))
+    brief = lookup_table(marked)
+    days = days_of(brief, F.timestamp_seconds(F.col("day") * DAY_S))
+    before = load.read(EVENTS, days).join(brief, pair, "left_semi")
+    meetings = load.read(PING_PAIRS, days).join(brief.filter("is_brief"), pair, "left_semi")
+    after = as_events(score(meetings, config).filter(qualifies(config)))
     load.apply_changes(EVENTS, materialize(difference(before, after)))
 
 

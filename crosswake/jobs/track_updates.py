@@ -11,19 +11,26 @@ from crosswake.operators.changes import difference
 from crosswake.operators.cleaning import clean_seconds, latest_seconds, merge_seconds, summarise_seconds
 from crosswake.operators.filters import moving_in_area
 from crosswake.sources.scratch import materialize
-from crosswake.sources.store import Load, Table, TableStore, days_of
+from crosswake.sources.store import Load, Table, TableStore, calendar_order, days_of
 
 _POSITION = "reported_at timestamp, latitude double, longitude double"
 _TRACK_VALUES = f"{_POSITION}, sog double, cog double, vessel_name string"
-SECONDS_SCHEMA = f"mmsi bigint, second bigint, first struct<{_TRACK_VALUES}>, last struct<{_POSITION}>"
+_SUMMARY = f"second bigint, first struct<{_TRACK_VALUES}>, last struct<{_POSITION}>"
+SECONDS_SCHEMA = f"mmsi bigint, {_SUMMARY}"
 
 TRACKS = Table(
     "clean_tracks", f"mmsi bigint, time_bucket bigint, {_TRACK_VALUES}", ("mmsi", "time_bucket"), "reported_at"
 )
 # What cleaning needs of every report so far; a late report can restore one that was dropped.
 SECONDS = Table("report_seconds", SECONDS_SCHEMA, day_of="first.reported_at")
-# Each vessel's last second of each day, which finds its neighbouring days without reading them.
-DAY_ENDS = Table("day_ends", SECONDS_SCHEMA)
+# Each vessel's last second of each day with that of its day before, and its last second of all. Between them they
+# tell where a vessel was before any day, without reading an earlier one.
+DAY_BORDERS = Table(
+    "day_borders",
+    f"mmsi bigint, closing struct<{_SUMMARY}>, carried struct<{_SUMMARY}>",
+    day_of="closing.first.reported_at",
+)
+LAST_SECONDS = Table("last_seconds", SECONDS_SCHEMA)
 
 _VESSEL_DAY = ["mmsi", "day"]
 
@@ -32,10 +39,18 @@ def _with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("day", time_bucket(time, DAY_S))
 
 
+def _known_ends(load: Load, arrived: DataFrame) -> DataFrame:
+    """The stored ends of all vessel days from the load's first day on, and each vessel's last end before that."""
+    first_day = min(days_of(arrived, "first.reported_at"), key=calendar_order, default=None)
+    days = [day for day in load.days(DAY_BORDERS) if first_day and calendar_order(day) >= calendar_order(first_day)]
+    ends = load.read(DAY_BORDERS, days).select("mmsi", F.inline(F.array_compact(F.array("closing", "carried"))))
+    return ends.unionByName(load.read(LAST_SECONDS))
+
+
 def _stale_days(known_ends: DataFrame, arrived: DataFrame) -> DataFrame:
     """The vessel days to clean again: those with new reports, and the vessel's next day after each.
 
-    Each comes with its own last second as ``end``, and that of the vessel's day before as ``carried``.
+    Each comes with its own last second as ``closing``, and that of the vessel's day before as ``carried``.
     """
     new_ends = latest_seconds(_with_day(arrived, "first.reported_at"), _VESSEL_DAY)
     old_ends = _with_day(known_ends, "first.reported_at").join(new_ends, "mmsi", "left_semi")
@@ -44,17 +59,19 @@ def _stale_days(known_ends: DataFrame, arrived: DataFrame) -> DataFrame:
         new_ends.withColumn("is_new", F.lit(True))
         .unionByName(old_ends.withColumn("is_new", F.lit(False)))
         .groupBy(*_VESSEL_DAY)
-        .agg(F.max(F.struct("second", "last", "first")).alias("end"), F.bool_or("is_new").alias("is_new"))
-        .withColumns({"carried": F.lag("end").over(by_day), "follows_new": F.lag("is_new").over(by_day)})
+        .agg(F.max(F.struct("second", "last", "first")).alias("closing"), F.bool_or("is_new").alias("is_new"))
+        .withColumns({"carried": F.lag("closing").over(by_day), "follows_new": F.lag("is_new").over(by_day)})
         .filter(F.col("is_new") | F.col("follows_new"))
     )
 
 
 def refresh_tracks(load: Load, reports: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
     """Work new reports into ``TRACKS`` and return the ``difference`` that they made."""
+    if load.folders(SECONDS) and not load.folders(DAY_BORDERS):
+        raise ValueError(f"{load.root.path} was written by version 0.1; load its reports into a new store")
     arrived = materialize(summarise_seconds(moving_in_area(reports, config)))
-    stale = materialize(_stale_days(load.read(DAY_ENDS), arrived))
-    days = days_of(stale, "end.first.reported_at")
+    stale = materialize(_stale_days(_known_ends(load, arrived), arrived))
+    days = days_of(stale, "closing.first.reported_at")
 
     def of_stale_days(rows: DataFrame, time: str) -> DataFrame:
         return _with_day(rows, time).join(stale, _VESSEL_DAY, "left_semi").drop("day")
@@ -65,7 +82,9 @@ def refresh_tracks(load: Load, reports: DataFrame, config: SearchConfig = DEFAUL
     changes = materialize(difference(of_stale_days(load.read(TRACKS, days), "reported_at"), cleaned))
 
     load.append(SECONDS, arrived)
-    load.append(DAY_ENDS, stale.filter("is_new").select("mmsi", "end.*"))
+    load.append(DAY_BORDERS, stale)
+    closings = stale.select("mmsi", "closing.*").unionByName(load.read(LAST_SECONDS))
+    load.replace(LAST_SECONDS, latest_seconds(closings, ["mmsi"]))
     load.apply_changes(TRACKS, changes)
     return changes
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -27,6 +28,10 @@ Contents = dict[str, list[str]]
 
 _DAY_FOLDER = "report_day="
 
+# So many appends to one day are merged into one folder, and so many of those into one again, and so on. A job
+# that runs for years thus keeps a few dozen folders a day, and rewrites each row only a few times.
+MERGE_AT = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,10 +48,19 @@ def days_of(rows: DataFrame, time: Operand) -> set[str]:
     return {day for (day,) in rows.select(utc_day(time).cast("string")).distinct().collect()}
 
 
+def calendar_order(day: str) -> tuple[int, ...]:
+    """A sort key for dates as text, which also holds for years of other than four digits."""
+    return tuple(map(int, day.rsplit("-", 2)))
+
+
 def _day(folder: str) -> str:
     return folder.partition(_DAY_FOLDER)[2]
 
 
+def _n_merges(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
 class Snapshot:
     """The tables of a store at one moment."""
 
@@ -59,6 +73,10 @@ class Snapshot:
         current = self.contents.get(table.name, [])
         return [f"{self.root.path}/{table.name}/{folder}" for folder in current if days is None or _day(folder) in days]
 
+    def days(self, table: Table) -> set[str]:
+        """The days of which a table has rows."""
+        return set(map(_day, self.contents.get(table.name, [])))
+
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or only those of the given days; none if nothing is stored yet."""
         folders, spark = self.folders(table, days), self.root.spark
@@ -71,8 +89,11 @@ class Load(Snapshot):
     """A snapshot in the making. It reads its own writes; nobody else sees them before it is published."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        write = uuid.uuid4().hex
+        """Add rows to a table, and merge its folders where ``MERGE_AT`` alike have piled up."""
+        self._write(table, rows, n_merges=0)
+
+    def _write(self, table: Table, rows: DataFrame, n_merges: int) -> None:
+        write = f"{uuid.uuid4().hex}-{n_merges}"
         target = self.root.child(f"{table.name}/{write}")
         rows = rows.select(*self.read(table, days=()).columns)
         if table.day_of is None:
@@ -83,7 +104,14 @@ class Load(Snapshot):
             by_day = rows.withColumn("report_day", utc_day(table.day_of)).hint("rebalance", "report_day")
             by_day.write.partitionBy("report_day").parquet(target.path)
             written = [f"{write}/{name}" for name in target.names() if name.startswith(_DAY_FOLDER)]
-        self.contents.setdefault(table.name, []).extend(written)
+        current = [*self.contents.get(table.name, []), *written]
+
+        alike = [folder for folder in current if _n_merges(folder) == n_merges]
+        per_day = Counter(map(_day, alike))
+        piled = {folder for folder in alike if per_day[_day(folder)] >= MERGE_AT}
+        self.contents[table.name] = [folder for folder in current if folder not in piled]
+        if piled:
+            self._write(table, Snapshot(self.root, {table.name: sorted(piled)}).read(table), n_merges + 1)
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
         """Let rows take the place of a whole table, or of its given days."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.times import epoch_s, seconds_between
 from crosswake.jobs.event_updates import EVENT_SCHEMA, PING_PAIR_SCHEMA
-from crosswake.jobs.track_updates import SECONDS_SCHEMA, TRACKS
+from crosswake.jobs.track_updates import LAST_SECONDS, TRACKS
 from crosswake.operators.cleaning import clean_seconds, latest_seconds, summarise_seconds
 from crosswake.operators.episodes import EPISODE, EPISODE_GAP_S, episode_events, with_episode
 from crosswake.operators.filters import is_searched
@@ -25,8 +25,7 @@ from crosswake.streaming.sinks import Writers, load_settled, set_late_aside
 
 EPISODE_EVENTS = Table("episode_events", f"started_at timestamp, {EVENT_SCHEMA}")
 
-# What one batch leaves for the next: a row per vessel, one bucket of tracks, and the meetings still going on.
-LAST_SECONDS = Table("last_seconds", SECONDS_SCHEMA)
+# What one batch leaves for the next besides ``LAST_SECONDS``: one bucket of tracks, and the meetings still going on.
 RECENT_TRACKS = Table("recent_tracks", TRACKS.schema)
 OPEN_MEETINGS = Table("open_meetings", PING_PAIR_SCHEMA)
 

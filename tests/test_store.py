@@ -87,3 +87,13 @@ def test_a_cluster_must_name_its_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_folders_of_a_long_running_job_stay_few(spark, store, monkeypatch):
+    monkeypatch.setattr("crosswake.sources.store.MERGE_AT", 3)
+    quiet_day, n_folders = store.snapshot().folders(NOTES, [SECOND_DAY]), []
+    for number in range(26):
+        store.load_once(f"batch-{number}", add(spark, (number + 3, at(number), "c")))
+        n_folders.append(len(store.snapshot().folders(NOTES, [FIRST_DAY])))
+    assert (max(n_folders), n_folders[-1], notes(store)) == (6, 1, "ab" + "c" * 26)
+    assert store.snapshot().folders(NOTES, [SECOND_DAY]) == quiet_day
