@@ -1,4 +1,4 @@
-"""The few recurrences that no Spark function expresses, for ``mapInPandas``.
+"""The few recurrences that no Spark function expresses.
 
 Spark partitions and sorts the rows; a kernel works through the Arrow batches of one partition.
 """
@@ -8,23 +8,24 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 from crosswake.functions.geo import EARTH_RADIUS_KM
 
 Batches = Iterable[pd.DataFrame]
 
+# An array step pays only if it covers many passages, and one Arrow batch may hold just a few.
+_BATCHES_PER_STEP = 25
+
 # Kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _rows(batch: pd.DataFrame, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].tolist() for name in names), strict=True)
-
-
 def _haversine_km(lat1, lon1, lat2, lon2, lib=math):
     """The great-circle distance between numbers, or between arrays if ``lib`` is NumPy."""
     eastward = lib.cos(lib.radians(lat1)) * lib.cos(lib.radians(lat2)) * lib.sin(lib.radians(lon2 - lon1) / 2) ** 2
@@ -32,63 +33,82 @@ def _haversine_km(lat1, lon1, lat2, lon2, lib=math):
     return lib.atan2(lib.sqrt(share), lib.sqrt(abs(1 - share))) * (2 * EARTH_RADIUS_KM)
 
 
+def _in_reach(start, end, max_km_per_s: float, lib=math):
+    """Whether a vessel can get from one (second, latitude, longitude) to another, as numbers or as arrays."""
+    elapsed = end[0] - start[0]
+    km = _haversine_km(start[1], start[2], end[1], end[2], lib)
+    return (elapsed > 0) & (km / (elapsed + (elapsed == 0)) <= max_km_per_s)
+
+
 def keep_reachable(batches: Batches, max_km_per_s: float) -> Iterator[pd.DataFrame]:
     """Per vessel and ``chunk``, keep the rows reachable from the last kept one, starting at the chunk's anchor.
 
-    Adds each kept row's ``place`` among the vessel's reports, and ``n_skipped`` since the one before.
+    Adds each kept row's ``place`` among the vessel's reports, and ``n_skipped`` since the one before. All steps from
+    one row to the next are tested at once; only from a failed step are rows walked, until one is in reach again.
     """
-    current, anchor, place = None, None, 0
-    for batch in batches:
-        anchors = batch[["anchor_place", "anchor_second", "anchor_latitude", "anchor_longitude"]].to_numpy(float)
-        kept, places, skipped = [], [], []
-        rows = _rows(batch, "mmsi", "chunk", "second", "latitude", "longitude", "copies")
-        for index, (mmsi, chunk, second, latitude, longitude, copies) in enumerate(rows):
-            if (mmsi, chunk) != current:
-                current, place = (mmsi, chunk), chunk
-                anchor = None if math.isnan(anchors[index, 0]) else anchors[index].tolist()
-            if anchor is None or (
-                second > anchor[1]
-                and _haversine_km(anchor[2], anchor[3], latitude, longitude) / (second - anchor[1]) <= max_km_per_s
-            ):
-                kept.append(index)
-                places.append(place)
-                skipped.append(0 if anchor is None else place - int(anchor[0]) - 1)
-                anchor = (place, second, latitude, longitude)
-            place += copies
-        if kept:
-            yield batch.iloc[kept].assign(place=places, n_skipped=skipped)
+    open_chunk = open_anchor = open_place = None
+    for batch in filter(len, batches):
+        keys, copies = batch[["mmsi", "chunk"]].to_numpy(), batch["copies"].to_numpy()
+        anchors = np.array(batch[["anchor_second", "anchor_latitude", "anchor_longitude", "anchor_place"]], float)
+        opens, chunk_places = np.append(True, (keys[1:] != keys[:-1]).any(axis=1)), keys[:, 1].copy()
+        if tuple(keys[0]) == open_chunk:
+            anchors[0], chunk_places[0] = open_anchor, open_place
+        opening, n_before = np.flatnonzero(opens)[np.cumsum(opens) - 1], np.cumsum(copies) - copies
+        places = chunk_places[opening] + n_before - n_before[opening]
+
+        points = np.column_stack([batch[["second", "latitude", "longitude"]].to_numpy(float), places])
+        previous = np.where(opens[:, None], anchors, np.roll(points, 1, axis=0))
+        is_kept = np.isnan(previous[:, 0]) | _in_reach(previous.T, points.T, max_km_per_s, np)
+        row = -1
+        for failed in np.flatnonzero(~is_kept).tolist():
+            if failed > row:
+                row, anchor = failed, previous[failed].tolist()
+                while not is_kept[row] and row + 1 < len(points) and not opens[row + 1]:
+                    row += 1
+                    is_kept[row] = _in_reach(anchor, points[row].tolist(), max_km_per_s)
+                previous[row] = anchor
+
+        open_chunk, open_place = tuple(keys[-1]), places[-1] + copies[-1]
+        open_anchor = points[-1] if is_kept[-1] else previous[-1]
+        yield batch.assign(place=places, n_skipped=np.nan_to_num(places - previous[:, 3] - 1).astype(int))[is_kept]
+
+
+def _gathered(batches: Batches, n_batches: int) -> Iterator[pd.DataFrame]:
+    batches = filter(len, batches)
+    while group := list(islice(batches, n_batches)):
+        yield pd.concat(group)
 
 
 def kalman_filter(batches: Batches, variance: float, process_noise: float) -> Iterator[pd.DataFrame]:
     """Replace the measured ``x`` and ``y`` by constant-velocity estimates, and add the estimated ``speed``.
 
     ``elapsed_s`` is 0 where a passage starts. Both axes have the same covariance, so one filter on complex
-    numbers serves them together.
+    numbers serves them together. All passages of several batches take each step side by side.
     """
-    position = velocity = 0j
-    position_var = covariance = velocity_var = 0.0
-    for batch in batches:
-        states = []
-        for dt, x, y in _rows(batch, "elapsed_s", "x", "y"):
-            if dt == 0:
-                position, velocity = complex(x, y), 0j
-                position_var, covariance, velocity_var = variance, 0.0, variance
-            else:
-                position += velocity * dt
-                position_var += dt * (2 * covariance + dt * velocity_var) + process_noise * dt**3 / 3
-                covariance += dt * velocity_var + process_noise * dt**2 / 2
-                velocity_var += process_noise * dt
-
-                total_var = position_var + variance
-                surprise = (complex(x, y) - position) / total_var
-                position += position_var * surprise
-                velocity += covariance * surprise
-                velocity_var -= covariance**2 / total_var
-                covariance *= variance / total_var
-                position_var *= variance / total_var
-            states.append((position.real, position.imag, abs(velocity)))
-        xs, ys, speeds = np.reshape(states, (-1, 3)).T
-        yield batch.assign(x=xs, y=ys, speed=speeds)
+    last_state, last_spread = np.zeros(2), np.zeros(3)
+    for batch in _gathered(batches, _BATCHES_PER_STEP):
+        # Column 0 holds the last row of the batches before, from which an unfinished passage goes on.
+        elapsed, measured = np.append(0.0, batch["elapsed_s"]), np.append(0, batch["x"] + 1j * batch["y"])
+        states = np.stack([measured, np.zeros_like(measured)])
+        spreads = np.repeat([[variance], [0.0], [variance]], len(elapsed), axis=1)
+        states[:, 0], spreads[:, 0] = last_state, last_spread
+
+        rows, goes_on = np.flatnonzero(elapsed == 0), np.append(elapsed[1:] != 0, False)
+        while len(rows := rows[goes_on[rows]] + 1):
+            (position, velocity), (position_var, covariance, velocity_var) = states[:, rows - 1], spreads[:, rows - 1]
+            dt = elapsed[rows]
+            position += velocity * dt
+            position_var += dt * (2 * covariance + dt * velocity_var) + process_noise * dt**3 / 3
+            covariance += dt * velocity_var + process_noise * dt**2 / 2
+            velocity_var += process_noise * dt
+
+            total_var = position_var + variance
+            surprise, doubt = (measured[rows] - position) / total_var, variance / total_var
+            states[:, rows] = position + position_var * surprise, velocity + covariance * surprise
+            spreads[:, rows] = position_var * doubt, covariance * doubt, velocity_var - covariance**2 / total_var
+
+        last_state, last_spread = states[:, -1], spreads[:, -1]
+        yield batch.assign(x=states[0, 1:].real, y=states[0, 1:].imag, speed=abs(states[1, 1:]))
 
 
 def _whole_passages(batches: Batches) -> Iterator[pd.DataFrame]:
@@ -131,6 +151,15 @@ def douglas_peucker(batches: Batches, tolerance_km: float) -> Iterator[pd.DataFr
         yield passages[is_kept]
 
 
+def mark_changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each number of a partition differs from the one before it; the first does."""
+    last = None
+    for batch in batches:
+        numbers = batch.to_numpy()
+        yield pa.array(np.append(numbers[:1] != last, numbers[1:] != numbers[:-1]))
+        last = numbers[-1] if len(numbers) else last
+
+
 def least_reachable(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of an array of edges, and for each the least node that those edges connect it with."""
     nodes, ends = np.unique(edges, return_inverse=True)

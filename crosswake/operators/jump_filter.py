@@ -10,15 +10,16 @@ Where they do not, each pass still settles at least one chunk per vessel, so the
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.kernels import keep_reachable
 from crosswake.functions.times import MICROS_PER_S, time_bucket
-from crosswake.operators.joins import lookup_table
-from crosswake.sources.scratch import materialize, scratch_table
+from crosswake.operators.joins import broadcast_if_small, lookup_table
+from crosswake.sources.scratch import materialize, scratch_folder, scratch_table
 
 CHUNK_ROWS = 250_000
 
@@ -63,31 +64,41 @@ def _exits(accepted: DataFrame) -> DataFrame:
 
 
 def _settle(points: DataFrame, chunks: DataFrame, first_exits: DataFrame, config: SearchConfig) -> DataFrame:
-    """Walk the later chunks until each was walked from the true end of those before it."""
+    """Walk the later chunks until each was walked from the true end of those before it.
+
+    A pass reads and writes only the chunks that it walks. A small table remembers each chunk's last ``walk``.
+    """
     in_order = Window.partitionBy("mmsi").orderBy("chunk")
     true_anchor = F.max("exit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_outdated = ~F.col("anchor").eqNullSafe(F.col("true_anchor"))
-    is_due = is_outdated
-    next_anchor = F.when(F.col("is_due"), F.col("true_anchor")).otherwise(F.col("anchor"))
+    is_next = F.count_if(is_outdated).over(in_order) <= _CHUNKS_AHEAD
+
+    def if_due(new: Column | int, old: str) -> Column:
+        return F.when(F.col("is_due"), new).otherwise(F.col(old)).alias(old)
 
-    accepted = materialize(_walk(points.join(chunks, _CHUNK), config))
-    while True:
+    spark = points.sparkSession
+    walks = scratch_folder(spark, "walks").path
+    chunks = chunks.withColumns({"is_due": F.lit(True), "walk": F.lit(0), "exit": F.col("anchor")})
+    for walk in count():
+        due = chunks.filter("is_due").select(*_CHUNK, "anchor")
+        first, last = due.agg(F.min("chunk"), F.max("chunk")).first()
+        if first is None:
+            latest = broadcast_if_small(chunks.select(*_CHUNK, "walk"))
+            return spark.read.parquet(walks).join(latest, latest.columns, "left_semi").drop("walk")
+        walked = _walk(points.filter(F.col("chunk").between(first, last)).join(due, _CHUNK), config)
+        walked.write.parquet(f"{walks}/walk={walk}")
+        new_exits = _exits(spark.read.schema(walked.schema).parquet(f"{walks}/walk={walk}")).toDF(*_CHUNK, "new_exit")
         checked = (
-            chunks.join(_exits(accepted), _CHUNK, "left")
+            chunks.join(new_exits, _CHUNK, "left")
+            .select(*_CHUNK, "anchor", if_due(walk, "walk"), if_due(F.col("new_exit"), "exit"))
             .unionByName(first_exits, allowMissingColumns=True)
             .withColumn("true_anchor", true_anchor)
             .filter(F.col("chunk") > 0)
-            .withColumn("is_due", is_due)
+            .withColumn("is_due", is_outdated & is_next if walk else is_outdated)
+            .select(*_CHUNK, "is_due", "walk", "exit", if_due(F.col("true_anchor"), "anchor"))
         )
         # A written table has a known size, whereas a checkpoint would compound the estimates of all passes.
-        chunks = scratch_table(checked.select(*_CHUNK, "is_due", next_anchor.alias("anchor")), "anchors")
-        due = chunks.filter("is_due")
-        first, last = due.agg(F.min("chunk"), F.max("chunk")).first()
-        if first is None:
-            return accepted
-        walked = _walk(points.filter(F.col("chunk").between(first, last)).join(due, _CHUNK), config)
-        accepted = materialize(accepted.join(due, _CHUNK, "left_anti").unionByName(walked))
-        is_due = is_outdated & (F.count_if(is_outdated).over(in_order) <= _CHUNKS_AHEAD)
+        chunks = scratch_table(checked, "anchors")
 
 
 def without_jumps(reports: DataFrame, config: SearchConfig = DEFAULTS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
