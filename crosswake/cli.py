@@ -13,15 +13,16 @@ from pyspark.sql import SparkSession
 
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.jobs import archive, event_updates, merge, quarantine, register, sketches, track_updates
+from crosswake.jobs.case_files import write_case_files
 from crosswake.jobs.collision_search import REPORT_FILE, search_files
 from crosswake.plans.catalog import catalog
 from crosswake.session import build_session
 from crosswake.sources.folders import Folder
-from crosswake.sources.position_files import read_numbered_lines, read_position_files, stream_lines
+from crosswake.sources.position_files import ALL_COLUMNS, read_numbered_lines, read_position_files, stream_files
 from crosswake.sources.store import TableStore
 from crosswake.streaming import collisions, ingest, monitoring
 from crosswake.streaming.feed import Feed
-from crosswake.streaming.sinks import catch_up, running
+from crosswake.streaming.sinks import Writers, catch_up, running
 
 _LOAD_JOBS = ("tracks", "events", "register", "sketches", "seed", "merge", "validate")
 _LIVE_JOBS = ("files", "messages", "positions", "tracks", "collisions", "proximity", "silence", "traffic")
@@ -30,7 +31,8 @@ _log = logging.getLogger(__name__)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> int:
-    outcome = search_files(spark, args.paths, args.output, args.settings, args.keep)
+    extra = ALL_COLUMNS if args.keep_all else args.keep
+    outcome = search_files(spark, args.paths, args.output, args.settings, extra, args.lenient_headers)
     if not outcome.had_input:
         _log.error("no reports are left to search")
         return 1
@@ -38,6 +40,12 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _cases(spark: SparkSession, args: argparse.Namespace) -> int:
+    cases = write_case_files(spark, args.paths, args.output, args.settings)
+    print(f"{cases.events.count()} case files written.")
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     result = catalog()[args.name](spark, args.data)
     if args.output:
@@ -48,7 +56,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> int:
-    archive.archive_files(TableStore(spark, args.store), args.paths)
+    archive.archive_files(TableStore(spark, args.store), args.paths, args.lenient_headers)
     return 0
 
 
@@ -66,15 +74,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         case "seed":
             merge.seed_archive(store, spark.read.parquet(*args.paths))
         case "merge":
-            merge.merge_reports(store, args.load_id, read_position_files(spark, args.paths).reports)
+            delivery = read_position_files(spark, args.paths, lenient_headers=args.lenient_headers)
+            merge.merge_reports(store, args.load_id, delivery.reports)
         case "validate":
-            quarantine.validate_lines(store, args.load_id, read_numbered_lines(spark, args.paths))
+            quarantine.validate_lines(store, args.load_id, read_numbered_lines(spark, args.paths), args.lenient_headers)
     return 0
 
 
 def _live_writers(spark: SparkSession, args: argparse.Namespace) -> Writers:
     if args.job == "files":
-        return ingest.ingest_files(stream_lines(spark, args.folder), args.output, args.settings)
+        return ingest.ingest_files(stream_files(spark, args.folder), args.output, args.settings, args.lenient_headers)
     reports = Feed(spark, args.folder).stream()
     match args.job:
         case "messages":
@@ -114,17 +123,25 @@ def _read_settings(path: str) -> SearchConfig:
 def _parser() -> argparse.ArgumentParser:
     tunable = argparse.ArgumentParser(add_help=False)
     tunable.add_argument("--settings", type=_read_settings, default=DEFAULTS, help="JSON file of search settings")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--lenient-headers", action="store_true", help="admit quoted and tab-padded column names")
     parser = argparse.ArgumentParser(prog="crosswake", description="Vessel encounter analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    search = commands.add_parser("search", parents=[tunable], help="find the likeliest collision in CSV files")
+    search = commands.add_parser("search", parents=[tunable, reading], help="find the likeliest collision in CSV files")
     search.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     search.add_argument("--output", default="output", help="folder for the report, tracks, map and listings")
     search.add_argument(
         "--keep", action="append", default=[], metavar="COLUMN", help="further column for the tracks, such as ship_type"
     )
+    search.add_argument("--keep-all", action="store_true", help="carry every column of the files into the tracks")
     search.set_defaults(run=_search)
 
+    cases = commands.add_parser("cases", parents=[tunable], help="write a case file for every event in CSV files")
+    cases.add_argument("paths", nargs="+", help="files, folders or glob patterns")
+    cases.add_argument("--output", required=True, help="new folder for the reports, tracks and maps")
+    cases.set_defaults(run=_cases)
+
     commands.add_parser("list", help="list the ready-made queries")
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=sorted(catalog()), metavar="name")
@@ -132,19 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet; without it, some rows are shown")
     query.set_defaults(run=_query)
 
-    to_archive = commands.add_parser("archive", help="add CSV files to a table split by day, each file once")
+    to_archive = commands.add_parser("archive", parents=[reading], help="add each CSV file once to a table by day")
     to_archive.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     to_archive.add_argument("--store", required=True, help="folder of the stored tables")
     to_archive.set_defaults(run=_archive)
 
-    load = commands.add_parser("load", parents=[tunable], help="apply one load to stored tables")
+    load = commands.add_parser("load", parents=[tunable, reading], help="apply one load to stored tables")
     load.add_argument("job", choices=_LOAD_JOBS)
     load.add_argument("paths", nargs="+", help="CSV files for merge and validate, otherwise Parquet")
     load.add_argument("--store", required=True, help="folder of this job's stored tables")
     load.add_argument("--load-id", required=True, help="name of the load; a finished one is not applied again")
     load.set_defaults(run=_load)
 
-    live = commands.add_parser("live", parents=[tunable], help="run a job on a folder that data keeps arriving in")
+    live = commands.add_parser("live", parents=[tunable, reading], help="run a job on a folder as data arrives in it")
     live.add_argument("job", choices=_LIVE_JOBS)
     live.add_argument("folder", help="CSV files for the files job, otherwise Parquet position reports")
     live.add_argument("--output", required=True, help="folder of this job's tables and checkpoints")

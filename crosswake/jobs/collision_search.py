@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
@@ -17,7 +17,7 @@ from crosswake.operators.presentation import report_text
 from crosswake.operators.scoring import qualifies
 from crosswake.search import CollisionSearch
 from crosswake.sources.folders import Folder
-from crosswake.sources.position_files import Paths, read_position_files
+from crosswake.sources.position_files import ALL_COLUMNS, Paths, read_position_files
 from crosswake.sources.scratch import materialize
 
 REPORT_FILE = "results.txt"
@@ -26,7 +26,7 @@ MAP_FILE = "collision_map.svg"
 NEAREST_PAIRS_FILE = "nearest_pairs.csv"
 TOP_CANDIDATES_FILE = "top_candidates.csv"
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "timeZone": "UTC",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -58,7 +58,7 @@ def write_report(lines: DataFrame, output_dir: str) -> None:
 
 def _write_listing(listing: DataFrame, output: Folder, name: str) -> None:
     """Write a listing of a fixed, small size as a single CSV file."""
-    lines = [line for (line,) in listing.select(F.to_csv(F.struct("*"), _CSV_OPTIONS)).collect()]
+    lines = [line for (line,) in listing.select(F.to_csv(F.struct("*"), CSV_OPTIONS)).collect()]
     output.write_text(name, "\n".join([",".join(listing.columns), *lines, ""]))
 
 
@@ -69,8 +69,12 @@ def search_reports(
 
     All five files are always written, so none is left over from an earlier search.
     """
-    search = CollisionSearch(materialize(moving_in_area(reports, config)), config, extra=extra)
-    n_filtered, n_clean = search.moving.count(), search.tracks.count()
+    filtered = Observation()
+    moving = moving_in_area(reports, config).observe(filtered, F.count("*").alias("n_rows"))
+    search = CollisionSearch(moving, config, extra=extra)
+    n_clean = search.tracks.count()
+    # Any filtered report leaves a clean one. Without any, Spark may drop the observed stage from its plan.
+    n_filtered = filtered.get["n_rows"] if n_clean else 0
     _log.info("%d reports after filtering, %d after cleaning", n_filtered, n_clean)
 
     scored = materialize(search.scored_pairs)
@@ -89,7 +93,17 @@ def search_reports(
 
 
 def search_files(
-    spark: SparkSession, paths: Paths, output_dir: str, config: SearchConfig = DEFAULTS, extra: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Paths,
+    output_dir: str,
+    config: SearchConfig = DEFAULTS,
+    extra: Sequence[str] = (),
+    lenient_headers: bool = False,
 ) -> SearchOutcome:
-    """Run ``search_reports`` on CSV files, folders or patterns, taken together as one input."""
-    return search_reports(read_position_files(spark, paths, extra).reports, output_dir, config, extra)
+    """Run ``search_reports`` on CSV files, folders or patterns, taken together as one input.
+
+    ``extra`` names the files' further columns to carry into the trajectories, or is ``ALL_COLUMNS``.
+    """
+    delivery = read_position_files(spark, paths, extra, lenient_headers)
+    filtered_by = [name for name in ("type_of_mobile", "navigational_status") if {name, *ALL_COLUMNS} & set(extra)]
+    return search_reports(delivery.reports, output_dir, config, [*filtered_by, *delivery.extra])

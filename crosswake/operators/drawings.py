@@ -20,10 +20,10 @@ _MIN_REACH_KM = 0.1
 _DOCUMENT = """\
 <svg xmlns="http://www.w3.org/2000/svg" viewBox="-440 -520 880 990" font-family="sans-serif" font-size="18">
 <style>
-polyline { fill: none; stroke: currentColor; stroke-width: 3 }
+polyline { fill: none; stroke: currentColor; stroke-width: 2 } polyline.approach { stroke-width: 5 }
 text, circle { fill: currentColor }
-.first { color: #0072b2 } .second { color: #d55e00 } .departure polyline { stroke-dasharray: 9 6 }
-.departure circle { fill: white; stroke: currentColor; stroke-width: 3 }
+.first { color: #0072b2 } .second { color: #d55e00 }
+circle.departure { fill: white; stroke: currentColor; stroke-width: 3 }
 </style>
 <rect x="-440" y="-520" width="880" height="990" fill="white"/>
 <rect x="-420" y="-420" width="840" height="840" fill="#f3f7fa" stroke="#c5ced6"/>
@@ -32,10 +32,11 @@ text, circle { fill: currentColor }
 <text x="-420" y="-436">%s</text>
 %s
 <path d="M-10 -10L10 10M-10 10L10 -10" stroke="black" stroke-width="3"/>
-<text x="-420" y="450">Solid: approach. Dashed: departure. North is up; the frame is %.2f km wide.</text>
+<text x="-420" y="450">Thick: approach. Thin: departure. North is up; the frame is %.2f km wide.</text>
 </svg>
 """
-_STROKE = '<g class="%s %s"><polyline points="%s"/><circle cx="%.1f" cy="%.1f" r="7"/></g>'
+_STROKE = '<g class="%s"><polyline class="track" points="%s"/><polyline class="approach" points="%s"/>%s</g>'
+_MARKER = '<circle class="%s" cx="%.1f" cy="%.1f" r="7"/>'
 
 
 def _xml_text(text: Column) -> Column:
@@ -46,7 +47,7 @@ def _xml_text(text: Column) -> Column:
 
 
 def event_drawings(trajectories: DataFrame) -> DataFrame:
-    """One row per event with its map in ``svg``: both tracks, their outer ends, the event and its labels.
+    """One row per event with its map in ``svg``: an unbroken line per vessel, its ends, the event and labels.
 
     A drawing holds one point per vessel and time bucket of the trajectory period, so its size is fixed.
     """
@@ -55,14 +56,20 @@ def event_drawings(trajectories: DataFrame) -> DataFrame:
     farthest_km = F.max(F.greatest(F.abs(offset.east), F.abs(offset.north), F.lit(_MIN_REACH_KM)))
     x, y = offset.times(_REACH / F.col("reach_km"))
     points = F.col("points")
-    outer_end = F.element_at(points, F.when(F.col("phase") == "approach", 1).otherwise(-1))
+    approach = F.filter(points, lambda point: point["phase"] == "approach")
+
+    def line(through: Column) -> Column:
+        return F.array_join(F.transform(through, lambda at: F.format_string("%.1f,%.1f", at["x"], at["y"])), " ")
+
+    def marker(point: Column, phase: str) -> Column:
+        return F.when(point["phase"] == phase, F.format_string(_MARKER, F.lit(phase), point["x"], point["y"]))
+
     stroke = F.format_string(
         _STROKE,
         F.when(F.col("mmsi") == F.col("mmsi1"), "first").otherwise("second"),
-        "phase",
-        F.array_join(F.transform(points, lambda point: F.format_string("%.1f,%.1f", point["x"], point["y"])), " "),
-        outer_end["x"],
-        outer_end["y"],
+        line(points),
+        line(approach),
+        F.concat_ws("", marker(points[0], "approach"), marker(F.element_at(points, -1), "departure")),
     )
     document = F.format_string(
         _DOCUMENT,
@@ -74,8 +81,9 @@ def event_drawings(trajectories: DataFrame) -> DataFrame:
     return (
         trajectories.withColumn("offset", offset_km("lat", "lon", "latitude", "longitude").as_struct())
         .withColumn("reach_km", farthest_km.over(Window.partitionBy(*EVENT_KEY)))
-        .groupBy(*event, "mmsi", "phase")
-        .agg(F.sort_array(F.collect_list(F.struct("reported_at", x.alias("x"), (-y).alias("y")))).alias("points"))
+        .withColumn("point", F.struct("reported_at", "phase", x.alias("x"), (-y).alias("y")))
+        .groupBy(*event, "mmsi")
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .groupBy(*event)
         .agg(document.alias("svg"))
         .select(*EVENT_KEY, "svg")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ def place_label() -> Column:
     return F.format_string("%.5f°N  %.5f°E", "lat", "lon")
 
 
-def report_text(event: DataFrame) -> DataFrame:
-    """The plain-text report of an event, as ``line_no`` and ``line_text``."""
+def report_text(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The plain-text report of an event, as ``line_no`` and ``line_text``; ``keys`` tell those of several apart."""
     # The report's heading, and its labels with their values.
     heading = ["COLLISION DETECTION RESULTS", "=" * 40, ""]
     entries = {
@@ -33,8 +35,8 @@ def report_text(event: DataFrame) -> DataFrame:
         "Time span": F.format_string("%d s", "time_span_s"),
     }
     lines = [*map(F.lit, heading), *(F.format_string(f"{label:<10}: %s", value) for label, value in entries.items())]
-    numbered = event.select(F.posexplode(F.array(*lines)).alias("index", "line_text"))
-    return numbered.select((F.col("index") + 1).alias("line_no"), "line_text")
+    numbered = events.select(*keys, F.posexplode(F.array(*lines)).alias("index", "line_text"))
+    return numbered.select(*keys, (F.col("index") + 1).alias("line_no"), "line_text")
 
 
 def map_tracks(trajectories: DataFrame) -> DataFrame:

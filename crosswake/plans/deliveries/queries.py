@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswake.jobs import archive, merge, quarantine
+from crosswake.jobs.case_files import write_case_files
 from crosswake.jobs.collision_search import search_files
 from crosswake.operators.csv_lines import audit_headers
 from crosswake.plans.inputs import read_reports, scratch_store
@@ -31,6 +32,12 @@ def collision_search_from_files(spark: SparkSession, data_dir: str, output_dir:
     return search_files(spark, _restored_files(spark, data_dir), output_dir).event
 
 
+def event_case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every delivered field behind every event's tracks; each event's report, tracks and map are written too."""
+    output_dir = output_dir or scratch_folder(spark, "cases").path
+    return write_case_files(spark, _restored_files(spark, data_dir), output_dir).fields
+
+
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's header, checked against the expected columns."""
     return audit_headers(read_table(spark, data_dir, "report_lines"))

@@ -6,6 +6,13 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def watching(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file that appears below a folder, whatever its modification time."""
+    # By default, Spark skips a late file whose modification time is a week behind the newest.
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
 class Folder:

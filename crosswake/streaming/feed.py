@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswake.functions.times import DAY_S, exact_seconds_between, plus_seconds
-from crosswake.sources.folders import Folder
+from crosswake.sources.folders import Folder, watching
 from crosswake.sources.tables import SCHEMAS
 
 # A report is on time if the shore logged it at most this long after it was made.
@@ -56,8 +56,7 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The feed as a streaming DataFrame."""
-        reader = self.folder.spark.readStream.schema(SCHEMAS["position_reports"])
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return watching(self.folder.spark).schema(SCHEMAS["position_reports"]).parquet(self.folder.path)
 
     def publish(self, reports: DataFrame) -> None:
         """Add a delivery, whose files all appear at once."""

@@ -9,7 +9,7 @@ from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.columns import fields_of, nulls_last
 from crosswake.jobs.archive import DELIVERED
 from crosswake.operators.filters import is_located, moving_in_area
-from crosswake.sources.position_files import load_lines
+from crosswake.sources.position_files import read_batch
 from crosswake.sources.store import Load, Table
 from crosswake.streaming.feed import on_time
 from crosswake.streaming.sinks import Writers, load_each_batch, set_late_aside
@@ -21,13 +21,15 @@ MESSAGES = Table("messages", _MESSAGE_SCHEMA, day_of="reported_at")
 LATEST_POSITIONS = Table("latest_positions", f"{_MESSAGE_SCHEMA}, first_seen_at timestamp, n_reports bigint")
 
 
-def ingest_files(lines: DataFrame, output_dir: str, config: SearchConfig = DEFAULTS) -> Writers:
-    """Append the reports that a search would use, from ``stream_lines``, to the day-partitioned ``DELIVERED``."""
+def ingest_files(
+    files: DataFrame, output_dir: str, config: SearchConfig = DEFAULTS, lenient_headers: bool = False
+) -> Writers:
+    """Append the reports that a search would use, from ``stream_files``, to the day-partitioned ``DELIVERED``."""
 
     def append(load: Load, batch: DataFrame) -> None:
-        load.append(DELIVERED, moving_in_area(load_lines(batch).reports, config))
+        load.append(DELIVERED, moving_in_area(read_batch(batch, lenient_headers).reports, config))
 
-    return [load_each_batch(lines, output_dir, append)]
+    return [load_each_batch(files, output_dir, append)]
 
 
 def drop_repeats(reports: DataFrame, output_dir: str) -> Writers:

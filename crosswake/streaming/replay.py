@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.functions.times import epoch_s
 from crosswake.sources.folders import Folder
-from crosswake.sources.position_files import stream_lines
+from crosswake.sources.position_files import stream_files
 from crosswake.sources.replay import delivery_names, restore_files, with_delivery
 from crosswake.sources.scratch import scratch_folder
 from crosswake.streaming.feed import Feed, closing_heartbeats
@@ -19,46 +17,40 @@ from crosswake.streaming.sinks import Writers, running
 
 Job = Callable[[DataFrame, str], Writers]
 
-# A larger archive is cut into more deliveries, so that the state that one batch builds up stays bounded.
-ROWS_PER_CORE = 250_000
 
+def _deliver(staged: Folder, watched: Folder, writers: Writers, restart_after: int | None) -> None:
+    names = delivery_names(staged)
+    for stretch in [names] if restart_after is None else [names[:restart_after], names[restart_after:]]:
+        with running(writers) as queries:
+            for name in stretch:
+                staged.move(name, watched, name)
+                for query in queries:
+                    query.processAllAvailable()
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Streams cannot coalesce their shuffles and commit state for every partition, so more would only slow them."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
 
+def replay_reports(
+    reports: DataFrame, job: Job, output_dir: str, n_deliveries: int = 2, restart_after: int | None = None
+) -> None:
+    """Feed archived reports to a job in ``received_at`` order, nulls last, and close the feed.
 
-def _deliver(staged: Folder, watched: Folder, writers: Writers) -> None:
-    with _one_partition_per_core(staged.spark), running(writers) as queries:
-        for name in delivery_names(staged):
-            staged.move(name, watched, name)
-            for query in queries:
-                query.processAllAvailable()
-
-
-def replay_reports(reports: DataFrame, job: Job, output_dir: str, min_deliveries: int = 2) -> None:
-    """Feed archived reports to a job in ``received_at`` order, nulls last, and close the feed."""
+    A delivery is one batch, so cut a large archive into enough of them for its state to fit the executors. To
+    rehearse a stop, ``restart_after`` some deliveries. Neither setting bears on the result.
+    """
     spark = reports.sparkSession
-    n_rows, last_received_s = reports.agg(F.count("*"), epoch_s(F.max("received_at"))).first()
-    n_deliveries = max(min_deliveries, math.ceil(n_rows / (ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    last_received_s = reports.agg(epoch_s(F.max("received_at"))).first()[0]
     closing = closing_heartbeats(spark, last_received_s or 0).withColumn("delivery", F.lit(n_deliveries - 1))
     deliveries = with_delivery(reports, n_deliveries).unionByName(closing, allowMissingColumns=True)
 
     staged, feed = scratch_folder(spark, "staged"), Feed(spark, scratch_folder(spark, "feed").path)
     deliveries.hint("rebalance", "delivery").write.mode("append").partitionBy("delivery").parquet(staged.path)
-    _deliver(staged, feed.folder, job(feed.stream(), output_dir))
+    _deliver(staged, feed.folder, job(feed.stream(), output_dir), restart_after)
 
 
-def replay_files(lines: DataFrame, job: Job, output_dir: str, n_deliveries: int = 3) -> None:
+def replay_files(
+    lines: DataFrame, job: Job, output_dir: str, n_deliveries: int = 3, restart_after: int | None = None
+) -> None:
     """Let the files of a ``report_lines`` table appear in a folder that a job watches."""
     spark = lines.sparkSession
     staged, watched = scratch_folder(spark, "staged"), scratch_folder(spark, "watched")
     restore_files(lines, staged, n_deliveries)
-    _deliver(staged, watched, job(stream_lines(spark, watched.path), output_dir))
+    _deliver(staged, watched, job(stream_files(spark, watched.path), output_dir), restart_after)

@@ -1,17 +1,18 @@
 """Stored tables after each load, after repeated loads and after stops."""
 
 import shutil
+from collections import defaultdict
 
 import pytest
 
 from crosswake import CollisionSearch
 from crosswake.cli import main
 from crosswake.jobs import archive, merge, register
-from crosswake.jobs.event_updates import EVENTS, update_events
+from crosswake.jobs.event_updates import EVENTS, PAIR_DAYS, update_events
 from crosswake.jobs.track_updates import TRACKS, update_tracks
 from crosswake.sources.folders import Folder
 from crosswake.sources.replay import loads
-from crosswake.sources.store import TableStore
+from crosswake.sources.store import Snapshot, TableStore
 from tests.expected import assert_same_rows
 from tests.rows import DAY, HEADER, A, B, C, D, as_line, at, collision, report, rows_of, seconds_of, table
 
@@ -72,6 +73,22 @@ def test_events_are_created_changed_withdrawn_and_restored(spark, store):
         assert_same_rows(store.read(EVENTS), CollisionSearch.of(table(spark, so_far)).events)
 
 
+def test_a_load_opens_no_folder_of_earlier_days_but_the_index(spark, store, monkeypatch):
+    history = [row for day in range(4) for row in collision(C + 10 * day, D + 10 * day, day * DAY)]
+    update_events(store, "history", table(spark, history + collision(A, B, 1.5 * DAY) + collision(A, B, 2.5 * DAY)))
+    opened = defaultdict(set)
+
+    def read(snapshot, stored, days=None, read=Snapshot.read):
+        opened[stored.name] |= {folder[-10:] for folder in snapshot.folders(stored, days) if stored.day_of}
+        return read(snapshot, stored, days)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "read", read)
+        update_events(store, "today", table(spark, collision(A, B, 9.5 * DAY) + collision(A, C, 9.6 * DAY)))
+    assert len(opened.pop(PAIR_DAYS.name)) > 4 and set().union(*opened.values()) == {"2024-03-19"}
+    assert [row["mmsi2"] for row in rows_of(store.read(EVENTS)) if row["mmsi1"] == A] == [C]
+
+
 def test_register_ignores_the_order_of_loads(spark, store):
     newer = {"mmsi": A, "sent_at": at(10), "vessel_name": "", "length_m": 80}
     older = {"mmsi": A, "sent_at": at(0), "vessel_name": "OLD", "callsign": "X1", "length_m": 99}
@@ -120,3 +137,10 @@ def test_a_table_that_has_been_merged_into_cannot_be_seeded(spark, store):
     merge.merge_reports(store, "early", table(spark, [report(A, 0)]).withColumnRenamed("destination", "file_name"))
     with pytest.raises(ValueError, match="already holds"):
         merge.seed_archive(store, table(spark, [report(A, 0)]))
+
+
+def test_a_backlog_of_files_is_archived_in_several_loads(spark, store, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text("\n".join([HEADER, as_line(report(A + number, 0))]))
+    archive.archive_files(store, str(tmp_path / "*.csv"), files_per_load=1)
+    assert [row["mmsi"] for row in rows_of(store.read(archive.DELIVERED), "mmsi")] == list(range(A, A + 5))

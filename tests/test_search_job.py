@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from datetime import datetime, timezone
 from xml.etree import ElementTree
 
@@ -22,6 +23,12 @@ def write_days(folder, rows):
         (folder / name).write_text("\n".join([HEADER, *lines]))
 
 
+def strokes_of(drawing):
+    """For each vessel, the points of its whole line and of the approach that is drawn over it."""
+    groups = drawing.iter(f"{SVG}g")
+    return [[line.get("points").split() for line in group.iter(f"{SVG}polyline")] for group in groups]
+
+
 def test_report_layout(spark, tmp_path):
     when = datetime(2021, 1, 2, 3, 4, 5, 999000, timezone.utc)
     event = (A, B, " Åsa 100% ", "MV EXAMPLE", when, 55.2, -0.0000126, 1.2, 1234, 0, 39, 1.0)
@@ -61,14 +68,9 @@ def test_search_writes_all_outputs_and_a_later_one_leaves_none_outdated(spark, t
 
     drawing = ElementTree.parse(output / "collision_map.svg").getroot()
     assert f"R&D <1> ({A})" in [label.text for label in drawing.iter(f"{SVG}text")]
-    strokes = {group.get("class"): group[0].get("points").split() for group in drawing.iter(f"{SVG}g")}
-    assert {name: len(points) for name, points in strokes.items()} == {
-        "first approach": 11,
-        "first departure": 10,
-        "second approach": 11,
-        "second departure": 10,
-    }
-    assert strokes["second approach"][0] == "0.0,400.0"
+    (first, first_approach), (second, second_approach) = strokes_of(drawing)
+    assert (len(first), len(second), first_approach, second_approach) == (21, 21, first[:11], second[:11])
+    assert second[0] == "0.0,400.0"
 
     (tmp_path / "strict.json").write_text(json.dumps({"gates": {"min_points": 50}}))
     assert main([*command, "--settings", str(tmp_path / "strict.json")], spark) == 0
@@ -88,3 +90,62 @@ def test_queries_are_listed_and_can_be_written(spark, sample, tmp_path, capsys):
     command = ["query", "filter_rejection_counts", "--data", sample.data_dir, "--output", str(tmp_path / "out")]
     assert main(command, spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8
+
+
+def write_wide_files(folder):
+    """One vessel's reports under a quoted and padded header with further columns, and the other's under the usual."""
+    rows = collision(A, B, 0)
+    header = ",".join(f'"\t{name}" ' for name in [*HEADER.split(","), "Size, m", "Phase"])
+    wide = [f'{as_line(row)},"1,5",full' for row in rows if row["mmsi"] == A]
+    (folder / "wide.csv").write_text("\n".join([header, *wide, wide[10].replace("full", "new")]))
+    (folder / "usual.csv").write_text("\n".join([HEADER, *(as_line(row) for row in rows if row["mmsi"] == B)]))
+
+
+def test_quoted_headers_can_be_admitted_and_all_columns_kept(spark, tmp_path, capsys):
+    write_wide_files(tmp_path)
+    command = ["search", str(tmp_path / "*.csv"), "--output", str(tmp_path / "output"), "--keep-all"]
+    assert main(command, spark) == 0 and "No collision found." in capsys.readouterr().out
+    assert main([*command, "--lenient-headers"], spark) == 0
+    first, *_, last = csv.DictReader((tmp_path / "output" / "trajectories.csv").read_text().splitlines())
+    kept = ["navigational_status", "heading", "size__m", "file_phase", "phase"]
+    assert [first[name] for name in kept] == ["Under way using engine", "90", "1,5", "full", "approach"]
+    assert [last[name] for name in kept] == ["Under way using engine", "0", "", "", "departure"]
+
+
+def test_a_case_file_has_the_report_the_map_and_the_traced_tracks(spark, tmp_path, capsys):
+    write_wide_files(tmp_path)
+    assert main(["cases", str(tmp_path / "*.csv"), "--output", str(tmp_path / "cases")], spark) == 0
+    assert "1 case files written." in capsys.readouterr().out
+    text, tracks, drawing = (
+        next((tmp_path / "cases").glob(f"*/mmsi1={A}/mmsi2={B}/*.{kind}")).read_text() for kind in ("txt", "csv", "svg")
+    )
+    assert text.splitlines()[2:5] == ["", f"Vessel A  : VESSEL {A}", f"MMSI A    : {A}"] and text.count("\n") == 13
+    assert [len(line) for line, _ in strokes_of(ElementTree.fromstring(drawing))] == [21, 21]
+    points = list(csv.DictReader(tracks.splitlines()))
+    traced = [(row["source file"], row["source lines"], row["size,_m"], row["phase"]) for row in points]
+    assert len(points) == 42 and points[10]["timestamp"] == "10/03/2024 00:00:00"
+    assert (traced[10], traced[-1]) == (("wide.csv", "2", "1,5", "full"), ("usual.csv", "1", "", ""))
+
+
+def test_every_event_of_the_sample_is_drawn_with_unbroken_tracks(spark, sample):
+    drawn = {
+        (row.mmsi1, row.mmsi2, mmsi): len(line)
+        for row in catalog()["event_map_drawings"](spark, sample.data_dir).collect()
+        for mmsi, (line, _) in zip((row.mmsi1, row.mmsi2), strokes_of(ElementTree.fromstring(row.svg)), strict=True)
+    }
+    points = sample.table("event_map_tracks").to_pylist()
+    assert drawn == Counter((point["mmsi1"], point["mmsi2"], point["mmsi"]) for point in points)
+
+
+def test_two_close_pairs_of_reports_are_enough_for_an_event(spark, tmp_path):
+    # A faster vessel comes up from astern on a converging course, and both fall silent 137.6 m apart.
+    rows = [
+        report(A, 51, 0.0, 0.13, cog=180.0, sog=6.5),
+        report(B, 51, 0.1, 0.295, cog=195.0, sog=9.5),
+        report(A, 90, cog=180.0, sog=6.5),
+        report(B, 90, 0.1376 * 0.6, 0.1376 * 0.8, cog=195.0, sog=9.5),
+    ]
+    write_days(tmp_path, rows)
+    assert main(["search", str(tmp_path / "*.csv"), "--output", str(tmp_path / "output")], spark) == 0
+    lines = (tmp_path / "output" / "results.txt").read_text().splitlines()
+    assert lines[-3:] == ["Distance  : 137.6 m", "CPA hits  : 2 ping-pairs", "Time span : 39 s"]

@@ -1,5 +1,9 @@
 """Live jobs, stopped after every delivery and started again."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -53,6 +57,15 @@ def test_files_that_came_during_a_stop_are_picked_up_once(spark, station, tmp_pa
     assert [row["mmsi"] for row in rows_of(station.store.read(DELIVERED), "mmsi")] == [A, B]
 
 
+def test_a_delivery_with_an_old_modification_time_is_read_after_a_restart(station, tmp_path):
+    station.deliver(ingest.track_latest_positions, report(A, 0))
+    copied = tmp_path / "feed" / "copied.parquet"
+    pq.write_table(table(station.spark, [report(B, 0)]).toArrow(), copied)
+    os.utime(copied, (0, time.time() - 400 * DAY))
+    station.deliver(ingest.track_latest_positions)
+    assert [row["mmsi"] for row in rows_of(station.store.read(ingest.LATEST_POSITIONS), "mmsi")] == [A, B]
+
+
 def test_repeats_are_dropped_across_restarts_and_late_rows_set_aside(station):
     station.deliver(ingest.drop_repeats, report(A, 0, cog=0.0), report(B, 600, received_at=at(600)))
     station.deliver(
