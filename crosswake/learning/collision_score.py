@@ -7,12 +7,11 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.columns import fails
-from crosswake.functions.geo import Vector, km_from, on_earth
+from crosswake.functions.geo import Vector, km_from
 from crosswake.functions.motion import course_known
 from crosswake.functions.times import HOUR_S, epoch_s
 from crosswake.learning.holdout import is_held_out
@@ -30,9 +29,6 @@ _WATCH_S = 360
 _CLOCK_ERRORS_S = [0, -HOUR_S, HOUR_S]
 _CLOCK_ERROR_KM = 1.0
 
-# Reports further than this from the filed place are jumps, or from other vessels with the same identifier.
-_SCENE_KM = 10.0
-
 # Distances are told apart only within these bounds.
 _NEAR_KM, _FAR_KM = 0.01, 1.0
 
@@ -47,6 +43,24 @@ FEATURES = {
 }
 
 
+def _in_company(tracks: DataFrame, config: SearchConfig) -> DataFrame:
+    """Leave out far jumps and the reports of other vessels with the same identifier, judging by the tracks alone.
+
+    A true track stays within sailing reach of its own median position. The named vessel that does so best marks the
+    scene, and both keep the reports within that reach of it. A period has at most one fix per vessel and second.
+    """
+    reach_km = (_SEEK_S + _WATCH_S) * config.max_km_per_s
+    period, track = Window.partitionBy("incident_id", "moment"), Window.partitionBy("incident_id", "moment", "mmsi")
+    middle = F.struct(*(F.percentile_approx(axis, 0.5).over(track).alias(axis) for axis in ("latitude", "longitude")))
+    return (
+        tracks.withColumn("middle", middle)
+        .withColumn("support", F.sum(F.when(km_from("middle") <= reach_km, 1).otherwise(-3)).over(track))
+        .withColumn("scene", F.max(F.struct("support", "middle")).over(period)["middle"])
+        .filter(km_from("scene") <= reach_km)
+        .select(*tracks.columns)
+    )
+
+
 def _closest_approaches(guesses: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per incident whose vessels were seen together: the ``moment`` to believe, the closest second and gap."""
     moment_s = epoch_s("moment")
@@ -69,16 +83,14 @@ def incident_features(incidents: DataFrame, reports: DataFrame, config: SearchCo
             "occurred_at",
             F.col("own_mmsi").alias("mmsi1"),
             F.nullif("other_mmsi", "own_mmsi").alias("mmsi2"),
-            F.when(on_earth(), F.struct("latitude", "longitude")).alias("scene"),
             F.explode(F.lit(_CLOCK_ERRORS_S)).alias("error_s"),
         )
         .withColumn("moment", F.timestamp_seconds(epoch_s("occurred_at") + F.col("error_s")))
     )
-    vessels = each_vessel(guesses).dropna(subset="mmsi").select("incident_id", "moment", "error_s", "scene", "mmsi")
+    vessels = each_vessel(guesses).dropna(subset="mmsi").select("incident_id", "moment", "error_s", "mmsi")
     measured = reports.filter(F.col("sog").between(0, config.rules.max_knots))
     near = fixes(narrow_to_anchors(measured, vessels, "moment", _SEEK_S + _WATCH_S), ["sog", "cog"])
-    at_scene = fails(km_from("scene") > _SCENE_KM)
-    tracks = materialize(reports_around(vessels, near, "moment", _SEEK_S + _WATCH_S).filter(at_scene).drop("scene"))
+    tracks = materialize(_in_company(reports_around(vessels, near, "moment", _SEEK_S + _WATCH_S), config))
 
     since_s = F.coalesce(epoch_s("reported_at") - F.col("closest.closest_s"), "offset_s")
     before, after = since_s.between(-_WATCH_S, -20), since_s.between(30, _WATCH_S)

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from crosswake.learning.collision_score import collision_probabilities
+from crosswake.learning.collision_score import collision_probabilities, incident_features
 from crosswake.learning.position_forecast import forecast_positions
 from crosswake.learning.ship_type import predict_types
 from crosswake.learning.traffic_patterns import traffic_patterns
@@ -15,7 +16,8 @@ from crosswake.operators.cleaning import clean
 from crosswake.operators.passages import summarise_passages, with_passage
 from crosswake.plans.learned import queries
 from crosswake.sources.scratch import materialize
-from tests.expected import as_frame
+from crosswake.sources.tables import read_table
+from tests.expected import as_frame, assert_same_rows
 from tests.rows import DAY, KM_PER_DEGREE, KM_PER_S_PER_KNOT, at, collision, report, rows_of, table, voyage
 
 HELD_OUT = 300000000
@@ -33,6 +35,20 @@ def test_collision_score_ranks_held_out_collisions_first(spark, large_sample):
     assert np.greater.outer(by_class.get_group(True).to_numpy(), by_class.get_group(False).to_numpy()).mean() >= 0.8
 
 
+def test_collision_features_do_not_depend_on_the_filed_place(spark, sample):
+    filed, reports = (read_table(spark, sample.data_dir, name) for name in ("incident_reports", "position_reports"))
+    misplaced = filed.withColumn("latitude", F.when(F.col("incident_id") % 2 == 0, F.col("latitude") + 0.3))
+    assert_same_rows(incident_features(misplaced, reports), incident_features(filed, reports))
+
+
+def test_collision_features_ignore_another_vessel_under_the_same_identifier(spark):
+    filed = {"incident_id": 1, "own_mmsi": 1, "other_mmsi": 2, "occurred_at": at(0)}
+    filing = table(spark, [filed], "incident_reports")
+    foreign = voyage(2, range(-299, 0, 4), 200, through=(40.0, 0.0), knots=30)
+    alone, mixed = (incident_features(filing, table(spark, collision(1, 2, 0) + rows)) for rows in ([], foreign))
+    assert_same_rows(mixed, alone)
+
+
 def test_collision_score_ignores_held_out_outcomes_and_copes_with_odd_filings(spark):
     reports, filings = [], []
     for number in range(12):
@@ -154,3 +170,10 @@ def test_wrong_way_and_racing_passages_stand_out_even_if_repeated(spark):
     assert len(scores) == 47
     assert scores[scores.mmsi.isin([20, 21])].unusual_score.min() > 7
     assert scores[~scores.mmsi.isin([20, 21])].unusual_score.max() < 1
+
+
+def test_every_passage_of_the_sample_gets_an_unusualness(spark, sample):
+    scores = as_frame(queries.learned_unusual_movement(spark, sample.data_dir))
+    passages = sample.frame("vessel_passages")
+    assert len(scores.merge(passages, on=["mmsi", "started_at"], validate="1:1")) == len(scores) == len(passages)
+    assert np.isfinite(scores.unusual_score).all() and scores.unusual_score.nunique() > len(scores) / 2
