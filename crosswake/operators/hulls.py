@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.geo import Vector, haversine_km, offset_km
+from crosswake.functions.geo import Vector, haversine_km, moved, offset_km
 from crosswake.functions.motion import MAX_HEADING_DEG, course_known
 from crosswake.functions.times import epoch_s
 from crosswake.operators.cleaning import POSITION, fixes, is_reachable
@@ -17,32 +17,58 @@ from crosswake.operators.joins import as_of, narrow_to_anchors, reports_around
 from crosswake.operators.pairing import each_vessel
 from crosswake.sources.scratch import materialize
 
-# The size taken for a vessel that had declared none: a small coaster.
+# The size taken for a vessel that had declared and registered none: a small coaster.
 ASSUMED_LENGTH_M = 50
 ASSUMED_WIDTH_M = 10
 
-# Hulls are followed for this long either side of an event.
-HULL_PERIOD_S = 120
+# Hulls are followed through an event, and this long before and after.
+HULL_MARGIN_S = 120
 
+# How far two reported positions may be off together, and how hard a vessel may manoeuvre unseen between reports.
+POSITION_ERROR_M = 10.0
+UNSEEN_M_PER_S2 = 0.02
 
-def _hull_sizes(events: DataFrame, notices: DataFrame) -> DataFrame:
-    """Per event, each vessel's last declared length and width, and whether all four were declared."""
-    assumed = {"length": ASSUMED_LENGTH_M, "width": ASSUMED_WIDTH_M}
-    plausible = {name: F.when(F.col(f"{name}_m") > 0, F.col(f"{name}_m")) for name in assumed}
-    declared = as_of(each_vessel(events).select(*EVENT_KEY, "mmsi"), notices, "collision_time", "sent_at", **plausible)
-    sizes = [
-        F.max(F.when(F.col("mmsi") == F.col(f"mmsi{side}"), F.coalesce(name, F.lit(metres)))).alias(f"{name}{side}_m")
+# Each dimension of a hull: its assumed size, and the antenna's distances to its forward or right end and to the other.
+_DIMENSIONS = {
+    "length": (ASSUMED_LENGTH_M, "to_bow_m", "to_stern_m"),
+    "width": (ASSUMED_WIDTH_M, "to_starboard_m", "to_port_m"),
+}
+
+
+def _hulls(events: DataFrame, notices: DataFrame, antennas: DataFrame) -> DataFrame:
+    """Per event and side, the hull's size and the ``shift`` from antenna to centre along each of its dimensions.
+
+    A size is the last one declared, or else the sum of the antenna's distances. Those count only in proportion, since
+    some are entered in feet. ``shape_error_m`` allows the whole of an assumed size, and a quarter of a size along
+    which the antenna's place is unknown.
+    """
+    plausible = {name: F.when(F.col(f"{name}_m") > 0, F.col(f"{name}_m")) for name in _DIMENSIONS}
+    vessels = each_vessel(events).select(*EVENT_KEY, "time_span_s", "mmsi")
+    declared = as_of(vessels, notices, "collision_time", "sent_at", **plausible).join(antennas, "mmsi", "left")
+
+    measures, errors = {}, []
+    for name, (assumed, to_front, to_back) in _DIMENSIONS.items():
+        front, back = (F.when(F.col(end) > 0, F.col(end).cast("double")) for end in (to_front, to_back))
+        known = F.coalesce(name, front + back)
+        measures[name] = F.coalesce(known, F.lit(assumed))
+        measures[f"{name}_shift"] = F.coalesce(known * (front - back) / (front + back) / 2, F.lit(0.0))
+        errors.append(F.when((front + back).isNotNull(), 0.0).otherwise(F.coalesce(known / 4, F.lit(assumed))))
+    by_side = [
+        F.max(F.when(F.col("mmsi") == F.col(f"mmsi{side}"), metres)).alias(f"{name}{side}_m")
         for side in (1, 2)
-        for name, metres in assumed.items()
+        for name, metres in measures.items()
     ]
-    is_declared = F.isnotnull("length") & F.isnotnull("width")
-    return declared.groupBy(*EVENT_KEY).agg(*sizes, F.bool_and(is_declared).alias("sizes_declared"))
+    return declared.groupBy(*EVENT_KEY, "time_span_s").agg(
+        *by_side,
+        F.bool_and(F.isnotnull("length") & F.isnotnull("width")).alias("sizes_declared"),
+        F.sum(F.hypot(*errors)).alias("shape_error_m"),
+    )
 
 
 def _hull_tracks(events: DataFrame, reports: DataFrame, config: SearchConfig) -> DataFrame:
     """Per event, both vessels' unthinned fixes with the ``bearing`` of the bow, without jumps."""
-    reach_s = HULL_PERIOD_S + MAX_GAP_S
-    vessels = each_vessel(events).select(*EVENT_KEY, "mmsi", "lat", "lon")
+    reach_s = (events.agg(F.max("time_span_s")).first()[0] or 0) + HULL_MARGIN_S + MAX_GAP_S
+    vessels = each_vessel(events).select(*EVENT_KEY, "mmsi", "lat", "lon", "time_span_s")
     heading = F.col("heading")
     bearing = F.when(heading.between(0, MAX_HEADING_DEG), heading).when(course_known("cog"), F.col("cog"))
     oriented = reports.withColumn("bearing", bearing).dropna(subset="bearing")
@@ -52,6 +78,7 @@ def _hull_tracks(events: DataFrame, reports: DataFrame, config: SearchConfig) ->
     in_order = Window.partitionBy(*EVENT_KEY, "mmsi").orderBy("reported_at")
     return (
         reports_around(vessels, near, "collision_time", reach_s)
+        .filter(F.abs("offset_s") <= F.col("time_span_s") + HULL_MARGIN_S + MAX_GAP_S)
         .filter(haversine_km("lat", "lon", "latitude", "longitude") <= farthest_km)
         .withColumn("previous", F.lag(F.struct(*POSITION)).over(in_order))
         .filter(is_reachable(config.max_km_per_s))
@@ -59,8 +86,19 @@ def _hull_tracks(events: DataFrame, reports: DataFrame, config: SearchConfig) ->
     )
 
 
+def _at_centres(poses: DataFrame) -> DataFrame:
+    """Move both positions from the antenna to the centre of the hull."""
+    centres = {}
+    for side in (1, 2):
+        ahead = Vector.towards(f"bearing{side}")
+        shift_m = ahead.times(f"length_shift{side}_m").plus(ahead.to_starboard().times(f"width_shift{side}_m"))
+        names = f"latitude{side}", f"longitude{side}"
+        centres.update(zip(names, moved(*names, shift_m.times(0.001)), strict=True))
+    return fenced(fenced(poses).withColumns(centres))
+
+
 def _with_clearance(poses: DataFrame, own: int, other: int, to_other: Vector) -> DataFrame:
-    """Add ``view<own>``: if the other hull ``is_clear`` of a side of this one, and its nearest corner's ``gap_m``."""
+    """Add ``view<own>``: the other hull's best ``clearance_m`` from a side, and its nearest corner's ``gap_m``."""
     ahead = Vector.towards(f"bearing{own}")
     other_ahead = Vector.towards(F.col(f"bearing{other}") - F.col(f"bearing{own}"))
     in_own_frame = {
@@ -70,22 +108,24 @@ def _with_clearance(poses: DataFrame, own: int, other: int, to_other: Vector) ->
         "extent": Vector(F.col(f"width{own}_m"), F.col(f"length{own}_m")).times(0.5),
     }
     centre, bow, beam, extent = map(Vector.of, in_own_frame)
-    aside, beyond = (F.abs(centre[axis]) - F.abs(bow[axis]) - F.abs(beam[axis]) > extent[axis] for axis in (0, 1))
+    aside, beyond = (F.abs(centre[axis]) - F.abs(bow[axis]) - F.abs(beam[axis]) - extent[axis] for axis in (0, 1))
 
     def distance_to(corner: Vector) -> Column:
         return Vector(*(F.greatest(F.abs(corner[axis]) - extent[axis], F.lit(0.0)) for axis in (0, 1))).length()
 
     corners = [corner for end in (centre.plus(bow), centre.minus(bow)) for corner in (end.plus(beam), end.minus(beam))]
-    view = F.struct((aside | beyond).alias("is_clear"), F.least(*map(distance_to, corners)).alias("gap_m"))
+    gap = F.least(*map(distance_to, corners))
+    view = F.struct(F.greatest(aside, beyond).alias("clearance_m"), gap.alias("gap_m"))
     framed = fenced(poses).withColumns({name: vector.as_struct() for name, vector in in_own_frame.items()})
     return framed.select(*poses.columns, view.alias(f"view{own}"))
 
 
 def with_hull_gap(poses: DataFrame) -> DataFrame:
-    """Add ``gap_m``, the least distance between two rectangular hulls centred on their positions; 0 if they overlap.
+    """Add the least ``gap_m`` between two rectangular hulls centred on their positions, and their ``overlap_m``.
 
-    Each side needs ``latitude``, ``longitude``, ``bearing``, ``length<side>_m`` and ``width<side>_m``. Two
-    rectangles are apart exactly if one lies wholly beyond a side of the other, and then a corner is nearest.
+    One of the two is 0; the overlap is the least push that would part them. Each side needs ``latitude``,
+    ``longitude``, ``bearing``, ``length<side>_m`` and ``width<side>_m``. Two rectangles are apart exactly if one lies
+    wholly beyond a side of the other, and then a corner is nearest.
     """
     one_to_two, offset = offset_km("latitude1", "longitude1", "latitude2", "longitude2"), Vector.of("offset_m")
     viewed = (
@@ -93,37 +133,44 @@ def with_hull_gap(poses: DataFrame) -> DataFrame:
         .transform(_with_clearance, 1, 2, offset)
         .transform(_with_clearance, 2, 1, offset.times(-1))
     )
-    are_apart = F.col("view1.is_clear") | F.col("view2.is_clear")
-    gap = F.when(are_apart, F.least("view1.gap_m", "view2.gap_m")).otherwise(0.0)
-    return viewed.select(*poses.columns, gap.alias("gap_m"))
+    clearance = F.greatest("view1.clearance_m", "view2.clearance_m")
+    gap = F.when(clearance > 0, F.least("view1.gap_m", "view2.gap_m")).otherwise(0.0)
+    return viewed.select(*poses.columns, gap.alias("gap_m"), F.greatest(-clearance, F.lit(0.0)).alias("overlap_m"))
 
 
 def hull_contacts(
-    events: DataFrame, reports: DataFrame, notices: DataFrame, config: SearchConfig = DEFAULTS
+    events: DataFrame, reports: DataFrame, notices: DataFrame, antennas: DataFrame, config: SearchConfig = DEFAULTS
 ) -> DataFrame:
-    """Rebuild both hulls second by second through each event, and give the ``verdict``.
+    """Rebuild both hulls second by second through the whole of each event, and give the ``verdict``.
 
-    That is 'contact' if the outlines overlap, 'near_miss' if they stay apart, and 'unknown' if the vessels'
-    positions are never known together. Also gives the least ``hull_gap_m`` and its time, the seconds in
-    contact, and the sizes used. Reports do not say where on board the antenna is, so it is taken to be
-    amidships. ``events`` is read several times, so materialize it.
+    That is 'contact' if at some second the outlines overlap by more than the errors of position, interpolation and
+    shape can explain, and 'near_miss' if they always stay further apart than that. Anything between is 'uncertain',
+    and the verdict is 'unknown' if the vessels' positions are never known together. Also gives, for the closest
+    second, ``hull_gap_m``, ``overlap_m`` and ``error_m``, and the seconds in overlap and the sizes used.
+    ``events`` is read several times, so materialize it.
     """
-    sizes = materialize(_hull_sizes(events, notices))
-    moment = epoch_s("collision_time")
-    periods = sizes.withColumns(
-        {"event": F.struct(*EVENT_KEY), "from_s": moment - HULL_PERIOD_S, "to_s": moment + HULL_PERIOD_S}
-    )
+    hulls = materialize(_hulls(events, notices, antennas))
+    # The event's moment may lie anywhere in its span.
+    moment, reach_s = epoch_s("collision_time"), F.col("time_span_s") + HULL_MARGIN_S
+    periods = hulls.withColumns({"event": F.struct(*EVENT_KEY), "from_s": moment - reach_s, "to_s": moment + reach_s})
     poses = positions_together(periods, materialize(_hull_tracks(events, reports, config)), ["event"], ["bearing"])
-    closest = F.min(F.struct("gap_m", "second", "dist_km"))
+
+    gap, overlap, error = F.col("gap_m"), F.col("overlap_m"), F.col("error_m")
+    closest = F.min(F.struct(F.round(gap - overlap, 3), "second", gap, overlap, error, "dist_km"))
+    verdict = F.when(F.bool_or(overlap > error), "contact").when(F.bool_and(gap > error), "near_miss")
     measured = (
-        with_hull_gap(poses.drop("event", "from_s", "to_s"))
+        with_hull_gap(_at_centres(poses.drop("event", "from_s", "to_s")))
+        .withColumn("error_m", F.col("shape_error_m") + F.col("blind_s2") * (UNSEEN_M_PER_S2 / 2) + POSITION_ERROR_M)
         .groupBy(*EVENT_KEY)
         .agg(
-            F.when(closest["gap_m"] == 0, "contact").otherwise("near_miss").alias("verdict"),
+            verdict.otherwise("uncertain").alias("verdict"),
             closest["gap_m"].alias("hull_gap_m"),
+            closest["overlap_m"].alias("overlap_m"),
+            closest["error_m"].alias("error_m"),
             F.timestamp_seconds(closest["second"]).alias("closest_at"),
-            (closest["dist_km"] * 1000).alias("centre_dist_m"),
-            F.count_if(F.col("gap_m") == 0).alias("contact_s"),
+            (closest["dist_km"] * 1000).alias("antenna_dist_m"),
+            F.count_if(gap == 0).alias("contact_s"),
         )
     )
+    sizes = hulls.select(*EVENT_KEY, "length1_m", "width1_m", "length2_m", "width2_m", "sizes_declared")
     return sizes.join(measured, list(EVENT_KEY), "left").fillna({"verdict": "unknown", "contact_s": 0})

@@ -21,11 +21,16 @@ _SLICE_S = 120
 _ANGLES = ("longitude", "bearing")
 
 
-def _segments(tracks: DataFrame, keys: Sequence[str], values: Sequence[str], max_gap_s: int) -> DataFrame:
-    """One ``segment`` per row: the seconds after the row before, or only its own, with the values at both ends."""
+def track_segments(
+    tracks: DataFrame, keys: Sequence[str], values: Sequence[str], max_gap_s: int, condition: Column | bool = True
+) -> DataFrame:
+    """One ``segment`` per row, with the values at both ends: the seconds after its ``previous`` row, or only its own.
+
+    The two rows are joined if they are at most ``max_gap_s`` apart and meet the ``condition``.
+    """
     to_s, previous_s = epoch_s("reported_at"), epoch_s("previous.reported_at")
     segment = F.struct(
-        F.when(to_s - previous_s <= max_gap_s, previous_s + 1).otherwise(to_s).alias("from_s"),
+        F.when((to_s - previous_s <= max_gap_s) & condition, previous_s + 1).otherwise(to_s).alias("from_s"),
         to_s.alias("to_s"),
         F.col("previous").alias("start"),
         F.struct(*values).alias("end"),
@@ -33,7 +38,7 @@ def _segments(tracks: DataFrame, keys: Sequence[str], values: Sequence[str], max
     return with_previous(tracks, keys, values).select(*keys, segment.alias("segment"))
 
 
-def _value_at(segment: Column, name: str, second: Column) -> Column:
+def value_at(segment: Column, name: str, second: Column) -> Column:
     """A value at a second of a segment, linear in time. Angles turn the shorter way."""
     start, end = segment["start"][name], segment["end"][name]
     share = (second - segment["from_s"] + 1) / (segment["to_s"] - segment["from_s"] + 1)
@@ -44,7 +49,7 @@ def _value_at(segment: Column, name: str, second: Column) -> Column:
     return F.when(second == segment["to_s"], end).otherwise(between)
 
 
-def _steps(first: Column, last: Column) -> Column:
+def each_step(first: Column, last: Column) -> Column:
     """A row for each whole number from ``first`` to ``last``; none if ``last`` is the smaller."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
@@ -54,12 +59,12 @@ def resample(tracks: DataFrame, tick_s: int = 30, max_gap_s: int = MAX_GAP_S) ->
     values = ("latitude", "longitude", "sog")
     segment, second = F.col("segment"), F.col("tick") * tick_s
     return (
-        _segments(tracks, ["mmsi"], values, max_gap_s)
-        .withColumn("tick", _steps(F.ceil(segment["from_s"] / tick_s), F.floor(segment["to_s"] / tick_s)))
+        track_segments(tracks, ["mmsi"], values, max_gap_s)
+        .withColumn("tick", each_step(F.ceil(segment["from_s"] / tick_s), F.floor(segment["to_s"] / tick_s)))
         .select(
             "mmsi",
             F.timestamp_seconds(second).alias("tick_at"),
-            *(_value_at(segment, name, second).alias(name) for name in values),
+            *(value_at(segment, name, second).alias(name) for name in values),
             (second != segment["to_s"]).alias("interpolated"),
         )
     )
@@ -72,14 +77,16 @@ def positions_together(
 
     A period has ``mmsi1``, ``mmsi2`` and the epoch seconds ``from_s`` and ``to_s``. Adds ``second``,
     ``dist_km``, and each vessel's ``latitude``, ``longitude`` and ``extra`` values with its side as suffix.
-    Periods only use track rows that agree with them in ``scope``.
+    ``blind_s2`` sums, over both vessels, the seconds since the last report times the seconds until the next; an
+    unseen acceleration moves them by half of it times that. Periods only use track rows that agree with them in
+    ``scope``.
     """
     values = ("latitude", "longitude", *extra)
 
     def slices(from_s: str, to_s: str) -> Column:
-        return _steps(F.floor(F.col(from_s) / _SLICE_S), F.floor(F.col(to_s) / _SLICE_S))
+        return each_step(F.floor(F.col(from_s) / _SLICE_S), F.floor(F.col(to_s) / _SLICE_S))
 
-    segments = _segments(tracks, [*scope, "mmsi"], values, MAX_GAP_S)
+    segments = track_segments(tracks, [*scope, "mmsi"], values, MAX_GAP_S)
     segments = segments.withColumn("slice", slices("segment.from_s", "segment.to_s"))
     met = periods.withColumn("slice", slices("from_s", "to_s"))
     for side in (1, 2):
@@ -90,13 +97,17 @@ def positions_together(
     first = F.greatest("from_s", "segment1.from_s", "segment2.from_s", slice_start)
     last = F.least("to_s", "segment1.to_s", "segment2.to_s", slice_start + (_SLICE_S - 1))
     at_second = [
-        _value_at(F.col(f"segment{side}"), name, F.col("second")).alias(f"{name}{side}")
+        value_at(F.col(f"segment{side}"), name, F.col("second")).alias(f"{name}{side}")
         for side in (1, 2)
         for name in values
     ]
+    blind = [
+        ((F.col("second") - F.col(f"segment{side}.from_s") + 1) * (F.col(f"segment{side}.to_s") - F.col("second")))
+        for side in (1, 2)
+    ]
     return (
-        met.withColumn("second", _steps(first, last))
-        .select(*periods.columns, "second", *at_second)
+        met.withColumn("second", each_step(first, last))
+        .select(*periods.columns, "second", *at_second, (blind[0] + blind[1]).alias("blind_s2"))
         .withColumn("dist_km", haversine_km("latitude1", "longitude1", "latitude2", "longitude2"))
     )
 

@@ -25,9 +25,9 @@ def event_vessel_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hull_contact_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the hulls touched in each event, or by how much they missed."""
-    notices = read_table(spark, data_dir, "vessel_notices")
-    return hulls.hull_contacts(_events(spark, data_dir), read_reports(spark, data_dir), notices)
+    """Whether the hulls touched in each event, missed each other, or came too close to tell."""
+    notices, antennas = (read_table(spark, data_dir, name) for name in ("vessel_notices", "antenna_offsets"))
+    return hulls.hull_contacts(_events(spark, data_dir), read_reports(spark, data_dir), notices, antennas)
 
 
 def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

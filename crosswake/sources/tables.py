@@ -18,6 +18,8 @@ SCHEMAS = {
         "mmsi bigint, sent_at timestamp, vessel_name string, callsign string, ship_type string, "
         "length_m int, width_m int, draught_m double, destination string, received_at timestamp"
     ),
+    # Where on each registered hull the antenna stands whose position is reported.
+    "antenna_offsets": "mmsi bigint, to_bow_m int, to_stern_m int, to_port_m int, to_starboard_m int",
     # Meetings of two vessels that were filed for investigation.
     "incident_reports": (
         "incident_id bigint, own_mmsi bigint, other_mmsi bigint, occurred_at timestamp, latitude double, "

@@ -68,6 +68,10 @@ def _lines() -> list[dict]:
         "_hidden.csv.gz": [HEADER, *map(as_line, collision(_FIRST_MMSI, _FIRST_MMSI + 1, 0))],
         "blank-first-line.csv": ["", HEADER, good],
         "no-header.csv": [good, HEADER, good],
+        "quoted.csv": [
+            ",".join(f'\t"{name} " ' for name in [*HEADER.split(","), "Ship.type"]),
+            *map(as_line, collision(_FIRST_MMSI + 2, _FIRST_MMSI + 3, 0) * 2),
+        ],
         "thrice.csv": ["MMSI,mmsi, ##  Mmsi ,,", good],
     }
     return [
@@ -120,6 +124,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "position_reports": _reports(chance),
         "report_lines": _lines(),
         "vessel_notices": _notices(chance),
+        "antenna_offsets": [
+            {"mmsi": _FIRST_MMSI + number, "to_bow_m": to_bow, "to_stern_m": 2**31 - 1, "to_port_m": 0}
+            for number, to_bow in enumerate([None, -1, 2**31 - 1])
+        ],
         "incident_reports": _incidents(chance),
         "search_areas": [{"area_id": -1, "area_name": "Pole", "latitude": 90.0, "longitude": 0.0, "radius_km": 12.0}],
         "ports": [

@@ -42,30 +42,58 @@ def test_gap_between_hulls_in_any_pose(spark):
     assert gaps == pytest.approx(expected, abs=0.1)
 
 
-def test_the_same_passing_is_a_contact_or_a_near_miss_by_the_sizes_declared(spark):
-    rows = [report(A, 3, 40), report(A, 4, 0, 0.04), report(B, 5, latitude=None)]
-    for day, (mmsi, course, north_km) in product((0, 1), ((A, 90, 0.0), (B, 270, 0.04))):
-        times = range(day * DAY - 298, day * DAY + 300, 20)
-        rows += voyage(mmsi, times, course, passes_at=day * DAY, through=(0.0, north_km), heading=511)
-    sizes = [(-DAY, 100, 20), (-10, 0, None), (DAY - 10, None, 50), (2 * DAY, 5, 1)]
-    notices = [
+def checked(spark, events, rows, notices, antennas=()):
+    schema = "mmsi1 bigint, mmsi2 bigint, collision_time timestamp, time_span_s bigint, lat double, lon double"
+    events = spark.createDataFrame([(*event, *HOME) for event in events], schema)
+    tables = table(spark, rows), table(spark, notices, "vessel_notices"), table(spark, antennas, "antenna_offsets")
+    return rows_of(hull_contacts(events, *tables), "mmsi1", "collision_time")
+
+
+def passing(first, second, seconds, abeam_km, every_s=20):
+    times = range(seconds - 298, seconds + 300, every_s)
+    eastbound = voyage(first, times, 90, passes_at=seconds, heading=511)
+    return eastbound + voyage(second, times, 270, passes_at=seconds, through=(0.0, abeam_km), heading=511)
+
+
+def declared(vessels, *sizes):
+    return [
         {"mmsi": mmsi, "sent_at": at(seconds), "length_m": length, "width_m": width}
-        for mmsi, (seconds, length, width) in product((A, B), sizes)
+        for mmsi, (seconds, length, width) in product(vessels, sizes)
     ]
-    events = spark.createDataFrame(
-        [(A, B, at(0), *HOME), (A, B, at(DAY), *HOME), (C, D, at(0), *HOME)],
-        "mmsi1 bigint, mmsi2 bigint, collision_time timestamp, lat double, lon double",
-    )
-    checked = hull_contacts(events, table(spark, rows), table(spark, notices, "vessel_notices"))
-    narrow, wide, unseen = rows_of(checked, "mmsi1", "collision_time")
+
+
+def test_the_same_passing_is_a_contact_or_a_near_miss_by_the_sizes_declared(spark):
+    rows = [report(A, 3, 40), report(A, 4, 0, 0.04), report(B, 5, latitude=None)]
+    rows += [row for day in range(3) for row in passing(A, B, day * DAY, 0.04)]
+    sizes = [(-DAY, 100, 20), (-10, 0, None), (DAY - 10, None, 45), (2 * DAY - 10, None, 60), (3 * DAY, 5, 1)]
+    events = [*((A, B, at(day * DAY), 30) for day in range(3)), (C, D, at(0), 30)]
+    amidships = [(mmsi, 9, 9, 9, 9) for mmsi in (A, B)]
+    narrow, marginal, wide, unseen = checked(spark, events, rows, declared((A, B), *sizes), amidships)
     assert (narrow["verdict"], narrow["contact_s"]) == ("near_miss", 0)
     assert narrow["hull_gap_m"] == pytest.approx(20, abs=0.01)
-    assert (wide["verdict"], wide["closest_at"], wide["contact_s"]) == ("contact", at(DAY - 9), 19)
+    assert (marginal["verdict"], marginal["contact_s"]) == ("uncertain", 19)
+    assert (wide["verdict"], wide["closest_at"], wide["contact_s"]) == ("contact", at(2 * DAY - 7), 19)
+    assert [marginal["overlap_m"], wide["overlap_m"]] == pytest.approx([5, 20], abs=0.01)
     assert (unseen["verdict"], unseen["hull_gap_m"], unseen["sizes_declared"]) == ("unknown", None, False)
 
 
+def test_a_contact_is_found_anywhere_in_a_long_event_unless_reports_or_shapes_leave_doubt(spark):
+    rows = passing(A, B, 1500, 0.0) + passing(A, B, DAY, 0.0, every_s=170) + passing(C, D, 0, 0.0)
+    events = [(A, B, at(0), 1500), (A, B, at(DAY), 30), (C, D, at(0), 30)]
+    late, sparse, shapeless = checked(spark, events, rows, [], [(mmsi, 50, 50, 10, 10) for mmsi in (A, B)])
+    assert (late["verdict"], late["closest_at"], late["length1_m"]) == ("contact", at(1493), 100)
+    assert [(row["verdict"], row["hull_gap_m"]) for row in (sparse, shapeless)] == [("uncertain", 0)] * 2
+
+
+def test_hulls_are_placed_by_their_antennas(spark):
+    # Both vessels pass port to port, 60 m apart, with their antennas near the starboard side; one entered feet.
+    antennas = [(A, 90, 10, 18, 2), (B, 295, 33, 63, 7)]
+    [row] = checked(spark, [(A, B, at(0), 30)], passing(A, B, 0, 0.06), declared((A, B), (-DAY, 100, 20)), antennas)
+    assert (row["hull_gap_m"], row["closest_at"]) == (pytest.approx(60 - 2 * 18, abs=0.01), at(-17))
+
+
 def test_every_event_of_the_sample_gets_one_verdict(spark, sample):
-    checked = rows_of(hull_contact_check(spark, sample.data_dir), "mmsi1", "mmsi2")
+    verdicts = rows_of(hull_contact_check(spark, sample.data_dir), "mmsi1", "mmsi2")
     events = sample.table("all_collision_events").to_pylist()
-    assert [(row["mmsi1"], row["mmsi2"]) for row in checked] == sorted((row["mmsi1"], row["mmsi2"]) for row in events)
-    assert all(row["hull_gap_m"] <= row["centre_dist_m"] for row in checked if row["verdict"] != "unknown")
+    assert [(row["mmsi1"], row["mmsi2"]) for row in verdicts] == sorted((row["mmsi1"], row["mmsi2"]) for row in events)
+    assert all(row["hull_gap_m"] <= row["antenna_dist_m"] for row in verdicts if row["verdict"] != "unknown")
