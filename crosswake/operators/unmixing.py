@@ -1,18 +1,19 @@
 """Telling apart the vessels that transmit under one identifier.
 
 Each report is linked to the one that continues it best, judged by dead reckoning and name. Chains of links
-are segments. Segments that bear one name are one track, unless that name is itself in two places at once.
+are fragments, and fragments that lie on each other at the same time are one segment. Segments that bear one name
+are one track, unless that name is itself in two places at once. What is left of a few reports is noise.
 Linking is a proximity join, so an identifier that thousands of vessels share is spread over time and space
 like any other traffic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
-from crosswake.functions.columns import fields_of, nulls_last
+from crosswake.functions.columns import fails, fields_of, holds, nulls_last
 from crosswake.functions.geo import Vector, moved, offset_km
 from crosswake.functions.motion import course_known, velocity_km_per_s
 from crosswake.functions.text import tidy_name
@@ -36,13 +37,21 @@ _MAX_LOOKS = 10
 # Allowance for position noise when two reports are linked.
 _NOISE_KM = 0.05
 
-# The cost of a link is how far dead reckoning misses, plus these for waiting and for a change of name.
-_COST_KM_PER_S = 0.005
+# The cost of a link is how far dead reckoning misses, plus these for waiting and for a change of velocity or name.
+_COST_KM_PER_S = 0.001
+_VELOCITY_CHANGE_S = 15
 _NAME_CHANGE_KM = 1.0
 
 # Dead reckoning may miss by this much, 4 knots, before a link needs an equal name to back it.
 _DRIFT_KM_PER_S = 0.002
 
+# Fragments lie on each other if they are closer than two vessels sail, and within 6 knots in velocity.
+_SAME_PLACE_KM = 0.02
+_SAME_VELOCITY_KM_PER_S = 0.003
+
+# Without a name to vouch for it, a segment of fewer reports is noise: a jump, a stale position or an echo.
+MIN_TRACK_REPORTS = 5
+
 _REPORT = ("mmsi", *POSITION)
 
 
@@ -71,51 +80,107 @@ def _continuations(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: S
     return join_nearby(looks, starts, reach, F.col("clock2") > F.col("end.clock1"), scope=["mmsi"])
 
 
-def _link(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: SearchConfig) -> DataFrame:
-    """Link reports (``node1``) to later ones (``node2``) where each is the other's cheapest plausible partner."""
-    elapsed_s = F.col("clock2") - F.col("end.clock1")
-    sailed = offset_km("end.lat1", "end.lon1", "lat2", "lon2")
+def _plausible(pairs: DataFrame, elapsed_s: Column, sailed: Vector) -> DataFrame:
+    """The pairs of reports that one vessel can have made, with their ``velocity_gap`` and the ``cost`` of a link."""
     reckoned = Vector.of("leaving").plus(Vector.of("arriving")).times(elapsed_s / 2)
     same_name = F.col("name1") == F.col("name2")
-    allowed_km = F.when(~same_name, 0.0).otherwise(elapsed_s * _DRIFT_KM_PER_S) + _NOISE_KM
-    cost = F.col("miss_km") + elapsed_s * _COST_KM_PER_S + F.when(~same_name, _NAME_CHANGE_KM).otherwise(0.0)
-    candidates = materialize(
-        _continuations(ends, starts, max_gap_s, config)
-        .withColumn("leaving", F.coalesce("velocity1", "velocity2"))
+    allowed_km = F.when(~same_name, 0.0).otherwise(F.abs(elapsed_s) * _DRIFT_KM_PER_S) + _NOISE_KM
+    changes = F.col("velocity_gap") * _VELOCITY_CHANGE_S + F.when(~same_name, _NAME_CHANGE_KM).otherwise(0.0)
+    return (
+        pairs.withColumn("leaving", F.coalesce("velocity1", "velocity2"))
         .withColumn("arriving", F.coalesce("velocity2", "velocity1"))
         .withColumn("miss_km", F.coalesce(sailed.minus(reckoned).length(), sailed.length()))
         .filter(same_name | (F.col("miss_km") <= allowed_km))
-        .select("node1", "node2", cost.alias("cost"))
+        .withColumn("velocity_gap", F.coalesce(Vector.of("leaving").minus(Vector.of("arriving")).length(), F.lit(0.0)))
+        .withColumn("cost", F.col("miss_km") + F.abs(elapsed_s) * _COST_KM_PER_S + changes)
     )
 
+
+def _link(ends: DataFrame, starts: DataFrame, max_gap_s: int, config: SearchConfig) -> DataFrame:
+    """Link reports (``node1``) to later ones (``node2``) where each is the other's cheapest plausible partner."""
+    elapsed_s, sailed = F.col("clock2") - F.col("end.clock1"), offset_km("end.lat1", "end.lon1", "lat2", "lon2")
+    candidates = _plausible(_continuations(ends, starts, max_gap_s, config), elapsed_s, sailed)
+    candidates = materialize(candidates.select("node1", "node2", "cost"))
+
     def cheapest(own: str, other: str) -> DataFrame:
         return candidates.groupBy(own).agg(F.min(F.struct("cost", other))[other].alias(other))
 
     return materialize(cheapest("node1", "node2").join(cheapest("node2", "node1"), ["node1", "node2"]))
 
 
+def _names_agree() -> Column:
+    return fails(F.col("name1") != F.col("name2"))
+
+
+def _coinciding(points: DataFrame, config: SearchConfig) -> DataFrame:
+    """Pairs of fragments that are one vessel: they lie on each other where their common time starts and ends.
+
+    Links go one to one and forward in time, so a report that a link skips starts a fragment beside the track.
+    Each tip of a fragment joins only the larger one that fits best, so that a scrap cannot unite two vessels.
+    """
+    point, own = F.struct("clock", *points.drop("clock", "fragment").columns), ["fragment1", "fragment2"]
+    fragments = points.groupBy("fragment").agg(F.min(point).alias("first"), F.max(point).alias("last"), F.count("*"))
+    fragments = materialize(fragments.toDF("fragment", "first", "last", "size"))
+    tips = fragments.select("fragment", F.posexplode(F.array("first", "last")).alias("tip", "point"))
+    tips = as_side(tips.select("fragment", "tip", "point.*"), 1, ["mmsi"])
+
+    reach = Reach(LINK_GAPS_S[0] * config.max_km_per_s + _NOISE_KM, LINK_GAPS_S[0])
+    may_coincide = (F.col("fragment1") != F.col("fragment2")) & _names_agree()
+    near = join_nearby(tips, as_side(points, 2, ["mmsi"]), reach, may_coincide, scope=["mmsi"])
+    touches = _plausible(near, F.col("clock2") - F.col("clock1"), offset_km("lat1", "lon1", "lat2", "lon2"))
+    touches = touches.filter((F.col("miss_km") <= _SAME_PLACE_KM) & (F.col("velocity_gap") <= _SAME_VELOCITY_KM_PER_S))
+    touches = touches.groupBy(*own, "tip1", "clock1").agg(F.min("cost").alias("cost"))
+    for side in (1, 2):
+        spans = fragments.select("fragment", "first", "last", F.struct("size", "fragment").alias("rank"))
+        touches = touches.join(as_side(spans, side), f"fragment{side}")
+
+    opens = (F.col("tip1") == 0) & (F.col("clock1") >= F.col("first2.clock"))
+    closes = (F.col("tip1") == 1) & (F.col("clock1") <= F.col("last2.clock"))
+    smaller, larger = (pick("rank1", "rank2")["fragment"] for pick in (F.least, F.greatest))
+    return (
+        touches.filter(opens | closes)
+        .groupBy(smaller.alias("smaller"), larger.alias("larger"))
+        .agg(
+            (F.bool_or(opens) & F.bool_or(closes)).alias("coincide"),
+            F.collect_set(F.when(F.col("fragment1") == smaller, F.col("tip1"))).alias("tips"),
+            F.avg("cost").alias("cost"),
+        )
+        .filter("coincide")
+        .withColumn("tip", F.explode_outer("tips"))
+        .groupBy("smaller", "tip")
+        .agg(F.min(F.struct("cost", "larger"))["larger"].alias("larger"))
+        .drop("tip")
+    )
+
+
 def _with_segment(reports: DataFrame, config: SearchConfig) -> DataFrame:
     """Add each distinct report's tidied ``name``, and the ``component`` that it shares with its segment."""
     nodes = numbered(reports.withColumn("name", F.nullif(tidy_name("vessel_name"), F.lit(""))), *_REPORT)
     has_velocity = course_known("cog") & F.col("sog").between(0, config.rules.max_knots)
-    points = nodes.select(
-        "mmsi", "node", "name", "latitude", "longitude",
+    motion = [
+        "mmsi", "name", "latitude", "longitude",
         epoch_s("reported_at").alias("clock"),
         F.when(has_velocity, velocity_km_per_s("sog", "cog").as_struct()).alias("velocity"),
-    )
-    ends, starts = as_side(points, 1, ["mmsi"]), as_side(points, 2, ["mmsi"])
+    ]
+    ends, starts = (as_side(nodes.select("node", *motion), side, ["mmsi"]) for side in (1, 2))
     links = _link(ends, starts, LINK_GAPS_S[0], config)
     for max_gap_s in LINK_GAPS_S[1:]:
         loose_ends, loose_starts = ends.join(links, "node1", "left_anti"), starts.join(links, "node2", "left_anti")
         links = links.unionByName(_link(loose_ends, materialize(loose_starts), max_gap_s, config))
-    return with_component(nodes, links)
+    is_echo = (F.col("node1") < F.col("node2")) & holds(F.col("velocity1") == F.col("velocity2")) & _names_agree()
+    echoes = join_nearby(ends, starts, Reach(_SAME_PLACE_KM), is_echo, scope=["mmsi"])
+    links = links.unionByName(echoes.select("node1", "node2"))
+
+    chained = materialize(with_component(nodes, links).drop("node").withColumnRenamed("component", "fragment"))
+    coinciding = _coinciding(chained.select("fragment", *motion), config)
+    return with_component(chained.withColumnRenamed("fragment", "node"), coinciding)
 
 
 def split_identifiers(reports: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
     """One row per distinct located report, with the ``track_id`` of the vessel behind it and its ``segment_id``.
 
     A segment ends at a silence longer than the last of ``LINK_GAPS_S``; a position jump is a segment of its
-    own. Both numbers are hashes of the data, so they are the same in every run.
+    own. The ``track_id`` of noise is null. Both numbers are hashes of the data, so they are the same in every run.
     """
     values = reports.drop(*_REPORT).columns
     distinct = (
@@ -136,10 +201,11 @@ def split_identifiers(reports: DataFrame, config: SearchConfig = DEFAULTS) -> Da
         .groupBy("component", "mmsi")
         .agg(
             F.min("segment_id").alias("segment_id"),
+            F.when(F.sum("count") >= MIN_TRACK_REPORTS, F.min("segment_id")).alias("own_id"),
             F.when(commonest_name.isNotNull(), F.xxhash64("mmsi", commonest_name)).alias("name_id"),
         )
         .join(shared_names, "name_id", "left")
-        .withColumn("track_id", F.coalesce(F.when(F.isnull("is_shared"), F.col("name_id")), "segment_id"))
+        .withColumn("track_id", F.coalesce(F.when(F.isnull("is_shared"), F.col("name_id")), "own_id"))
     )
     return rows.join(segments, ["component", "mmsi"]).select("mmsi", "track_id", "segment_id", *POSITION, *values)
 
@@ -148,23 +214,14 @@ def shared_identifier_episodes(reports: DataFrame, config: SearchConfig = DEFAUL
     """The meetings of vessels behind shared identifiers, with others and among themselves.
 
     Mixed together, their reports look like jumps and are cleaned away. Here each separated track is searched
-    as a vessel of its own. ``track_id1`` and ``track_id2`` are null for a vessel with its own identifier.
+    as a vessel of its own, and noise is left out. Sides are ordered by identifier, then by track; ``track_id1`` and
+    ``track_id2`` are null for a vessel with its own identifier.
     """
     shared, moving = shared_identifiers(reports, config), moving_in_area(reports, config).select("mmsi", *TRACK_VALUES)
-    separated = materialize(split_identifiers(moving.join(shared, "mmsi", "left_semi"), config))
-    unshared = moving.join(shared, "mmsi", "left_anti")
-    vessels = separated.select(F.col("track_id").alias("mmsi"), *TRACK_VALUES).unionByName(unshared)
-    pairs = ping_pairs(materialize(clean(vessels, config)), config, across_cells=True)
-    episodes = summarise_episodes(with_episode(pairs))
-
-    owners = lookup_table(separated.select("track_id", F.struct("mmsi", "track_id").alias("owner")).distinct())
-    sides = []
-    for side in (1, 2):
-        sides.append(F.coalesce(f"owner{side}.mmsi", f"mmsi{side}").alias(f"mmsi{side}"))
-        sides.append(F.col(f"owner{side}.track_id").alias(f"track_id{side}"))
-    return (
-        episodes.join(owners.toDF("mmsi1", "owner1"), "mmsi1", "left")
-        .join(owners.toDF("mmsi2", "owner2"), "mmsi2", "left")
-        .filter(F.isnotnull("owner1") | F.isnotnull("owner2"))
-        .select(*sides, *episodes.drop(*PAIR).columns)
-    )
+    separated = split_identifiers(moving.join(shared, "mmsi", "left_semi"), config).dropna(subset="track_id")
+    vessels = separated.unionByName(moving.join(shared, "mmsi", "left_anti"), allowMissingColumns=True)
+    # To the search, an identifier is anything that can be compared.
+    tracks = materialize(clean(vessels.select(F.struct("mmsi", "track_id").alias("mmsi"), *TRACK_VALUES), config))
+    episodes = summarise_episodes(with_episode(ping_pairs(tracks, config, across_cells=True)))
+    sides = [F.col(f"mmsi{side}.{name}").alias(f"{name}{side}") for side in (1, 2) for name in ("mmsi", "track_id")]
+    return episodes.select(*sides, *episodes.drop(*PAIR).columns).dropna("all", subset=["track_id1", "track_id2"])

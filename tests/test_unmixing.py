@@ -2,10 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from crosswake import CollisionSearch
+from crosswake.operators.filters import moving_in_area
 from crosswake.operators.unmixing import shared_identifier_episodes, split_identifiers
 from crosswake.plans.tracks.queries import split_shared_identifiers
 from crosswake.sources.tables import read_table
@@ -23,6 +26,7 @@ def vessels_by(rows, column):
     groups = defaultdict(Counter)
     for row in rows:
         groups[row[column]][int(row["destination"])] += 1
+    groups.pop(None, None)
     return sorted(groups.values(), key=sorted)
 
 
@@ -46,10 +50,16 @@ def test_a_name_joins_the_segments_of_one_vessel(spark):
 def test_a_whole_fleet_without_names_is_recovered(spark, data_root):
     reports = read_table(spark, str(data_root / "sf0.01"), "position_reports").filter(F.col("mmsi") != SHARED)
     hidden = {"destination": F.col("mmsi").cast("string"), "mmsi": F.lit(SHARED), "vessel_name": F.lit("")}
-    tracks = vessels_by(rows_of(split_identifiers(reports.withColumns(hidden))), "track_id")
-    n_rows = sum(track.total() for track in tracks)
-    assert sum(max(track.values()) for track in tracks) / n_rows > 0.97
-    assert sum(track.total() for track in tracks if track.total() >= 20) / n_rows > 0.9
+    rows = rows_of(split_identifiers(reports.withColumns(hidden)), "destination", "reported_at")
+    tracks = vessels_by(rows, "track_id")
+    assert sum(max(segment.values()) for segment in vessels_by(rows, "segment_id")) / len(rows) > 0.97
+    assert sum(track.total() for track in tracks if track.total() >= 20) / len(rows) > 0.9
+
+    n_passages = 1 + sum(
+        before["destination"] != row["destination"] or row["reported_at"] - before["reported_at"] > timedelta(0, 600)
+        for before, row in pairwise(rows)
+    )
+    assert len(tracks) <= 1.1 * n_passages and sum(row["track_id"] is None for row in rows) < 0.03 * len(rows)
 
 
 def test_only_and_all_shared_identifiers_of_the_sample_are_split(spark, sample):
@@ -63,5 +73,33 @@ def test_a_meeting_that_cleaning_loses_is_found_again(spark):
     mixed = table(spark, [{**row, "mmsi": SHARED} if row["mmsi"] in (A, C) else row for row in meetings + distant])
     assert CollisionSearch.of(mixed).episodes.select("mmsi1", "mmsi2").collect() == [(B, D)]
     [found] = rows_of(shared_identifier_episodes(mixed))
-    assert {found[f"mmsi{side}"]: found[f"track_id{side}"] is not None for side in (1, 2)} == {SHARED: True, B: False}
+    assert (found["mmsi1"], found["track_id1"], found["mmsi2"]) == (B, None, SHARED) and found["track_id2"] is not None
     assert found["min_dist_km"] < 0.05
+
+
+def test_a_vessel_does_not_meet_its_own_echoes(spark):
+    times = range(-600, 600, 20)
+    rows = voyage(A, times, 90) + voyage(B, [seconds + 7 for seconds in times], 90, through=(0.0, 20.0))
+    rows += voyage(A, [-400, *range(0, 400, 20)], 90, through=(0.0, 0.011)) + [report(A, 510, 0.0, 5.0)]
+    nameless = merged(spark, [{**row, "vessel_name": "UNKNOWN"} for row in rows])
+    assert vessels_by(rows_of(split_identifiers(nameless)), "track_id") == [{A: 81}, {B: 60}]
+    assert shared_identifier_episodes(nameless).isEmpty()
+
+
+def test_the_meetings_of_a_nameless_fleet_are_the_true_ones(spark, data_root):
+    reports = moving_in_area(read_table(spark, str(data_root / "sf0.01"), "position_reports"))
+    nameless = reports.filter(F.col("mmsi") != SHARED).withColumn("vessel_name", F.lit("UNKNOWN"))
+    mixed = nameless.withColumns({"destination": F.col("mmsi").cast("string"), "mmsi": F.lit(SHARED)})
+    owners = dict(split_identifiers(mixed).groupBy("track_id").agg(F.mode("destination").cast("bigint")).collect())
+    found = [
+        ({owners[row.track_id1], owners[row.track_id2]}, row) for row in shared_identifier_episodes(mixed).collect()
+    ]
+    true = CollisionSearch.of(nameless).episodes.collect()
+    # An episode's times are those of its first side, which may be the other vessel now, up to a minute apart.
+    periods = [(pair, row.started_at - timedelta(0, 60), row.ended_at + timedelta(0, 60)) for pair, row in found]
+    recovered = [
+        any(pair == {met.mmsi1, met.mmsi2} and start <= met.closest_at <= end for pair, start, end in periods)
+        for met in true
+    ]
+    assert all(row.track_id1 < row.track_id2 for _, row in found)
+    assert sum(len(pair) == 1 for pair, _ in found) <= 0.02 * len(true) and sum(recovered) >= 0.9 * len(true)
