@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from crosswake.functions.columns import fails, fields_of
 from crosswake.functions.geo import NAUTICAL_MILE_KM, on_earth
-from crosswake.functions.times import epoch_s, exact_seconds_between, time_bucket
+from crosswake.functions.times import MINUTE_S, epoch_s, exact_seconds_between, time_bucket
 from crosswake.operators.cleaning import fixes
 from crosswake.operators.events import TRAJECTORY_S, phase
-from crosswake.operators.joins import narrow_to_anchors, reports_around, slices_around
+from crosswake.operators.filters import is_located
+from crosswake.operators.joins import lookup_table, narrow_to_anchors, reports_around, slices_around
 from crosswake.operators.pairing import PAIR, as_side
-from crosswake.operators.proximity import Reach, join_nearby
+from crosswake.operators.proximity import Reach, join_nearby, possibly_nearby
 from crosswake.sources.scratch import materialize
 
 
@@ -32,6 +33,17 @@ def incident_trajectories(incidents: DataFrame, reports: DataFrame, reach_s: int
     )
 
 
+def _as_passers(reports: DataFrame) -> DataFrame:
+    return as_side(reports, 2).withColumn("clock2", epoch_s("time2"))
+
+
+def _of_vessels_nearby(reports: DataFrame, scenes: DataFrame, reach: Reach) -> DataFrame:
+    """All reports of each vessel and minute with one near a scene; a far one may still be that second's fix."""
+    located = reports.filter(is_located()).withColumn("minute", time_bucket("reported_at", MINUTE_S))
+    minutes = possibly_nearby(scenes, _as_passers(located), reach).select("mmsi2", "minute2").distinct()
+    return located.join(lookup_table(minutes.toDF("mmsi", "minute")), ["mmsi", "minute"], "left_semi")
+
+
 def witnesses(
     incidents: DataFrame, reports: DataFrame, range_km: float = NAUTICAL_MILE_KM, reach_s: int = TRAJECTORY_S
 ) -> DataFrame:
@@ -42,11 +54,12 @@ def witnesses(
         F.col("longitude").alias("lon1"),
         epoch_s("occurred_at").alias("clock1"),
     )
-    passers = as_side(materialize(fixes(reports)), 2).withColumn("clock2", epoch_s("time2"))
+    reach = Reach(range_km, reach_s)
+    passers = _as_passers(materialize(fixes(_of_vessels_nearby(reports, scenes, reach))))
     is_bystander = fails(F.col("mmsi2").isin(F.col("own_mmsi"), F.col("other_mmsi")))
     nearest = F.min(F.struct("dist_km", "time2"))
     return (
-        join_nearby(scenes, passers, Reach(range_km, reach_s), is_bystander)
+        join_nearby(scenes, passers, reach, is_bystander)
         .groupBy("incident_id", F.col("mmsi2").alias("mmsi"))
         .agg(
             F.count("*").alias("n_fixes"),

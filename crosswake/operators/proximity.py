@@ -188,6 +188,16 @@ def join_nearby(
     )
 
 
+def possibly_nearby(first: DataFrame, second: DataFrame, reach: Reach) -> DataFrame:
+    """The rows of ``second`` in a spot that ``first`` reaches: all that ``join_nearby`` can pair, and a few more.
+
+    While ``first`` is small enough to broadcast, this only scans ``second``.
+    """
+    grid = _Grid(reach, min(_SCALES))
+    spots = broadcast_if_small(grid.probes(first).select("spot"))
+    return grid.filed(second).join(spots, "spot", "left_semi").drop("spot")
+
+
 def join_circles(points: DataFrame, circles: DataFrame, circle_id: str) -> DataFrame:
     """One row per point and circle that holds it, rim included. Adds ``circle_id`` and ``centre_km``.
 

@@ -3,14 +3,15 @@
 Routes are sets of grid cells, compared by Jaccard similarity. Most passages follow a few lanes, so comparing
 all that share a cell or a hash bucket would grow with the square of the traffic. Instead:
 
-1. MinHash buckets each offer two members, which gives every passage a few likely partners.
-2. Passages whose partner so far is not provably near the best possible search exactly for a clearly better
-   one, through their rarest cells. The busier a lane, the fewer of its passages need to.
+1. MinHash buckets of many widths each offer two members. That gives every passage a bounded number of likely
+   partners, however busy its lane, and nearly always one that is almost the best.
+2. Where a guarantee is asked for, passages whose partner is not provably near the best possible search exactly
+   for a clearly better one, through their rarest cells. That search grows with the density of the traffic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
@@ -23,8 +24,12 @@ MIN_CELLS = 5
 MIN_SIMILARITY = 0.5
 
 # The MinHash values that make up each bucket: long bands find near copies, short ones looser matches.
-_N_HASHES = 16
-_BANDS = (range(16), range(8), range(8, 16), range(4), range(4, 8), range(8, 12), range(12, 16))
+_N_HASHES = 48
+_BANDS = [(first, width) for width in (3, 6, 12, 24) for first in range(1, _N_HASHES, width)]
+_N_CANDIDATES = 4
+
+# The routes filed under one cell are split into shards of about this many.
+_SHARD_ROUTES = 512
 
 # Keeps rounding from excluding a pair that is exactly on a bound.
 _EPSILON = 1e-9
@@ -37,11 +42,21 @@ def _offers(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(ends.alias("offers"))
 
 
-def _bucket_candidates(routes: DataFrame) -> DataFrame:
-    """Each passage with the offers of its MinHash buckets."""
-    buckets = F.array(*(F.xxhash64(*(f"hash{number}" for number in band)) for band in _BANDS))
-    members = routes.select("passage", F.explode(buckets).alias("bucket"))
-    return members.join(lookup_table(_offers(members)), "bucket").select("passage", F.explode("offers").alias("other"))
+def bucket_candidates(routes: DataFrame) -> DataFrame:
+    """Each passage with the ``_N_CANDIDATES`` other vessels' passages that its longest and most bands offer."""
+    bands = [
+        F.struct(F.xxhash64(F.slice("hashes", first, width)).alias("bucket"), F.lit(width).alias("width"))
+        for first, width in _BANDS
+    ]
+    members = routes.select("passage", F.inline(F.array(*bands)))
+    return (
+        members.join(lookup_table(_offers(members)), "bucket")
+        .select("passage", "width", F.explode("offers").alias("other"))
+        .filter(F.col("passage.mmsi") != F.col("other.mmsi"))
+        .groupBy("passage", "other")
+        .agg(F.row_number().over(Window.partitionBy("passage").orderBy(-F.sum("width"), "other")).alias("place"))
+        .filter(F.col("place") <= _N_CANDIDATES)
+    )
 
 
 def _exact_candidates(routes: DataFrame, goals: DataFrame) -> DataFrame:
@@ -52,18 +67,21 @@ def _exact_candidates(routes: DataFrame, goals: DataFrame) -> DataFrame:
     cells = routes.select("passage", F.size("cells").alias("size"), F.explode("cells").alias("cell"))
     rarity = lookup_table(cells.groupBy("cell").agg(F.count("*").alias("n_passages")))
     left = F.row_number().over(Window.partitionBy("passage").orderBy(F.desc("n_passages"), "cell"))
+    shards = F.ceil(F.col("n_passages") / _SHARD_ROUTES)
     prefixes = materialize(
         cells.join(rarity, "cell")
-        .select("passage", "size", left.alias("left"), "cell")
+        .select("passage", "size", left.alias("left"), "cell", shards.alias("shards"))
         .filter(F.col("left") >= F.col("size") * MIN_SIMILARITY)
     )
     distinct = _offers(routes.withColumnRenamed("cells", "bucket")).select(F.explode("offers").alias("passage"))
-    index = prefixes.join(distinct, "passage", "left_semi").toDF("other", "other_size", "other_left", "cell")
+    filed = prefixes.withColumn("shards", F.pmod(F.xxhash64("passage"), "shards"))
+    index = filed.join(distinct, "passage", "left_semi").toDF("other", "other_size", "other_left", "cell", "shard")
 
     goal = F.col("goal") - _EPSILON
     probes = prefixes.join(goals, "passage").filter(F.col("left") >= F.col("size") * goal)
     can_reach = F.least("left", "other_left") * (goal + 1) >= (F.col("size") + F.col("other_size")) * goal
-    return probes.join(index, "cell").filter(can_reach)
+    visits = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    return visits.join(index, ["cell", "shard"]).filter(can_reach)
 
 
 def _best_of(candidates: DataFrame, routes: DataFrame) -> DataFrame:
@@ -82,32 +100,38 @@ def _best_of(candidates: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def similar_passages(passage_rows: DataFrame, config: SearchConfig = DEFAULTS, tolerance: float = 0.1) -> DataFrame:
-    """Give each passage of ``MIN_CELLS`` or more a partner within ``tolerance`` of the most similar there is.
+def passage_routes(passage_rows: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
+    """Each ``passage`` of ``MIN_CELLS`` or more with its ``cells``, which the area bounds, and their ``hashes``."""
 
-    A passage has a row exactly if another vessel's passage reaches ``MIN_SIMILARITY``. A tolerance of 0
-    gives the very best partner, at more cost. A route's cells are bounded by those of the search area.
-    """
-    routes = materialize(
-        passage_rows.select(F.struct(*PASSAGE).alias("passage"), F.xxhash64(*grid_cells(config.cell_deg)).alias("cell"))
-        .distinct()
-        .groupBy("passage")
-        .agg(
-            F.sort_array(F.collect_list("cell")).alias("cells"),
-            *(F.min(F.xxhash64("cell", F.lit(number))).alias(f"hash{number}") for number in range(_N_HASHES)),
-        )
+    def least_hash(number: Column) -> Column:
+        return F.array_min(F.transform("cells", lambda cell: F.xxhash64(cell, number)))
+
+    return (
+        passage_rows.groupBy(F.struct(*PASSAGE).alias("passage"))
+        .agg(F.sort_array(F.collect_set(F.xxhash64(*grid_cells(config.cell_deg)))).alias("cells"))
         .filter(F.size("cells") >= MIN_CELLS)
+        .withColumn("hashes", F.transform(F.sequence(F.lit(1), F.lit(_N_HASHES)), least_hash))
     )
-    likely = materialize(_best_of(_bucket_candidates(routes), routes))
 
-    so_far = F.col("best.similarity")
-    goal = F.when(so_far >= MIN_SIMILARITY, so_far + tolerance).otherwise(MIN_SIMILARITY)
-    goals = routes.join(likely, "passage", "left").select("passage", goal.alias("goal")).filter(F.col("goal") < 1)
+
+def similar_passages(
+    passage_rows: DataFrame, config: SearchConfig = DEFAULTS, tolerance: float | None = None
+) -> DataFrame:
+    """Give each passage of ``MIN_CELLS`` or more a partner of ``MIN_SIMILARITY`` or more, with their exact similarity.
+
+    By default, more than nine in ten of the passages that have a good partner get one within 0.1 of the best. With a
+    ``tolerance``, every passage that has a partner at all is sure to get one within that much of the best.
+    """
+    routes = materialize(passage_routes(passage_rows, config))
+    found = _best_of(bucket_candidates(routes), routes)
+    if tolerance is not None:
+        likely, so_far = materialize(found), F.col("best.similarity")
+        goal = F.when(so_far >= MIN_SIMILARITY, so_far + tolerance).otherwise(MIN_SIMILARITY)
+        goals = routes.join(likely, "passage", "left").select("passage", goal.alias("goal")).filter(F.col("goal") < 1)
+        better = _best_of(_exact_candidates(routes, goals), routes)
+        found = likely.unionByName(better).groupBy("passage").agg(F.max("best").alias("best"))
     return (
-        likely.unionByName(_best_of(_exact_candidates(routes, goals), routes))
-        .groupBy("passage")
-        .agg(F.max("best").alias("best"))
-        .filter(F.col("best.similarity") >= MIN_SIMILARITY)
+        found.filter(F.col("best.similarity") >= MIN_SIMILARITY)
         .select("passage.*", "best.other.*", "best.similarity")
         .toDF(*PASSAGE, "other_mmsi", "other_started_at", "similarity")
     )

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from crosswake import SearchArea
+from crosswake.operators import similarity
 from crosswake.operators.cleaning import clean
 from crosswake.operators.interpolation import resample
 from crosswake.operators.passages import simplify, smooth, with_passage
 from crosswake.operators.similarity import similar_passages
+from crosswake.plans.inputs import read_passage_rows
 from crosswake.plans.tracks import queries
 from crosswake.sources.scratch import materialize
 from tests.rows import DAY, A, B, C, haversine, report, rows_of, table, voyage
@@ -104,7 +106,8 @@ def test_a_straight_passage_stays_straight_across_the_date_line(spark):
     assert all(179.9 < abs(row.longitude) <= 180 for row in resample(rows.drop("previous")).collect())
 
 
-def assert_near_best(result, passage_rows, tolerance):
+def partner_shortfalls(result, passage_rows):
+    """Per passage: the best similarity there is, and how far its partner falls short of that, if it has one."""
     routes = {
         key: {(math.floor(row["latitude"] / 0.02), math.floor(row["longitude"] / 0.02)) for row in rows}
         for key, rows in by_passage(passage_rows).items()
@@ -113,12 +116,15 @@ def assert_near_best(result, passage_rows, tolerance):
     found = {(row["mmsi"], row["started_at"]): row for row in rows_of(result)}
     assert found and set(found) <= set(routes)
     for key, cells in routes.items():
-        similarity = {other: len(cells & own) / len(cells | own) for other, own in routes.items() if other[0] != key[0]}
-        best = max(similarity.values())
-        assert (key in found) == (best >= 0.5)
-        if row := found.get(key):
-            assert row["similarity"] == similarity[row["other_mmsi"], row["other_started_at"]]
-            assert row["similarity"] >= max(0.5, best - tolerance - 1e-12)
+        others = {other: own for other, own in routes.items() if other[0] != key[0] and not cells.isdisjoint(own)}
+        scores = {other: len(cells & own) / len(cells | own) for other, own in others.items()}
+        best, row = max(scores.values(), default=0), found.get(key)
+        assert row is None or 0.5 <= row["similarity"] == scores[row["other_mmsi"], row["other_started_at"]]
+        yield best, best - row["similarity"] if row else math.inf
+
+
+def assert_near_best(result, passage_rows, tolerance):
+    assert all(short <= tolerance + 1e-12 for best, short in partner_shortfalls(result, passage_rows) if best >= 0.5)
 
 
 def test_without_tolerance_the_very_best_partner_is_found(spark):
@@ -132,5 +138,16 @@ def test_without_tolerance_the_very_best_partner_is_found(spark):
     assert_near_best(similar_passages(passage_rows, tolerance=0.0), rows_of(passage_rows), 0.0)
 
 
-def test_every_partner_in_the_sample_is_near_the_best(spark, sample):
-    assert_near_best(queries.similar_passages(spark, sample.data_dir), sample.table("passage_rows").to_pylist(), 0.1)
+def test_with_a_tolerance_every_partner_in_the_sample_is_near_the_best(spark, sample, monkeypatch):
+    monkeypatch.setattr(similarity, "_SHARD_ROUTES", 3)
+    found = similar_passages(read_passage_rows(spark, sample.data_dir), tolerance=0.1)
+    assert_near_best(found, sample.table("passage_rows").to_pylist(), 0.1)
+
+
+@pytest.mark.parametrize("tables", ["sample", "large_sample"])
+def test_a_few_candidates_each_give_nearly_all_passages_a_partner_near_the_best(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    found, passage_rows = queries.similar_passages(spark, tables.data_dir), tables.table("passage_rows").to_pylist()
+    is_near = [short <= 0.1 for best, short in partner_shortfalls(found, passage_rows) if best >= 0.6]
+    routes = materialize(similarity.passage_routes(read_passage_rows(spark, tables.data_dir)))
+    assert np.mean(is_near) >= 0.95 and similarity.bucket_candidates(routes).count() <= 4 * routes.count()
