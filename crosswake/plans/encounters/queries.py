@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswake.operators import episodes, interpolation, neighbours, network
+from crosswake.operators import episodes, exposure, interpolation, neighbours, network, unseen
 from crosswake.plans.inputs import read_reports, search_archive
 from crosswake.sources.scratch import materialize
 
@@ -30,6 +30,18 @@ def simultaneous_closest_approach(spark: SparkSession, data_dir: str) -> DataFra
     return interpolation.simultaneous_approach(materialize(search.episodes), search.tracks)
 
 
+def unseen_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close passes that left no close pair of reports, because they fell between reports or into a silence."""
+    search = search_archive(spark, data_dir)
+    return unseen.unseen_meetings(search.tracks, search.episodes)
+
+
+def resting_vessel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near the traffic came to each vessel that lay still, where the collision search sees nothing."""
+    rests = exposure.rests(read_reports(spark, data_dir))
+    return exposure.passing_traffic(rests, search_archive(spark, data_dir).tracks)
+
+
 def side_by_side_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels sailing together, such as escorts, tows and pilot boardings."""
     return episodes.side_by_side(search_archive(spark, data_dir).tracks)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswake.functions.times import utc_day
 from crosswake.jobs.sketches import VESSEL_SKETCHES, add_sketches
-from crosswake.operators import density, risk, visits
+from crosswake.operators import density, domains, risk, visits
 from crosswake.operators.cleaning import fixes
 from crosswake.plans.inputs import read_reports, scratch_store, search_archive
 from crosswake.sources.tables import read_table
@@ -45,6 +45,11 @@ def danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.danger_zones(search_archive(spark, data_dir).episodes)
 
 
+def ship_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much room vessels of each size really keep ahead, abeam and astern."""
+    return domains.ship_domains(search_archive(spark, data_dir).tracks, read_table(spark, data_dir, "vessel_notices"))
+
+
 def traffic_density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixes and vessels per web map tile at three zoom levels."""
     return density.density_tiles(fixes(read_reports(spark, data_dir)))
