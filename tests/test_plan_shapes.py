@@ -37,7 +37,9 @@ def test_all_steps_on_vessel_pairs_share_one_shuffle(spark, sample, final_plan):
     assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["mmsi1", "spot", "spot"]
 
 
-@pytest.mark.parametrize("name", ["area_visits", "incident_witnesses", "route_encounter_rates", "event_map_tracks"])
+@pytest.mark.parametrize(
+    "name", ["area_visits", "incident_witnesses", "route_encounter_rates", "event_map_tracks", "unseen_encounters"]
+)
 def test_range_and_distance_joins_run_as_equi_joins(spark, sample, final_plan, name):
     plan = final_plan(catalog()[name](spark, sample.data_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
