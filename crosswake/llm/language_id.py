@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from crosswake.sources.scratch import materialize
+
 UNDETERMINED = "und"
 
 _LEVEL = 6
@@ -41,7 +43,8 @@ def _judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], m
         for language, compressor in compressors.items()
     )
     margin = 1 - size / others[0][0] if others else 1.0
-    confidence = 1 / (1 + sum(math.exp((size - other) / math.sqrt(size) * 4) for other, _ in others))
+    noise_bytes = math.sqrt(size) / 4
+    confidence = 1 / (1 + sum(math.exp((size - other) / noise_bytes) for other, _ in others))
     return closest if margin >= min_margin else UNDETERMINED, closest, margin, confidence
 
 
@@ -71,21 +74,21 @@ class LanguageModel:
 def train_languages(
     documents: DataFrame, passages_per_language: int = 384, passage_chars: int = 512, max_languages: int = 256
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of each ``doc_id``, skipping rows without a language or a letter.
+    """Learn from ``text`` and ``lang`` alone, skipping rows without a language or a letter.
 
-    A dictionary is a bounded sample: one passage each from at most ``passages_per_language`` rows, chosen by hash;
-    copies count once. Each task passes on only its own best candidates, however common a language is. More than
-    ``max_languages`` languages raise an error.
+    A dictionary is a bounded sample: one passage each from at most ``passages_per_language`` distinct texts, with
+    text and place chosen by hash. Each task passes on only its own best candidates, however common a language is.
+    More than ``max_languages`` languages raise an error.
     """
-    draw = F.xxhash64("doc_id", "text")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
-    passages = (
-        documents.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        .select("lang", draw.alias("draw"), F.substring("text", start, passage_chars).alias("passage"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .filter(F.col("place") <= passages_per_language)
-    )
-    languages = passages.groupBy("lang").agg(F.collect_set("passage")).take(max_languages + 1)
-    if len(languages) > max_languages:
+    usable = documents.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = drawn.drop("text").distinct().withColumn("place", place).filter(F.col("place") <= passages_per_language)
+    chosen = materialize(chosen)
+    if chosen.filter(F.col("place") == 1).count() > max_languages:
         raise ValueError(f"more than {max_languages} languages")
+
+    start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
+    passages = F.collect_set(F.substring("text", start, passage_chars))
+    languages = drawn.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang").agg(passages).collect()
     return LanguageModel({lang: "\n".join(sorted(texts)).lower().encode() for lang, texts in languages})

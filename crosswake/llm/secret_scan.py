@@ -147,16 +147,10 @@ def _running_totals(numbers: Column) -> Column:
     return F.aggregate(F.lit([1 << power for power in range(30)]), numbers, add_earlier)
 
 
-def scan_secrets(
-    documents: DataFrame, forest: SecretForest, path: Column | str | None = None, min_probability: float = 0.5
-) -> DataFrame:
-    """Add to each row the ``findings`` in its whole ``text``, and the ``redacted`` text.
-
-    A finding has the candidate's ``start`` (in characters, from 0), its ``length``, the share of trees that take it
-    for a secret as ``probability``, and ``is_secret``. Only secrets are replaced. ``path`` is where a text came from,
-    and may be null. A null text stays null and, like an empty one, has no findings. Each row gives one row, also a
-    repeated one, and keeps its other columns unless they have one of the two new names.
-    """
+def _scan(
+    documents: DataFrame, forest: SecretForest, path: Column | str | None, min_probability: float
+) -> tuple[DataFrame, Column, Column]:
+    """The documents followed by working columns, and on those the expressions for findings and redacted text."""
     # Longer than any name in the table, and so free.
     work = "w" * max(map(len, documents.columns)) + "ork"
     text, path = F.col("text"), F.lit("") if path is None else F.coalesce(path).cast("string")
@@ -183,16 +177,37 @@ def scan_secrets(
     judged = values.alias("value"), F.col(f"{work}_votes").alias("probability")
     ends = _running_totals(F.zip_with(befores, values, lambda before, value: F.length(before) + F.length(value)))
     pieces = F.transform(F.arrays_zip(*judged, gaps.alias("before")), rewritten)
-    return (
+    worked = (
         documents.withColumn(f"{work}_values", F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0))
         .withColumn(f"{work}_gaps", F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array()))
         .withColumn(f"{work}_features", F.transform(in_context, describe))
         .withColumn(f"{work}_votes", votes)
-        .withColumns(
-            {
-                "findings": F.transform(F.arrays_zip(*judged, ends.alias("end")), finding),
-                "redacted": F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(text),
-            }
-        )
-        .drop(*(f"{work}_{step}" for step in ("values", "gaps", "features", "votes")))
     )
+    findings = F.transform(F.arrays_zip(*judged, ends.alias("end")), finding)
+    return worked, findings, F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
+def scan_secrets(
+    documents: DataFrame, forest: SecretForest, path: Column | str | None = None, min_probability: float = 0.5
+) -> DataFrame:
+    """Add to each row the ``findings`` in its whole ``text``, and the ``redacted`` text.
+
+    A finding has the candidate's ``start`` (in characters, from 0), its ``length``, the share of trees that take it
+    for a secret as ``probability``, and ``is_secret``. Only secrets are replaced. ``path`` is where a text came from,
+    and may be null. A null text stays null and, like an empty one, has no findings. Each row gives one row, also a
+    repeated one, and keeps its other columns unless they have one of the two new names.
+    """
+    worked, findings, redacted = _scan(documents, forest, path, min_probability)
+    scanned = worked.withColumns({"findings": findings, "redacted": redacted})
+    return scanned.drop(*worked.columns[len(documents.columns) :])
+
+
+def without_secrets(
+    documents: DataFrame, forest: SecretForest, path: Column | str | None = None, min_probability: float = 0.5
+) -> DataFrame:
+    """The same rows and columns with ``text`` redacted. A column ``n_chars`` is counted anew where that changed it."""
+    worked, _, redacted = _scan(documents, forest, path, min_probability)
+    changes = {"text": redacted}
+    if "n_chars" in documents.columns:
+        changes["n_chars"] = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
+    return worked.withColumns(changes).drop(*worked.columns[len(documents.columns) :])

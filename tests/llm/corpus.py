@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 # Names that the operators use for their own columns.
 CLASHING = (
     "digest kept keep_id group_size text_key row_id node first component fingerprint key score toxic draw place "
-    "passage length shard position bucket_length host path rule verdict rank query_id data_block"
+    "passage length shard position bucket_length host path rule verdict rank query_id cell f findings redacted"
 ).split()
 
 

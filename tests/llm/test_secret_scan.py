@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosswake.llm.queries import secret_findings
-from crosswake.llm.secret_scan import REPLACEMENT, scan_secrets, train_secret_forest
+from crosswake.llm.secret_scan import REPLACEMENT, scan_secrets, train_secret_forest, without_secrets
 from crosswake.llm.starter_findings import starter_findings
 from crosswake.llm.tables import read_table
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, frame, in_order, tuples, with_clashes
@@ -86,9 +86,10 @@ def test_reviewed_findings_teach_which_paths_are_harmless(spark):
 
 def test_odd_rows_keep_their_text_and_columns(spark, forest):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
-    documents = with_clashes(frame(spark, rows)).withColumn("findings", F.lit(1))
+    documents = with_clashes(frame(spark, rows))
     found = scan_secrets(documents, forest, F.lit(None))
-    assert found.columns == [*documents.columns, "redacted"]
+    assert found.columns == documents.columns
+    assert tuples(without_secrets(documents, forest), "*") == tuples(documents, "*")
     assert tuples(found, "doc_id", "redacted") == rows and found.filter("text IS NULL").first().findings == []
 
 

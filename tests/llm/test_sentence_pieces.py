@@ -16,7 +16,7 @@ from crosswake.llm.queries import PIECE_MODEL_FILE, piece_model, piece_round_tri
 from crosswake.llm.sentence_pieces import PieceDecoder, PieceEncoder, PieceModel, count_tokens, decode, encode
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, tuples
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "a", "the", "ing", "==", "-" * 9, "<s>", "<0x41>", "é", "日", "🧿", "1"]
+FRAGMENTS = [*" ▁\n\raé日🧿1", "  ", " " * 17, "the", "ing", "==", "-" * 9, "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")
