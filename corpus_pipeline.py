@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crosswake.llm.exact_dedup import DigestIndex, drop_copies
 from crosswake.llm.packing import pack_batches
 from crosswake.llm.queries import piece_model, toxicity_model
-from crosswake.llm.secret_scan import scan_secrets, train_secret_forest
+from crosswake.llm.secret_scan import train_secret_forest, without_secrets
 from crosswake.llm.sentence_pieces import encode
 from crosswake.llm.simhash import drop_near_copies
 from crosswake.llm.starter_findings import starter_findings
@@ -33,10 +32,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced and its length counted anew where that changed it."""
-    scanned = scan_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
-    n_chars = F.when(F.col("redacted") != F.col("text"), F.length("redacted")).otherwise(F.col("n_chars"))
-    return scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).drop("findings", "redacted")
+    """Keep every document, with its secrets replaced."""
+    return without_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
