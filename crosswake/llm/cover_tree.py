@@ -20,29 +20,33 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def _cover(points: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cover points, given their distances from the first, at a finer scale: each one's centre and distance from it.
+def cover(points: np.ndarray, max_centres: int, shrinkage: float = 0.0) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Cover points by balls: the places of their centres, and each point's ball and distance from its centre.
 
-    The farthest point becomes a further centre until the radius has halved, so centres stay farther apart than any
-    point lies from its own. In many dimensions halving would make every point a centre; the scale then shrinks only
-    as far as ``MAX_CHILDREN`` centres reach. Identical points are dealt out evenly.
+    From the first point on, the farthest becomes a further centre until the radius has shrunk to the given share, or
+    there are ``max_centres``. Centres thus stay farther apart than any point lies from its own.
     """
-    radius, owner = distances.max(), np.zeros(len(points), int)
-    if radius == 0:
-        return np.arange(len(points)) % MAX_CHILDREN, distances
-    for child in range(1, MAX_CHILDREN):
-        if distances.max() <= radius / 2:
-            break
-        to_new = np.linalg.norm(points - points[distances.argmax()], axis=1)
-        owner[to_new < distances] = child
+    distances = np.linalg.norm(points - points[0], axis=1)
+    centres, owner, goal = [0], np.zeros(len(points), int), distances.max() * shrinkage
+    while len(centres) < max_centres and distances.max() > goal:
+        centres.append(distances.argmax())
+        to_new = np.linalg.norm(points - points[centres[-1]], axis=1)
+        owner[to_new < distances] = len(centres) - 1
         distances = np.minimum(distances, to_new)
-    return owner, distances
+    return centres, owner, distances
+
+
+def score_slack(norm: np.ndarray, radius: np.ndarray, other_norm: np.ndarray, other_radius: np.ndarray) -> np.ndarray:
+    """By how much the inner product of points from two balls can differ from that of their centres."""
+    return (norm + radius) * (other_norm + other_radius) * (1 + _ROUNDING) - norm * other_norm
 
 
 class CoverTree:
     """Nested balls. Node ``n`` covers ``size[n]`` points from ``start[n]`` on, the first of which is its centre.
 
-    Its ``n_children[n]`` children are numbered from ``first_child[n]``; the first has the same centre.
+    Its ``n_children[n]`` children are numbered from ``first_child[n]``; the first has the same centre. They
+    have half its radius, or as little as ``MAX_CHILDREN`` of them allow: in many dimensions, halving would make every
+    point a child of its own. Identical points are dealt out evenly.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray) -> None:
@@ -53,7 +57,9 @@ class CoverTree:
             radii.append(distances[own].max())
             first_child = len(spans)
             if size > LEAF_SIZE:
-                owner, nearest = _cover(points[order[own]], distances[own])
+                centres, owner, nearest = cover(points[order[own]], MAX_CHILDREN, shrinkage=0.5)
+                if len(centres) == 1:
+                    owner = np.arange(size) % MAX_CHILDREN
                 by_child = np.lexsort((nearest, owner))
                 order[own], distances[own] = order[own][by_child], nearest[by_child]
                 sizes = np.bincount(owner)
@@ -63,7 +69,7 @@ class CoverTree:
         self.ids, self.points, self.radius = ids[order], points[order], np.array(radii)
         (self.start, self.size), (self.first_child, self.n_children) = np.array(spans).T, np.array(families).T
         self.centre = self.points[self.start]
-        self.centre_norm = np.linalg.norm(self.centre, axis=1)
+        self.norm = np.linalg.norm(self.centre, axis=1)
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         """All children of the nodes."""
@@ -107,15 +113,14 @@ class DualTreeSearch:
 
     def _prune(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The data nodes that can reach the worst kth score of a query group, with the most that they can score."""
-        own_norm, own_radius = self.queries.centre_norm[group], self.queries.radius[group]
-        norms, radii = self.data.centre_norm[nodes], self.data.radius[nodes]
-        central = self.data.centre[nodes] @ self.queries.centre[group]
-        slack = (own_norm + own_radius) * (norms + radii) * (1 + _ROUNDING) - own_norm * norms
+        queries, data = self.queries, self.data
+        central = data.centre[nodes] @ queries.centre[group]
+        slack = score_slack(queries.norm[group], queries.radius[group], data.norm[nodes], data.radius[nodes])
 
         # Any k + 1 points, one of which may be the query itself, put a floor under every query's kth score.
         floors = central - slack
         surest = np.argsort(-floors)
-        enough = np.searchsorted(np.cumsum(self.data.size[nodes[surest]]), self.k + 1)
+        enough = np.searchsorted(np.cumsum(data.size[nodes[surest]]), self.k + 1)
         alive = central + slack >= (floors[surest[enough]] if enough < len(nodes) else -np.inf)
         return nodes[alive], (central + slack)[alive]
 

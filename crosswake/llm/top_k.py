@@ -1,24 +1,33 @@
-"""Exact search for the vectors with the largest inner product, for many queries at once.
+"""Exact search for the vectors with the largest inner product, for many queries at once, with two cover trees.
 
-Queries and data are dealt by id into blocks of bounded size. Each pair of blocks is searched with two cover trees,
-and Spark merges the blocks' best results.
+The top level of both trees is spread over the cluster: queries and data are indexed together under the same
+centres, into cells that are cut into blocks of bounded size. Each query cell first searches its most promising data
+cell. Its worst kth score then rules out the cells that cannot reach it, and those are never shuffled to it. Within
+a pair of blocks, a task descends the lower levels in the same way.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from crosswake.llm.cover_tree import CoverTree, DualTreeSearch
+from crosswake.llm.cover_tree import CoverTree, DualTreeSearch, cover, score_slack
 from crosswake.sources.scratch import scratch_table
 
 # Beyond this, squared distances could overflow.
 MAX_COMPONENT = 1e100
 
+# The top level has no more cells than this, and chooses its centres among so many vectors per cell.
+MAX_CELLS = 512
+_SAMPLE_PER_CELL = 16
+
+_MATCHES = "query_id bigint, vec_id bigint, score double"
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
@@ -27,17 +36,81 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return scratch_table(by_id.agg(F.max(vector).alias("embedding")), "vectors")
 
 
-def _in_blocks(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each vector in its ``own`` block, once for every block of the ``other`` side."""
-    own_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
-    return vectors.select("*", own_block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+def _points(vectors: pa.ListArray, width: int) -> np.ndarray:
+    points = np.zeros((len(vectors), width))
+    points[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return points
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The ``rows`` of one side, each with its ``cell``, and every cell's size, covering radius and blocks."""
+
+    rows: DataFrame
+    size: np.ndarray
+    radius: np.ndarray
+    n_blocks: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame, centres: np.ndarray, block_rows: int) -> _Cells:
+        def nearest_centre(batch: pa.Array) -> pa.Array:
+            points = _points(batch, centres.shape[1])
+            cells = np.argmax(2 * points @ centres.T - (centres**2).sum(axis=1), axis=1)
+            distances = np.linalg.norm(points - centres[cells], axis=1)
+            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
+
+        place = F.arrow_udf(nearest_centre, "cell bigint, distance double")("embedding")
+        rows = scratch_table(vectors.withColumn("place", place).select(*vectors.columns, "place.*"), "cells")
+        size, radius = np.zeros(len(centres), int), np.zeros(len(centres))
+        for cell, n_rows, farthest in rows.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+            size[cell], radius[cell] = n_rows, farthest
+        return cls(rows, size, radius, -(-size // block_rows))
+
+    def grouped(self, side: str, other_side: str, other: _Cells, meets: np.ndarray) -> GroupedData:
+        """Each block once for every block of the other side's cells that its own cell ``meets``."""
+        own, partner = np.nonzero(meets)
+        links = {"cell": own, "n_own": self.n_blocks[own], "partner": partner, "n_other": other.n_blocks[partner]}
+        copies = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(links))), "cell").select(
+            "vec_id",
+            "embedding",
+            F.col("cell").alias(f"{side}_cell"),
+            F.pmod(F.xxhash64("vec_id"), "n_own").alias(f"{side}_block"),
+            F.col("partner").alias(f"{other_side}_cell"),
+            F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)).alias(f"{other_side}_block"),
+        )
+        return copies.groupBy("query_cell", "query_block", "data_cell", "data_block")
 
 
-def _tree(block: pa.Table, width: int) -> CoverTree:
-    vectors = block["embedding"].combine_chunks()
-    points = np.zeros((len(block), width))
-    points[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return CoverTree(block["vec_id"].to_numpy(), points)
+def _search(queries: _Cells, data: _Cells, meets: np.ndarray, k: int, width: int) -> DataFrame:
+    """Each query's best ``k`` of every block of the data cells that its cell ``meets``."""
+
+    def tree(block: pa.Table) -> CoverTree:
+        return CoverTree(block["vec_id"].to_numpy(), _points(block["embedding"].combine_chunks(), width))
+
+    def search_blocks(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
+        if not len(query_block) or not len(data_block):
+            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+        found = DualTreeSearch(tree(query_block), tree(data_block), k).run()
+        filled = np.nonzero(found.scores > -np.inf)
+        return pa.table(
+            {"query_id": found.queries.ids[filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]}
+        )
+
+    asking, asked = queries.grouped("query", "data", data, meets), data.grouped("data", "query", queries, meets.T)
+    return asking.cogroup(asked).applyInArrow(search_blocks, _MATCHES)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+
+
+def _worst_kth_scores(queries: _Cells, found: DataFrame, k: int) -> np.ndarray:
+    """For each query cell, the least kth score so far; minus infinity while one of its queries has fewer matches."""
+    kth = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    scored = queries.rows.join(kth, "vec_id", "left").fillna(-math.inf, "score")
+    worst = dict(scored.groupBy("cell").min("score").collect())
+    return np.array([worst.get(cell, math.inf) for cell in range(len(queries.size))])
 
 
 def top_inner_products(
@@ -47,7 +120,7 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller id, and a query
     gets all candidates if there are fewer than ``k``. Scores are doubles, and so exact for whole numbers while they
-    stay below 2**53. A block holds about ``block_values`` components; larger ones prune better and shuffle less.
+    stay below 2**53. A block holds about ``block_values`` components, and there is a cell for each block of queries.
 
     A row takes no part if its id or vector is null, or a component is null, not finite or beyond ``MAX_COMPONENT``.
     Of rows that share an id, the greatest vector counts. Shorter vectors are padded with zeros. If either table is
@@ -57,25 +130,24 @@ def top_inner_products(
         raise ValueError("k must be positive")
     queries, vectors = _usable(queries), _usable(vectors)
     extents = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, vectors)]
-    width = max(longest or 1 for _, longest in extents)
-    n_query_blocks, n_data_blocks = (max(math.ceil(count * width / block_values), 1) for count, _ in extents)
-
-    def search_blocks(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        if not len(query_block) or not len(data_block):
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        found = DualTreeSearch(_tree(query_block, width), _tree(data_block, width), k).run()
-        filled = np.nonzero(found.scores > -np.inf)
-        return pa.table(
-            {"query_id": found.queries.ids[filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]}
-        )
-
-    pair = ("query_block", "data_block")
-    asking = _in_blocks(queries, "query_block", n_query_blocks, "data_block", n_data_blocks).groupBy(*pair)
-    asked = _in_blocks(vectors, "data_block", n_data_blocks, "query_block", n_query_blocks).groupBy(*pair)
-    return (
-        asking.cogroup(asked)
-        .applyInArrow(search_blocks, "query_id bigint, vec_id bigint, score double")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    (n_queries, n_vectors), widths = zip(*extents, strict=True)
+    if not n_queries or not n_vectors:
+        return _best(queries.sparkSession.createDataFrame([], _MATCHES), k)
+
+    width = max(*widths, 1)
+    block_rows = math.ceil(block_values / width)
+    n_cells = min(math.ceil(n_queries / block_rows), MAX_CELLS)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_CELL * n_cells).toArrow()
+    sample = _points(sample["embedding"].combine_chunks(), width)
+    centres = sample[cover(sample, n_cells)[0]]
+    asking, asked = _Cells.of(queries, centres, block_rows), _Cells.of(vectors, centres, block_rows)
+
+    central, norms = np.where(asked.size > 0, centres @ centres.T, -np.inf), np.linalg.norm(centres, axis=1)
+    is_first = np.arange(len(centres)) == central.argmax(axis=1, keepdims=True)
+    found = scratch_table(_best(_search(asking, asked, is_first, k, width), k), "first-matches")
+
+    ceilings = central + score_slack(norms[:, None], asking.radius[:, None], norms, asked.radius)
+    is_left = ~is_first & (ceilings >= _worst_kth_scores(asking, found, k)[:, None])
+    if not is_left.any():
+        return found
+    return _best(found.drop("rank").unionByName(_search(asking, asked, is_left, k, width)), k)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from crosswake.llm import top_k
 from crosswake.llm.cover_tree import LEAF_SIZE, CoverTree, DualTreeSearch
 from crosswake.llm.definitions import BEST_MATCHING_VECTORS
 from crosswake.llm.queries import best_matching_vectors
@@ -61,10 +62,18 @@ def test_nodes_cover_their_points_with_nested_and_separated_centres():
             assert apart[np.triu_indices(len(children), 1)].min() >= tree.radius[children].max()
 
 
-def test_many_blocks_give_the_same_result(spark):
-    points = points_of("copies", 600)
+@pytest.mark.parametrize(("kind", "most_searched"), [("copies", 1.0), ("clustered", 0.25)])
+def test_many_cells_give_the_same_result_and_distant_ones_never_meet(spark, monkeypatch, kind, most_searched):
+    points, searched_shares = points_of(kind, 600), []
+
+    def search(queries, data, meets, *settings, search=top_k._search):
+        searched_shares.append(meets.mean())
+        return search(queries, data, meets, *settings)
+
+    monkeypatch.setattr(top_k, "_search", search)
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
-    found = top_inner_products(vectors.filter("vec_id % 3 = 0"), vectors, k=4, block_values=700)
+    found = top_inner_products(vectors.filter("vec_id % 3 = 0"), vectors, k=4, block_values=250)
+    assert round(sum(searched_shares), 6) <= most_searched
     ranked = [(query, enumerate(best_of(points, query, 4), 1)) for query in range(0, 600, 3)]
     assert tuples(found, "*") == [(query, rank, *match) for query, matches in ranked for rank, match in matches]
 
