@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements by how they take part in a page's text.
@@ -39,6 +42,12 @@ PART_NAMES = {
     "comments": "comment comments discussion feedback replies reply respond responses",
 }
 
+# Phrases that mark notices, adverts, forms and comments even where the markup does not.
+BOILERPLATE_PHRASES = (
+    "advertisement|all rights reserved|cookies|log in|newsletter|posted by|privacy policy|read more|reply|share this"
+    "|sign in|sign up|sponsored|subscribe|terms of|wrote:"
+).split("|")
+
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 # A class such as "has-sidebar" describes what an element contains, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -53,9 +62,23 @@ class Block(NamedTuple):
     features: list[str]
 
 
+@dataclass(eq=False)
+class _Box:
+    """A block element, with the parts that it lies in and the range of leaves inside it."""
+
+    parent: _Box | None
+    parts: frozenset[str]
+    first: int
+    end: float = math.inf
+
+    def holds(self, place: int) -> bool:
+        return self.first <= place < self.end
+
+
 class _Context(NamedTuple):
     """What the text inside an open element inherits."""
 
+    box: _Box
     tag: str = ""
     block: str = "body"
     block_depth: int = 0
@@ -65,7 +88,7 @@ class _Context(NamedTuple):
     is_link: bool = False
     is_unread: bool = False
 
-    def enter(self, tag: str, attributes: dict[str, str | None], depth: int) -> _Context:
+    def enter(self, tag: str, attributes: dict[str, str | None], depth: int, n_leaves: int) -> _Context:
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_root = tag in ("html", "body")
         named = "" if is_root else " ".join([tag, *(attributes.get(key) or "" for key in ("class", "id", "role"))])
@@ -73,6 +96,7 @@ class _Context(NamedTuple):
         parts = parts - {"content"} or parts
         is_block = tag in BLOCK_TAGS
         return _Context(
+            _Box(self.box, self.parts | parts, n_leaves) if is_block else self.box,
             tag,
             tag if is_block else self.block,
             depth if is_block else self.block_depth,
@@ -84,13 +108,32 @@ class _Context(NamedTuple):
         )
 
 
+class _Leaf(NamedTuple):
+    """A block's text, the share of it in links, and the context of most of it."""
+
+    text: str
+    link_share: float
+    context: _Context
+
+    @property
+    def container(self) -> _Box:
+        return self.context.box.parent or self.context.box
+
+    @property
+    def prose(self) -> float:
+        """Its characters outside links. They weigh more if marked as content, and little if marked as another part."""
+        weight = 0.1 if self.context.parts - {"content"} else 3 if self.context.parts else 1
+        return len(self.text) * (1 - self.link_share) * weight
+
+
 class _LeafReader(HTMLParser):
-    """Collects ``leaves``: each block's text, the share of it in links, and the context of most of it."""
+    """Collects a page's ``title`` and ``leaves``."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.leaves: list[tuple[str, float, _Context]] = []
-        self._open, self._n_open = [_Context()], Counter()
+        self.title = ""
+        self.leaves: list[_Leaf] = []
+        self._open, self._n_open = [_Context(_Box(None, frozenset(), 0))], Counter()
         self._runs: list[tuple[str, _Context]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,7 +145,7 @@ class _LeafReader(HTMLParser):
         elif tag == "br":
             self.handle_data(" ")
         if tag not in VOID_TAGS:
-            self._open.append(self._open[-1].enter(tag, dict(attrs), len(self._open)))
+            self._open.append(self._open[-1].enter(tag, dict(attrs), len(self._open), len(self.leaves)))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,6 +157,8 @@ class _LeafReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._runs.append((data, self._open[-1]))
+        elif self._open[-1].tag == "title" and not self._n_open["svg"]:
+            self.title += data
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do; the base class rejects keywords that it does not know."""
@@ -128,7 +173,10 @@ class _LeafReader(HTMLParser):
         if self._open[-1].block_depth >= depth and not self._open[depth].is_unread:
             self.end_block()
         while len(self._open) > depth:
-            self._n_open[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._n_open[closed.tag] -= 1
+            if closed.tag in BLOCK_TAGS:
+                closed.box.end = len(self.leaves)
 
     def end_block(self) -> None:
         """Finish the current block, unless it is only white space."""
@@ -136,7 +184,43 @@ class _LeafReader(HTMLParser):
         if text := " ".join("".join(run for run, _ in runs).split()):
             n_linked = sum(len(run.strip()) for run, context in runs if context.is_link)
             _, context = max(runs, key=lambda entry: len(entry[0].strip()))
-            self.leaves.append((text, min(n_linked / len(text), 1.0), context))
+            self.leaves.append(_Leaf(text, min(n_linked / len(text), 1.0), context))
+
+
+def _box_around(leaves: list[_Leaf], place: int) -> _Box:
+    """The smallest element that holds a heading and the text after it, and is no mere header."""
+    box = leaves[place].context.box
+    while box.parent and (not box.holds(place + 1) or "header" in box.parts):
+        box = box.parent
+    return box
+
+
+def _headed_leaves(leaves: list[_Leaf], title: str) -> tuple[range, _Box | None]:
+    """The leaves from the headline to the end of its element, and that element; all leaves if there is no headline.
+
+    The headline is the heading that the page's title repeats, or else the highest one, over the most prose.
+    """
+    prose_before = [0.0, *accumulate(leaf.prose for leaf in leaves)]
+    options = []
+    for place, (text, _, context) in enumerate(leaves):
+        if context.block in ("h1", "h2"):
+            box = _box_around(leaves, place)
+            headed = range(place, min(box.end, len(leaves)))
+            is_title = 2 * len(text) >= len(title) and text in title
+            is_plain = context.parts <= {"content"} or context.parts == {"content", "header"}
+            prose = prose_before[headed.stop] - prose_before[place]
+            if is_title or (context.block == "h1" and is_plain) or 2 * prose > prose_before[-1]:
+                merits = is_title, is_plain, "article" in context.tags, context.block == "h1", prose
+                options.append((merits, headed, box))
+    return max(options, key=lambda option: option[0])[1:] if options else (range(len(leaves)), None)
+
+
+def _core_leaf(leaves: list[_Leaf]) -> _Leaf:
+    """The longest leaf of the element with the most prose in its own children."""
+    prose = Counter()
+    for leaf in leaves:
+        prose[leaf.container] += leaf.prose
+    return max(leaves, key=lambda leaf: (prose[leaf.container], leaf.prose))
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
@@ -146,28 +230,54 @@ def leaf_blocks(html: str | None) -> list[Block]:
     reader.feed(re.sub(r"&#\d{100,};?", "\ufffd", html or ""))
     reader.close()
     reader.end_block()
+    if not (leaves := reader.leaves):
+        return []
+
+    headed, headed_box = _headed_leaves(leaves, " ".join(reader.title.split()))
+    core = _core_leaf(leaves[headed.start : headed.stop])
+    fullest = core.container
+    # A form or a "sidebar-layout" around the headline and its text is a frame, not a part beside them.
+    frames = headed_box.parts - {"content"} if headed_box else frozenset()
+
+    linked, total = Counter(), Counter()
+    for leaf in leaves:
+        for box in (leaf.container, leaf.container.parent):
+            linked[box] += leaf.link_share
+            total[box] += 1
 
-    marks_content = any("content" in context.parts for _, _, context in reader.leaves)
-    has_article = any("article" in context.tags and context.parts == {"content"} for _, _, context in reader.leaves)
     blocks = []
-    for place, (text, link_share, context) in enumerate(reader.leaves):
+    for place, leaf in enumerate(leaves):
+        text, context, parts = leaf.text, leaf.context, leaf.context.parts - frames
         flags = {
             "bias": True,
             "first": place == 0,
-            "last": place == len(reader.leaves) - 1,
-            "beside-content": marks_content and "content" not in context.parts,
-            "beside-article": has_article and "article" not in context.tags,
-            "article-header": "article" in context.tags and context.parts == {"content", "header"},
+            "last": place == len(leaves) - 1,
+            "other-part": bool(parts - {"content"}),
+            "beside-content": "content" in core.context.parts - parts,
+            "beside-article": "article" in core.context.tags - context.tags,
+            "like-core": context.tags == core.context.tags and context.parts == core.context.parts,
+            "other-article": "article" in context.tags - core.context.tags,
+            "opens-box": context.box.parent is not fullest and leaf.container.first == place,
+            "beside-fullest": not fullest.holds(place),
+            "child-of-fullest": leaf.container is fullest,
+            "headline": bool(headed_box) and place == headed.start,
+            "before-headed": place < headed.start,
+            "after-headed": place >= headed.stop,
+            "beside-unheaded": not headed_box and not fullest.holds(place),
+            "article-header": "article" in context.tags and parts == {"content", "header"},
+            "phrase": len(text) < 300 and any(map(text.lower().__contains__, BOILERPLATE_PHRASES)),
             "sentence": text[-1] in ".!?。",
             "copyright": "©" in text,
         }
         features = [
             f"block:{context.block}",
-            f"nearest:{context.nearest_part}",
+            f"nearest:{'none' if context.nearest_part in frames else context.nearest_part}",
             f"length:{min(len(text).bit_length() // 2, 4)}",
-            f"links:{round(link_share * 3)}",
-            *(f"ancestor:{tag}" for tag in sorted(context.tags)),
-            *(f"part:{part}" for part in sorted(context.parts)),
+            f"links:{round(leaf.link_share * 3)}",
+            f"box-links:{round(3 * linked[leaf.container] / total[leaf.container])}",
+            *(f"ancestor:{tag}" for tag in sorted(context.tags - frames)),
+            *(f"own-ancestor:{tag}" for tag in sorted(context.tags - core.context.tags)),
+            *(f"part:{part}" for part in sorted(parts)),
             *(name for name, holds in flags.items() if holds),
         ]
         blocks.append(Block(text, features))

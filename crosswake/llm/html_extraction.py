@@ -17,7 +17,7 @@ from crosswake.llm.fitting import minimise
 from crosswake.llm.html_blocks import leaf_blocks
 from crosswake.llm.udfs import map_values
 
-CHAIN_BLOCKS = 100
+CHAIN_BLOCKS = 40
 
 _CHAINS = pa.list_(pa.list_(pa.struct({"features": pa.list_(pa.string()), "label": pa.int32()})))
 
@@ -73,11 +73,11 @@ def chain_expectations(
     steps = transitions + emissions[:, 1:, None, :]
     forward, backward = emissions.copy(), np.zeros_like(emissions)
     for place in range(1, evidence.shape[1]):
-        reached = np.logaddexp.reduce(forward[:, place - 1, :, None] + steps[:, place - 1], axis=1)
+        reached = np.logaddexp(*(forward[:, place - 1, [label]] + steps[:, place - 1, label] for label in (0, 1)))
         forward[:, place] = np.where(is_real[:, place, None], reached, forward[:, place - 1])
     for place in reversed(range(1, evidence.shape[1])):
-        remaining = np.logaddexp.reduce(steps[:, place - 1] + backward[:, place, None, :], axis=2)
-        backward[:, place - 1] = np.where(is_real[:, place, None], remaining, 0.0)
+        rest = np.logaddexp(*(steps[:, place - 1, :, label] + backward[:, place, [label]] for label in (0, 1)))
+        backward[:, place - 1] = np.where(is_real[:, place, None], rest, 0.0)
 
     log_partition = np.logaddexp.reduce(forward[:, -1], axis=1)
     content = np.exp(forward[..., 1] + backward[..., 1] - log_partition[:, None])
@@ -85,18 +85,8 @@ def chain_expectations(
     return log_partition.sum(), content, np.exp(pairs[is_real[:, 1:]]).sum(axis=0)
 
 
-def train_block_model(pages: DataFrame, max_chains: int = 5_000, ridge: float = 0.3) -> BlockModel:
-    """Learn from pages with their ``html`` and their main ``text``, which has one line per content block.
-
-    Pages are cut into chains of at most ``CHAIN_BLOCKS`` blocks, and the model is fitted on at most ``max_chains``
-    of them, chosen by hash. Rows with a null are skipped; a model that saw no block extracts nothing.
-    """
-    labelled = pages.select("html", "text").dropna()
-    chains = labelled.select(F.explode(map_values(F.struct("html", "text"), _labelled_chains, _CHAINS)).alias("chain"))
-    chains = chains.orderBy(F.xxhash64("chain")).limit(max_chains).toArrow()["chain"].combine_chunks()
-    if not len(chains):
-        return BlockModel({}, [[0.0, 0.0], [0.0, 0.0]])
-
+def _fit(chains: pa.ListArray, ridge: float) -> BlockModel:
+    """The model under which the chains' labels are likeliest."""
     lengths, (features, labels) = chains.value_lengths().to_numpy(), chains.flatten().flatten()
     names = features.flatten().dictionary_encode()
     block_of, feature_of = features.value_parent_indices().to_numpy(), names.indices.to_numpy()
@@ -118,3 +108,15 @@ def train_block_model(pages: DataFrame, max_chains: int = 5_000, ridge: float =
     fitted = minimise(loss, len(names.dictionary) + 4, tolerance=1e-5)
     weights = dict(zip(names.dictionary.to_pylist(), fitted[:-4].tolist(), strict=True))
     return BlockModel(weights, fitted[-4:].reshape(2, 2).tolist())
+
+
+def train_block_model(pages: DataFrame, max_chains: int = 5_000, ridge: float = 0.1) -> BlockModel:
+    """Learn from pages with their ``html`` and their main ``text``, which has one line per content block.
+
+    Pages are cut into chains of at most ``CHAIN_BLOCKS`` blocks, and the model is fitted on at most ``max_chains``
+    of them, chosen by hash. Rows with a null are skipped; a model that saw no block extracts nothing.
+    """
+    labelled = pages.select("html", "text").dropna()
+    chains = labelled.select(F.explode(map_values(F.struct("html", "text"), _labelled_chains, _CHAINS)).alias("chain"))
+    chains = chains.orderBy(F.xxhash64("chain")).limit(max_chains).toArrow()["chain"].combine_chunks()
+    return _fit(chains, ridge) if len(chains) else BlockModel({}, [[0.0, 0.0], [0.0, 0.0]])

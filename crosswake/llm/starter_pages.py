@@ -8,7 +8,7 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswake.llm.html_blocks import PART_NAMES
+from crosswake.llm.html_blocks import BOILERPLATE_PHRASES, PART_NAMES
 
 # The element that marks a part in semantic markup.
 _ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
@@ -19,7 +19,9 @@ class _PageWriter:
 
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
-        self._markup = self._random.choices(["semantic", "named", "bare"], [5, 4, 1])[0]
+        self._markup = self._random.choices(["semantic", "named", "bare"], [4, 4, 2])[0]
+        self._clutter = self._random.choice([0.0, 0.4, 1.0, 1.0, 1.0, 1.0])
+        self._in_article = False
         self.lines: list[str] = []
 
     def _words(self, fewest: int, most: int) -> str:
@@ -35,7 +37,7 @@ class _PageWriter:
         return self._random.choice([f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>"])
 
     def _marked(self, part: str, inner: str) -> str:
-        if self._markup == "bare":
+        if self._markup == "bare" or (not self._in_article and part != "content" and self._random.random() < 0.06):
             return f"<div>{inner}</div>"
         if self._markup == "semantic" and part in _ELEMENTS:
             return f"<{_ELEMENTS[part]}>{inner}</{_ELEMENTS[part]}>"
@@ -44,13 +46,17 @@ class _PageWriter:
         return f'<{tag} {attribute}="{self._random.choice(PART_NAMES[part].split())}">{inner}</{tag}>'
 
     def _boilerplate(self, part: str) -> str:
-        if part == "menu" or self._markup == "bare":
+        if self._markup != "bare" and self._random.random() < 0.3:
+            return self._marked(part, self._random.choice(["{}", "<p>{}</p>"]).format(self._prose()))
+        if part == "menu" or (self._markup == "bare" and self._in_article):
             return self._marked(part, self._links() + (f"© {self._words(2, 9)}" if part == "footer" else ""))
         heading = self._random.choice(["h1", "h2"] if part == "header" else ["h2", "h3", "h4"])
         entry = self._random.choice(["<article><p>{}</p></article>", '<div class="text">{}</div>', "<ol><li>{}</ol>"])
+        entry = "<div><p>{}</p></div>" if self._markup == "bare" else entry
         pieces = [
             f"<{heading}>{self._words(1, 5)}</{heading}>",
             f"<p>{self._prose()}</p>",
+            f"<p>{self._random.choice(BOILERPLATE_PHRASES)} {self._words(0, 12)}</p>",
             ("© " if part == "footer" else "") + self._prose(),
             "".join(entry.format(self._prose()) for _ in range(3)) if part in ("comments", "sidebar") else "",
             self._links(),
@@ -58,6 +64,7 @@ class _PageWriter:
         return self._marked(part, "".join(piece for piece in pieces if self._random.random() < 0.45) or self._prose())
 
     def _some(self, chance: float, *parts: str) -> str:
+        chance *= self._clutter
         chosen = [part for part in self._random.sample(parts, len(parts)) if self._random.random() < chance]
         return "".join(map(self._boilerplate, chosen))
 
@@ -81,14 +88,19 @@ class _PageWriter:
             return f"<table><tr>{'<tr>'.join(rows)}</table>"
         if kind == "insert":
             return self._some(0.3, "advert", "sidebar", "form", "notice")
-        return self._line(paragraph, self._prose())
+        # An article, too, may speak of cookies or carry a copyright line.
+        mention = self._random.choice(["©", self._random.choice(BOILERPLATE_PHRASES)])
+        return self._line(paragraph, f"{mention} " * (self._random.random() < 0.05) + self._prose())
 
     def _article(self) -> str:
-        title = self._line("h1", self._random.choice([self._words(2, 12), self._prose()]))
+        self._in_article = True
+        [heading] = self._random.choices(["h1", "h2", "p"], [16, 2, 0 if self._markup == "bare" else 2])
+        title = self._line(heading, self._random.choice([self._words(2, 12), self._prose()]))
         paragraph = self._random.choice(["p", "p", "p", "div"])
-        body = "".join(self._passage(paragraph) for _ in range(self._random.randint(1, 12)))
+        body = "".join(self._passage(paragraph) for _ in range(self._random.choice([0, 1, 2, 4, 6, 9, 12])))
         body = self._random.choice([body, body, f"<section>{body}</section>", self._marked("content", body)])
         ending = self._some(0.12, "menu", "form", "footer", "comments")
+        self._in_article = False
         if self._markup != "semantic":
             if self._random.random() < 0.2:
                 return title + self._marked("content", body + ending)
@@ -103,12 +115,14 @@ class _PageWriter:
         middle.append(self._some(0.35, "comments", "sidebar", "form", "advert"))
         in_table = f"<table><tr><td>{'<td>'.join(middle)}</table>"
         layouts = ["".join(middle), f"<div>{''.join(middle)}</div>", self._marked("content", "".join(middle)), in_table]
+        [layout] = self._random.choices(layouts, [4, 2, 3, 1])
         top = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert")
         bottom = self._some(0.85, "footer") + self._some(0.15, "notice")
-        return f"<html><body>{top}{self._random.choices(layouts, [4, 2, 3, 1])[0]}{bottom}</body></html>"
+        title = self._random.choice([self.lines[0], f"{self.lines[0]} | {self._words(1, 2)}", self._words(1, 4)])
+        return f"<html><title>{title}</title><body>{top}{layout}{bottom}</body></html>"
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 600, first_seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 900, first_seed: int = 0) -> DataFrame:
     """Pages with their ``html`` and main ``text``; the same seeds give the same pages."""
     writers = [_PageWriter(seed) for seed in range(first_seed, first_seed + n_pages)]
     html = [writer.page() for writer in writers]

@@ -29,6 +29,9 @@ LAYOUTS = [
     f"<form><label>Your address</label><input></form></article><div>{CHATTER}</div>",
     f"<table><tr><td>{MENU}<td>{STORY}</table><div>© Port News {MENU}</div>",
     STORY,
+    f"<div>{CHATTER}</div><div>{MENU}</div><div><div>{STORY}</div><div><h3>More</h3><p>{CHATTER}</p></div></div>"
+    f"<div><div><b>Ann</b><p>{CHATTER}</p></div><div><b>Bob</b><p>{CHATTER}</p></div></div><div>{CHATTER}</div>",
+    f'<form><nav>{MENU}</nav><div class="sidebar-layout"><div>{STORY}</div><aside>{CHATTER}</aside></div></form>',
 ]
 
 
@@ -94,7 +97,7 @@ def test_held_out_starter_pages_are_extracted_well(spark, model):
     assert sum(model.main_text(page.html) == page.text for page in pages) >= 0.95 * len(pages)
 
 
-@pytest.mark.parametrize("page", LAYOUTS, ids=["semantic", "named", "interrupted", "table", "bare"])
+@pytest.mark.parametrize("page", LAYOUTS, ids="semantic named interrupted table bare unmarked framed".split())
 def test_hand_written_layouts(model, page):
     assert model.main_text(page).split("\n") == LINES
 
