@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by their naive Bayes log-count ratios.
 
-The model is that of Wang and Manning (2012). An n-gram counts once per text and stays within one word, whose ends
-it may include; letter case and punctuation make no difference. Spark counts the n-grams of the training texts, and
-the driver fits weights only for those that tell the classes apart.
+The model is that of Wang and Manning (2012). An n-gram has three to ten characters, counts once per text and stays
+within one word, whose ends it may include; letter case and punctuation make no difference. Spark counts the n-grams
+of the training texts, and weights are fitted only for those that tell the classes apart.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from crosswake.llm.fitting import minimise, sigmoid
 from crosswake.llm.udfs import map_values, or_empty
 from crosswake.sources.scratch import scratch_table
 
-SHORTEST_GRAM, LONGEST_GRAM = 3, 10
+LONGEST_GRAM = 10
 REJECT_FROM = 0.3
 
 _WORD_END = ord(" ")
 _HASH_FACTOR = np.int64(-0x61C8864680B583EB)
 _SIEVE_BITS = 20
 _CHARS_AT_ONCE = 16_384
-# Features are damped from about this length on, because a long text meets many n-grams by chance.
+# Features are damped from about this length on, because a long text meets many n-grams by chance; but by no more
+# than half, so that a toxic passage still shows in a text of any length.
 _LONG_TEXT_CHARS = 2_500
 
 
@@ -67,8 +68,7 @@ def _gram_hashes(text: str) -> Iterator[np.ndarray]:
         for length in range(3, LONGEST_GRAM + 1):
             hashes = (hashes[:-1] + points[length - 1 :]) * _HASH_FACTOR
             unbroken = unbroken[:-1] & in_word[length - 2 : -1]
-            if length >= SHORTEST_GRAM:
-                found.append(hashes[unbroken])
+            found.append(hashes[unbroken])
         yield np.concatenate(found)
 
 
@@ -100,7 +100,7 @@ class GramFeatures:
 
     def values(self, numbers: np.ndarray, n_chars: np.ndarray | int) -> np.ndarray:
         """The values of present features in texts of the given length."""
-        return self.ratios[numbers] / np.sqrt(1 + n_chars / _LONG_TEXT_CHARS)
+        return self.ratios[numbers] / np.minimum(np.sqrt(1 + n_chars / _LONG_TEXT_CHARS), 2)
 
 
 @dataclass(frozen=True, eq=False)

@@ -48,6 +48,8 @@ def test_an_insult_counts_wherever_it_stands(model):
     alone = model.features.present(INSULTS).tolist()
     assert all(model.features.present(" " * offset + INSULTS).tolist() == alone for offset in range(16_360, 16_390))
     assert model.probability(f"{prose(500, 1_000)} {INSULTS}") > 0.5 > 0.1 > model.probability(prose(500, 1_000))
+    very_long = f"{prose(500, 1_000)} " * 100
+    assert model.probability(very_long + INSULTS) > 0.5 > 0.1 > model.probability(very_long)
 
 
 def test_odd_rows_get_a_score_and_only_the_toxic_go(spark, model):
