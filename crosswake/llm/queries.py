@@ -129,3 +129,17 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of fingerprints linked within three bits."""
     marked = mark_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return marked.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+QUERIES = (
+    main_texts,
+    url_verdicts,
+    document_languages,
+    toxicity_scores,
+    exact_copies,
+    near_copy_groups,
+    secret_findings,
+    piece_round_trips,
+    batch_plan,
+    best_matching_vectors,
+)

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from crosswake.llm import queries
+from crosswake.llm.__main__ import main
 from crosswake.llm.sentence_pieces import PieceDecoder
 from crosswake.llm.tables import TABLES, read_table
 from crosswake.sources.scratch import scratch_table
@@ -24,19 +25,6 @@ STAGED = [
     (REPEATED, prose(4)),
     (REPEATED, prose(4)),
 ]
-QUERIES = [
-    queries.exact_copies,
-    queries.url_verdicts,
-    queries.main_texts,
-    queries.secret_findings,
-    queries.document_languages,
-    queries.toxicity_scores,
-    queries.piece_round_trips,
-    queries.batch_plan,
-    queries.best_matching_vectors,
-    queries.near_copy_groups,
-    corpus_pipeline.run,
-]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
@@ -75,6 +63,11 @@ def empty_dir(spark, corpus_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("run", QUERIES)
+@pytest.mark.parametrize("run", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_dir, run):
     assert run(spark, empty_dir).collect() == []
+
+
+def test_a_query_can_be_written_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["piece_round_trips", "--data", corpus_dir, "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == read_table(spark, corpus_dir, "documents").count()
