@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswake.llm.exact_dedup import DigestIndex, drop_copies
@@ -13,6 +15,7 @@ from crosswake.llm.simhash import drop_near_copies
 from crosswake.llm.starter_findings import starter_findings
 from crosswake.llm.tables import read_table
 from crosswake.llm.toxicity import drop_toxic
+from crosswake.session import build_session
 from crosswake.sources.scratch import scratch_table
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the corpus tables")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
