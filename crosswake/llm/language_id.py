@@ -38,26 +38,24 @@ def _judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], m
         return UNDETERMINED, UNDETERMINED, 0.0, 0.0
     content = memoryview(text.lower().encode())
     segments = [content[start : start + _SEGMENT_BYTES] for start in range(0, len(content), _SEGMENT_BYTES)]
-    (size, closest), *others = sorted(
-        (sum(len(compressor.compress(segment)) for segment in segments), language)
-        for language, compressor in compressors.items()
-    )
-    margin = 1 - size / others[0][0] if others else 1.0
+    sizes = {name: sum(map(len, map(compressor.compress, segments))) for name, compressor in compressors.items()}
+    closest, (size, *others) = min(sizes, key=sizes.get), sorted(sizes.values())
+    margin = 1 - size / others[0] if others else 1.0
     noise_bytes = math.sqrt(size) / 4
-    confidence = 1 / (1 + sum(math.exp((size - other) / noise_bytes) for other, _ in others))
+    confidence = 1 / (1 + sum(math.exp((size - other) / noise_bytes) for other in others))
     return closest if margin >= min_margin else UNDETERMINED, closest, margin, confidence
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The raw content of each language's dictionary."""
+    """The raw content of each language's dictionary, the commonest language first."""
 
     dictionaries: dict[str, bytes]
 
     def identify(self, text: Column | str, min_margin: float = 0.02) -> Column:
         """A struct that judges the whole text, in any letter case.
 
-        ``closest`` is the language that compresses it best, the first by name on ties, and ``margin`` the share of
+        ``closest`` is the language that compresses it best, the commonest on ties, and ``margin`` the share of
         bytes saved against the runner-up. ``language`` is the closest, or "und" if the margin is below
         ``min_margin``. ``confidence`` is a softmax over all sizes, whose noise grows with their square root.
         Null, a text without letters, and a model without languages give "und" twice and two zeros.
@@ -82,13 +80,15 @@ def train_languages(
     """
     usable = documents.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.drop("text").distinct().withColumn("place", place).filter(F.col("place") <= passages_per_language)
-    chosen = materialize(chosen)
-    if chosen.filter(F.col("place") == 1).count() > max_languages:
+    draws = materialize(drawn.drop("text").distinct())
+    n_texts = dict(draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
+    if len(n_texts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
 
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = draws.withColumn("place", place).filter(F.col("place") <= passages_per_language)
+
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
-    passages = F.collect_set(F.substring("text", start, passage_chars))
-    languages = drawn.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang").agg(passages).collect()
-    return LanguageModel({lang: "\n".join(sorted(texts)).lower().encode() for lang, texts in languages})
+    excerpts = F.collect_set(F.substring("text", start, passage_chars))
+    passages = dict(drawn.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang").agg(excerpts).collect())
+    return LanguageModel({lang: "\n".join(sorted(passages[lang])).lower().encode() for lang in n_texts})

@@ -25,7 +25,7 @@ def model(spark):
 def test_held_out_documents_are_identified_well(spark, large_corpus_dir):
     found = document_languages(spark, large_corpus_dir).filter("held_out")
     rows = found.join(read_table(spark, large_corpus_dir, "documents").select("doc_id", "lang"), "doc_id").collect()
-    assert sum(row.lang_pred == row.lang for row in rows) > 0.985 * len(rows)
+    assert sum(row.lang_pred == row.lang for row in rows) > 0.99 * len(rows)
     assert sum(row.rejected for row in rows) < 0.02 * len(rows) and all(0 <= row.score <= 1 for row in rows)
 
 
@@ -39,6 +39,11 @@ def test_narrow_margins_are_rejected_but_still_name_the_closest(spark, model):
     assert tuple(foreign) == ("und", "north", 0.0, 0.5)
 
 
+def test_ties_go_to_the_commonest_language(spark):
+    model = train_languages(frame(spark, [(1, NORTH, "north"), (2, SOUTH, "south"), (3, prose(3), "south")], DOCUMENTS))
+    assert judged(spark, model, ["A."])[0].closest == "south"
+
+
 def test_the_whole_text_decides(spark, model):
     [found] = judged(spark, model, [f"{NORTH} " * 100 + f"{SOUTH} " * 400])
     assert found.language == "south"
