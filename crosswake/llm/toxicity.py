@@ -163,16 +163,17 @@ def _choose_features(sample: DataFrame, settings: ToxicityTraining) -> GramFeatu
         return F.when(count > 0, 2 * count * F.log(count / (toxic + clean) / class_share)).otherwise(0.0)
 
     ratio = F.log((toxic / share + settings.smoothing) / (clean / (1 - share) + settings.smoothing))
-    best = (
+    grams = scratch_table(
         sample.mapInArrow(_gram_counts, "gram bigint, n_toxic bigint, n_clean bigint")
         .groupBy("gram")
-        .agg(ratio.alias("ratio"), (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"))
-        .orderBy(F.desc("evidence"), "gram")
-        .limit(settings.max_features)
-        .toArrow()
+        .agg(ratio.alias("ratio"), (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence")),
+        "toxicity-grams",
     )
-    n_proven = np.count_nonzero(best["evidence"].to_numpy() >= settings.min_evidence)
-    best = best[: max(n_proven, settings.min_features)].sort_by("gram")
+    ranked = grams.orderBy(F.desc("evidence"), "gram")
+    best = ranked.filter(F.col("evidence") >= settings.min_evidence).limit(settings.max_features).toArrow()
+    if len(best) < settings.min_features:
+        best = ranked.limit(settings.min_features).toArrow()
+    best = best.sort_by("gram")
     return GramFeatures(best["gram"].to_numpy(), best["ratio"].to_numpy())
 
 
