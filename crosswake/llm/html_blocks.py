@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+RAW_TEXT_TAGS = frozenset("iframe script style textarea title".split())
 # Which open elements a start tag ends by implication.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -48,9 +49,24 @@ BOILERPLATE_PHRASES = (
     "|sign in|sign up|sponsored|subscribe|terms of|wrote:"
 ).split("|")
 
+# As in browsers, elements nested deeper than this become siblings. Their text is kept.
+MAX_DEPTH = 256
+
+# Likewise, markup that is never closed runs to the end of the page. No match can thus fail after a long scan,
+# which is what makes the standard library's parser take quadratic time on broken pages.
+_MARKUP = re.compile(
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"""|[!?/][^>]*>?)""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 # A class such as "has-sidebar" describes what an element contains, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_NAMING_ATTRIBUTES = ("class", "id", "role")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -88,11 +104,12 @@ class _Context(NamedTuple):
     is_link: bool = False
     is_unread: bool = False
 
-    def enter(self, tag: str, attributes: dict[str, str | None], depth: int, n_leaves: int) -> _Context:
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        is_root = tag in ("html", "body")
-        named = "" if is_root else " ".join([tag, *(attributes.get(key) or "" for key in ("class", "id", "role"))])
-        parts = {_PART_OF.get(name.lower()) for name in _NAME.findall(_MODIFIER.sub("", named))} - {None}
+    def enter(self, tag: str, attributes: dict[str, str], depth: int, n_leaves: int) -> _Context:
+        is_root, names, is_hidden = tag in ("html", "body"), [tag], False
+        if attributes.keys() - {"href"}:
+            names += _NAME.findall(_MODIFIER.sub("", " ".join(attributes.get(key, "") for key in _NAMING_ATTRIBUTES)))
+            is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        parts = set() if is_root else {_PART_OF.get(name.lower()) for name in names} - {None}
         parts = parts - {"content"} or parts
         is_block = tag in BLOCK_TAGS
         return _Context(
@@ -126,43 +143,58 @@ class _Leaf(NamedTuple):
         return len(self.text) * (1 - self.link_share) * weight
 
 
-class _LeafReader(HTMLParser):
-    """Collects a page's ``title`` and ``leaves``."""
+class _Page:
+    """A page's ``title`` and ``leaves``."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self.title = ""
         self.leaves: list[_Leaf] = []
         self._open, self._n_open = [_Context(_Box(None, frozenset(), 0))], Counter()
         self._runs: list[tuple[str, _Context]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end(tag)
+            elif tag:
+                self._start(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(markup["attributes"])})
+                if tag in UNREAD_TAGS and markup["attributes"].endswith("/"):
+                    self._end(tag)
+                elif tag in RAW_TEXT_TAGS:
+                    place = _RAW_TEXT_END[tag].search(html, place).start()
+                    if tag == "title" and not self.title:
+                        self.title = " ".join(unescape(html[markup.end() : place]).split())
+        self._add_text(html[place:])
+        self._end_block()
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             while self._ends_by_implication(tag):
                 self._close_from(self._open[-1].block_depth)
             if not self._open[-1].is_unread:
-                self.end_block()
+                self._end_block()
         elif tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag not in VOID_TAGS:
-            self._open.append(self._open[-1].enter(tag, dict(attrs), len(self._open), len(self.leaves)))
+            if len(self._open) > MAX_DEPTH:
+                self._close_from(MAX_DEPTH)
+            self._open.append(self._open[-1].enter(tag, attributes, len(self._open), len(self.leaves)))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._n_open[tag]:
-            self._close_from(next(depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag))
+            depth = len(self._open) - 1
+            while self._open[depth].tag != tag:
+                depth -= 1
+            self._close_from(depth)
         elif tag == "p" and not self._open[-1].is_unread:
-            self.end_block()
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._runs.append((data, self._open[-1]))
-        elif self._open[-1].tag == "title" and not self._n_open["svg"]:
-            self.title += data
+            self._end_block()
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...]>`` as browsers do; the base class rejects keywords that it does not know."""
-        return self.parse_bogus_comment(start, report)
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].is_unread:
+            self._runs.append((unescape(text), self._open[-1]))
 
     def _ends_by_implication(self, tag: str) -> bool:
         inner = self._open[-1]
@@ -171,14 +203,14 @@ class _LeafReader(HTMLParser):
 
     def _close_from(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth and not self._open[depth].is_unread:
-            self.end_block()
+            self._end_block()
         while len(self._open) > depth:
             closed = self._open.pop()
             self._n_open[closed.tag] -= 1
             if closed.tag in BLOCK_TAGS:
                 closed.box.end = len(self.leaves)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         """Finish the current block, unless it is only white space."""
         runs, self._runs = self._runs, []
         if text := " ".join("".join(run for run, _ in runs).split()):
@@ -225,15 +257,12 @@ def _core_leaf(leaves: list[_Leaf]) -> _Leaf:
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The page's visible blocks in order, with character references decoded and white space collapsed."""
-    reader = _LeafReader()
-    # A reference of thousands of digits, which Python refuses to read, stands for no character.
-    reader.feed(re.sub(r"&#\d{100,};?", "\ufffd", html or ""))
-    reader.close()
-    reader.end_block()
-    if not (leaves := reader.leaves):
+    # A character number of thousands of digits, which Python refuses to read, stands for no character.
+    page = _Page(re.sub(r"&#\d{100,};?", "\ufffd", html or ""))
+    if not (leaves := page.leaves):
         return []
 
-    headed, headed_box = _headed_leaves(leaves, " ".join(reader.title.split()))
+    headed, headed_box = _headed_leaves(leaves, page.title)
     core = _core_leaf(leaves[headed.start : headed.stop])
     fullest = core.container
     # A form or a "sidebar-layout" around the headline and its text is a frame, not a part beside them.

@@ -52,8 +52,10 @@ def chain_score(labels, evidence, transitions):
         ("<div>before<p>inside</p>after</div></span></div>tail", ["before", "inside", "after", "tail"]),
         ("<p>one <button><div>press</div></button>two<![odd]> &#" + "9" * 5_000 + ";", ["one two �"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<P title='a > b'>1 < 2<svg/> <!-->too<SCRIPT>x</Script >" + "<a " * 200_000, ["1 < 2 too"]),
+        ("kept" + "<!--" * 200_000, ["kept"]),
     ],
-    ids=["inline", "unread", "nested", "malformed", "deep"],
+    ids=["inline", "unread", "nested", "malformed", "deep", "open-tag", "open-comment"],
 )
 def test_leaf_blocks(page, expected):
     assert [block.text for block in leaf_blocks(page)] == expected
