@@ -75,8 +75,7 @@ def train_languages(
     """Learn from ``text`` and ``lang`` alone, skipping rows without a language or a letter.
 
     A dictionary is a bounded sample: one passage each from at most ``passages_per_language`` distinct texts, with
-    text and place chosen by hash. Each task passes on only its own best candidates, however common a language is.
-    More than ``max_languages`` languages raise an error.
+    text and place chosen by hash. More than ``max_languages`` languages raise an error.
     """
     usable = documents.filter(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
@@ -85,8 +84,12 @@ def train_languages(
     if len(n_texts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
 
+    # Hashes are uniform, so a draw tells its likely place, and only the first few of each language need ranking.
+    totals = F.map_from_arrays(F.lit(list(n_texts)), F.lit(list(n_texts.values()))).cast("map<string, bigint>")
+    likely_place = (F.col("draw") / 2.0**64 + 0.5) * totals[F.col("lang")]
+    early = draws.filter(likely_place <= 2 * passages_per_language + 50)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = draws.withColumn("place", place).filter(F.col("place") <= passages_per_language)
+    chosen = early.withColumn("place", place).filter(F.col("place") <= passages_per_language)
 
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
     excerpts = F.collect_set(F.substring("text", start, passage_chars))
