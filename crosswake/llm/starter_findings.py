@@ -59,7 +59,7 @@ def _ingredients() -> dict[str, Column]:
 def _kinds() -> list[tuple[bool, Column, Column, list[str]]]:
     """Kinds of findings: whether they are secrets, their value, what stands before it, and their usual paths."""
     hexadecimal, encoded, plain, words = map(F.col, ("hex", "encoded", "plain", "words"))
-    digest = F.left(hexadecimal, _one_of("digest", [24, 32, 32, 40, 40, 48, 64]))
+    digest = F.left(hexadecimal, _one_of("digest", [_between("short", 16, 31), 32, 40, 40, 48, 64]))
     generated = F.left(_one_of("alphabet", [plain, encoded]), _between("generated", 20, 64))
     uuid = F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     opaque = _one_of("opaque", [digest, digest, generated, generated, uuid])
@@ -69,7 +69,8 @@ def _kinds() -> list[tuple[bool, Column, Column, list[str]]]:
         F.format_string("eyJ%s.eyJ%s.%s", plain.substr(1, 33), plain, plain.substr(40, 43)),
         F.format_string("-----BEGIN %1$s KEY-----\n%2$s\n%2$s\n-----END %1$s KEY-----", F.lit("PRIVATE"), encoded),
     ]
-    password = F.concat(F.left(plain, _between("password", 7, 16)), _one_of("sign", ["", "", "!", "#7", "$2"]))
+    password = F.left(_one_of("keyboard", [plain, F.lower(plain), hexadecimal]), _between("password", 7, 24))
+    password = F.concat(password, _one_of("sign", ["", "", "", "!", "#7", "$2"]))
     digits, letters = F.translate(hexadecimal, "abcdef", "123456"), F.translate(hexadecimal, "0123456789", "hinorstuel")
     number = F.left(digits, _between("number", 16, 20))
     grouped = F.regexp_replace(digits, "^(.{4})(.{4})(.{4})(.{4}).*", "$1-$2-$3-$4")

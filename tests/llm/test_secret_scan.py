@@ -1,7 +1,9 @@
 """Finding and redacting secrets. Every key, token and password here is made up for the test."""
 
 import hashlib
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from crosswake.llm.queries import secret_findings
 from crosswake.llm.secret_scan import REPLACEMENT, scan_secrets, train_secret_forest, without_secrets
 from crosswake.llm.starter_findings import starter_findings
 from crosswake.llm.tables import read_table
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, frame, in_order, tuples, with_clashes
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, frame, in_order, prose, tuples, with_clashes
 
 HEX = hashlib.sha1(b"made up").hexdigest()
 MIXED = "q7Xk2Vb9Lr4Zt8Wn3Hc6Jd1Mf5Pg0YsKe2Ua"
@@ -54,6 +56,15 @@ def test_secrets_are_located_and_replaced(spark, forest):
     assert [row.redacted for row in rows] == [form.format(REPLACEMENT) for form, _ in SECRETS]
 
 
+def test_random_keys_of_any_length_are_found_in_prose(spark, forest):
+    draw, texts = random.Random(1), []
+    for seed in range(300):
+        key_id = "AKIA" + "".join(draw.choices(string.ascii_uppercase + string.digits, k=16))
+        secrets = f"password={draw.randbytes(6 + seed % 9).hex()}", f'token = "{draw.randbytes(20).hex()}"', key_id
+        texts += [f"{prose(seed, 6)} {secret} {prose(seed + 1, 6)}" for secret in secrets]
+    assert [row.text for row in scanned(spark, forest, texts) if len(secrets_in(row)) != 1] == []
+
+
 def test_the_forest_discards_harmless_candidates(spark, forest):
     rows = scanned(spark, forest, HARMLESS)
     assert all(row.findings for row in rows) and [row.redacted for row in rows] == HARMLESS
