@@ -19,8 +19,8 @@ _SHARDS_PER_PARTITION = 4
 def optimal_buckets(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The lengths of at most ``n_buckets`` buckets that need the least padding, given how often each length occurs.
 
-    Each round of the dynamic programme allows one more bucket. The best start of the last bucket never moves left
-    as its end moves right, so a round takes m log m steps for m distinct lengths.
+    Each pass of the dynamic programme allows one more bucket. The best start of the last bucket never moves left
+    as its end moves right, so a pass takes m log m steps for m distinct lengths.
     """
     lengths = sorted(histogram)
     n_shorter = np.cumsum([0, *(histogram[length] for length in lengths)], dtype=np.int64)

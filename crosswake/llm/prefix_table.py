@@ -114,16 +114,27 @@ class PrefixTable:
                 last[ends] = np.where(fits, pieces, NONE)
                 pieces = np.where(fits, NONE, automaton.shorter[pieces])
 
-    def _fill_alone(self, word: bytes) -> list[int]:
-        automaton, state, last = self._automaton, 0, [NONE]
+    def _trace_together(self, last: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        ends_a_piece, ends = np.zeros(len(last), bool), starts + lengths - 1
+        while (unfinished := ends >= starts).any():
+            starts, ends = starts[unfinished], ends[unfinished]
+            ends_a_piece[ends] = True
+            ends = ends - self._n_bytes[last[ends]]
+        return ends_a_piece
+
+    def _solve_alone(self, last: np.ndarray, ends_a_piece: np.ndarray, word: bytes) -> None:
+        automaton, state, table = self._automaton, 0, [NONE]
         is_compatible = lru_cache(_CACHED_PAIRS // 8)(self._is_compatible)
         for byte in word:
             state = automaton.next_state.item(state, byte)
             piece = automaton.longest.item(state)
-            while piece != NONE and not is_compatible(last[-self._n_bytes.item(piece)], piece):
+            while piece != NONE and not is_compatible(table[-self._n_bytes.item(piece)], piece):
                 piece = automaton.shorter.item(piece)
-            last.append(piece)
-        return last[1:]
+            table.append(piece)
+        last[:], end = table[1:], len(word)
+        while end:
+            ends_a_piece[end - 1] = True
+            end -= self._n_bytes.item(table[end])
 
     def encode(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of each word, given in UTF-8."""
@@ -131,14 +142,10 @@ class PrefixTable:
         content, starts, lengths = np.frombuffer(words.buffers()[2], np.uint8), bounds[:-1], np.diff(bounds)
         last, is_short = np.full(len(content), NONE, np.int32), lengths <= _SHORT_WORD
         self._fill_together(last, content, starts[is_short], lengths[is_short])
-        for start, end in zip(starts[~is_short], bounds[1:][~is_short], strict=True):
-            last[start:end] = self._fill_alone(content[start:end].tobytes())
+        ends_a_piece = self._trace_together(last, starts[is_short], lengths[is_short])
+        for word in map(slice, starts[~is_short], bounds[1:][~is_short]):
+            self._solve_alone(last[word], ends_a_piece[word], content[word].tobytes())
 
-        ends_a_piece, ends = np.zeros(len(content), bool), bounds[1:] - 1
-        while (unfinished := ends >= starts).any():
-            starts, ends = starts[unfinished], ends[unfinished]
-            ends_a_piece[ends] = True
-            ends = ends - self._n_bytes[last[ends]]
         ends = np.flatnonzero(ends_a_piece)
         ids = np.where(last[ends] == NONE, self._byte_ids[content[ends]], last[ends])
         return pa.ListArray.from_arrays(np.searchsorted(ends, bounds), ids)

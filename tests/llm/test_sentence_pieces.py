@@ -82,7 +82,7 @@ def test_odd_rows_pass_through_with_their_other_columns(spark, model, library):
     assert encoded.columns == ["doc_id", "was", "ids"]
     assert tuples(encoded, "was", "ids") == in_order((text, library.encode(text or "")) for text in texts)
     assert tuples(decode(encoded, model), "was", "text") == in_order((text, text or "") for text in texts)
-    assert count_tokens(documents.filter("text IS NULL"), model).first().n_tokens == 1
+    assert count_tokens(frame(spark, [(1, None)]), model).first().n_tokens == 1
 
 
 def test_ids_that_no_text_encodes_to_decode_like_the_library(spark, model, library):
