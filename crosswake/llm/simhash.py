@@ -56,13 +56,40 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return map_values(or_empty(text).cast("binary"), partial(_fingerprint, shingle_words=shingle_words), pa.int64())
 
 
-def block_masks(max_distance: int, n_blocks: int) -> list[int]:
-    """One signed bit mask for each choice of blocks; close fingerprints are equal under at least one."""
+def block_masks(max_distance: int, n_blocks: int, shared: int = 0) -> list[int]:
+    """One signed bit mask for each choice of blocks; close fingerprints are equal under at least one.
+
+    For fingerprints known to be equal under the mask ``shared``, only the other bits are cut into blocks.
+    """
     if not 0 <= max_distance < n_blocks <= BITS:
         raise ValueError(f"need 0 <= max_distance < n_blocks <= {BITS}")
-    blocks = [(1 << BITS * (n + 1) // n_blocks) - (1 << BITS * n // n_blocks) for n in range(n_blocks)]
-    masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    bits = np.int64(1) << np.arange(BITS)
+    blocks = [int(block.sum()) for block in np.array_split(bits[bits & shared == 0], n_blocks)]
+    return [shared | sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
+
+
+def _with_key(masked: DataFrame, tile_size: int) -> DataFrame:
+    """Add the ``key`` of each ``fingerprint`` under its ``mask``, and the ``n_tiles`` that the key fills."""
+    keyed = masked.withColumn("key", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).filter("n_tiles > 1")
+    return keyed.join(lookup_table(crowded), "key", "left").fillna({"n_tiles": 1})
+
+
+def block_keys(fingerprints: DataFrame, max_distance: int, n_blocks: int, tile_size: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``key`` that it is filed under, and its ``n_tiles``; close ones share a key.
+
+    Where comparing all of a key's tiles would move more rows than filing them anew, the bits that it leaves open are
+    cut into blocks in turn. With six blocks and a distance of 3, that leaves at most 18 bits open: the work for one
+    fingerprint is then bounded, even if most of the corpus agrees in half of its bits.
+    """
+    masks = block_masks(max_distance, n_blocks)
+    masked = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
+    coarse, is_overfull = _with_key(masked, tile_size), F.col("n_tiles") > 2 * len(masks)
+
+    finer = pa.table({"mask": masks, "finer": [block_masks(max_distance, n_blocks, mask) for mask in masks]})
+    overfull = coarse.filter(is_overfull).join(F.broadcast(fingerprints.sparkSession.createDataFrame(finer)), "mask")
+    fine = _with_key(overfull.select("fingerprint", F.explode("finer").alias("mask")), tile_size)
+    return coarse.filter(~is_overfull).unionByName(fine).drop("mask")
 
 
 def _close_pairs(tiles: pa.ListArray, partners: pa.ListArray, max_distance: int) -> np.ndarray:
@@ -94,13 +121,8 @@ def link_fingerprints(
     fingerprints rarely meet even among billions. Those that share a key are dealt to tiles of about ``tile_size``,
     and every pair of tiles is verified on its own: a crowded key spreads over many tasks and loses no link.
     """
-    masks = block_masks(max_distance, n_blocks or max_distance + 3)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    keyed = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).filter("n_tiles > 1")
     tiles = scratch_table(
-        keyed.join(lookup_table(crowded), "key", "left")
-        .fillna({"n_tiles": 1})
+        block_keys(fingerprints, max_distance, n_blocks or max_distance + 3, tile_size)
         .groupBy("key", "n_tiles", F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .filter((F.size("members") > 1) | (F.col("n_tiles") > 1)),

@@ -2,12 +2,21 @@
 
 import random
 import re
+from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
 from crosswake.llm.queries import near_copy_groups
-from crosswake.llm.simhash import block_masks, drop_near_copies, fingerprint, link_fingerprints, mark_near_copies
+from crosswake.llm.simhash import (
+    block_keys,
+    block_masks,
+    drop_near_copies,
+    fingerprint,
+    link_fingerprints,
+    mark_near_copies,
+)
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, tuples, with_clashes
 
 
@@ -48,7 +57,7 @@ def test_fingerprints_of_odd_texts(spark):
     assert [value % 2**64 for _, value in tuples(found, "doc_id", "print")] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize(("max_distance", "n_blocks", "tile_size"), [(3, None, 256), (3, 4, 8), (2, 5, 16)])
+@pytest.mark.parametrize(("max_distance", "n_blocks", "tile_size"), [(3, None, 256), (3, 4, 8), (2, 5, 16), (3, 6, 2)])
 def test_links_connect_what_all_close_pairs_do_in_crowds_and_chains(spark, max_distance, n_blocks, tile_size):
     draw = random.Random(1)
     crowd = {draw.getrandbits(18) << 20 for _ in range(300)}
@@ -62,6 +71,23 @@ def test_links_connect_what_all_close_pairs_do_in_crowds_and_chains(spark, max_d
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, max_distance))
 
 
+def test_no_three_bits_escape_the_blocks_or_their_refinement():
+    differences = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], 3)], np.uint64)
+    differences, masks = differences.view(np.int64)[:, None], block_masks(3, 6)
+    assert (differences & masks == 0).any(axis=1).all()
+    for mask in masks:
+        unnoticed = differences[differences[:, 0] & mask == 0]
+        assert (unnoticed & block_masks(3, 6, mask) == 0).any(axis=1).all()
+        assert all((~finer % 2**64).bit_count() <= 18 for finer in block_masks(3, 6, mask))
+
+
+def test_a_key_that_holds_every_fingerprint_is_cut_into_small_ones(spark):
+    draw, shared = random.Random(2), block_masks(3, 6)[0]
+    table = frame(spark, [((draw.getrandbits(64) - 2**63) | shared,) for _ in range(3_000)], "fingerprint bigint")
+    sizes = block_keys(table, 3, 6, tile_size=16).groupBy("key").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 30
+
+
 def test_blocks_must_outnumber_the_differing_bits():
     with pytest.raises(ValueError):
         block_masks(4, 4)
