@@ -66,6 +66,16 @@ class DigestIndex:
         dealt = entries.select("digest", "keep_id").repartition(self.n_buckets, "digest")
         self.unseen(dealt).write.insertInto(self.table)
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> DigestIndex:
+        """A copy in another folder with one sorted file per bucket, to carry on with; this index stays as it is.
+
+        Every load adds a file to each bucket, so do this from time to time, and with more buckets once the index has
+        outgrown them. A copy that was interrupted is completed by calling this again.
+        """
+        copy = DigestIndex(self.spark, path, n_buckets or self.n_buckets)
+        copy.add(self.entries())
+        return copy
+
 
 def mark_copies(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """Enter a load into the index, and tell for each of its rows whether it stays.

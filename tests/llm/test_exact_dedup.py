@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from crosswake.llm.definitions import EXACT_COPIES
 from crosswake.llm.exact_dedup import DigestIndex, drop_copies, mark_copies, text_digest
@@ -51,6 +52,20 @@ def test_earlier_loads_win_and_a_repeated_load_changes_nothing(spark, tmp_path):
     assert len(stored) == 4 and all(digests == sorted(digests) for digests in stored)
 
 
+@pytest.mark.parametrize(("n_buckets", "n_files"), [(None, 2), (5, 5)])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_the_same_entries(spark, tmp_path, n_buckets, n_files):
+    index = DigestIndex(spark, str(tmp_path / "old"), n_buckets=2)
+    for first in (0, 40, 80):
+        numbers = spark.range(first, first + 50).selectExpr("id AS keep_id", "string(id) AS text")
+        index.add(numbers.withColumn("digest", text_digest("text")))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "new"), n_buckets)
+
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("new/*.parquet")]
+    assert len(stored) == n_files and all(digests == sorted(digests) for digests in stored)
+    assert tuples(copy.entries(), "*") == tuples(index.entries(), "*") and sum(map(len, stored)) == 130
+
+
 def test_index_is_merged_against_without_being_shuffled(spark, tmp_path, capsys):
     documents, index = frame(spark, [(n, f"text {n}") for n in range(20)]), DigestIndex(spark, str(tmp_path))
     mark_copies(documents, index)
