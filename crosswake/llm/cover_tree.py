@@ -66,7 +66,7 @@ class CoverTree:
                 spans += zip(start + np.cumsum(sizes) - sizes, sizes, strict=True)
             families.append((first_child, len(spans) - first_child))
 
-        self.ids, self.points, self.radius = ids[order], points[order], np.array(radii)
+        self.order, self.ids, self.points, self.radius = order, ids[order], points[order], np.array(radii)
         (self.start, self.size), (self.first_child, self.n_children) = np.array(spans).T, np.array(families).T
         self.centre = self.points[self.start]
         self.norm = np.linalg.norm(self.centre, axis=1)
@@ -85,10 +85,14 @@ class DualTreeSearch:
 
     After ``run``, row i of ``scores`` and ``ids`` lists them for ``queries.ids[i]``, best first and the smaller id
     first on ties; unused places score minus infinity. ``n_scored`` counts the pairs that were not pruned.
+
+    ``known_kth`` has the kth score that each query has reached in other data, in the order in which the queries were
+    given. Lower scores are then neither sought nor listed.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, known_kth: np.ndarray | None = None) -> None:
         self.queries, self.data, self.k = queries, data, k
+        self.known_kth = np.full(len(queries.ids), -np.inf) if known_kth is None else known_kth[queries.order]
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros(self.scores.shape, np.int64)
         self.n_scored = 0
@@ -99,6 +103,8 @@ class DualTreeSearch:
         while pending:
             group, nodes = pending.pop()
             nodes, ceilings = self._prune(group, nodes)
+            if not len(nodes):
+                continue
             subgroups = self.queries.children(np.array([group]))
             opens = self.data.n_children[nodes] > 0
             if len(subgroups):
@@ -111,6 +117,9 @@ class DualTreeSearch:
                 self._search_leaves(group, nodes, ceilings)
         return self
 
+    def _kth_scores(self, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(self.scores[rows, -1], self.known_kth[rows])
+
     def _prune(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The data nodes that can reach the worst kth score of a query group, with the most that they can score."""
         queries, data = self.queries, self.data
@@ -121,7 +130,8 @@ class DualTreeSearch:
         floors = central - slack
         surest = np.argsort(-floors)
         enough = np.searchsorted(np.cumsum(data.size[nodes[surest]]), self.k + 1)
-        alive = central + slack >= (floors[surest[enough]] if enough < len(nodes) else -np.inf)
+        floor = floors[surest[enough]] if enough < len(nodes) else -np.inf
+        alive = central + slack >= max(floor, self._kth_scores(queries.members(np.array([group]))).min())
         return nodes[alive], (central + slack)[alive]
 
     def _search_leaves(self, group: int, leaves: np.ndarray, ceilings: np.ndarray) -> None:
@@ -131,14 +141,14 @@ class DualTreeSearch:
         while len(leaves):
             n_leaves = np.searchsorted(np.cumsum(self.data.size[leaves]), n_points) + 1
             self._score(rows, self.data.members(leaves[:n_leaves]))
-            alive = ceilings[n_leaves:] >= self.scores[rows, -1].min()
+            alive = ceilings[n_leaves:] >= self._kth_scores(rows).min()
             leaves, ceilings = leaves[n_leaves:][alive], ceilings[n_leaves:][alive]
             n_points = min(4 * n_points, _POINTS_AT_ONCE)
 
     def _score(self, rows: np.ndarray, members: np.ndarray) -> None:
         scores, ids = self.queries.points[rows] @ self.data.points[members].T, self.data.ids[members]
         self.n_scored += scores.size
-        row, column = np.nonzero(scores >= self.scores[rows, -1:])
+        row, column = np.nonzero(scores >= self._kth_scores(rows)[:, None])
         is_other = ids[column] != self.queries.ids[rows[row]]
         row, column = row[is_other], column[is_other]
 

@@ -3,13 +3,13 @@
 The top level of both trees is spread over the cluster: queries and data are indexed together under the same
 centres, into cells that are cut into blocks of bounded size. Each query cell first searches its most promising data
 cell. Its worst kth score then rules out the cells that cannot reach it, and those are never shuffled to it. Within
-a pair of blocks, a task descends the lower levels in the same way.
+a pair of blocks, a task descends the lower levels in the same way, starting from each query's kth score so far.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -64,15 +64,14 @@ class _Cells:
         size, radius = np.zeros(len(centres), int), np.zeros(len(centres))
         for cell, n_rows, farthest in rows.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
             size[cell], radius[cell] = n_rows, farthest
-        return cls(rows, size, radius, -(-size // block_rows))
+        return cls(rows.drop("distance"), size, radius, -(-size // block_rows))
 
     def grouped(self, side: str, other_side: str, other: _Cells, meets: np.ndarray) -> GroupedData:
         """Each block once for every block of the other side's cells that its own cell ``meets``."""
         own, partner = np.nonzero(meets)
         links = {"cell": own, "n_own": self.n_blocks[own], "partner": partner, "n_other": other.n_blocks[partner]}
         copies = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(links))), "cell").select(
-            "vec_id",
-            "embedding",
+            *self.rows.drop("cell").columns,
             F.col("cell").alias(f"{side}_cell"),
             F.pmod(F.xxhash64("vec_id"), "n_own").alias(f"{side}_block"),
             F.col("partner").alias(f"{other_side}_cell"),
@@ -82,7 +81,7 @@ class _Cells:
 
 
 def _search(queries: _Cells, data: _Cells, meets: np.ndarray, k: int, width: int) -> DataFrame:
-    """Each query's best ``k`` of every block of the data cells that its cell ``meets``."""
+    """Each query's best ``k`` of every block of the data cells that its cell ``meets``, from its ``kth`` score up."""
 
     def tree(block: pa.Table) -> CoverTree:
         return CoverTree(block["vec_id"].to_numpy(), _points(block["embedding"].combine_chunks(), width))
@@ -90,7 +89,7 @@ def _search(queries: _Cells, data: _Cells, meets: np.ndarray, k: int, width: int
     def search_blocks(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
         if not len(query_block) or not len(data_block):
             return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        found = DualTreeSearch(tree(query_block), tree(data_block), k).run()
+        found = DualTreeSearch(tree(query_block), tree(data_block), k, query_block["kth"].to_numpy()).run()
         filled = np.nonzero(found.scores > -np.inf)
         return pa.table(
             {"query_id": found.queries.ids[filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]}
@@ -105,11 +104,14 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
-def _worst_kth_scores(queries: _Cells, found: DataFrame, k: int) -> np.ndarray:
-    """For each query cell, the least kth score so far; minus infinity while one of its queries has fewer matches."""
-    kth = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-    scored = queries.rows.join(kth, "vec_id", "left").fillna(-math.inf, "score")
-    worst = dict(scored.groupBy("cell").min("score").collect())
+def _with_kth_scores(queries: _Cells, found: DataFrame, k: int) -> _Cells:
+    """The queries with their ``kth`` score so far, which is minus infinity for those that have fewer matches."""
+    kth = found.filter(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "kth")
+    return replace(queries, rows=queries.rows.drop("kth").join(kth, "vec_id", "left").fillna(-math.inf, "kth"))
+
+
+def _worst_kth_scores(queries: _Cells) -> np.ndarray:
+    worst = dict(queries.rows.groupBy("cell").min("kth").collect())
     return np.array([worst.get(cell, math.inf) for cell in range(len(queries.size))])
 
 
@@ -140,14 +142,16 @@ def top_inner_products(
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_CELL * n_cells).toArrow()
     sample = _points(sample["embedding"].combine_chunks(), width)
     centres = sample[cover(sample, n_cells)[0]]
-    asking, asked = _Cells.of(queries, centres, block_rows), _Cells.of(vectors, centres, block_rows)
+    asking = _Cells.of(queries.withColumn("kth", F.lit(-math.inf)), centres, block_rows)
+    asked = _Cells.of(vectors, centres, block_rows)
 
     central, norms = np.where(asked.size > 0, centres @ centres.T, -np.inf), np.linalg.norm(centres, axis=1)
     is_first = np.arange(len(centres)) == central.argmax(axis=1, keepdims=True)
     found = scratch_table(_best(_search(asking, asked, is_first, k, width), k), "first-matches")
 
+    asking = _with_kth_scores(asking, found, k)
     ceilings = central + score_slack(norms[:, None], asking.radius[:, None], norms, asked.radius)
-    is_left = ~is_first & (ceilings >= _worst_kth_scores(asking, found, k)[:, None])
+    is_left = ~is_first & (ceilings >= _worst_kth_scores(asking)[:, None])
     if not is_left.any():
         return found
     return _best(found.drop("rank").unionByName(_search(asking, asked, is_left, k, width)), k)

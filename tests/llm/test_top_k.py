@@ -50,6 +50,18 @@ def test_most_pairs_of_clustered_points_are_pruned():
     assert searched(points_of("clustered"), 7).n_scored < 0.15 * 600 * 3_000
 
 
+@pytest.mark.parametrize("kind", ["wide", "clustered", "ties", "zero"])
+def test_a_known_kth_score_rules_out_lower_scores_but_not_ties(kind):
+    points, ids = points_of(kind, 1_000), np.arange(1_000)
+    known = np.array([best_of(points, query, 3)[-1][1] for query in ids[::5]])
+    trees = CoverTree(ids[::5], points[::5]), CoverTree(ids, points)
+    found = DualTreeSearch(*trees, 7, known).run()
+    for query, others, scores in zip(found.queries.ids, found.ids, found.scores, strict=True):
+        expected = [match for match in best_of(points, query, 7) if match[1] >= known[query // 5]]
+        assert [match for match in zip(others, scores, strict=True) if match[1] > -math.inf] == expected
+    assert DualTreeSearch(*trees, 7, known + 1e9).run().n_scored == 0
+
+
 def test_nodes_cover_their_points_with_nested_and_separated_centres():
     tree = CoverTree(np.arange(3_000), points_of("clustered"))
     for node in np.arange(len(tree.radius))[:, None]:
