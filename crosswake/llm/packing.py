@@ -50,9 +50,9 @@ def optimal_buckets(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
 def split_sequences(documents: DataFrame, max_length: int) -> DataFrame:
     """Cut each document into sequences of at most ``max_length``: ``doc_id``, ``token_start``, ``length``, ``ids``.
 
-    A document is given by its ``ids`` or, to plan without carrying them, by ``n_tokens`` alone.
+    A document is given by its ``ids``, an array of integers, or, to plan without carrying them, by ``n_tokens`` alone.
     """
-    has_ids = "ids" in documents.columns
+    has_ids = dict(documents.dtypes).get("ids") in ("array<smallint>", "array<int>", "array<bigint>")
     n_tokens = F.array_size("ids") if has_ids else F.col("n_tokens").cast("int")
 
     def sequence(start: Column) -> Column:

@@ -205,9 +205,9 @@ def scan_secrets(
 def without_secrets(
     documents: DataFrame, forest: SecretForest, path: Column | str | None = None, min_probability: float = 0.5
 ) -> DataFrame:
-    """The same rows and columns with ``text`` redacted. A column ``n_chars`` is counted anew where that changed it."""
+    """The same rows and columns with ``text`` redacted. An integer ``n_chars`` is counted anew where that changed."""
     worked, _, redacted = _scan(documents, forest, path, min_probability)
     changes = {"text": redacted}
-    if "n_chars" in documents.columns:
+    if dict(documents.dtypes).get("n_chars") in ("int", "bigint"):
         changes["n_chars"] = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
     return worked.withColumns(changes).drop(*worked.columns[len(documents.columns) :])

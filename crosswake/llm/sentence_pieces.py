@@ -125,7 +125,9 @@ def _replace_column(rows: DataFrame, column: str, fields: str, start: Callable[[
     """
     added = StructType.fromDDL(fields)
     rows = rows.drop(*(name for name in added.names if name != column))
-    schema = StructType(rows.drop(column).schema.fields + added.fields)
+    # ``mapInArrow`` fails on names with dots or backticks, so the other columns travel under their numbers.
+    numbered = rows.toDF(*(column if name.lower() == column else str(n) for n, name in enumerate(rows.columns)))
+    schema = StructType(numbered.drop(column).schema.fields + added.fields)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversion = start()
@@ -135,7 +137,7 @@ def _replace_column(rows: DataFrame, column: str, fields: str, start: Callable[[
                 part = batch.slice(first, n_rows)
                 yield pa.record_batch([*part.drop_columns(column).columns, *conversion(part[column])], schema.names)
 
-    return rows.mapInArrow(convert, schema)
+    return numbered.mapInArrow(convert, schema).toDF(*rows.drop(column).columns, *added.names)
 
 
 def encode(documents: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and two that cannot be written without quoting.
 CLASHING = (
     "digest kept keep_id group_size text_key row_id node first component fingerprint key score toxic draw place "
-    "passage length shard position bucket_length host path rule verdict rank query_id cell f findings redacted"
+    "passage length shard position bucket_length host path rule verdict rank query_id cell f findings redacted "
+    "kth mask n_chars meta.lang back`tick"
 ).split()
 
 

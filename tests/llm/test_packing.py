@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crosswake.llm.packing import optimal_buckets, pack_batches, padded_batches
 from crosswake.llm.queries import batch_plan, piece_round_trips
@@ -69,6 +70,11 @@ def test_a_very_long_document_is_split_rather_than_cut(spark):
     assert tuples(packed.groupBy("doc_id").sum("length"), "*") == [(1, 5_000_001)]
 
 
+def test_a_column_of_other_ids_is_not_taken_for_tokens(spark):
+    packed = pack_batches(frame(spark, [(1, 5)], COUNTS).withColumn("ids", F.lit(["a", "b"])))
+    assert tuples(packed, "doc_id", "length") == [(1, 5)] and "ids" not in packed.columns
+
+
 def test_query_places_every_token_of_the_corpus(spark, corpus_dir):
     planned = batch_plan(spark, corpus_dir).groupBy("doc_id").sum("length")
     assert tuples(planned, "*") == tuples(piece_round_trips(spark, corpus_dir), "doc_id", "n_tokens")
