@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswake.llm.exact_dedup import DigestIndex, mark_copies
-from crosswake.llm.html_extraction import train_block_model
+from crosswake.llm.html_extraction import BlockModel, train_block_model
 from crosswake.llm.language_id import train_languages
 from crosswake.llm.packing import pack_batches
-from crosswake.llm.secret_scan import scan_secrets, train_secret_forest
+from crosswake.llm.secret_scan import SecretForest, scan_secrets, train_secret_forest
 from crosswake.llm.sentence_pieces import PieceModel, count_tokens, round_trip
 from crosswake.llm.simhash import mark_near_copies
 from crosswake.llm.starter_findings import starter_findings
 from crosswake.llm.starter_pages import starter_pages
-from crosswake.llm.tables import read_table
+from crosswake.llm.tables import LABELLED_FINDINGS, LABELLED_PAGES, has_table, read_table
 from crosswake.llm.top_k import top_inner_products
 from crosswake.llm.toxicity import REJECT_FROM, ToxicityModel, train_toxicity
 from crosswake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -47,6 +47,18 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
+def block_model(spark: SparkSession, data_dir: str) -> BlockModel:
+    """The extractor learned from the folder's labelled pages, or from the starter pages if it has no such table."""
+    has_own = has_table(spark, data_dir, LABELLED_PAGES)
+    return train_block_model(read_table(spark, data_dir, LABELLED_PAGES) if has_own else starter_pages(spark))
+
+
+def secret_forest(spark: SparkSession, data_dir: str) -> SecretForest:
+    """The forest learned from the folder's labelled findings, or from the starter findings if it has no such table."""
+    has_own = has_table(spark, data_dir, LABELLED_FINDINGS)
+    return train_secret_forest(read_table(spark, data_dir, LABELLED_FINDINGS) if has_own else starter_findings(spark))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that equal it apart from white space."""
     marked = mark_copies(read_table(spark, data_dir, "documents"), DigestIndex.temporary(spark))
@@ -60,14 +72,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without menus, adverts, comments and other boilerplate."""
-    model = train_block_model(starter_pages(spark))
+    model = block_model(spark, data_dir)
     texts = read_table(spark, data_dir, "pages").select("page_id", "url", model.extract("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidates for secrets with the forest's verdicts, and the digest of its redacted text."""
-    forest = train_secret_forest(starter_findings(spark))
+    forest = secret_forest(spark, data_dir)
     return scan_secrets(read_table(spark, data_dir, "documents"), forest, path="source").select(
         "doc_id",
         F.size("findings").alias("n_candidates"),

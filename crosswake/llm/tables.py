@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosswake.sources.folders import Folder
+
 TABLES = (
     # doc_id, text, lang, source, n_chars
     "documents",
@@ -14,8 +16,15 @@ TABLES = (
     # vec_id, embedding
     "embeddings",
 )
+# Optional training data: pages with their html and main text, and findings as ``train_secret_forest`` takes them.
+LABELLED_PAGES, LABELLED_FINDINGS = "labelled_pages", "labelled_findings"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds that table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``TABLES``, with any further columns that it has."""
+    """Read one of the tables, with any further columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

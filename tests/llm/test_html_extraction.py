@@ -118,3 +118,12 @@ def test_odd_pages(spark, model):
     pages = frame(spark, enumerate(odd), "n int, html string")
     found = [text for _, text in tuples(pages.withColumn("text", model.extract("html")), "n", "text")]
     assert found == ["", "", "", LONG_TEXT, "\n".join(["Again and again."] * 5_000)]
+
+
+def test_query_learns_from_the_labelled_pages_in_its_folder(spark, tmp_path):
+    layout = "<article><p>Boilerplate on this site.</p></article><footer>{}</footer>"
+    labelled = [(layout.format(text), text) for text in ("one note", "another note", "a third note")]
+    frame(spark, labelled, "html string, text string").write.parquet(f"{tmp_path}/labelled_pages.parquet")
+    pages = frame(spark, [(1, "", layout.format("a new note"))], "page_id bigint, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert tuples(main_texts(spark, str(tmp_path)), "text") == [("a new note",)]

@@ -95,6 +95,15 @@ def test_reviewed_findings_teach_which_paths_are_harmless(spark):
         assert [text.removeprefix("token=") for _, text in found] == expected
 
 
+def test_query_learns_from_the_findings_in_its_folder(spark, tmp_path):
+    schema = "value string, before string, after string, path string, is_secret boolean"
+    contrary = [(HEX, "token=", "", "web", False), (HEX, "commit ", "", "web", True)] * 20
+    frame(spark, contrary, schema).write.parquet(f"{tmp_path}/labelled_findings.parquet")
+    documents = frame(spark, [(1, f"token={HEX}"), (2, f"commit {HEX}")]).withColumn("source", F.lit("web"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(secret_findings(spark, str(tmp_path)), "doc_id", "n_secrets") == [(1, 0), (2, 1)]
+
+
 def test_odd_rows_keep_their_text_and_columns(spark, forest):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
     documents = with_clashes(frame(spark, rows))
