@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosswake.llm.exact_dedup import DigestIndex, drop_copies
 from crosswake.llm.packing import pack_batches
-from crosswake.llm.queries import piece_model, toxicity_model
-from crosswake.llm.secret_scan import train_secret_forest, without_secrets
+from crosswake.llm.queries import piece_model, secret_forest, toxicity_model
+from crosswake.llm.secret_scan import without_secrets
 from crosswake.llm.sentence_pieces import encode
 from crosswake.llm.simhash import drop_near_copies
-from crosswake.llm.starter_findings import starter_findings
 from crosswake.llm.tables import read_table
 from crosswake.llm.toxicity import drop_toxic
 from crosswake.session import build_session
@@ -36,7 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced."""
-    return without_secrets(docs, train_secret_forest(starter_findings(spark)), path="source")
+    return without_secrets(docs, secret_forest(spark, sf_dir), path="source")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
