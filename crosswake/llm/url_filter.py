@@ -40,8 +40,9 @@ class UrlRule:
 class Propagation:
     """How standing spreads, and when it blocks a host.
 
-    A seed starts with 1, and each host passes on ``damping`` of what it gets, until less than ``tolerance`` of the
-    seeds' total is still moving. A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    A seed starts with 1, and each host passes on ``damping`` of what it gets. A host is blocked if its distrust
+    reaches ``min_distrust`` and exceeds its trust. However many seeds there are, no host's trust or distrust falls
+    short of its true value by more than ``tolerance`` times ``min_distrust``, or times 1 if there is no such minimum.
     """
 
     damping: float = 0.85
@@ -52,6 +53,11 @@ class Propagation:
         if not 0 <= self.damping < 1 or self.tolerance <= 0:
             raise ValueError("need 0 <= damping < 1 and a positive tolerance")
 
+    def matters(self, mass: float) -> bool:
+        """Whether so much moving mass could still add more than is tolerated, were it all to gather at one host."""
+        still_to_come = mass * self.damping / (1 - self.damping)
+        return still_to_come > self.tolerance * (self.min_distrust if self.min_distrust > 0 else 1.0)
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -88,7 +94,7 @@ def host_standing(edges: DataFrame, seeds: DataFrame, settings: Propagation = Pr
     """The ``trust``, ``distrust`` and ``host_verdict`` of every ``host`` that any standing reaches.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``; ``seeds`` has ``host`` and ``verdict``. Both kinds
-    of standing move in the same joins, in which the edges of hubs are never shuffled.
+    of standing move in the same joins, in which the edges of hubs are never shuffled, but each stops on its own.
     """
 
     def directed(verdict: str, giver: str, taker: str) -> DataFrame:
@@ -100,11 +106,15 @@ def host_standing(edges: DataFrame, seeds: DataFrame, settings: Propagation = Pr
     totals = materialize(totals)
     hubs = materialize(hot_keys(totals, "verdict", "host"))
 
+    def unsettled_kinds(wave: DataFrame) -> list[str]:
+        masses = wave.join(totals, ["verdict", "host"], "left_semi").groupBy("verdict").agg(F.sum("mass"))
+        return [kind for kind, mass in masses.collect() if settings.matters(mass)]
+
     moving = materialize(seeds.select("verdict", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))
-    waves, negligible = [moving], settings.tolerance * moving.count()
-    while (moving.agg(F.sum("mass")).first()[0] or 0.0) > negligible:
+    waves = [moving]
+    while kinds := unsettled_kinds(moving):
         passed_on = F.sum(F.col("mass") * F.col("weight") / F.col("total")) * settings.damping
-        flows = join_groups(arcs, moving.join(totals, ["verdict", "host"]), hubs)
+        flows = join_groups(arcs, moving.filter(F.col("verdict").isin(kinds)).join(totals, ["verdict", "host"]), hubs)
         moving = materialize(flows.groupBy("verdict", F.col("neighbour").alias("host")).agg(passed_on.alias("mass")))
         waves.append(moving)
 

@@ -59,6 +59,26 @@ def test_distrust_runs_against_links_unless_trust_outweighs_it(spark):
     assert found["farm"].distrust == pytest.approx(0.85**2 / 2) and found["farm"].rule is None
 
 
+def standing_of(spark, links, seeds):
+    edges = frame(spark, [(*link, 1) for link in links], "source string, target string, weight int")
+    return {row.host: row for row in host_standing(edges, frame(spark, seeds, "host string, verdict string")).collect()}
+
+
+def test_unrelated_seeds_change_no_standing(spark):
+    links = [("good", "critic"), ("critic", "bad"), ("feeder", "bad"), ("farm", "feeder")]
+    seeds = [("good", ALLOW), ("bad", BLOCK)]
+    unrelated = [(f"{kind}{n}", kind) for kind in (ALLOW, BLOCK) for n in range(3_000)]
+    alone, among_many = standing_of(spark, links, seeds), standing_of(spark, links, seeds + unrelated)
+    assert alone["farm"].host_verdict == BLOCK
+    assert {host: among_many.get(host) for host in alone} == alone
+
+
+def test_distrust_that_spreads_thin_and_gathers_again_still_blocks(spark):
+    links = [link for n in range(10_000) for link in [("farm", f"feeder{n}"), (f"feeder{n}", "bad")]]
+    found = standing_of(spark, links, [("bad", BLOCK), *((f"good{n}", ALLOW) for n in range(200))])
+    assert found["farm"].host_verdict == BLOCK and found["farm"].distrust == pytest.approx(0.85**2)
+
+
 def test_standing_is_personalised_page_rank_around_a_hub(spark):
     draw = np.random.default_rng(1)
     weights = draw.integers(1, 4, (40, 40)) * (draw.random((40, 40)) < 0.02)
