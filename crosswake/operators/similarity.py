@@ -5,8 +5,8 @@ all that share a cell or a hash bucket would grow with the square of the traffic
 
 1. MinHash buckets of many widths each offer two members. That gives every passage a bounded number of likely
    partners, however busy its lane, and nearly always one that is almost the best.
-2. Where a guarantee is asked for, passages whose partner is not provably near the best possible search exactly
-   for a clearly better one, through their rarest cells. That search grows with the density of the traffic.
+2. Passages whose partner is missing, or not provably near the best possible, search exactly for a clearly better
+   one, through their rarest cells. That search grows with the density of the traffic.
 """
 
 from __future__ import annotations
@@ -114,22 +114,17 @@ def passage_routes(passage_rows: DataFrame, config: SearchConfig = DEFAULTS) ->
     )
 
 
-def similar_passages(
-    passage_rows: DataFrame, config: SearchConfig = DEFAULTS, tolerance: float | None = None
-) -> DataFrame:
+def similar_passages(passage_rows: DataFrame, config: SearchConfig = DEFAULTS, tolerance: float = 0.1) -> DataFrame:
     """Give each passage of ``MIN_CELLS`` or more a partner of ``MIN_SIMILARITY`` or more, with their exact similarity.
 
-    By default, more than nine in ten of the passages that have a good partner get one within 0.1 of the best. With a
-    ``tolerance``, every passage that has a partner at all is sure to get one within that much of the best.
+    Every passage that has such a partner at all is sure to get one within ``tolerance`` of the best.
     """
     routes = materialize(passage_routes(passage_rows, config))
-    found = _best_of(bucket_candidates(routes), routes)
-    if tolerance is not None:
-        likely, so_far = materialize(found), F.col("best.similarity")
-        goal = F.when(so_far >= MIN_SIMILARITY, so_far + tolerance).otherwise(MIN_SIMILARITY)
-        goals = routes.join(likely, "passage", "left").select("passage", goal.alias("goal")).filter(F.col("goal") < 1)
-        better = _best_of(_exact_candidates(routes, goals), routes)
-        found = likely.unionByName(better).groupBy("passage").agg(F.max("best").alias("best"))
+    likely, so_far = materialize(_best_of(bucket_candidates(routes), routes)), F.col("best.similarity")
+    goal = F.when(so_far >= MIN_SIMILARITY, so_far + tolerance).otherwise(MIN_SIMILARITY)
+    goals = routes.join(likely, "passage", "left").select("passage", goal.alias("goal")).filter(F.col("goal") < 1)
+    better = _best_of(_exact_candidates(routes, goals), routes)
+    found = likely.unionByName(better).groupBy("passage").agg(F.max("best").alias("best"))
     return (
         found.filter(F.col("best.similarity") >= MIN_SIMILARITY)
         .select("passage.*", "best.other.*", "best.similarity")

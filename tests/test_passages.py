@@ -144,6 +144,12 @@ def test_with_a_tolerance_every_partner_in_the_sample_is_near_the_best(spark, sa
     assert_near_best(found, sample.table("passage_rows").to_pylist(), 0.1)
 
 
+@pytest.mark.parametrize("tables", ["sample", "large_sample"])
+def test_query_gives_every_passage_that_has_a_partner_one_near_the_best(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    assert_near_best(queries.similar_passages(spark, tables.data_dir), tables.table("passage_rows").to_pylist(), 0.1)
+
+
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
 def test_a_few_candidates_each_give_nearly_all_passages_a_partner_near_the_best(spark, request, tables):
     tables = request.getfixturevalue(tables)
