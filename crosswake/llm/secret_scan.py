@@ -42,10 +42,22 @@ KNOWN_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|[sr]k_
 
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
 _ASSIGNED = r"""[:=][ \t]{0,3}["']?"""
+_BASE64 = "[A-Za-z0-9+/=]"
+# Line breaks may be escaped, as in JSON.
+_LINE_BREAK = r"(?:[ \t]*+(?:[\r\n]|\\[rn]))++[ \t]*+"
+_SPACING = r"(?:\s|\\[rn])++"
+# Giving up at the next block keeps a text with many unclosed ones from being searched anew for each.
+_CLOSED_BLOCK = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))++-----END [A-Z ]{1,50}-----"
+_UNCLOSED_BLOCK = (
+    rf"(?:{_SPACING}[A-Za-z][\w-]*+:(?:(?!\\[rn]|-----)[^\r\n])*+)*+"
+    rf"(?:{_SPACING}{_BASE64}{{16,}}+)++"
+    rf"""(?:{_LINE_BREAK}{_BASE64}++(?={_LINE_BREAK}|["'](?![^\s,;)\]}}])|[ \t]*+\z))?+"""
+    rf"(?:{_LINE_BREAK}={_BASE64}{{4}})?+"
+)
 _CANDIDATE_FORMS = (
-    # A private key block, up to its end line or, without one, through its lines of key material.
-    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY[A-Z ]{0,6}-----"
-    r"(?:(?s:.{1,8000}?)-----END [A-Z ]{1,50}-----|(?:\s++[A-Za-z0-9+/=]{16,}+)++)",
+    # A private key block of any length, up to its end line or, without one, through its headers, its lines of key
+    # material, the short last of those and a checksum.
+    rf"-----BEGIN [A-Z ]{{0,30}}PRIVATE KEY[A-Z ]{{0,6}}-----(?:{_CLOSED_BLOCK}|{_UNCLOSED_BLOCK})",
     # A value given to a name that suggests a credential. The first look back is only there because it is cheaper.
     rf"""(?<={_ASSIGNED})(?<=(?i:key|pass|passwd|password|pwd|secret|token)["']?[ \t]{{0,3}}{_ASSIGNED})"""
     r"""[^\s"'`,;=][^\s"'`,;]{5,}+""",

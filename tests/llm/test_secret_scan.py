@@ -1,5 +1,6 @@
 """Finding and redacting secrets. Every key, token and password here is made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
@@ -56,6 +57,33 @@ def test_secrets_are_located_and_replaced(spark, forest):
     assert [row.redacted for row in rows] == [form.format(REPLACEMENT) for form, _ in SECRETS]
 
 
+def key_block_lines(n_bytes):
+    # Random bytes made up for the test, in the armour of a PGP key.
+    material = base64.encodebytes(random.Random(n_bytes).randbytes(n_bytes)).decode().splitlines()
+    begin, end = (f"-----{word} PGP PRIVATE KEY BLOCK-----" for word in ("BEGIN", "END"))
+    return [begin, "Version: Made-up 1.0", "Comment: https://keys.test", "", *material, "=Ab3d", end]
+
+
+def test_a_key_block_of_any_length_is_one_secret(spark, forest):
+    keys = [key_block_lines(57 * n_lines + 5) for n_lines in (10, 120, 5_000)]
+    blocks = [joint.join(lines) for lines in keys for joint in ("\n", "\r\n", "\\n", "\n> ")]
+    blocks += [joint.join(lines[:-1]) for lines in keys for joint in ("\n", "\r\n", "\\n", "\n  ")]
+    rows = scanned(spark, forest, [f"key:\n{block}\nand so on" for block in blocks])
+    assert [len(row.findings) for row in rows] == [1] * len(blocks)
+    assert {row.redacted for row in rows} == {f"key:\n{REPLACEMENT}\nand so on"}
+
+
+def test_an_unclosed_key_block_spares_the_text_before_the_next(spark, forest):
+    lines, between = key_block_lines(575), "\n" + "and so on " * 1_000 + "\n"
+    [row] = scanned(spark, forest, ["\n".join(lines[:-1]) + between + "\n".join(lines)])
+    assert row.redacted.split(REPLACEMENT) == ["", between, ""]
+
+
+def test_an_unclosed_key_block_leaves_the_next_secret_its_name(spark, forest):
+    [row] = scanned(spark, forest, ["\n".join([*key_block_lines(575)[:8], f'token="{HEX}"'])])
+    assert row.redacted == f'{REPLACEMENT}\ntoken="{REPLACEMENT}"'
+
+
 def test_random_keys_of_any_length_are_found_in_prose(spark, forest):
     draw, texts = random.Random(1), []
     for seed in range(300):
