@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from crosswake.streaming.sinks import Writers, running
 
 Job = Callable[[DataFrame, str], Writers]
 
+# The watermark moves only between batches, so the executors hold a whole delivery as state.
+REPORTS_PER_DELIVERY = 8_000_000
+
 
 def _deliver(staged: Folder, watched: Folder, writers: Writers, restart_after: int | None) -> None:
     names = delivery_names(staged)
@@ -29,15 +33,17 @@ def _deliver(staged: Folder, watched: Folder, writers: Writers, restart_after: i
 
 
 def replay_reports(
-    reports: DataFrame, job: Job, output_dir: str, n_deliveries: int = 2, restart_after: int | None = None
+    reports: DataFrame, job: Job, output_dir: str, n_deliveries: int | None = None, restart_after: int | None = None
 ) -> None:
     """Feed archived reports to a job in ``received_at`` order, nulls last, and close the feed.
 
-    A delivery is one batch, so cut a large archive into enough of them for its state to fit the executors. To
-    rehearse a stop, ``restart_after`` some deliveries. Neither setting bears on the result.
+    A delivery is one batch. By default there are two, or as many as keep each to about ``REPORTS_PER_DELIVERY``.
+    To rehearse a stop, ``restart_after`` some deliveries. Neither setting bears on the result.
     """
     spark = reports.sparkSession
-    last_received_s = reports.agg(epoch_s(F.max("received_at"))).first()[0]
+    n_reports, last_received_s = reports.agg(F.count("*"), epoch_s(F.max("received_at"))).first()
+    if n_deliveries is None:
+        n_deliveries = max(2, math.ceil(n_reports / REPORTS_PER_DELIVERY))
     closing = closing_heartbeats(spark, last_received_s or 0).withColumn("delivery", F.lit(n_deliveries - 1))
     deliveries = with_delivery(reports, n_deliveries).unionByName(closing, allowMissingColumns=True)
 

@@ -41,6 +41,9 @@ def load_each_batch(rows: DataFrame, output_dir: str, work: Callable[[Load, Data
     """Make each batch of a stream one load of the ``TableStore`` in the output folder."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark sizes a batch by the input that it read, not by the state that it releases, so millions of rows can
+        # pass for a few bytes. In the stream's own session, only tables that were counted may be broadcast.
+        batch.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         store = TableStore(batch.sparkSession, output_dir)
         if not store.load_once(f"batch-{batch_id}", lambda load: work(load, batch)):
             # The batch was stored just before a stop. Spark still has to run it to rebuild its own state.

@@ -6,6 +6,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from crosswake import CollisionSearch
 from crosswake.cli import main
@@ -13,9 +14,9 @@ from crosswake.jobs.archive import DELIVERED
 from crosswake.jobs.track_updates import TRACKS
 from crosswake.sources.folders import Folder
 from crosswake.sources.store import TableStore
-from crosswake.streaming import collisions, ingest, monitoring
-from crosswake.streaming.feed import Feed
-from crosswake.streaming.sinks import LATE_REPORTS, catch_up, read_appended, running
+from crosswake.streaming import collisions, ingest, monitoring, replay
+from crosswake.streaming.feed import Feed, on_time
+from crosswake.streaming.sinks import LATE_REPORTS, catch_up, load_each_batch, load_settled, read_appended, running
 from tests.expected import assert_same_rows
 from tests.rows import DAY, HEADER, HOME, A, B, C, D, as_line, at, collision, report, rows_of, seconds_of, table
 
@@ -151,3 +152,30 @@ def test_silence_is_reported_at_once_and_completed_later(station):
 
     assert alerts_after(report(A, 0), report(B, 0, sog=0.0), report(B, 700, sog=0.0), heartbeat(1400)) == [(A, 0, None)]
     assert alerts_after(report(A, 2 * DAY), heartbeat(3 * DAY)) == [(A, 0, 2 * DAY)]
+
+
+def test_rows_released_from_state_are_not_broadcast(spark, station, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def explain_self_join(_load, settled, _last_s):
+        settled.join(settled.toDF("window", "other_mmsi", "other_at"), "window").explain()
+
+    def job(reports, output_dir):
+        minutes = on_time(reports).groupBy(F.window("event_time", "1 minute"), "mmsi")
+        return [load_settled(minutes.agg(F.max("reported_at").alias("at")), output_dir, "at", explain_self_join)]
+
+    station.deliver(job, report(A, 0), report(B, 0), heartbeat(DAY))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def test_a_longer_archive_is_replayed_in_more_batches(spark, station, monkeypatch):
+    monkeypatch.setattr(replay, "REPORTS_PER_DELIVERY", 20)
+    sizes = []
+
+    def job(reports, output_dir):
+        return [load_each_batch(reports.dropna(subset="mmsi"), output_dir, lambda _, rows: sizes.append(rows.count()))]
+
+    replay.replay_reports(table(spark, [report(A, seconds) for seconds in range(100)]), job, station.output_dir)
+    assert len(sizes) == 5 and sum(sizes) == 100 and max(sizes) <= 25
