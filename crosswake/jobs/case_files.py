@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswake.config import DEFAULTS, SearchConfig
@@ -20,8 +20,10 @@ from crosswake.operators.joins import broadcast_if_small
 from crosswake.operators.pairing import PAIR
 from crosswake.operators.presentation import report_text
 from crosswake.search import CollisionSearch
+from crosswake.sources.folders import Folder
 from crosswake.sources.position_files import Paths, read_position_files
 from crosswake.sources.scratch import materialize, scratch_table
+from crosswake.sources.small_files import FilePerKey
 
 _POINT = (*PAIR, "mmsi", "reported_at")
 
@@ -53,18 +55,12 @@ def trace_points(points: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _per_event(rows: DataFrame, order: Sequence[str], *columns) -> DataFrameWriter:
-    """A writer of one file per event. An event's rows are bounded by the trajectory period."""
-    ordered = rows.repartition(*PAIR).sortWithinPartitions(*PAIR, *order)
-    return ordered.select(*PAIR, *columns).write.partitionBy(*PAIR)
-
-
-def _write_tracks(points: DataFrame, names: Sequence[str], path: str) -> None:
+def _write_tracks(points: DataFrame, names: Sequence[str], files: FilePerKey) -> None:
     # Delivered names hold no spaces, so these cannot clash with any.
     own = {"track time": "reported_at", "track phase": "phase", "source file": "file_name", "source lines": "n_sources"}
     columns = [F.col(column).alias(heading) for heading, column in own.items()]
     columns += [F.col("delivered")[name].alias(f"delivered {name}" if name in PAIR else name) for name in names]
-    _per_event(points, ["mmsi", "reported_at"], *columns).options(**CSV_OPTIONS).csv(path, header=True)
+    files.csv(points, ["mmsi", "reported_at"], columns, header=True, **CSV_OPTIONS)
 
 
 def write_case_files(spark: SparkSession, paths: Paths, output_dir: str, config: SearchConfig = DEFAULTS) -> CaseFiles:
@@ -80,9 +76,12 @@ def write_case_files(spark: SparkSession, paths: Paths, output_dir: str, config:
     around = materialize(trajectories(events, search.tracks))
     points = materialize(trace_points(around, lines))
 
-    _per_event(report_text(events, PAIR), ["line_no"], "line_text").text(f"{output_dir}/reports")
-    _write_tracks(points, delivery.all_names, f"{output_dir}/tracks")
+    # An event's rows are bounded by the trajectory period.
+    output, n_events = Folder(spark, output_dir), events.count()
+    reports, tracks, maps = (FilePerKey(output.child(name), PAIR, n_events) for name in ("reports", "tracks", "maps"))
+    reports.text(report_text(events, PAIR), ["line_no"], F.col("line_text"))
+    _write_tracks(points, delivery.all_names, tracks)
     # Only the CSV writer can name its files .svg. Lines without a tab leave it as they are.
     drawn = event_drawings(around).select(*PAIR, F.posexplode(F.split(F.btrim("svg", F.lit("\n")), "\n")))
-    _per_event(drawn, ["pos"], "col").options(extension="svg", sep="\t", escapeQuotes=False).csv(f"{output_dir}/maps")
+    maps.csv(drawn, ["pos"], [F.col("col")], extension="svg", sep="\t", escapeQuotes="false")
     return CaseFiles(events, points)
