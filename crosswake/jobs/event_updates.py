@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from crosswake.config import DEFAULTS, SearchConfig
 from crosswake.functions.geo import grid_cells
 from crosswake.functions.times import DAY_S, buckets_covering, seconds_between, time_bucket
-from crosswake.jobs.track_updates import TRACKS, refresh_tracks
+from crosswake.jobs.track_updates import TRACKS, refresh_tracks, store_difference
 from crosswake.operators.changes import difference
 from crosswake.operators.events import as_events
 from crosswake.operators.joins import lookup_table
 from crosswake.operators.pairing import PAIR, ping_pairs
 from crosswake.operators.scoring import qualifies, score
 from crosswake.sources.scratch import materialize
-from crosswake.sources.store import Load, Table, TableStore, days_of
+from crosswake.sources.store import Load, Table, TableStore, days_of, on_days
 
 PING_PAIR_SCHEMA = (
     "mmsi1 bigint, mmsi2 bigint, time1 timestamp, time2 timestamp, lat1 double, lon1 double, lat2 double, "
@@ -35,30 +35,40 @@ EVENTS = Table("collision_events", EVENT_SCHEMA, PAIR, "collision_time")
 PAIR_DAYS = Table("pair_days", "mmsi1 bigint, mmsi2 bigint, first_at timestamp, last_at timestamp", day_of="first_at")
 
 _SPOT = ["lat_cell", "lon_cell", "bucket"]
+# Stored tracks are fetched in whole periods of this length, which keeps the list of wanted spots short.
+_FETCH_S = 600
 
 
-def _refresh_ping_pairs(load: Load, track_changes: DataFrame, config: SearchConfig) -> DataFrame:
+def _refresh_ping_pairs(load: Load, track_changes: DataFrame, earlier_days: set[str], config: SearchConfig) -> DataFrame:
     """Pair again around changed track rows and return the ``difference`` made to ``PING_PAIRS``.
 
-    A change bears on first reports in its cell up to one bucket away, whose partners lie up to two away.
+    A change bears on first reports in its cell up to one bucket away, whose partners lie up to two away. Only on
+    the ``earlier_days``, which had tracks before this load, must such rows be sought; on others every row is a change.
     """
 
     def spots_within(buckets: int) -> DataFrame:
         around = F.sequence(F.col("time_bucket") - buckets, F.col("time_bucket") + buckets)
         return track_changes.select(*grid_cells(config.cell_deg), F.explode(around).alias("bucket"))
 
-    def at(spots: DataFrame, rows: DataFrame, time: str, latitude: str, longitude: str) -> DataFrame:
-        bucket = time_bucket(time, config.bucket_s).alias("bucket")
+    def at(spots: DataFrame, width_s: int, rows: DataFrame, time: str, latitude: str, longitude: str) -> DataFrame:
+        bucket = time_bucket(time, width_s).alias("bucket")
         placed = rows.select("*", *grid_cells(config.cell_deg, latitude, longitude), bucket)
         return placed.join(spots, _SPOT, "left_semi").drop(*_SPOT)
 
-    affected, needed = spots_within(1), spots_within(2)
-    days = days_of(needed, F.timestamp_seconds(F.col("bucket") * config.bucket_s))
-    tracks = materialize(at(needed, load.read(TRACKS, days), "reported_at", "latitude", "longitude"))
-    before = at(affected, load.read(PING_PAIRS, days), "time1", "lat1", "lon1")
-    changes = materialize(difference(before, at(affected, ping_pairs(tracks, config), "time1", "lat1", "lon1")))
-    load.apply_changes(PING_PAIRS, changes)
-    return changes
+    spot_time = F.timestamp_seconds(F.col("bucket") * config.bucket_s)
+    days = days_of(spots_within(2), spot_time)
+    known_days = days & earlier_days
+    affected, needed = (spots_within(buckets).filter(on_days(spot_time, known_days)) for buckets in (1, 2))
+    needed = lookup_table(needed.withColumn("bucket", time_bucket(spot_time, _FETCH_S)).distinct())
+    revisited = materialize(at(needed, _FETCH_S, load.read(TRACKS, known_days), "reported_at", "latitude", "longitude"))
+    pairs = materialize(ping_pairs(load.read(TRACKS, days - known_days).unionByName(revisited), config))
+
+    is_known = on_days("time1", known_days)
+    before, after = (
+        at(affected, config.bucket_s, rows, "time1", "lat1", "lon1")
+        for rows in (load.read(PING_PAIRS, known_days), pairs.filter(is_known))
+    )
+    return store_difference(load, PING_PAIRS, before, after, pairs.filter(~is_known))
 
 
 def _brief_pairs(pair_days: DataFrame, config: SearchConfig) -> DataFrame:
@@ -99,7 +109,8 @@ def update_events(store: TableStore, load_id: str, reports: DataFrame, config: S
     """Apply one load of raw reports to ``EVENTS``, which it can create, change or withdraw, and to ``TRACKS``."""
 
     def update(load: Load) -> None:
+        earlier_days = load.days(TRACKS)
         track_changes = refresh_tracks(load, reports, config)
-        _refresh_events(load, _refresh_ping_pairs(load, track_changes, config), config)
+        _refresh_events(load, _refresh_ping_pairs(load, track_changes, earlier_days, config), config)
 
     store.load_once(load_id, update)

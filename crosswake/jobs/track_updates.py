@@ -10,8 +10,9 @@ from crosswake.functions.times import DAY_S, time_bucket
 from crosswake.operators.changes import difference
 from crosswake.operators.cleaning import clean_seconds, latest_seconds, merge_seconds, summarise_seconds
 from crosswake.operators.filters import moving_in_area
+from crosswake.operators.joins import broadcast_if_small
 from crosswake.sources.scratch import materialize
-from crosswake.sources.store import Load, Table, TableStore, calendar_order, days_of
+from crosswake.sources.store import Load, Table, TableStore, calendar_order, days_of, on_days
 
 _POSITION = "reported_at timestamp, latitude double, longitude double"
 _TRACK_VALUES = f"{_POSITION}, sog double, cog double, vessel_name string"
@@ -19,10 +20,14 @@ _SUMMARY = f"second bigint, first struct<{_TRACK_VALUES}>, last struct<{_POSITIO
 SECONDS_SCHEMA = f"mmsi bigint, {_SUMMARY}"
 
 TRACKS = Table(
-    "clean_tracks", f"mmsi bigint, time_bucket bigint, {_TRACK_VALUES}", ("mmsi", "time_bucket"), "reported_at"
+    "clean_tracks",
+    f"mmsi bigint, time_bucket bigint, {_TRACK_VALUES}",
+    key=("mmsi", "time_bucket"),
+    day_of="reported_at",
+    sorted_by=("mmsi", "time_bucket"),
 )
 # What cleaning needs of every report so far; a late report can restore one that was dropped.
-SECONDS = Table("report_seconds", SECONDS_SCHEMA, day_of="first.reported_at")
+SECONDS = Table("report_seconds", SECONDS_SCHEMA, day_of="first.reported_at", sorted_by=("mmsi", "second"))
 # Each vessel's last second of each day with that of its day before, and its last second of all. Between them they
 # tell where a vessel was before any day, without reading an earlier one.
 DAY_BORDERS = Table(
@@ -39,9 +44,9 @@ def _with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("day", time_bucket(time, DAY_S))
 
 
-def _known_ends(load: Load, arrived: DataFrame) -> DataFrame:
+def _known_ends(load: Load, arrived_days: set[str]) -> DataFrame:
     """The stored ends of all vessel days from the load's first day on, and each vessel's last end before that."""
-    first_day = min(days_of(arrived, "first.reported_at"), key=calendar_order, default=None)
+    first_day = min(arrived_days, key=calendar_order, default=None)
     days = [day for day in load.days(DAY_BORDERS) if first_day and calendar_order(day) >= calendar_order(first_day)]
     ends = load.read(DAY_BORDERS, days).select("mmsi", F.inline(F.array_compact(F.array("closing", "carried"))))
     return ends.unionByName(load.read(LAST_SECONDS))
@@ -65,28 +70,53 @@ def _stale_days(known_ends: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def _clean_days(seconds: DataFrame, stale: DataFrame, config: SearchConfig) -> DataFrame:
+    """The tracks of the ``stale`` vessel days, given all their seconds."""
+
+    def marked(rows: DataFrame, is_carried: bool) -> DataFrame:
+        return rows.withColumn("first", F.col("first").withField("is_carried", F.lit(is_carried)))
+
+    # A carried second whose own day is stale comes twice. Merging keeps the lesser, which is the unmarked one.
+    carried = stale.filter(F.isnotnull("carried")).select("mmsi", "carried.*")
+    merged = merge_seconds(marked(seconds, False).unionByName(marked(carried, True)))
+    return clean_seconds(merged, config).filter(~F.col("is_carried")).drop("is_carried")
+
+
+def store_difference(load: Load, table: Table, before: DataFrame, after: DataFrame, added: DataFrame) -> DataFrame:
+    """Turn a table's rows ``before`` into those ``after``, store the ``added``, and return the whole ``difference``.
+
+    ``added`` are the rows of days that are new to the table, which need no comparing. Materialize them.
+    """
+    revisions = materialize(difference(before, after))
+    load.apply_changes(table, revisions)
+    if not added.isEmpty():
+        load.append(table, added)
+    return revisions.unionByName(added.withColumn("is_removed", F.lit(False)))
+
+
 def refresh_tracks(load: Load, reports: DataFrame, config: SearchConfig = DEFAULTS) -> DataFrame:
     """Work new reports into ``TRACKS`` and return the ``difference`` that they made."""
     if load.folders(SECONDS) and not load.folders(DAY_BORDERS):
         raise ValueError(f"{load.root.path} was written by version 0.1; load its reports into a new store")
-    arrived = materialize(summarise_seconds(moving_in_area(reports, config)))
-    stale = materialize(_stale_days(_known_ends(load, arrived), arrived))
-    days = days_of(stale, "closing.first.reported_at")
+    earlier = load.so_far()
+    delivery = load.append(SECONDS, summarise_seconds(moving_in_area(reports, config)))
+    arrived = delivery.read(SECONDS)
+    borders = load.append(DAY_BORDERS, _stale_days(_known_ends(load, delivery.days(SECONDS)), arrived))
+    stale, days = borders.read(DAY_BORDERS), borders.days(DAY_BORDERS)
+    closings = stale.select("mmsi", "closing.*").unionByName(load.read(LAST_SECONDS))
+    load.replace(LAST_SECONDS, latest_seconds(closings, ["mmsi"]))
 
-    def of_stale_days(rows: DataFrame, time: str) -> DataFrame:
-        return _with_day(rows, time).join(stale, _VESSEL_DAY, "left_semi").drop("day")
+    known_days = days & earlier.days(SECONDS)
+    revisited = _with_day(borders.read(DAY_BORDERS, known_days), "closing.first.reported_at")
+    revisited = broadcast_if_small(revisited.select(*_VESSEL_DAY))
 
-    carried = stale.filter(F.isnotnull("carried")).select("mmsi", "carried.*")
-    seconds = of_stale_days(load.read(SECONDS, days), "first.reported_at").unionByName(arrived).unionByName(carried)
-    cleaned = of_stale_days(clean_seconds(merge_seconds(seconds), config), "reported_at")
-    changes = materialize(difference(of_stale_days(load.read(TRACKS, days), "reported_at"), cleaned))
+    def stored(table: Table) -> DataFrame:
+        rows = _with_day(earlier.read(table, known_days), table.day_of)
+        return rows.join(revisited, _VESSEL_DAY, "left_semi").drop("day")
 
-    load.append(SECONDS, arrived)
-    load.append(DAY_BORDERS, stale)
-    closings = stale.select("mmsi", "closing.*").unionByName(load.read(LAST_SECONDS))
-    load.replace(LAST_SECONDS, latest_seconds(closings, ["mmsi"]))
-    load.apply_changes(TRACKS, changes)
-    return changes
+    cleaned = materialize(_clean_days(arrived.unionByName(stored(SECONDS)), stale, config))
+    is_known = on_days("reported_at", known_days)
+    return store_difference(load, TRACKS, stored(TRACKS), cleaned.filter(is_known), cleaned.filter(~is_known))
 
 
 def update_tracks(store: TableStore, load_id: str, reports: DataFrame, config: SearchConfig = DEFAULTS) -> None:

@@ -45,9 +45,17 @@ def summarise_seconds(
     )
 
 
+def _with_day(seconds: DataFrame) -> DataFrame:
+    return seconds if "day" in seconds.columns else seconds.withColumn("day", time_bucket("first.reported_at", DAY_S))
+
+
 def merge_seconds(seconds: DataFrame) -> DataFrame:
-    """Combine summaries of the same vessel and second that came from different loads."""
-    return seconds.groupBy("mmsi", "second").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    """Combine summaries of the same vessel and second that came from different loads, and add their ``day``.
+
+    This shuffles by vessel and day, and ``clean_seconds`` reuses that.
+    """
+    by_day = _with_day(seconds).repartition("mmsi", "day")
+    return by_day.groupBy("mmsi", "day", "second").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def latest_seconds(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,12 +86,12 @@ def clean_seconds(seconds: DataFrame, config: SearchConfig = DEFAULTS, scope: Se
     across_days = Window.partitionBy(*vessel).orderBy("reported_at")
     opens_day, reachable = F.col("opens_day"), is_reachable(config.max_km_per_s)
 
-    reports = seconds.select(
+    reports = _with_day(seconds).select(
         *vessel,
         time_bucket("first.reported_at", config.bucket_s).alias("time_bucket"),
         "first.*",
         "last",
-        time_bucket("first.reported_at", DAY_S).alias("day"),
+        "day",
     )
     marked = reports.withColumns(
         {

@@ -7,8 +7,8 @@ import pytest
 
 from crosswake import CollisionSearch
 from crosswake.cli import main
-from crosswake.jobs import archive, merge, register
-from crosswake.jobs.event_updates import EVENTS, PAIR_DAYS, update_events
+from crosswake.jobs import archive, merge, register, track_updates
+from crosswake.jobs.event_updates import EVENTS, PAIR_DAYS, PING_PAIRS, update_events
 from crosswake.jobs.track_updates import TRACKS, update_tracks
 from crosswake.sources.folders import Folder
 from crosswake.sources.replay import loads
@@ -89,6 +89,32 @@ def test_a_load_opens_no_folder_of_earlier_days_but_the_index(spark, store, monk
     assert [row["mmsi2"] for row in rows_of(store.read(EVENTS)) if row["mmsi1"] == A] == [C]
 
 
+def test_rows_of_new_days_are_stored_without_being_compared(spark, store, monkeypatch):
+    compared = []
+
+    def difference(before, after, difference=track_updates.difference):
+        compared.append(after.count())
+        return difference(before, after)
+
+    monkeypatch.setattr(track_updates, "difference", difference)
+    meetings = [collision(A, B, 0.5 * DAY), collision(C, D, 1.5 * DAY)]
+    for number, rows in enumerate(meetings):
+        update_events(store, str(number), table(spark, rows))
+    assert set(compared) == {0}
+    assert_same_rows(store.read(EVENTS), CollisionSearch.of(table(spark, sum(meetings, []))).events)
+
+
+@pytest.mark.parametrize("order", [(True, False), (False, True)])
+def test_a_new_day_is_paired_with_a_stored_one_across_midnight(spark, store, order):
+    rows = collision(A, B, 0)
+    for is_early in order:
+        update_events(store, str(is_early), table(spark, [r for r in rows if (r["reported_at"] < at(0)) == is_early]))
+    search = CollisionSearch.of(table(spark, rows))
+    assert store.read(EVENTS).count() == 1
+    for stored, expected in ((TRACKS, search.tracks), (PING_PAIRS, search.ping_pairs), (EVENTS, search.events)):
+        assert_same_rows(store.read(stored), expected)
+
+
 def test_register_ignores_the_order_of_loads(spark, store):
     newer = {"mmsi": A, "sent_at": at(10), "vessel_name": "", "length_m": 80}
     older = {"mmsi": A, "sent_at": at(0), "vessel_name": "OLD", "callsign": "X1", "length_m": 99}
