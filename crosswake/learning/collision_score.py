@@ -139,8 +139,11 @@ def collision_probabilities(incidents: DataFrame, reports: DataFrame, config: Se
 
     n_labelled, n_collisions = training.agg(F.count("*"), F.count_if("is_collision")).first()
     if 0 < n_collisions < n_labelled:
-        rows = LogisticRegression(regParam=0.05, tol=1e-4).fit(training).transform(rows)
-        probability = vector_to_array(F.col("probability"))[1]
+        # The model itself holds on to its session, which cannot be sent to tasks once it has observed metrics.
+        model = LogisticRegression(regParam=0.05, tol=1e-4).fit(training)
+        features = vector_to_array(F.col("features"))
+        terms = (features[number] * weight for number, weight in enumerate(model.coefficients.toArray().tolist()))
+        probability = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
     else:
         probability = F.lit((n_collisions + 1) / (n_labelled + 2))
     return rows.select("incident_id", "held_out", "is_collision", probability.alias("p_collision"))
